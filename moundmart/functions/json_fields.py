@@ -1,0 +1,103 @@
+"""Fields of JSON items whose schema is not known in advance.
+
+Spark reads any JSON object as a map of strings, but on the way it forgets whether a value was
+text, and it respells numbers (1.50 becomes 1.5). One regular expression therefore marks the
+scalars before Spark's parser sees them: "abc" becomes "~abc", and 1.50 becomes "1.50~". The first
+character of a *marked value* then tells its kind, and its spelling is intact.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql.types import DataType, NumericType, StringType
+
+from moundmart.functions.numbers import text_to_double
+from moundmart.functions.quoting import text
+
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# A string that is cut off swallows the rest of the file, and a number in the place of a field
+# name is left alone, so that marking never turns broken JSON into valid JSON.
+_SCALAR = rf'(?s)"({_CHARACTERS})"?|({_NUMBER})(?!\s*+:)'
+_MARKED_SCALAR = rf'(?s)(")~({_CHARACTERS}")|"([^"~]++)~"'
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+
+def parse_file(body: str) -> str:
+    """Parse a file once; `items_of` takes the result.
+
+    The parser ignores whatever follows a complete value, so the file is parsed inside an object
+    that has one more member after it.
+    """
+    marked = f"""regexp_replace({body}, r'{_SCALAR}', '"$2~$1"')"""
+    wrapped = f"""concat('{{"items":', {marked}, ',"end":[]}}')"""
+    return f"from_json({wrapped}, 'map<string, array<map<string, string>>>', {_STRICT})"
+
+
+def items_of(parsed: str) -> str:
+    """The items of a file that is exactly one JSON array of objects; null for any other file."""
+    items = f"try_element_at({parsed}, 'items')"
+    complete = f"map_keys({parsed}) = array('items', 'end')"
+    return f"CASE WHEN {complete} AND forall({items}, item -> item IS NOT NULL) THEN {items} END"
+
+
+def field_names(item: str, ignore_case: bool) -> str:
+    """An item's field names, last field first, so that a search finds the later of two."""
+    name = "lower(substr(name, 2))" if ignore_case else "substr(name, 2)"
+    return f"reverse(transform(map_keys({item}), name -> {name}))"
+
+
+def field_values(item: str) -> str:
+    """An item's marked values, in the order of `field_names`."""
+    return f"reverse(map_values({item}))"
+
+
+def has_field(name: str) -> str:
+    """Whether the item in the columns `names` and `values` has the field, even as a null."""
+    return f"array_contains(names, {text(name)})"
+
+
+def field(name: str) -> str:
+    """The marked value of a field of the item in the columns `names` and `values`."""
+    return field_named_by(text(name))
+
+
+def field_named_by(name: str, names: str = "names", values: str = "values") -> str:
+    """`field` for a name that is itself an expression."""
+    return f"get({values}, CAST(array_position({names}, {name}) AS INT) - 1)"
+
+
+def field_of_item(item: str, name: str) -> str:
+    """The marked value of a field, spelled exactly so, of one element of `items_of`."""
+    return field_named_by(text(f"~{name}"), f"reverse(map_keys({item}))", field_values(item))
+
+
+def kind_of(marked: str) -> str:
+    """'null', 'text', 'number' or 'other'."""
+    return (
+        f"CASE WHEN {marked} IS NULL THEN 'null' WHEN startswith({marked}, '~') THEN 'text' "
+        f"WHEN endswith({marked}, '~') THEN 'number' ELSE 'other' END"
+    )
+
+
+def only_text(marked: str) -> str:
+    """The value if it is a JSON string, else null."""
+    return f"CASE WHEN startswith({marked}, '~') THEN substr({marked}, 2) END"
+
+
+def spelled(marked: str) -> str:
+    """Text unchanged, numbers as the file spells them, nested values as compact JSON."""
+    return (
+        f"CASE WHEN startswith({marked}, '~') THEN substr({marked}, 2) "
+        f"WHEN endswith({marked}, '~') THEN substring_index({marked}, '~', 1) "
+        f"ELSE regexp_replace({marked}, r'{_MARKED_SCALAR}', '$1$2$3') END"
+    )
+
+
+def as_type(marked: str, target: DataType) -> str:
+    """The value for a column of the given type; null if it does not fit."""
+    value = spelled(marked)
+    if isinstance(target, StringType):
+        return value
+    if isinstance(target, NumericType):
+        value = text_to_double(value)
+    return f"TRY_CAST({value} AS {target.simpleString()})"
