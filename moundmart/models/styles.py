@@ -24,7 +24,7 @@ def cluster_styles(mixes: DataFrame, styles: int = 6, attempts: int = 3) -> Data
         return points.selectExpr("pitcher_key", "pitches", "0 AS style", "0D AS distance")
     fits = run_each(
         points.sparkSession,
-        lambda seed: KMeans(k=styles, seed=seed, tol=1e-3, predictionCol="style").fit(points),
+        lambda seed: KMeans(k=styles, seed=seed, tol=1e-3, solver="row", predictionCol="style").fit(points),
         range(attempts),
     )
     styled = min(fits.values(), key=lambda fit: fit.summary.trainingCost).transform(points)

@@ -17,7 +17,7 @@ from moundmart.sources.schemas import (
     SOURCE_TABLES,
 )
 
-_SCHEMAS = {
+TABLE_SCHEMAS = {
     **EXPORT_SCHEMAS,
     FILE_ARCHIVE: FILE_ARCHIVE_SCHEMA,
     **{lookup.name: lookup.schema for lookup in LOOKUPS},
@@ -33,7 +33,7 @@ class Exports:
 
     def read(self, table: str, through: datetime | None = None) -> DataFrame:
         """Every row of a table, or those exported up to and including an hour."""
-        rows = self.spark.read.schema(_SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
+        rows = self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
         return exported_between(rows, None, through)
 
     def tables(self, names: Iterable[str] = SOURCE_TABLES) -> dict[str, DataFrame]:
@@ -52,4 +52,4 @@ class Exports:
         # A file stream wants a folder or a pattern; this pattern also matches a single file.
         pattern = f"{self.folder}/{{{table}.parquet}}"
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        return reader.schema(_SCHEMAS[table]).parquet(pattern)
+        return reader.schema(TABLE_SCHEMAS[table]).parquet(pattern)
