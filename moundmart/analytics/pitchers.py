@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from moundmart.functions.results import plausible_speed
@@ -12,17 +10,15 @@ from moundmart.operators.frames import aggregate, derive
 from moundmart.operators.joins import skew_join
 from moundmart.operators.medians import with_median
 from moundmart.sources.folders import materialize
-from moundmart.sources.lookups import BALL_COUNTS, PITCH_TYPES
+from moundmart.sources.lookups import BALL_COUNTS, PITCH_TYPES, Lookups
 from moundmart.star.dimensions import PITCHERS
 from moundmart.star.events import Scorebook
-from moundmart.star.fact import with_lookup_key, with_member_key
+from moundmart.star.fact import with_member_key
 
 
-def choice_by_count(book: Scorebook, lookups: Mapping[str, DataFrame]) -> DataFrame:
+def choice_by_count(book: Scorebook, lookups: Lookups) -> DataFrame:
     """Each pitch type's share in each count, and its lift over the pitcher's usual share."""
-    keyed = with_member_key(book.events, PITCHERS, None)
-    for lookup in (BALL_COUNTS, PITCH_TYPES):
-        keyed = with_lookup_key(keyed, lookup, lookups[lookup.name])
+    keyed = lookups.with_keys(with_member_key(book.events, PITCHERS), [BALL_COUNTS, PITCH_TYPES])
     known = keyed.dropna(subset=[PITCHERS.key, BALL_COUNTS.key, PITCH_TYPES.key])
     counts = aggregate(
         known.withColumnRenamed("breaking_ball", "pitch_type"),
@@ -87,4 +83,5 @@ def odd_speeds(book: Scorebook, spreads: float = 5, least_pitches: int = 10) ->
     odd = with_median(speeds, group, "distance", "pitches", "spread").where(
         f"in_group >= {least_pitches} AND distance > {spreads} * greatest(spread, 1)"
     )
-    return skew_join(timed, odd.select(*group, "speed", "median_speed", "spread"), [*group, "speed"])
+    flagged = skew_join(timed, odd, [*group, "speed"])
+    return flagged.selectExpr(*timed.columns, "median_speed", "spread")

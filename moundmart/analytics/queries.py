@@ -7,11 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moundmart.analytics import mart_reports, pitchers, sequences, sketches, turns
 from moundmart.sources.exports import Exports
 from moundmart.star.events import Scorebook
-from moundmart.star.mart import FreshStar
-
-
-def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FreshStar(Exports(spark, data_dir)).mart()
+from moundmart.star.queries import mart_star
 
 
 def _book(spark: SparkSession, data_dir: str) -> Scorebook:
@@ -20,27 +16,27 @@ def _book(spark: SparkSession, data_dir: str) -> Scorebook:
 
 def pitch_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how fast each pitcher throws each pitch type in a season."""
-    return mart_reports.repertoires(_mart(spark, data_dir))
+    return mart_reports.repertoires(mart_star(spark, data_dir))
 
 
 def location_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """A grid of each pitcher's locations per batting hand, with hits and missed swings."""
-    return mart_reports.heatmap(_mart(spark, data_dir))
+    return mart_reports.heatmap(mart_star(spark, data_dir))
 
 
 def batter_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each batter fares against each pitching hand and pitch type."""
-    return mart_reports.splits(_mart(spark, data_dir))
+    return mart_reports.splits(mart_star(spark, data_dir))
 
 
 def miss_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pitchers with the highest rate of missed swings, per season and pitch type."""
-    return mart_reports.swing_and_miss_leaders(_mart(spark, data_dir))
+    return mart_reports.swing_and_miss_leaders(mart_star(spark, data_dir))
 
 
 def mart_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard totals per owner, year and month, with subtotals."""
-    return mart_reports.totals(_mart(spark, data_dir))
+    return mart_reports.totals(mart_star(spark, data_dir))
 
 
 def plate_appearances(spark: SparkSession, data_dir: str) -> DataFrame:

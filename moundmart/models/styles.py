@@ -10,24 +10,17 @@ from pyspark.sql import functions as F
 
 from moundmart.operators.joins import skew_join
 from moundmart.operators.nearest import nearest_neighbours
-from moundmart.session import run_each
 from moundmart.sources.folders import materialize
 
 
-def cluster_styles(mixes: DataFrame, styles: int = 6, attempts: int = 3) -> DataFrame:
-    """Each pitcher's style, and the distance from the mean mix of that style.
-
-    k-means can settle badly, so it runs from several seeds at once and the tightest result counts.
-    """
+def cluster_styles(mixes: DataFrame, styles: int = 6) -> DataFrame:
+    """Each pitcher's k-means cluster, and the distance from the mean mix of that cluster."""
     points = materialize(mixes).withColumn("features", array_to_vector("mix"))
     if points.isEmpty():
         return points.selectExpr("pitcher_key", "pitches", "0 AS style", "0D AS distance")
-    fits = run_each(
-        points.sparkSession,
-        lambda seed: KMeans(k=styles, seed=seed, tol=1e-3, solver="row", predictionCol="style").fit(points),
-        range(attempts),
-    )
-    styled = min(fits.values(), key=lambda fit: fit.summary.trainingCost).transform(points)
+    # The block solver fails when there are fewer distinct mixes than styles.
+    k_means = KMeans(k=styles, seed=0, tol=1e-3, solver="row", predictionCol="style")
+    styled = k_means.fit(points).transform(points)
     centres = styled.groupBy("style").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
     squares = "aggregate(zip_with(mix, centre, (own, mean) -> pow(own - mean, 2)), 0D, (a, b) -> a + b)"
     return skew_join(styled, centres, ["style"]).selectExpr(

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _hide_partitioning(rows: DataFrame, key: str) -> DataFrame:
-    return rows.withColumn(key, F.expr(f"greatest({key}, {key})"))
+def _opaque(key: str) -> str:
+    """The key's value, in a form that the planner does not recognise as the key."""
+    return f"greatest({key}, {key})"
 
 
 def skew_join(
@@ -29,18 +30,19 @@ def skew_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join of `rows`, which may be skewed, with `other`.
 
-    The `on` columns have the same names on both sides and come out once. In the `null_safe` ones
-    null matches null. `where` is a further condition that a match must meet.
+    The `on` columns have the same names on both sides and come out once, the first of them in
+    front. In the `null_safe` ones null matches null. `where` is a further condition for a match.
     """
+    others = [f"other_{key}" for key in on]
     other = other.selectExpr(
-        *(f"greatest({key}, {key}) AS other_{key}" for key in on),
-        f"* EXCEPT ({', '.join(on)})",
+        *(f"{_opaque(key)} AS other_{key}" for key in on), f"* EXCEPT ({', '.join(on)})"
     )
     conditions = [f"{key} {'<=>' if key in null_safe else '='} other_{key}" for key in on]
     if where:
         conditions.append(f"({where})")
     joined = rows.join(other, F.expr(" AND ".join(conditions)), how)
-    return _hide_partitioning(joined.drop(*(f"other_{key}" for key in on)), on[0])
+    spent = [on[0]] if how in ("left_semi", "left_anti") else [on[0], *others]
+    return joined.selectExpr(f"{_opaque(on[0])} AS {on[0]}", f"* EXCEPT ({', '.join(spent)})")
 
 
 def matching(

@@ -1,0 +1,57 @@
+"""Looking values up in tables that are expected to be tiny."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from moundmart.functions.quoting import text
+from moundmart.operators.frames import derive
+from moundmart.operators.joins import skew_join
+from moundmart.operators.versions import earliest
+
+INLINE_ROWS = 100
+
+
+class SmallTable:
+    """A table that becomes a map literal in the plan if it is found to have few enough rows.
+
+    That takes no stage and no exchange. A larger table is joined instead, with the same result.
+    """
+
+    def __init__(self, table: DataFrame, inline_rows: int = INLINE_ROWS):
+        self._table = table
+        rows = table.take(inline_rows + 1)
+        self._rows = rows if 0 < len(rows) <= inline_rows else None
+
+    def look_up(self, rows: DataFrame, on: Mapping[str, str], columns: Sequence[str]) -> DataFrame:
+        """A left join that adds `columns`; `on` maps the table's columns to those of `rows`.
+
+        Of several matches, the one that is least in the table's first column counts.
+        """
+        if self._rows is None:
+            matches = earliest(self._table, list(on), self._table.columns[:1])
+            renamed = matches.selectExpr(*(f"{own} AS {other}" for own, other in on.items()), *columns)
+            return skew_join(rows, renamed, list(on.values()), "left")
+
+        types = dict(self._table.dtypes)
+
+        def literal(row, column: str) -> str:
+            value = "NULL" if row[column] is None else text(str(row[column]))
+            return f"CAST({value} AS {types[column]})"
+
+        members = {
+            f"struct({', '.join(f'{literal(row, own)} AS {other}' for own, other in on.items())})": row
+            for row in sorted(self._rows, key=lambda row: row[0], reverse=True)
+        }
+        wanted = f"struct({', '.join(on.values())})"
+        nullable = [other for own, other in on.items() if any(row[own] is None for row in self._rows)]
+        for column in nullable:
+            wanted = f"IF({column} IS NULL, NULL, {wanted})"
+
+        def found(column: str) -> str:
+            entries = (f"{code}, {literal(row, column)}" for code, row in members.items())
+            return f"try_element_at(map({', '.join(entries)}), {wanted})"
+
+        return derive(rows, **{column: found(column) for column in columns})

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -15,12 +14,12 @@ from moundmart.plans.raw_tables import raw_table
 from moundmart.quality.checks import CheckReport, check_warehouse
 from moundmart.session import run_each, run_together
 from moundmart.sources.folders import materialize
-from moundmart.sources.lookups import LOOKUPS, store_lookups
+from moundmart.sources.lookups import LOOKUPS, Lookups
 from moundmart.sources.schemas import ACCOUNTS, PLAY_TABLES
 from moundmart.sources.warehouse import Warehouse
 from moundmart.star.dimensions import EVENT_DIMENSIONS, Dimension
 from moundmart.star.events import EVENTS, event_view_query
-from moundmart.star.fact import FACT, stored_rows
+from moundmart.star.fact import FACT, Dimensions, stored_rows
 from moundmart.star.mart import MART, mart_view_query
 from moundmart.star.owners import OWNERS, owner_changes
 
@@ -30,7 +29,7 @@ DIMENSION_TABLES = (OWNERS, *(dimension.table for dimension in (*EVENT_DIMENSION
 def build_warehouse(
     warehouse: Warehouse,
     built_at: datetime,
-    lookups: Mapping[str, DataFrame] | None = None,
+    lookups: Lookups | None = None,
     accounts: DataFrame | None = None,
 ) -> CheckReport:
     """Build the star from the raw tables, or extend it by what is new, and test it.
@@ -44,10 +43,10 @@ def build_warehouse(
         warehouse.spark,
         lambda: materialize(seen_at(publish_events(warehouse), built_at)),
         lambda: snapshot_owners(warehouse, accounts),
-        lambda: lookups and store_lookups(warehouse, lookups),
+        lambda: lookups and lookups.store(warehouse),
     )
     extend_dimensions(warehouse, events, built_at)
-    extend_fact(warehouse, events, lookups)
+    extend_fact(warehouse, events, stored_dimensions(warehouse, lookups))
     publish_mart(warehouse)
     return check_warehouse(warehouse, events)
 
@@ -97,19 +96,14 @@ def extend_dimensions(warehouse: Warehouse, events: DataFrame, first_build: date
     run_together(warehouse.spark, *steps)
 
 
-def stored_dimensions(
-    warehouse: Warehouse, at_hand: Mapping[str, DataFrame] | None = None
-) -> dict[str, DataFrame]:
-    """All eleven dimensions as they stand. Those `at_hand` are not read again."""
-    tables = dict(at_hand or {})
-    return tables | {t.name: warehouse.read(t) for t in DIMENSION_TABLES if t.name not in tables}
+def stored_dimensions(warehouse: Warehouse, lookups: Lookups | None = None) -> Dimensions:
+    """All eleven dimensions as they stand. Lookups that are at hand are not read again."""
+    members = {dimension: warehouse.read(dimension.table) for dimension in EVENT_DIMENSIONS}
+    return Dimensions(lookups or Lookups.from_warehouse(warehouse), warehouse.read(OWNERS), members)
 
 
 def extend_fact(
-    warehouse: Warehouse,
-    events: DataFrame,
-    at_hand: Mapping[str, DataFrame] | None = None,
-    owner_as_of: str | None = None,
+    warehouse: Warehouse, events: DataFrame, dimensions: Dimensions, owner_as_of: str | None = None
 ) -> None:
     """Append the pitches that the fact lacks, given one event per pitch. Stored rows never change.
 
@@ -117,5 +111,4 @@ def extend_fact(
     """
     fact = warehouse.table(FACT)
     stored = fact.read().selectExpr("pitching_id AS id") if fact.exists else None
-    dimensions = stored_dimensions(warehouse, at_hand)
     fact.append(stored_rows(new_rows(stored, events, "id"), dimensions, owner_as_of))

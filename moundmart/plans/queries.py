@@ -6,6 +6,7 @@ line runs the same jobs for any hour against a lasting warehouse.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +37,8 @@ from moundmart.sources.schemas import (
 from moundmart.sources.warehouse import Warehouse
 from moundmart.star.dimensions import BATTERS, GAME_DAYS, PITCHERS, Dimension
 from moundmart.star.events import Scorebook
-from moundmart.star.fact import FACT, KEYS, resolve, stored_rows
-from moundmart.star.mart import MART, given_dimensions
+from moundmart.star.fact import FACT, KEYS, Dimensions, resolve, stored_rows
+from moundmart.star.mart import MART
 from moundmart.star.owners import OWNERS
 
 FIRST_EXPORT = datetime(2024, 8, 10, 0)
@@ -245,7 +246,7 @@ def fact_pitching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of a first build: one row per pitch event with its keys and measures."""
     source, warehouse = Exports(spark, data_dir), Warehouse.scratch(spark)
     events = build.seen_at(Scorebook.of(source).events, LAST_RUN)
-    warehouse.table(FACT).overwrite(stored_rows(events, given_dimensions(source)))
+    warehouse.table(FACT).overwrite(stored_rows(events, Dimensions.of(source)))
     return warehouse.read(FACT).drop("created_at", "created_by")
 
 
@@ -261,7 +262,8 @@ def build_twice(source: Exports) -> tuple[Warehouse, DataFrame]:
     )
     for built_at, owners in zip(TWO_BUILDS, histories):
         build.extend_dimensions(warehouse, events[built_at], built_at)
-        build.extend_fact(warehouse, events[built_at], {**lookups, OWNERS.name: owners})
+        dimensions = replace(build.stored_dimensions(warehouse, lookups), owners=owners)
+        build.extend_fact(warehouse, events[built_at], dimensions)
     return warehouse, events[LAST_RUN]
 
 
@@ -287,7 +289,7 @@ def fact_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates and deletes that carry later corrections into the twice-built fact."""
     source = Exports(spark, data_dir)
     warehouse, events = build_twice(source)
-    fresh = resolve(events, {**source.lookups(), OWNERS.name: warehouse.read(OWNERS)})
+    fresh = resolve(events, Dimensions(source.lookups(), warehouse.read(OWNERS)))
     return fact_repair.apply_corrections(warehouse, fresh)
 
 

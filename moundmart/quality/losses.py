@@ -12,9 +12,8 @@ from moundmart.functions.times import calendar_day
 from moundmart.operators.frames import aggregate, derive, union_all
 from moundmart.operators.joins import skew_join
 from moundmart.quality.checks import COMPLETENESS_FLOOR
-from moundmart.sources.lookups import LOOKUPS, Lookup
+from moundmart.sources.lookups import LOOKUPS, Lookup, Lookups
 from moundmart.sources.schemas import GAMES, PITCHES, SITUATIONS
-from moundmart.star.fact import with_lookup_keys
 from moundmart.star.mart import MART_KEYS
 
 GAME_MONTH = f"left(CAST({calendar_day('date')} AS STRING), 7)"
@@ -50,7 +49,7 @@ def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def unmatched_codes(events: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+def unmatched_codes(events: DataFrame, lookups: Lookups) -> DataFrame:
     """The codes that no lookup knows, with the pitches and owners that use them."""
 
     def miss(lookup: Lookup) -> str:
@@ -58,7 +57,7 @@ def unmatched_codes(events: DataFrame, lookups: Mapping[str, DataFrame]) -> Data
         entry = f"struct({text(lookup.name)} AS lookup_name, {codes[0]} AS code_1, {codes[1]} AS code_2)"
         return f"IF({lookup.key} IS NULL, {entry}, NULL)"
 
-    keyed = with_lookup_keys(events, lookups)
+    keyed = lookups.with_keys(events)
     misses = keyed.where(" OR ".join(f"{lookup.key} IS NULL" for lookup in LOOKUPS)).selectExpr(
         "owner", f"inline(array_compact(array({', '.join(map(miss, LOOKUPS))})))"
     )

@@ -10,7 +10,9 @@ from moundmart.quality import checks, landed_files, losses, raw_profiles, scorin
 from moundmart.sources.exports import Exports
 from moundmart.sources.schemas import FILE_ARCHIVE, PITCHES, PLAY_TABLES, SITUATIONS
 from moundmart.star.events import INTEGER_FIELDS, Scorebook
-from moundmart.star.mart import FreshStar, fresh_fact
+from moundmart.star.fact import Dimensions, resolve
+from moundmart.star.mart import fresh_mart, with_mart_rows
+from moundmart.star.players import key_collisions
 
 
 def key_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,19 +23,23 @@ def key_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completeness_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the mart keeps at least 80% of the pitch events."""
-    star = FreshStar(Exports(spark, data_dir))
-    return checks.completeness(star.events, star.mart())
+    source = Exports(spark, data_dir)
+    book = Scorebook.of(source)
+    return checks.completeness(book.events, fresh_mart(book, Dimensions.of(source)))
 
 
 def completeness_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completeness test per owner and month, which shows owners who lose everything."""
-    star = FreshStar(Exports(spark, data_dir))
-    return losses.owner_completeness(star.fact_with_mart_rows("owner", f"{losses.GAME_MONTH} AS game_month"))
+    source = Exports(spark, data_dir)
+    book = Scorebook.of(source)
+    fact = resolve(book.events, Dimensions.of(source), "owner", f"{losses.GAME_MONTH} AS game_month")
+    return losses.owner_completeness(with_mart_rows(fact, book))
 
 
 def mart_loss_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which null keys keep pitches out of the mart, and how many each combination costs."""
-    return losses.loss_reasons(fresh_fact(Exports(spark, data_dir)))
+    source = Exports(spark, data_dir)
+    return losses.loss_reasons(resolve(Scorebook.of(source).events, Dimensions.of(source)))
 
 
 def orphan_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +98,7 @@ def pitch_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different players who share a surrogate key."""
-    return scoring.key_collisions(Scorebook.of(Exports(spark, data_dir)))
+    return key_collisions(Scorebook.of(Exports(spark, data_dir)))
 
 
 def player_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

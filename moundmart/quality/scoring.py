@@ -34,14 +34,6 @@ def disordered_turns(book: Scorebook) -> DataFrame:
     return report.where("greatest(unnumbered, doubled, missing, backwards) > 0")
 
 
-def key_collisions(book: Scorebook) -> DataFrame:
-    """Players of one role who share a surrogate key, which doubles their rows in the mart."""
-    sharing = derive(players(book), players="count(*) OVER (PARTITION BY role, player_key)")
-    return sharing.where("players > 1").select(
-        "role", "player_key", "owner", "player_name", "hand", "team", "players", "pitches"
-    )
-
-
 def name_variants(book: Scorebook) -> DataFrame:
     """Spellings within a team that differ only in case, width or spacing, and the commonest one."""
     team = ["role", "owner", "team"]

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from moundmart.operators.versions import current_rows, exported_between, last_export
-from moundmart.sources.lookups import LOOKUPS
+from moundmart.sources.lookups import LOOKUPS, Lookups
 from moundmart.sources.schemas import (
     ACCOUNTS,
     EXPORT_SCHEMAS,
@@ -44,8 +44,8 @@ class Exports:
         rows = self.read(table, through)
         return current_rows(last_export(rows) if table == ACCOUNTS else rows)
 
-    def lookups(self) -> dict[str, DataFrame]:
-        return self.tables(lookup.name for lookup in LOOKUPS)
+    def lookups(self) -> Lookups:
+        return Lookups(self.spark, lambda lookup: self.read(lookup.name))
 
     def stream(self, table: str, files_per_batch: int = 10_000) -> DataFrame:
         """A table as a stream of its files, including those that are added later."""

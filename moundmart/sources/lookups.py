@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moundmart.functions.quoting import text
+from moundmart.operators.small_tables import SmallTable
 from moundmart.session import run_each
 from moundmart.sources.warehouse import TableSpec, Warehouse
 
@@ -146,18 +147,37 @@ def read_lookup_csv(spark: SparkSession, lookup: Lookup, path: str) -> DataFrame
     return fields.selectExpr(*(f"{value} AS {name}" for name, value in typed.items()))
 
 
-def read_lookup_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """All lookups, from the files `<name>.csv` in a folder."""
-    return {
-        lookup.name: read_lookup_csv(spark, lookup, f"{folder}/{lookup.name}.csv")
-        for lookup in LOOKUPS
-    }
+class Lookups:
+    """The contents of all seven lookups."""
 
+    def __init__(self, spark: SparkSession, read: Callable[[Lookup], DataFrame]):
+        self._spark = spark
+        self.read = read
+        self._measured: dict[Lookup, SmallTable] = {}
 
-def store_lookups(warehouse: Warehouse, lookups: Mapping[str, DataFrame]) -> None:
-    """Replace the stored lookup tables."""
-    run_each(
-        warehouse.spark,
-        lambda lookup: warehouse.table(lookup.table).overwrite(lookups[lookup.name]),
-        LOOKUPS,
-    )
+    @classmethod
+    def from_csv(cls, spark: SparkSession, folder: str) -> Lookups:
+        """The files `<name>.csv` in a folder."""
+        return cls(spark, lambda each: read_lookup_csv(spark, each, f"{folder}/{each.name}.csv"))
+
+    @classmethod
+    def from_warehouse(cls, warehouse: Warehouse) -> Lookups:
+        return cls(warehouse.spark, lambda each: warehouse.read(each.table))
+
+    def store(self, warehouse: Warehouse) -> None:
+        """Replace the stored lookup tables."""
+        run_each(self._spark, lambda each: warehouse.table(each.table).overwrite(self.read(each)), LOOKUPS)
+
+    def with_keys(
+        self, events: DataFrame, wanted: Sequence[Lookup] = LOOKUPS, labels: bool = False
+    ) -> DataFrame:
+        """Add the key, and perhaps the label, of each event's member; null if there is none."""
+
+        def measure(lookup: Lookup) -> SmallTable:
+            return SmallTable(self.read(lookup).selectExpr(lookup.key, *lookup.attributes))
+
+        self._measured |= run_each(self._spark, measure, set(wanted) - set(self._measured))
+        for lookup in wanted:
+            columns = [lookup.key, lookup.label] if labels and lookup.label else [lookup.key]
+            events = self._measured[lookup].look_up(events, lookup.codes, columns)
+        return events

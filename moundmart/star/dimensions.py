@@ -48,6 +48,12 @@ class Dimension:
     def table(self) -> TableSpec:
         return TableSpec(self.name, "staging")
 
+    @property
+    def identified(self) -> str:
+        """The condition under which an event can have a member at all."""
+        needed = (name for name in self.identity.values() if name not in self.optional)
+        return " AND ".join(f"{name} IS NOT NULL" for name in needed)
+
     def _columns(self) -> list[str]:
         columns = {self.key: self.key_rule, **self.identity, **self.derived}
         return [f"{value} AS {name}" for name, value in columns.items()]

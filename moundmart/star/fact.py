@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,13 +11,21 @@ from pyspark.sql import DataFrame
 from moundmart.functions.lists import count_where
 from moundmart.functions.quoting import moment
 from moundmart.functions.times import save_time
-from moundmart.operators.frames import aggregate, derive
+from moundmart.operators.frames import derive
 from moundmart.operators.history import join_as_of, open_versions
 from moundmart.operators.joins import skew_join
-from moundmart.sources.lookups import LOOKUPS, NO_DATA_KEY, Lookup
+from moundmart.sources.exports import Exports
+from moundmart.sources.lookups import LOOKUPS, NO_DATA_KEY, Lookups
 from moundmart.sources.warehouse import TableSpec
-from moundmart.star.dimensions import AUTHOR, BATTERS, EVENT_DIMENSIONS, GAME_DAYS, PITCHERS, Dimension
-from moundmart.star.owners import OWNERS
+from moundmart.star.dimensions import (
+    AUTHOR,
+    BATTERS,
+    EVENT_DIMENSIONS,
+    GAME_DAYS,
+    PITCHERS,
+    Dimension,
+)
+from moundmart.star.owners import owner_history
 
 FACT = TableSpec("fact_pitching", "staging", key=("pitching_id",))
 
@@ -29,31 +37,32 @@ KEYS = """
 MEASURES = ["speed", "pitch_x_position", "pitch_y_position", "title"]
 
 
-def with_lookup_key(events: DataFrame, lookup: Lookup, members: DataFrame) -> DataFrame:
-    """Add a lookup's key. A code that is listed twice gives its lesser key, not a second row."""
-    codes = members.selectExpr(
-        lookup.key, *(f"{own} AS {in_event}" for own, in_event in lookup.codes.items())
-    )
-    on = list(lookup.codes.values())
-    return skew_join(events, aggregate(codes, on, **{lookup.key: f"min({lookup.key})"}), on, "left")
+@dataclass(frozen=True)
+class Dimensions:
+    """What events are resolved against.
 
+    `members` holds the stored pitchers, batters and game days. One that is left out is taken to be
+    built from the very events at hand; it then has every member, and its key needs no join.
+    """
 
-def with_lookup_keys(events: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
-    for lookup in LOOKUPS:
-        events = with_lookup_key(events, lookup, lookups[lookup.name])
-    return events
+    lookups: Lookups
+    owners: DataFrame
+    members: Mapping[Dimension, DataFrame] = field(default_factory=dict)
 
+    @classmethod
+    def of(cls, exports: Exports) -> Dimensions:
+        """The dimensions of a first build over all exports."""
+        return cls(exports.lookups(), owner_history(exports))
 
-def with_member_key(events: DataFrame, dimension: Dimension, members: DataFrame | None) -> DataFrame:
-    """Add the key of the event's member of a stored dimension.
 
-    Without `members`, the dimension is taken to be built from these very events. Every member is
-    then in it, and the key is computed in place of a join.
-    """
-    on = list(dimension.identity.values())
+def with_member_key(
+    events: DataFrame, dimension: Dimension, members: DataFrame | None = None
+) -> DataFrame:
+    """Add the key of each event's member, looked up in `members` or else computed."""
     if members is None:
-        known = " AND ".join(f"{name} IS NOT NULL" for name in on if name not in dimension.optional)
-        return derive(events, **{dimension.key: f"IF({known}, {dimension.key_rule}, NULL)"})
+        key = f"IF({dimension.identified}, {dimension.key_rule}, NULL)"
+        return derive(events, **{dimension.key: key})
+    on = list(dimension.identity.values())
     members = members.selectExpr(
         dimension.key, *(f"{own} AS {in_event}" for own, in_event in dimension.identity.items())
     )
@@ -71,40 +80,35 @@ def with_owner_key(events: DataFrame, owners: DataFrame, as_of: str | None = Non
 
 def resolve(
     events: DataFrame,
-    tables: Mapping[str, DataFrame],
+    dimensions: Dimensions,
     *extra: str,
     owner_as_of: str | None = None,
-    dimensions: Sequence[Dimension] = EVENT_DIMENSIONS,
+    rules: Sequence[Dimension] = EVENT_DIMENSIONS,
 ) -> DataFrame:
-    """One fact row per event, followed by any `extra` expressions. An unmatched key is null.
-
-    `tables` holds the lookups, the owners and whichever event dimensions are stored.
-    """
-    keyed = with_lookup_keys(events, tables)
-    for dimension in dimensions:
-        keyed = with_member_key(keyed, dimension, tables.get(dimension.name))
-    keyed = with_owner_key(keyed, tables[OWNERS.name], owner_as_of)
+    """One fact row per event, followed by any `extra` expressions. An unmatched key is null."""
+    for dimension, rule in zip(EVENT_DIMENSIONS, rules):
+        events = with_member_key(events, rule, dimensions.members.get(dimension))
+    keyed = dimensions.lookups.with_keys(with_owner_key(events, dimensions.owners, owner_as_of))
     return keyed.selectExpr("id AS pitching_id", *KEYS, *MEASURES, *extra)
 
 
 def stored_rows(
-    events: DataFrame, tables: Mapping[str, DataFrame], owner_as_of: str | None = None
+    events: DataFrame, dimensions: Dimensions, owner_as_of: str | None = None
 ) -> DataFrame:
     """Fact rows as the build at each event's `built_at` stores them."""
     audit = ("built_at AS created_at", f"{AUTHOR} AS created_by")
-    return resolve(events, tables, *audit, owner_as_of=owner_as_of)
+    return resolve(events, dimensions, *audit, owner_as_of=owner_as_of)
 
 
-def resolve_with_defaults(events: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def resolve_with_defaults(events: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Fact keys that lose fewer pitches in the mart.
 
     A batter without a hand is matched, and an unknown code points to its lookup's no-data member.
     `defaulted` counts those fallbacks.
     """
     lenient = (PITCHERS, replace(BATTERS, optional=("bat",)), GAME_DAYS)
-    fact = resolve(events, tables, dimensions=lenient).drop(*MEASURES)
     return derive(
-        fact,
+        resolve(events, dimensions, rules=lenient).drop(*MEASURES),
         **{lookup.key: f"coalesce({lookup.key}, {NO_DATA_KEY})" for lookup in LOOKUPS},
         defaulted=count_where([f"{lookup.key} IS NULL" for lookup in LOOKUPS]),
     )

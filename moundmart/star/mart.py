@@ -1,20 +1,23 @@
-"""The mart: the fact with its keys replaced by what analysts read."""
+"""The mart: the fact with its keys replaced by what analysts read.
 
-from __future__ import annotations
+A null in any of ten keys drops the pitch. Owner versions that share a key count once; players that
+share a key each give a row.
+"""
 
-from collections.abc import Mapping
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from moundmart.operators.frames import aggregate, derive
+from moundmart.operators.frames import derive
+from moundmart.operators.history import open_versions
 from moundmart.operators.joins import skew_join
-from moundmart.sources.exports import Exports
-from moundmart.sources.folders import materialize
+from moundmart.sources.lookups import LOOKUPS
 from moundmart.sources.warehouse import TableSpec, Warehouse
-from moundmart.star.dimensions import BATTERS, EVENT_DIMENSIONS, PITCHERS
+from moundmart.star.dimensions import BATTERS, GAME_DAYS, PITCHERS
 from moundmart.star.events import Scorebook
-from moundmart.star.fact import FACT, resolve
-from moundmart.star.owners import OWNERS, owner_history
+from moundmart.star.fact import FACT, Dimensions
+from moundmart.star.owners import OWNERS
+from moundmart.star.players import PLAYER, key_collisions
 
 MART = TableSpec("mart_pitching", "mart")
 
@@ -42,61 +45,58 @@ STAR = {
 }
 MART_KEYS = [columns[0] for columns in STAR.values()]
 
-
-def join_star(fact: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The mart rows of a fact.
-
-    A null key drops the pitch. Owner versions that share a key count once; players that share a
-    key each give a row.
-    """
-    for name, columns in STAR.items():
-        members = tables[name].selectExpr(*columns)
-        fact = skew_join(fact, members.distinct() if name == OWNERS.name else members, columns[:1])
-    return fact.selectExpr(*MART_COLUMNS)
-
-
-def with_mart_rows(fact: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Add to each fact row the number of `mart_rows` that `join_star` makes of it."""
-    complete = " AND ".join(f"{key} IS NOT NULL" for key in MART_KEYS)
-    fact = derive(fact, mart_rows=f"IF({complete}, 1L, 0L)")
-    for players in (PITCHERS, BATTERS):
-        shared = aggregate(tables[players.name], [players.key], holders="count(*)").where("holders > 1")
-        fact = skew_join(fact, shared, [players.key], "left")
-        fact = derive(fact, mart_rows="mart_rows * coalesce(holders, 1)").drop("holders")
-    return fact
+_ROLES = {"pitcher": PITCHERS, "batter": BATTERS}
 
 
 def mart_view_query(warehouse: Warehouse) -> str:
-    """`join_star` as a view over the stored tables."""
+    """The star join over the stored tables."""
     joins = (
         f"JOIN (SELECT {'DISTINCT' if name == OWNERS.name else 'ALL'} {', '.join(columns)} "
         f"FROM {warehouse.qualified(name)}) USING ({columns[0]})"
         for name, columns in STAR.items()
     )
-    return f"SELECT {', '.join(MART_COLUMNS)} FROM {warehouse.qualified(FACT.name)} {' '.join(joins)}"
+    fact = warehouse.qualified(FACT.name)
+    return f"SELECT {', '.join(MART_COLUMNS)} FROM {fact} {' '.join(joins)}"
 
 
-def given_dimensions(exports: Exports) -> dict[str, DataFrame]:
-    """The dimensions that do not come from the events: the lookups and the owners."""
-    return {**exports.lookups(), OWNERS.name: owner_history(exports)}
+def fresh_mart(book: Scorebook, dimensions: Dimensions) -> DataFrame:
+    """The mart that a first build would give, for reports that have no warehouse to read.
 
-
-def fresh_fact(exports: Exports) -> DataFrame:
-    """The fact of a first build over all exports, without storing it."""
-    return resolve(Scorebook.of(exports).events, given_dimensions(exports))
-
-
-class FreshStar:
-    """The star of a first build over all exports, for reports that have no warehouse to read."""
-
-    def __init__(self, exports: Exports):
-        self.events = materialize(Scorebook.of(exports).events)
-        self._given = given_dimensions(exports)
-        self._members = {each.name: each.members(self.events) for each in EVENT_DIMENSIONS}
-
-    def mart(self) -> DataFrame:
-        return join_star(resolve(self.events, self._given), self._given | self._members)
-
-    def fact_with_mart_rows(self, *extra: str) -> DataFrame:
-        """`with_mart_rows` of the fact, with `extra` expressions over each row's event."""
-        return with_mart_rows(resolve(self.events, self._given, *extra), self._members)
+    An event already holds its day's and its players' columns, so it need not travel to those
+    dimensions and back. Only the few players who share a key are joined.
+    """
+    turns = book.turns
+    for dimension in (PITCHERS, BATTERS):
+        turns = turns.where(dimension.identified)
+    turns = derive(turns, **GAME_DAYS.derived).where("year IS NOT NULL")
+    owners = open_versions(dimensions.owners).selectExpr("owner_id AS owner", "owner_id", "email")
+    turns = skew_join(turns, owners, ["owner"])
+
+    sharing = key_collisions(book)
+    for role, dimension in _ROLES.items():
+        twins = sharing.where(f"role = '{role}'").selectExpr(
+            f"player_key AS {dimension.key}", f"struct({', '.join(PLAYER)}) AS {role}_twin"
+        )
+        shown = zip(list(dimension.identity.items())[1:], PLAYER[1:])
+        turns = derive(
+            skew_join(turns, twins, [dimension.key], "left"),
+            **{name: f"IF({role}_twin IS NULL, {own}, {role}_twin.{twin})" for (name, own), twin in shown},
+        )
+
+    joined = [lookup for lookup in LOOKUPS if lookup.key in MART_KEYS]
+    rows = dimensions.lookups.with_keys(skew_join(book.pitches, turns, ["situation_id"]), joined, labels=True)
+    codes = {own: in_event for lookup in joined for own, in_event in lookup.codes.items()}
+    matched = rows.where(" AND ".join(f"{lookup.key} IS NOT NULL" for lookup in joined))
+    return matched.selectExpr(*(f"{codes.get(name, name)} AS {name}" for name in MART_COLUMNS))
+
+
+def with_mart_rows(fact: DataFrame, book: Scorebook) -> DataFrame:
+    """Add to each row of a first build's fact the number of `mart_rows` that it gives."""
+    complete = " AND ".join(f"{key} IS NOT NULL" for key in MART_KEYS)
+    sharing = key_collisions(book)
+    for role, dimension in _ROLES.items():
+        shared = sharing.where(f"role = '{role}'")
+        shared = shared.selectExpr(f"player_key AS {dimension.key}", f"players AS {role}s")
+        fact = skew_join(fact, shared.distinct(), [dimension.key], "left")
+    copies = f"IF({complete}, coalesce(pitchers, 1) * coalesce(batters, 1), 0)"
+    return derive(fact, mart_rows=copies).drop("pitchers", "batters")

@@ -22,3 +22,9 @@ def players(book: Scorebook) -> DataFrame:
     both = f"inline(array({entry('pitcher', PITCHER_IDENTITY)}, {entry('batter', BATTER_IDENTITY)}))"
     members = aggregate(turns.selectExpr(both, "pitches"), ["role", *PLAYER], pitches="sum(pitches)")
     return derive(members, player_key=surrogate_key(*PLAYER))
+
+
+def key_collisions(book: Scorebook) -> DataFrame:
+    """Players of one role who share a surrogate key, which doubles their rows in the mart."""
+    sharing = derive(players(book), players="count(*) OVER (PARTITION BY role, player_key)")
+    return sharing.where("players > 1").selectExpr("role", "player_key", *PLAYER, "players", "pitches")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moundmart.sources.exports import Exports
 from moundmart.star.events import Scorebook
-from moundmart.star.fact import owners_when_saved, resolve_with_defaults
-from moundmart.star.mart import given_dimensions
+from moundmart.star.fact import Dimensions, owners_when_saved, resolve_with_defaults
+from moundmart.star.mart import fresh_mart
 from moundmart.star.owners import owner_history
 
 
@@ -19,10 +19,16 @@ def pitch_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_default_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact keys in which unknown codes point to the no-data member and a batter needs no hand."""
     source = Exports(spark, data_dir)
-    return resolve_with_defaults(Scorebook.of(source).events, given_dimensions(source))
+    return resolve_with_defaults(Scorebook.of(source).events, Dimensions.of(source))
 
 
 def fact_owner_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pitch with the owner version that was valid when it was saved."""
     source = Exports(spark, data_dir)
     return owners_when_saved(Scorebook.of(source).events, owner_history(source))
+
+
+def mart_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 24-column pitching mart of a first build, without storing anything."""
+    source = Exports(spark, data_dir)
+    return fresh_mart(Scorebook.of(source), Dimensions.of(source))
