@@ -1,6 +1,4 @@
-"""Scalar rules of the warehouse, as Spark SQL expressions.
+"""Scalar rules of the warehouse, as column expressions.
 
-Each function takes and returns SQL text, so that one definition serves both DataFrame code and
-the views published in the catalog. None of them fails on bad data, and none depends on the
-session's time zone or ANSI mode.
+None of them fails on bad data, and none depends on the session's time zone or ANSI mode.
 """

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def surrogate_key(*parts: str) -> str:
-    """MD5 of the parts joined by '||'.
+
+def surrogate_key(*parts: str) -> Column:
+    """MD5 of some columns joined by '||'.
 
     Null parts are skipped, so two members can share a key. Keys are stored by consumers and must
     stay stable; the quality reports list such collisions instead.
     """
-    return f"md5(concat_ws('||', {', '.join(parts)}))"
+    return F.md5(F.concat_ws("||", *parts))
 
 
-def email_hash(address: str) -> str:
+def email_hash(address: Column) -> Column:
     """SHA-256 of the address as given, or '' if there is none."""
-    return f"coalesce(sha2(nullif({address}, ''), 256), '')"
+    blank = F.lit("")
+    return F.coalesce(F.sha2(F.nullif(address, blank), 256), blank)

@@ -1,18 +1,25 @@
-"""Short lists of names, built per row."""
+"""Summing up several conditions of one row."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import operator
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
-from moundmart.functions.quoting import text
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def names_where(conditions: Mapping[str, str]) -> str:
+def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, sorted and joined by commas; '' if none does."""
-    picked = ", ".join(f"IF({conditions[name]}, {text(name)}, NULL)" for name in sorted(conditions))
-    return f"concat_ws(',', {picked})"
+    return F.concat_ws(",", *(F.when(conditions[name], name) for name in sorted(conditions)))
 
 
-def count_where(conditions: list[str]) -> str:
-    """How many of the conditions hold."""
-    return "(" + " + ".join(f"IF({condition}, 1, 0)" for condition in conditions) + ")"
+def count_where(conditions: Iterable[Column]) -> Column:
+    """How many of the conditions hold. None of them may be null."""
+    return reduce(operator.add, (condition.cast("int") for condition in conditions))
+
+
+def all_filled(names: Iterable[str]) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, each part can be pushed down."""
+    return reduce(operator.and_, map(F.isnotnull, names))

@@ -2,24 +2,36 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
 # Plain ASCII decimals. Spark's own cast would also accept "NaN", "1d" and hexadecimal floats.
 DECIMAL_TEXT = r"^ *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *+\z"
 
 
-def text_to_double(value: str) -> str:
-    """The number that a text spells, or null."""
-    return f"CASE WHEN {value} RLIKE r'{DECIMAL_TEXT}' THEN CAST({value} AS DOUBLE) END"
+def to_double(value: Column, stored_as: DataType) -> Column:
+    """A numeric or text value as a double; null if the text spells no number."""
+    if isinstance(stored_as, NumericType):
+        return value.cast("double")
+    written = value.cast("string")
+    return F.when(written.rlike(DECIMAL_TEXT), written.cast("double"))
 
 
-def to_double(value: str, stored_as: DataType) -> str:
-    """A numeric or text column as a double."""
-    if isinstance(stored_as, NumericType):
-        return f"CAST({value} AS DOUBLE)"
-    return text_to_double(f"CAST({value} AS STRING)")
+def convert(value: Column, stored_as: DataType, wanted: DataType) -> Column:
+    """A value in another type; null if it does not fit."""
+    if stored_as == wanted:
+        return value
+    if isinstance(wanted, NumericType) and not isinstance(stored_as, NumericType):
+        value = to_double(value, stored_as)
+    return value.try_cast(wanted)
+
 
+def integer_sql(name: str, stored_as: DataType) -> str:
+    """A column cut toward zero; null if it is no number or does not fit 32 bits.
 
-def to_int(value: str, stored_as: DataType) -> str:
-    """The value cut toward zero; null if it is no number or does not fit 32 bits."""
-    return f"TRY_CAST({to_double(value, stored_as)} AS INT)"
+    This rule is SQL text because the event view in the catalog is defined with it.
+    """
+    if not isinstance(stored_as, NumericType):
+        name = f"CASE WHEN {name} RLIKE r'{DECIMAL_TEXT}' THEN CAST({name} AS DOUBLE) END"
+    return f"TRY_CAST({name} AS INT)"

@@ -1,26 +1,13 @@
-"""Names and values as SQL text."""
+"""Names and values that come from outside, made safe for Spark SQL."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import datetime
-
 
 def identifier(name: str) -> str:
-    """A column or table name, safe whatever characters it holds."""
+    """A column or table name, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def text(value: str) -> str:
-    """A string literal."""
+def literal(value: str) -> str:
+    """A string literal, for statements that take no parameters."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def moment(value: datetime) -> str:
-    """A timestamp literal without a zone. All times in the warehouse mean UTC."""
-    return f"TIMESTAMP_NTZ '{value.isoformat(' ')}'"
-
-
-def one_of(value: str, choices: Iterable[str]) -> str:
-    """True if `value` is exactly one of the given texts."""
-    return f"{value} IN ({', '.join(map(text, choices))})"

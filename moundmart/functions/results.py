@@ -1,8 +1,9 @@
-"""What the app's pitch results and speeds mean on the field."""
+"""What the app's pitch results, counts and speeds mean on the field."""
 
 from __future__ import annotations
 
-from moundmart.functions.quoting import one_of
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Result codes of the scoring app. Hits are listed by the number of bases they give.
 HITS = ("oneBaseHit", "twoBaseHit", "threeBaseHit", "fourBaseHit")
@@ -20,19 +21,31 @@ CALLED_BALLS = ("calledBall", "baseOnBalls")
 # The range of speeds, in km/h, that a person can throw.
 SLOWEST, FASTEST = 40, 170
 
+# Before a pitch there are 0 to 2 strikes and 0 to 3 balls.
+STRIKE_STATES, BALL_STATES = 3, 4
+COUNTS = STRIKE_STATES * BALL_STATES
 
-def outcome(last_result: str) -> str:
-    """How a turn ended, given its last pitch; 'open' if that pitch ends nothing."""
-    branches = (f"WHEN {one_of(last_result, codes)} THEN '{end}'" for end, codes in OUTCOMES.items())
-    return f"CASE {' '.join(branches)} ELSE 'open' END"
 
+def outcome(last_result: str) -> Column:
+    """How a turn ended, given the result of its last pitch; 'open' if that pitch ends nothing."""
+    result = F.col(last_result)
+    endings = (F.when(result.isin(*codes), name) for name, codes in OUTCOMES.items())
+    return F.coalesce(*endings, F.lit("open"))
 
-def bases(result: str) -> str:
+
+def bases(result: str) -> Column:
     """The bases that a hit gives, 0 for any other result."""
-    branches = (f"WHEN '{code}' THEN {count}" for count, code in enumerate(HITS, start=1))
-    return f"CASE {result} {' '.join(branches)} ELSE 0 END"
+    return F.array_position(F.lit(list(HITS)), F.col(result))
+
+
+def count_number() -> Column:
+    """The `strikes` and `balls` of a pitch as one number below COUNTS; null if impossible."""
+    strikes, balls = F.col("strikes"), F.col("balls")
+    possible = strikes.between(0, STRIKE_STATES - 1) & balls.between(0, BALL_STATES - 1)
+    return F.when(possible, strikes * BALL_STATES + balls)
 
 
-def plausible_speed(speed: str) -> str:
-    """The speed if it can be true, else null."""
-    return f"CASE WHEN {speed} BETWEEN {SLOWEST} AND {FASTEST} THEN {speed} END"
+def plausible_speed() -> Column:
+    """The `speed` of a pitch if it can be true, else null."""
+    speed = F.col("speed")
+    return F.when(speed.between(SLOWEST, FASTEST), speed)

@@ -1,48 +1,72 @@
-"""Game days, save times and the hour labels of landing folders."""
+"""Game days, save times and the hour labels of landing folders.
+
+All times mean UTC and are kept without a zone. Spark's `date_format` and `date_trunc` pass through
+the session's zone, which moves times around a change of daylight saving, so they are not used.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}"
 
 
-def calendar_day(value: str) -> str:
+def moment(value: datetime | None) -> Column:
+    """A time as a literal."""
+    return F.lit(value and value.isoformat(" ")).cast("timestamp_ntz")
+
+
+def calendar_day(name: str) -> Column:
     """The date of a real day written exactly yyyy-MM-dd, else null."""
-    return rf"CASE WHEN {value} RLIKE r'^{_DAY}\z' THEN TRY_CAST({value} AS DATE) END"
+    written = F.col(name)
+    return F.when(written.rlike(rf"^{_DAY}\z"), written.try_cast("date"))
+
+
+def day_key(name: str) -> Column:
+    """A `calendar_day` as the integer yyyyMMdd."""
+    return F.translate(calendar_day(name).cast("string"), "-", "").cast("int")
+
+
+def year_of(name: str) -> Column:
+    return F.year(calendar_day(name))
+
+
+def month_of(name: str) -> Column:
+    return F.month(calendar_day(name))
 
 
-def day_key(day: str) -> str:
-    """A date as the integer yyyyMMdd."""
-    return f"CAST(replace(CAST({day} AS STRING), '-', '') AS INT)"
+def year_and_month(name: str) -> Column:
+    """The month of a `calendar_day`, written yyyy-MM."""
+    return calendar_day(name).cast("string").substr(1, 7)
 
 
-def save_time(value: str) -> str:
-    """The timestamp of a real UTC time written exactly yyyy-MM-ddTHH:mm:ss.SSSZ, else null."""
-    return (
-        rf"CASE WHEN {value} RLIKE r'^{_DAY}T{_CLOCK}Z\z' "
-        f"THEN TRY_CAST(left({value}, 23) AS TIMESTAMP_NTZ) END"
-    )
+def save_time(name: str) -> Column:
+    """The timestamp of a real time written exactly yyyy-MM-ddTHH:mm:ss.SSSZ, else null."""
+    written = F.col(name)
+    exact = written.rlike(rf"^{_DAY}T{_CLOCK}Z\z")
+    return F.when(exact, written.substr(1, 23).try_cast("timestamp_ntz"))
 
 
-def save_time_text(timestamp: str) -> str:
+def save_time_text(time: Column) -> Column:
     """A timestamp written the way the app writes its save times."""
-    written = f"CAST({timestamp} AS STRING)"
-    millis = f"rpad(substr({written}, 21), 3, '0')"
-    return f"concat(replace(left({written}, 19), ' ', 'T'), '.', {millis}, 'Z')"
+    written = F.translate(time.cast("string"), " ", "T")
+    milliseconds = F.rpad(written.substr(21, 3), 3, "0")
+    return F.concat(written.substr(1, 19), F.lit("."), milliseconds, F.lit("Z"))
 
 
-def floor_time(timestamp: str, minutes: int) -> str:
-    """The start of the period of so many minutes, counted from midnight, that a time falls in."""
-    seconds = f"CAST({timestamp} - TIMESTAMP_NTZ '2000-01-01 00:00:00' AS DECIMAL(18, 6))"
-    return f"{timestamp} - CAST(pmod({seconds}, {60 * minutes}) AS INTERVAL SECOND)"
+def period_start(time: str, minutes: int) -> Column:
+    """The start of the period of so many minutes on the clock that a time falls in."""
+    return F.window(time, f"{minutes} minutes")["start"]
 
 
-def hour_label(timestamp: str) -> str:
-    """yyyyMMdd_HH. An export taken off the full hour keeps its further digits."""
-    digits = f"translate(CAST({timestamp} AS STRING), ' -:.', '_')"
-    return f"concat(left({digits}, 11), trim(TRAILING '0' FROM substr({digits}, 12)))"
+def hour_label(time: str) -> Column:
+    """A time as yyyyMMdd_HH. An export taken off the full hour keeps its further digits."""
+    digits = F.translate(F.col(time).cast("string"), " -:.", "_")
+    return F.regexp_extract(digits, r"^(\d{8}_\d\d\d*?)0*$", 1)
 
 
 def label_of_hour(hour: datetime) -> str:
@@ -50,8 +74,8 @@ def label_of_hour(hour: datetime) -> str:
     return hour.strftime("%Y%m%d_%H") + hour.strftime("%M%S%f").rstrip("0")
 
 
-def hour_of_label(label: str) -> str:
+def hour_of_label(label: Column) -> Column:
     """The timestamp behind an `hour_label`, or null."""
     parts = r"^(?!0000)(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)"
-    written = f"regexp_replace(rpad({label}, 21, '0'), r'{parts}', '$1-$2-$3 $4:$5:$6.')"
-    return f"TRY_CAST({written} AS TIMESTAMP_NTZ)"
+    written = F.regexp_replace(F.rpad(label, 21, "0"), parts, "$1-$2-$3 $4:$5:$6.")
+    return written.try_cast("timestamp_ntz")

@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moundmart.functions.keys import email_hash
-from moundmart.functions.numbers import to_double
+from moundmart.functions.numbers import convert
 from moundmart.functions.quoting import identifier
 
 # Fields of the app that no raw table keeps: nested values that nothing reads, and a storage key.
-UNUSED_FIELDS = ("firstAttackMember", "secondAttackMember", "detailsForNextBatter", "pitchInfo", "pk")
+UNUSED_FIELDS = (
+    "firstAttackMember",
+    "secondAttackMember",
+    "detailsForNextBatter",
+    "pitchInfo",
+    "pk",
+)
 EMAIL = "email"
 
 
@@ -30,7 +36,7 @@ def drop_unused(items: DataFrame) -> DataFrame:
 def hash_emails(items: DataFrame) -> DataFrame:
     """Replace the addresses in a column named email, in any letter case, by their hashes."""
     emails = [name for name in items.columns if name.lower() == EMAIL]
-    return items.withColumns({name: F.expr(email_hash(identifier(name))) for name in emails})
+    return items.withColumns({name: email_hash(F.col(name)) for name in emails})
 
 
 def clean(items: DataFrame) -> DataFrame:
@@ -45,16 +51,12 @@ def align(rows: DataFrame, target: T.StructType) -> DataFrame:
     """
     given = {field.name.lower(): field for field in rows.schema}
 
-    def value(wanted: T.StructField) -> str:
-        found = given.get(wanted.name.lower())
-        source = identifier(found.name) if found else "NULL"
-        if found and found.dataType == wanted.dataType:
-            return source
-        if found and isinstance(wanted.dataType, T.NumericType):
-            source = to_double(source, found.dataType)
-        return f"TRY_CAST({source} AS {wanted.dataType.simpleString()})"
+    def value(wanted: T.StructField) -> Column:
+        if found := given.get(wanted.name.lower()):
+            return convert(F.col(identifier(found.name)), found.dataType, wanted.dataType)
+        return F.lit(None).cast(wanted.dataType)
 
-    return rows.selectExpr(*(f"{value(field)} AS {identifier(field.name)}" for field in target))
+    return rows.select(*(value(field).alias(field.name) for field in target))
 
 
 def with_doubles(kind: T.DataType) -> T.DataType:

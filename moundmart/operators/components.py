@@ -11,23 +11,23 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from moundmart.operators.frames import aggregate, derive
 from moundmart.operators.joins import skew_join
 from moundmart.sources.folders import materialize
 
 
 def links_by_shared(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
-    """Edges that connect all nodes with equal `shared` values: one per node, to the least of them."""
-    hubs = aggregate(rows, shared, parent=f"min({node})")
-    edges = skew_join(rows, hubs, shared).where(f"{node} <> parent")
-    return edges.selectExpr(f"{node} AS node", "parent")
+    """Edges that connect all nodes with equal `shared` values: one from each to the least."""
+    hubs = rows.groupBy(*shared).agg(F.min(node).alias("parent"))
+    edges = skew_join(rows, hubs, shared).select(F.col(node).alias("node"), "parent")
+    return edges.where("node <> parent")
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
     """Add the least node that each row's `node` is connected to by `edges` (node, parent)."""
     roots = connected_components(edges).toDF(node, name)
-    return derive(skew_join(rows, roots, [node], "left"), **{name: f"coalesce({name}, {node})"})
+    return skew_join(rows, roots, [node], "left").withColumn(name, F.coalesce(name, node))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -39,23 +39,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _small_star(_large_star(edges))
 
 
+def _least_parents(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("parent").alias("least"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node on the least neighbour of its parent."""
-    least = aggregate(edges, ["node"], least="min(parent)").toDF("parent", "least")
-    lifted = skew_join(edges, least, ["parent"], "left")
-    return lifted.selectExpr("node", "coalesce(least, parent) AS parent").distinct()
+    lifted = skew_join(edges, _least_parents(edges).toDF("parent", "least"), ["parent"], "left")
+    return lifted.select("node", F.coalesce("least", "parent").alias("parent")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and all its parents on the least of them."""
-    joined = skew_join(edges, aggregate(edges, ["node"], least="min(parent)"), ["node"])
+    joined = skew_join(edges, _least_parents(edges), ["node"])
     return joined.selectExpr("IF(parent = least, node, parent) AS node", "least AS parent")
 
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node has either one parent or only children."""
-    ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, is_child)")
-    roles = aggregate(ends, ["node"], roles="count_if(is_child) + int(NOT min(is_child))")
+    ends = edges.selectExpr("stack(2, node, 1, 0, parent, 0, 1) AS (node, is_child, is_parent)")
+    roles = ends.groupBy("node").agg((F.sum("is_child") + F.max("is_parent")).alias("roles"))
     return roles.where("roles > 1").isEmpty()
 
 

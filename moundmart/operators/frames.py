@@ -1,24 +1,25 @@
-"""Shorthands for building DataFrames from SQL expressions."""
+"""Putting DataFrames and rows together."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def aggregate(rows: DataFrame, by: Sequence[str], /, **measures: str) -> DataFrame:
-    """Group by columns and compute named SQL aggregates."""
-    return rows.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of frames that have the same column names."""
+    return reduce(DataFrame.unionByName, frames)
 
 
-def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
-    """Add or replace named SQL expressions."""
-    return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+def union_named(frames: Mapping[str, DataFrame], column: str = "table_name") -> DataFrame:
+    """All rows of the frames, each led by the name of the frame that it comes from."""
+    return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items())
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames that have the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+def stacked(rows: Iterable[Mapping[str, Column]]) -> Column:
+    """A generator that turns one row into several, each given as its columns by name."""
+    structs = (F.struct(*(value.alias(name) for name, value in row.items())) for row in rows)
+    return F.inline(F.array(*structs))

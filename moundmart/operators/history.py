@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from moundmart.operators.frames import derive
 from moundmart.operators.joins import skew_join
 
 
@@ -17,12 +17,11 @@ def versions_of(snapshots: DataFrame, key: str, tracked: Sequence[str]) -> DataF
     number of snapshots taken. Null differs from every value. A key that is no longer seen keeps
     its last version open.
     """
-    in_time = f"OVER (PARTITION BY {key} ORDER BY valid_from)"
-    values = f"struct({', '.join(tracked)})"
-    changes = derive(snapshots, repeated=f"{values} <=> lag({values}) {in_time}")
-    return derive(
-        changes.where("NOT repeated").drop("repeated"), valid_to=f"lead(valid_from) {in_time}"
-    )
+    in_time = Window.partitionBy(key).orderBy("valid_from")
+    values = F.struct(*tracked)
+    compared = snapshots.withColumn("repeated", values.eqNullSafe(F.lag(values).over(in_time)))
+    changes = compared.where("NOT repeated").drop("repeated")
+    return changes.withColumn("valid_to", F.lead("valid_from").over(in_time))
 
 
 def open_versions(history: DataFrame) -> DataFrame:
@@ -36,12 +35,15 @@ def version_changes(
     columns = [key, *tracked, "valid_from"]
     if history is None:
         return versions_of(snapshots.select(*columns), key, tracked)
-    timeline = open_versions(history).selectExpr(*columns, "true AS is_stored")
-    timeline = timeline.unionByName(snapshots.selectExpr(*columns, "false AS is_stored"))
-    opened = f"max(IF(is_stored, valid_from, NULL)) OVER (PARTITION BY {key})"
-    later = derive(timeline, opened=opened).where("is_stored OR (valid_from > opened) IS NOT FALSE")
-    versions = versions_of(later, key, tracked)
-    return versions.where("NOT is_stored OR valid_to IS NOT NULL").select(*columns, "valid_to")
+    stored = open_versions(history).select(*columns, F.col("valid_from").alias("stored_from"))
+    timeline = (
+        stored.unionByName(snapshots.select(*columns), allowMissingColumns=True)
+        .withColumn("opened", F.max("stored_from").over(Window.partitionBy(key)))
+        .where("stored_from IS NOT NULL OR opened IS NULL OR valid_from > opened")
+    )
+    versions = versions_of(timeline, key, tracked)
+    changed = versions.where("stored_from IS NULL OR valid_to IS NOT NULL")
+    return changed.select(*columns, "valid_to")
 
 
 def join_as_of(rows: DataFrame, history: DataFrame, key: str, at: str) -> DataFrame:
@@ -49,5 +51,6 @@ def join_as_of(rows: DataFrame, history: DataFrame, key: str, at: str) -> DataFr
 
     Versions do not overlap, so no row is doubled.
     """
-    valid = f"valid_from <= {at} AND (valid_to IS NULL OR {at} < valid_to)"
+    time = F.col(at)
+    valid = (F.col("valid_from") <= time) & (F.isnull("valid_to") | (time < F.col("valid_to")))
     return skew_join(rows, history, [key], "left", where=valid)

@@ -1,21 +1,28 @@
-"""Equi-joins that Spark can split when one key holds much of the data.
+"""Joins that hold up when one key has much of the data, or one side is far larger.
 
-The library gives no broadcast hints. Spark broadcasts a side whose measured size is below its
-threshold and shuffles it otherwise. Adaptive execution then cuts an oversized partition into
-pieces, but only if both inputs come straight from a shuffle and no later step relies on the
-join's partitioning. A side that was just grouped by the join key would silently prevent that, so
-these joins hide the key's partitioning on the way in and out.
+Adaptive execution cuts an oversized partition of a join into pieces, but only if both inputs come
+straight from a shuffle and no later step relies on the join's partitioning. A side that was just
+grouped by the join key silently prevents that, so `skew_join` hides the key's partitioning from
+the planner on the way in and out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A Bloom filter has at most this many 64-bit words, which bounds its broadcast.
+FILTER_WORDS = 1 << 22
 
-def _opaque(key: str) -> str:
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a frame's size. For a plain scan that is the size of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _hidden(key: str) -> str:
     """The key's value, in a form that the planner does not recognise as the key."""
     return f"greatest({key}, {key})"
 
@@ -26,27 +33,35 @@ def skew_join(
     on: Sequence[str],
     how: str = "inner",
     null_safe: Collection[str] = (),
-    where: str | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of `rows`, which may be skewed, with `other`.
 
-    The `on` columns have the same names on both sides and come out once, the first of them in
-    front. In the `null_safe` ones null matches null. `where` is a further condition for a match.
+    The `on` columns have the same names on both sides and come out once. In the `null_safe` ones
+    null matches null. `where` is a further condition for a match. No hint is given: Spark
+    broadcasts `other` if its size is below the session's threshold, and shuffles it otherwise.
     """
-    others = [f"other_{key}" for key in on]
-    other = other.selectExpr(
-        *(f"{_opaque(key)} AS other_{key}" for key in on), f"* EXCEPT ({', '.join(on)})"
-    )
-    conditions = [f"{key} {'<=>' if key in null_safe else '='} other_{key}" for key in on]
-    if where:
-        conditions.append(f"({where})")
-    joined = rows.join(other, F.expr(" AND ".join(conditions)), how)
-    spent = [on[0]] if how in ("left_semi", "left_anti") else [on[0], *others]
-    return joined.selectExpr(f"{_opaque(on[0])} AS {on[0]}", f"* EXCEPT ({', '.join(spent)})")
-
-
-def matching(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], null_safe: Collection[str] = ()
-) -> DataFrame:
-    """The rows whose key occurs in `other`. Either side may repeat a key any number of times."""
-    return skew_join(rows, other.select(*on).distinct(), on, "left_semi", null_safe)
+    renamed = (f"{_hidden(key)} AS other_{key}" for key in on)
+    other = other.selectExpr(*renamed, f"* EXCEPT ({', '.join(on)})")
+    equal = F.expr(" AND ".join(f"{k} {'<=>' if k in null_safe else '='} other_{k}" for k in on))
+    joined = rows.join(other, equal if where is None else equal & where, how)
+    return joined.drop(*(f"other_{key}" for key in on)).withColumn(on[0], F.expr(_hidden(on[0])))
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of `keys` in all of its columns; null matches null."""
+    return skew_join(rows, keys.distinct(), keys.columns, "left_semi", null_safe=keys.columns)
+
+
+def possibly_matching(rows: DataFrame, keys: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+    """All rows that are `matching` and a few others, found without shuffling `rows`.
+
+    The keys are folded into a Bloom filter, a table of at most `words` rows however many keys
+    there are. More keys only let more of the other rows through.
+    """
+    digest = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(digest, 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    bloom = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bit).alias("filter_bits"))
+    is_set = (word == F.col("filter_word")) & (bit.bitwiseAND(F.col("filter_bits")) != 0)
+    return rows.join(F.broadcast(bloom), is_set, "left_semi")

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from moundmart.operators.frames import derive
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def with_median(
@@ -17,17 +16,11 @@ def with_median(
     For an even count it is the mean of the two middle values. Callers count equal values first,
     so a group's window holds its distinct values, not its rows.
     """
-    partition = f"PARTITION BY {', '.join(group)}"
-    counted = f"sum(IF({value} IS NULL, 0, {weight}))"
-    ranked = derive(
-        counts,
-        values_so_far=f"{counted} OVER ({partition} ORDER BY {value})",
-        values_in_all=f"{counted} OVER ({partition})",
-    )
-
-    def first_value(reached: str) -> str:
-        return f"min(IF({reached}, CAST({value} AS DOUBLE), NULL)) OVER ({partition})"
-
-    lower = first_value("2 * values_so_far >= values_in_all")
-    upper = first_value("2 * values_so_far > values_in_all")
-    return derive(ranked, **{name: f"({lower} + {upper}) / 2"}).drop("values_so_far", "values_in_all")
+    whole_group = Window.partitionBy(*group)
+    counted = F.sum(F.when(F.isnotnull(value), F.col(weight)))
+    past_middle = 2 * counted.over(whole_group.orderBy(value)) - counted.over(whole_group)
+    number = F.col(value).cast("double")
+    lower = F.min(F.when(F.col("past_middle") >= 0, number)).over(whole_group)
+    upper = F.min(F.when(F.col("past_middle") > 0, number)).over(whole_group)
+    ranked = counts.withColumn("past_middle", past_middle)
+    return ranked.withColumn(name, (lower + upper) / 2).drop("past_middle")

@@ -1,31 +1,34 @@
-"""Neighbours and ordered lists within groups of any size.
+"""Neighbours and ordered aggregates within groups of any size.
 
 A window over a group runs in one task. That is right for nearly every group, so the few large
 ones are found first. Their rows are cut into consecutive blocks by range partitioning, each block
-is worked on by itself, and only the blocks' edges are brought together.
+is worked on by itself, and only the blocks' edges or results are brought together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from moundmart.functions.quoting import text
-from moundmart.operators.frames import aggregate, derive
 from moundmart.operators.joins import skew_join
 from moundmart.sources.folders import materialize
 
-ROWS_PER_BLOCK = 250_000
+ROWS_PER_BLOCK = 50_000
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by one column and totally ordered, nulls first, by some others."""
+    """Rows grouped by one column and totally ordered, nulls first, by some others.
+
+    `large` lists the groups that are too large for one task, and `blocks` is the number of pieces
+    into which their rows are cut.
+    """
 
     group: str
-    order: tuple[str, ...]
+    order: Sequence[str]
     large: DataFrame | None = None
     blocks: int = 1
 
@@ -34,56 +37,54 @@ class OrderedGroups:
         cls, rows: DataFrame, group: str, order: Sequence[str], block_rows: int = ROWS_PER_BLOCK
     ) -> OrderedGroups:
         """Find the large groups in `rows`, which may be any superset of the rows used later."""
-        sizes = aggregate(rows.where(f"{group} IS NOT NULL"), [group], size="count(*)")
-        large = sizes.where(f"size > {block_rows}")
-        large_rows = large.selectExpr("sum(size)").first()[0]
+        sizes = rows.where(F.isnotnull(group)).groupBy(group).count()
+        large = sizes.where(F.col("count") > block_rows)
+        large_rows = large.select(F.sum("count")).first()[0]
         if not large_rows:
-            return cls(group, tuple(order))
-        return cls(group, tuple(order), materialize(large.select(group)), large_rows // block_rows + 1)
+            return cls(group, order)
+        return cls(group, order, materialize(large.select(group)), large_rows // block_rows + 1)
 
     def with_neighbours(self, rows: DataFrame, **neighbours: tuple[str, int]) -> DataFrame:
-        """Add columns given as (expression, offset): -1 is the row before, 1 the row after."""
+        """Add values given as (column, offset): -1 is the row before, 1 the row after."""
 
-        def shifted(frame: DataFrame, within: str) -> DataFrame:
-            window = f"OVER (PARTITION BY {within} ORDER BY {', '.join(self.order)})"
-            columns = {
-                name: f"{'lead' if offset > 0 else 'lag'}({value}, {abs(offset)}) {window}"
-                for name, (value, offset) in neighbours.items()
-            }
-            return derive(frame, **columns)
+        def shifted(frame: DataFrame, *within: str) -> DataFrame:
+            window = Window.partitionBy(*within).orderBy(*self.order)
+            shifts = {name: F.lead(*source).over(window) for name, source in neighbours.items()}
+            return frame.withColumns(shifts)
 
         if self.large is None:
             return shifted(rows, self.group)
         small, blocks = self._split(rows)
-        block = f"{self.group}, block"
-        place = f"row_number() OVER (PARTITION BY {block} ORDER BY {', '.join(self.order)})"
-        blocks = derive(blocks, depth=f"least({place}, count(*) OVER (PARTITION BY {block}) + 1 - {place})")
+        block = Window.partitionBy(self.group, "block")
+        place = F.row_number().over(block.orderBy(*self.order))
+        blocks = blocks.withColumn("depth", F.least(place, F.count("*").over(block) + 1 - place))
         # A row within `reach` of its block's edge may have neighbours in other blocks, and all its
         # neighbours lie within twice that distance of some edge.
-        reach = max(abs(offset) for _, offset in neighbours.values())
-        inner = shifted(blocks, block).where(f"depth > {reach}")
-        edges = shifted(blocks.where(f"depth <= {2 * reach}"), self.group).where(f"depth <= {reach}")
-        return shifted(small, self.group).unionByName(inner.unionByName(edges).drop("block", "depth"))
-
-    def joined(self, rows: DataFrame, value: str, separator: str, name: str) -> DataFrame:
-        """One row per group, with its non-null values in order, joined into one text."""
-
-        def concatenate(frame: DataFrame, by: list[str], order: Sequence[str], piece: str):
-            pieces = f"sort_array(collect_list(struct({', '.join(order)}, {piece} AS piece))).piece"
-            return aggregate(frame, by, **{name: f"array_join({pieces}, {text(separator)})"})
-
-        rows = rows.where(f"{value} IS NOT NULL")
+        depth, reach = F.col("depth"), max(abs(offset) for _, offset in neighbours.values())
+        inner = shifted(blocks, self.group, "block").where(depth > reach)
+        edges = shifted(blocks.where(depth <= 2 * reach), self.group).where(depth <= reach)
+        large = inner.unionByName(edges).drop("block", "depth")
+        return shifted(small, self.group).unionByName(large)
+
+    def reduce(self, rows: DataFrame, combine: Callable[[Column], list[Column]]) -> DataFrame:
+        """One row per group, from aggregates that depend on the order of its rows.
+
+        `combine` is given a row's place and returns the aggregates. Each must be associative and
+        named like the column that it reads, because the results of blocks are combined again.
+        """
+        by_order = combine(F.struct(*self.order))
         if self.large is None:
-            return concatenate(rows, [self.group], self.order, value)
-        small, blocks = self._split(rows.selectExpr(self.group, *self.order, f"{value} AS piece"))
-        parts = concatenate(blocks, [self.group, "block"], self.order, "piece")
-        whole = concatenate(parts, [self.group], ["block"], name)
-        return concatenate(small, [self.group], self.order, "piece").unionByName(whole)
+            return rows.groupBy(self.group).agg(*by_order)
+        small, blocks = self._split(rows)
+        parts = blocks.groupBy(self.group, "block").agg(*by_order)
+        large = parts.groupBy(self.group).agg(*combine(F.col("block")))
+        return small.groupBy(self.group).agg(*by_order).unionByName(large)
 
     def _split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of small groups, and those of large groups with their `block` number."""
+        rows = materialize(rows)
         small = skew_join(rows, self.large, [self.group], "left_anti")
         large = skew_join(rows, self.large, [self.group], "left_semi")
         ranges = large.repartitionByRange(self.blocks, self.group, *self.order)
-        # Range bounds come from a sample, so the block numbers are fixed by writing them down.
-        return small, materialize(derive(ranges, block="spark_partition_id()"))
+        # Range bounds differ from run to run, so the block numbers are fixed by writing them down.
+        return small, materialize(ranges.withColumn("block", F.spark_partition_id()))

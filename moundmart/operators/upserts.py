@@ -1,19 +1,17 @@
 """Working out which rows a write has to add, replace or delete.
 
-Each function returns only the rows to write. `stored` is None for a table that does not exist yet.
-The stored table is first narrowed to the keys of the batch, which Spark does without shuffling it
-as long as those keys are few enough to broadcast.
+Each function returns only the rows to write. `stored` is any part of the table that holds all its
+rows with a key of the batch, or None for a table that does not exist yet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moundmart.functions.quoting import identifier
-from moundmart.operators.frames import derive
 from moundmart.operators.joins import matching, skew_join
 from moundmart.operators.versions import distinct_deliveries, latest
 
@@ -28,8 +26,7 @@ def new_rows(stored: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
     """
     if stored is None:
         return batch
-    keyed = batch.where(f"{key} IS NOT NULL")
-    return skew_join(keyed, matching(stored.select(key), keyed, [key]), [key], "left_anti")
+    return batch.where(F.isnotnull(key)).join(stored.select(key), key, "left_anti")
 
 
 def newer_rows(
@@ -42,48 +39,68 @@ def newer_rows(
     winners = latest(batch, key, order)
     if stored is None:
         return winners
-    rank = f"struct({', '.join(order)})"
-    rivals = matching(stored, batch, key).selectExpr(*key, f"{rank} AS stored_rank")
-    return skew_join(winners, rivals, key, "left_anti", where=f"stored_rank >= {rank}")
+    rank = F.struct(*order)
+    rivals = stored.select(*key, rank.alias("stored_rank"))
+    beaten = F.col("stored_rank") >= rank
+    return skew_join(winners, rivals, key, "left_anti", null_safe=key, where=beaten)
 
 
 def guarded_rows(stored: DataFrame | None, deliveries: DataFrame) -> DataFrame:
     """The rows to merge for one or more exports, never going back to an earlier `updatedAt`.
 
     On equal save times the later export wins. The column `refused` keeps count of an id's
-    deliveries that were turned down. An id's window holds at most one row per export.
+    deliveries that were turned down, and `judged_through` is the last export that held the id, so
+    that giving an export again changes nothing. An id's window holds one row per export.
     """
-    versions = derive(distinct_deliveries(deliveries), refused="0L")
+    versions = distinct_deliveries(deliveries).withColumns(
+        {"refused": F.lit(0).cast("long"), "judged_through": F.lit(None).cast("timestamp_ntz")}
+    )
+    of_id = Window.partitionBy("id")
     if stored is not None:
-        versions = versions.unionByName(matching(stored, deliveries, ["id"]))
-    newest_yet = "max(updatedAt) OVER (PARTITION BY id ORDER BY export_hour)"
-    judged = derive(versions, refused=f"refused + IF(updatedAt <=> {newest_yet}, 0, 1)")
-    counted = derive(judged, refused="sum(refused) OVER (PARTITION BY id)")
-    return latest(counted, ["id"], ["updatedAt", "export_hour"])
+        versions = (
+            versions.unionByName(matching(stored, deliveries.select("id")))
+            .withColumn("done", F.max("judged_through").over(of_id))
+            .where("judged_through IS NOT NULL OR done IS NULL OR export_hour > done")
+            .drop("done")
+        )
+    newest_yet = F.max("updatedAt").over(of_id.orderBy("export_hour"))
+    turned_down = (~F.col("updatedAt").eqNullSafe(newest_yet)).cast("int")
+    judged = versions.withColumn("refused", F.col("refused") + turned_down).withColumns(
+        {
+            "refused": F.sum("refused").over(of_id),
+            "judged_through": F.max(F.greatest("judged_through", "export_hour")).over(of_id),
+        }
+    )
+    return latest(judged, ["id"], ["updatedAt", "export_hour"])
 
 
-def patched_rows(stored: DataFrame, patches: DataFrame, key: str) -> DataFrame:
+def patched_rows(stored: DataFrame | None, patches: DataFrame, key: str) -> DataFrame:
     """Whole rows from partial ones, at most one per key.
 
     Each other column of `patches` is a struct with the new `value`, or null to keep what is stored.
     """
-    fields = [identifier(name) for name in stored.columns if name != key]
-    before = matching(stored, patches, [key]).selectExpr(key, "struct(*) AS stored_row")
-    return patches.join(before, key, "left").selectExpr(
-        key, *(f"IF({name} IS NULL, stored_row.{name}, {name}.value) AS {name}" for name in fields)
-    )
+    changes = {name: F.col(identifier(name)) for name in patches.columns if name != key}
+    if stored is None:
+        return patches.withColumns({name: change["value"] for name, change in changes.items()})
+    paired = patches.join(stored.select(key, F.struct("*").alias("stored_row")), key, "left")
+    values = {
+        name: F.when(change.isNull(), F.col("stored_row")[name]).otherwise(change["value"])
+        for name, change in changes.items()
+    }
+    return paired.withColumns(values).drop("stored_row")
 
 
 def differences(stale: DataFrame | None, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
     """The upserts and deletes that turn the rows `stale` into the rows `fresh`."""
     if stale is None:
         return fresh
-    row = f"struct({', '.join(map(identifier, fresh.columns))})"
-    pairs = stale.selectExpr(f"{row} AS stale").join(
-        fresh.selectExpr(f"{row} AS fresh"),
-        F.expr(" AND ".join(f"stale.{name} <=> fresh.{name}" for name in key)),
-        "full",
+    row = F.struct(*map(identifier, fresh.columns))
+    old, new = F.col("stale"), F.col("fresh")
+    same_key = [old[name].eqNullSafe(new[name]) for name in key]
+    return (
+        stale.select(row.alias("stale"))
+        .join(fresh.select(row.alias("fresh")), same_key, "full")
+        .where(~old.eqNullSafe(new))
+        .select(F.coalesce(new, old).alias("kept"), new.isNull().alias(DELETED))
+        .select("kept.*", DELETED)
     )
-    changed = pairs.where("NOT stale <=> fresh")
-    changed = changed.selectExpr("coalesce(fresh, stale) AS kept", f"fresh IS NULL AS {DELETED}")
-    return changed.select("kept.*", DELETED)

@@ -5,25 +5,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moundmart.functions.quoting import moment
+from moundmart.functions.times import moment
+from moundmart.operators.joins import skew_join
+from moundmart.sources.folders import materialize
 
 
-def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row that is greatest in `order`; null is less than any value.
+def earliest(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Each key's row that is least in `order`; null is less than any value.
 
     Spark applies the limit of one row per key before the shuffle too, so a task receives at most
     one row of a key from each input partition, however many copies there are.
     """
-    return earliest(rows, key, [f"{column} DESC" for column in order])
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("row_place", place).where("row_place = 1").drop("row_place")
 
 
-def earliest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row that is least in `order`."""
-    place = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})"
-    return rows.selectExpr("*", f"{place} AS row_place").where("row_place = 1").drop("row_place")
+def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's row that is greatest in `order`."""
+    return earliest(rows, key, [F.desc(name) for name in order])
 
 
 def current_rows(deliveries: DataFrame) -> DataFrame:
@@ -38,19 +40,26 @@ def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def last_export(deliveries: DataFrame) -> DataFrame:
     """The rows of the table's last export."""
-    last_hour = deliveries.selectExpr("max(export_hour)").scalar()
+    last_hour = deliveries.select(F.max("export_hour")).scalar()
     return deliveries.where(F.col("export_hour") == last_hour)
 
 
-def exported_between(rows: DataFrame, after: datetime | None, through: datetime | None) -> DataFrame:
+def exported_between(
+    rows: DataFrame, after: datetime | None, through: datetime | None
+) -> DataFrame:
     """The rows exported after one hour and up to another; None leaves that end open."""
     if after:
-        rows = rows.where(f"export_hour > {moment(after)}")
+        rows = rows.where(F.col("export_hour") > moment(after))
     if through:
-        rows = rows.where(f"export_hour <= {moment(through)}")
+        rows = rows.where(F.col("export_hour") <= moment(through))
     return rows
 
 
-def changed_since(items: DataFrame, cutoff: datetime) -> DataFrame:
-    """The items saved at or after the cutoff. Save times are compared as the text they are."""
-    return items.where(f"updatedAt >= '{cutoff.isoformat(timespec='milliseconds')}Z'")
+def changed_since(deliveries: DataFrame, cutoff: datetime) -> DataFrame:
+    """The `current_rows` that were saved at or after the cutoff, compared as the text they are.
+
+    The ids with any such save are found first, so that only their versions are ranked.
+    """
+    recent = F.col("updatedAt") >= cutoff.isoformat(timespec="milliseconds") + "Z"
+    ids = materialize(deliveries.where(recent).select("id").distinct())
+    return current_rows(skew_join(deliveries, ids, ["id"], "left_semi")).where(recent)

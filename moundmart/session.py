@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MAX_STEPS_AT_ONCE = 16
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -36,10 +38,11 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Every step runs to its end, even if another one fails; the first failure is then raised.
     """
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
-        ]
+    futures = []
+    with ThreadPoolExecutor(min(max(len(steps), 1), MAX_STEPS_AT_ONCE)) as pool:
+        for step in steps:
+            in_job_group = inheritable_thread_target(spark)(step)
+            futures.append(pool.submit(copy_context().run, in_job_group))
     return [future.result() for future in futures]
 
 

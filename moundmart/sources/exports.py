@@ -33,8 +33,8 @@ class Exports:
 
     def read(self, table: str, through: datetime | None = None) -> DataFrame:
         """Every row of a table, or those exported up to and including an hour."""
-        rows = self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
-        return exported_between(rows, None, through)
+        reader = self.spark.read.schema(TABLE_SCHEMAS[table])
+        return exported_between(reader.parquet(f"{self.folder}/{table}.parquet"), None, through)
 
     def tables(self, names: Iterable[str] = SOURCE_TABLES) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in names}

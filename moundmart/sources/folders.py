@@ -32,12 +32,6 @@ def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def bytes_in(spark: SparkSession, folder: str) -> int:
-    """The total size of the files below a folder."""
-    file_system, location = _locate(spark, folder)
-    return file_system.getContentSummary(location).getLength()
-
-
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -73,13 +67,12 @@ def temporary_scratch() -> Iterator[None]:
             file_system.delete(location, True)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute the rows once into shared scratch space and read them back, in `spark` if given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into shared scratch space and read them back.
 
     This cuts the lineage in a way that survives the loss of executors. Later steps also get
     column pruning and a true size on which to choose their joins.
     """
-    spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from moundmart.functions.quoting import text
-from moundmart.operators.small_tables import SmallTable
+from moundmart.operators.joins import estimated_bytes, skew_join
 from moundmart.session import run_each
 from moundmart.sources.warehouse import TableSpec, Warehouse
 
 NO_DATA_KEY = 0
 NO_DATA_CODE = "nodata"
 
+# A lookup whose files are larger than this is not forced into a broadcast.
+BROADCAST_BYTES = 4 << 20
+
 _AUDIT_COLUMNS = {
     "is_missing": "string",
     "created_at": "timestamp_ntz",
@@ -113,6 +116,9 @@ LOOKUPS = (
     PITCH_TYPES,
     PITCH_RESULTS,
 )
+# The lookups whose codes are the same for all pitches of a turn, and the others.
+TURN_LOOKUPS = (HALF_INNINGS, OUT_STATES, RUNNER_STATES)
+PITCH_LOOKUPS = (BALL_COUNTS, PITCH_NUMBERS, PITCH_TYPES, PITCH_RESULTS)
 
 
 def read_lookup_csv(spark: SparkSession, lookup: Lookup, path: str) -> DataFrame:
@@ -132,19 +138,21 @@ def read_lookup_csv(spark: SparkSession, lookup: Lookup, path: str) -> DataFrame
         nullValue="\0",
         columnNameOfCorruptRecord="misfit",
     )
-    values = dict(zip(names, names))
-    repairable = "false"
+    values = {name: F.col(name) for name in names}
+    sound = F.isnull("misfit")
     if lookup.omissible:
-        repairable = f"(misfit IS NOT NULL AND {names[-1]} IS NULL AND {names[-2]} IS NOT NULL)"
+        one_short = ~sound & F.isnull(names[-1]) & F.isnotnull(names[-2])
         moved = names[names.index(lookup.omissible) :]
-        for name, source in zip(moved, [text(NO_DATA_CODE), *moved]):
-            values[name] = f"IF({repairable}, {source}, {name})"
-    typed = {name: f"TRY_CAST({values[name]} AS {kind})" for name, kind in lookup.types.items()}
-    sound = [f"(misfit IS NULL OR {repairable})"]
-    sound += [f"({values[name]} IS NULL OR {typed[name]} IS NOT NULL)" for name in names]
-    complaint = f"concat('Bad row in lookup {lookup.name}: ', concat_ws(',', {', '.join(names)}))"
-    typed[lookup.key] = f"IF({' AND '.join(sound)}, {typed[lookup.key]}, raise_error({complaint}))"
-    return fields.selectExpr(*(f"{value} AS {name}" for name, value in typed.items()))
+        for name, source in zip(moved, [F.lit(NO_DATA_CODE), *map(F.col, moved)]):
+            values[name] = F.when(one_short, source).otherwise(values[name])
+        sound |= one_short
+    for name, kind in lookup.types.items():
+        if kind != "string":
+            written, values[name] = values[name], values[name].try_cast(kind)
+            sound &= written.isNull() | values[name].isNotNull()
+    complaint = F.concat(F.lit(f"Bad row in lookup {lookup.name}: "), F.concat_ws(",", *names))
+    values[lookup.key] = F.when(sound, values[lookup.key]).otherwise(F.raise_error(complaint))
+    return fields.withColumns(values).drop("misfit")
 
 
 class Lookups:
@@ -153,7 +161,6 @@ class Lookups:
     def __init__(self, spark: SparkSession, read: Callable[[Lookup], DataFrame]):
         self._spark = spark
         self.read = read
-        self._measured: dict[Lookup, SmallTable] = {}
 
     @classmethod
     def from_csv(cls, spark: SparkSession, folder: str) -> Lookups:
@@ -166,18 +173,30 @@ class Lookups:
 
     def store(self, warehouse: Warehouse) -> None:
         """Replace the stored lookup tables."""
-        run_each(self._spark, lambda each: warehouse.table(each.table).overwrite(self.read(each)), LOOKUPS)
 
-    def with_keys(
-        self, events: DataFrame, wanted: Sequence[Lookup] = LOOKUPS, labels: bool = False
-    ) -> DataFrame:
-        """Add the key, and perhaps the label, of each event's member; null if there is none."""
+        def replace(lookup: Lookup) -> None:
+            warehouse.table(lookup.table).overwrite(self.read(lookup))
+
+        run_each(self._spark, replace, LOOKUPS)
 
-        def measure(lookup: Lookup) -> SmallTable:
-            return SmallTable(self.read(lookup).selectExpr(lookup.key, *lookup.attributes))
+    def with_keys(self, events: DataFrame, wanted: Iterable[Lookup] = LOOKUPS) -> DataFrame:
+        """Add the key and label of each event's member in each lookup; null if there is none.
 
-        self._measured |= run_each(self._spark, measure, set(wanted) - set(self._measured))
+        If a lookup lists a code twice, the member with the lesser key counts, so no event is
+        doubled.
+        """
         for lookup in wanted:
-            columns = [lookup.key, lookup.label] if labels and lookup.label else [lookup.key]
-            events = self._measured[lookup].look_up(events, lookup.codes, columns)
+            rows, on = self.read(lookup), list(lookup.codes.values())
+            if estimated_bytes(rows) <= BROADCAST_BYTES:
+                events = events.join(F.broadcast(_by_code(lookup, rows.coalesce(1))), on, "left")
+            else:
+                events = skew_join(events, _by_code(lookup, rows), on, "left")
         return events
+
+
+def _by_code(lookup: Lookup, rows: DataFrame) -> DataFrame:
+    """One member per code, with the code under the names that it has in an event."""
+    member = [F.min(lookup.key).alias(lookup.key)]
+    if lookup.label:
+        member.append(F.min_by(lookup.label, lookup.key).alias(lookup.label))
+    return rows.withColumnsRenamed(dict(lookup.codes)).groupBy(*lookup.codes.values()).agg(*member)

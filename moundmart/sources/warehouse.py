@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from moundmart.functions.quoting import identifier, text
+from moundmart.functions.quoting import identifier, literal
+from moundmart.operators.joins import estimated_bytes, matching, possibly_matching
 from moundmart.operators.upserts import DELETED
-from moundmart.sources.folders import absolute, bytes_in, matching_paths, scratch_folder
+from moundmart.sources.folders import absolute, matching_paths, scratch_folder
 
 LOAD = "stored_load"
 FULL, APPEND, MERGE = "full", "append", "merge"
@@ -26,6 +26,9 @@ FULL, APPEND, MERGE = "full", "append", "merge"
 COMPACT_AFTER_LOADS = 24
 COMPACT_AT_SHARE = 0.2
 
+# A table of more bytes than this is filtered by the keys of a batch before it is joined to it.
+LARGE_TABLE_BYTES = 1 << 30
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -40,17 +43,17 @@ class TableSpec:
 class Load:
     """One write to a table."""
 
-    version: int
+    number: int
     mode: str
 
     @property
     def label(self) -> str:
-        return f"{self.version:09d}-{self.mode}"
+        return f"{self.number:09d}-{self.mode}"
 
     @classmethod
     def at(cls, path: str) -> Load:
-        version, mode = path.rpartition(f"/{LOAD}=")[2].partition("/")[0].split("-")
-        return cls(int(version), mode)
+        number, mode = path.rpartition(f"/{LOAD}=")[2].partition("/")[0].split("-")
+        return cls(int(number), mode)
 
 
 class Warehouse:
@@ -65,7 +68,8 @@ class Warehouse:
         self.root = absolute(spark, root)
         self.database = database
         self._tables: dict[str, StoredTable] = {}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {text(self.root)}")
+        location = literal(self.root)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {location}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -90,7 +94,7 @@ class Warehouse:
     def publish_view(self, spec: TableSpec, query: str) -> None:
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.qualified(spec.name)} "
-            f"TBLPROPERTIES ('layer' = {text(spec.layer)}) AS {query}"
+            f"TBLPROPERTIES ('layer' = {literal(spec.layer)}) AS {query}"
         )
 
     def view(self, spec: TableSpec) -> DataFrame:
@@ -98,15 +102,19 @@ class Warehouse:
 
 
 class StoredTable:
-    """One table of a `Warehouse`."""
+    """One table of a `Warehouse`.
+
+    What has been read is not changed by later writes. Where a method takes `through`, it ignores
+    the loads with a greater number, and so sees what a job saw before it was interrupted.
+    """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
         self.spec = spec
         self.path = f"{warehouse.root}/{spec.name}"
+        self.schema: StructType | None = None
         self._warehouse = warehouse
         self._spark = warehouse.spark
         self._catalog_name = warehouse.qualified(f"{spec.name}_loads")
-        self.schema: StructType | None = None
         self._loads = self._list(f"{LOAD}=*/_SUCCESS")
         if self._loads:
             self._publish(self._spark.read.parquet(self._folder(self._live()[0])).schema)
@@ -116,24 +124,42 @@ class StoredTable:
         return bool(self._loads)
 
     @property
-    def version(self) -> int:
+    def last_load(self) -> int:
         """The number of the last finished write, 0 before the first."""
-        return self._loads[-1].version if self._loads else 0
+        return self._loads[-1].number if self._loads else 0
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of now, or as of a version. Later writes do not change the result."""
-        live = self._live(version)
-        if not live:
+    def read(self) -> DataFrame:
+        """The current rows."""
+        if not self.exists:
             raise LookupError(f"Table {self.spec.name} has not been created in {self.path}")
-        return self._spark.sql(self._current_rows(live))
+        return self._warehouse.view(self.spec)
 
-    def read_if_exists(self, version: int | None = None) -> DataFrame | None:
-        return self.read(version) if self._live(version) else None
+    def candidates(self, keys: DataFrame, through: int | None = None) -> DataFrame | None:
+        """The rows that agree with a row of `keys`, and perhaps others; None without a table.
 
-    def keys_written_after(self, version: int) -> DataFrame:
-        """The distinct keys of the rows that the writes after a version have touched."""
-        later = self._spark.table(self._catalog_name).where(f"{LOAD} > '{Load(version + 1, '').label}'")
-        return later.select(*self.spec.key).distinct()
+        A large table is thinned out as it is scanned, so joining it to a batch does not shuffle it.
+        """
+        live = self._live(through)
+        if not live:
+            return None
+        written = self._spark.sql(self._rows_of(live))
+        if estimated_bytes(written) > LARGE_TABLE_BYTES:
+            written = possibly_matching(written, keys)
+        if merges := _merges(live):
+            later = self._spark.sql(self._rows_of(merges))
+            same_key = [written[name].eqNullSafe(later[name]) for name in self.spec.key]
+            written = written.join(later, [*same_key, written[LOAD] < later[LOAD]], "left_anti")
+        return written.where(f"{DELETED} IS NOT TRUE").drop(DELETED, LOAD)
+
+    def matching(self, keys: DataFrame, through: int | None = None) -> DataFrame | None:
+        """Exactly the rows that agree with a row of `keys`; None without a table."""
+        rows = self.candidates(keys, through)
+        return None if rows is None else matching(rows, keys)
+
+    def keys_written_after(self, load: int) -> DataFrame:
+        """The distinct keys of the rows that the writes after a load have touched."""
+        later = [each for each in self._loads if each.number > load]
+        return self._spark.sql(self._rows_of(later)).select(*self.spec.key).distinct()
 
     def overwrite(self, rows: DataFrame) -> None:
         """Create the table, or replace its rows and columns."""
@@ -162,7 +188,7 @@ class StoredTable:
         self.overwrite(self.read())
 
     def superseded_folders(self) -> list[str]:
-        """Folders that only earlier versions need. Retention is left to their owner."""
+        """Folders that the current rows do not need. Removing them is left to their owner."""
         live = set(self._live())
         return [self._folder(load) for load in self._list(f"{LOAD}=*") if load not in live]
 
@@ -172,24 +198,23 @@ class StoredTable:
     def _list(self, pattern: str) -> list[Load]:
         return sorted(map(Load.at, matching_paths(self._spark, f"{self.path}/{pattern}")))
 
-    def _live(self, version: int | None = None) -> list[Load]:
-        """The last full load up to `version`, and the loads after it."""
-        loads = [load for load in self._loads if version is None or load.version <= version]
+    def _live(self, through: int | None = None) -> list[Load]:
+        """The last full load, and the loads after it."""
+        loads = [load for load in self._loads if through is None or load.number <= through]
         start = max((at for at, load in enumerate(loads) if load.mode == FULL), default=0)
         return loads[start:]
 
-    @staticmethod
-    def _split(live: list[Load]) -> tuple[list[Load], list[Load]]:
-        """The loads before the first upsert, and the rest."""
-        settled = list(takewhile(lambda load: load.mode != MERGE, live))
-        return settled, live[len(settled) :]
+    def _rows_of(self, loads: list[Load]) -> str:
+        labels = ", ".join(literal(load.label) for load in loads) or "NULL"
+        return f"SELECT * FROM {self._catalog_name} WHERE {LOAD} IN ({labels})"
 
     def _compaction_is_due(self) -> bool:
-        settled, changes = self._split(self._live())
-        if len(changes) % COMPACT_AFTER_LOADS:
-            return False
-        sizes = {load: bytes_in(self._spark, self._folder(load)) for load in settled + changes}
-        return sum(map(sizes.get, changes)) >= COMPACT_AT_SHARE * sum(map(sizes.get, settled))
+        def size(loads: list[Load]) -> int:
+            return estimated_bytes(self._spark.sql(self._rows_of(loads)))
+
+        live = self._live()
+        merges = _merges(live)
+        return len(merges) >= COMPACT_AFTER_LOADS and size(merges) >= COMPACT_AT_SHARE * size(live)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         if mode != FULL and _types(rows.schema) != _types(self.schema):
@@ -198,7 +223,7 @@ class StoredTable:
                 f"but the table has {_types(self.schema)}"
             )
         # A write that never finished keeps its folder and its number; nothing reads it.
-        load = Load(max((load.version for load in self._list(f"{LOAD}=*")), default=0) + 1, mode)
+        load = Load(max((load.number for load in self._list(f"{LOAD}=*")), default=0) + 1, mode)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(load))
         self._loads.append(load)
@@ -209,42 +234,36 @@ class StoredTable:
         unlisted = self._loads[-1:]
         if self.schema is None or _types(schema) != _types(self.schema):
             unlisted = self._loads
-            columns = ", ".join(f"{identifier(name)} {kind}" for name, kind in _types(schema).items())
+            columns = [f"{identifier(name)} {kind}" for name, kind in _types(schema).items()]
             # The table is external: dropping it only drops its catalog entry.
             self._spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name}")
             self._spark.sql(
-                f"CREATE TABLE {self._catalog_name} ({columns}, {DELETED} boolean, {LOAD} string) "
-                f"USING parquet PARTITIONED BY ({LOAD}) LOCATION {text(self.path)} "
-                f"TBLPROPERTIES ('layer' = {text(self.spec.layer)})"
+                f"""CREATE TABLE {self._catalog_name}
+                        ({", ".join(columns)}, {DELETED} boolean, {LOAD} string)
+                    USING parquet PARTITIONED BY ({LOAD}) LOCATION {literal(self.path)}
+                    TBLPROPERTIES ('layer' = {literal(self.spec.layer)})"""
             )
         self.schema = schema
         partitions = " ".join(f"PARTITION ({LOAD} = '{load.label}')" for load in unlisted)
         self._spark.sql(f"ALTER TABLE {self._catalog_name} ADD IF NOT EXISTS {partitions}")
-        self._warehouse.publish_view(self.spec, self._current_rows(self._live()))
+        self._warehouse.publish_view(self.spec, self._view_query())
 
-    def _current_rows(self, live: list[Load]) -> str:
-        """Settled rows that no upsert has touched, plus the last upsert of each key."""
-
-        def rows_of(loads: list[Load]) -> str:
-            span = f"{LOAD} BETWEEN '{loads[0].label}' AND '{loads[-1].label}'"
-            return f"(SELECT * FROM {self._catalog_name} WHERE {span})"
-
-        settled, changes = self._split(live)
+    def _view_query(self) -> str:
+        """The rows of the live loads that no later upsert has replaced or deleted."""
+        live = self._live()
         columns = ", ".join(map(identifier, self.schema.names))
-        if not changes:
-            return f"SELECT {columns} FROM {rows_of(settled)}"
-        key = [identifier(name) for name in self.spec.key]
-        return f"""
-            SELECT {columns} FROM {rows_of(settled)} AS settled
-            LEFT ANTI JOIN {rows_of(changes)} AS changed
-                ON {" AND ".join(f"settled.{name} <=> changed.{name}" for name in key)}
-            UNION ALL
-            SELECT {columns} FROM (
-                SELECT *, row_number() OVER (
-                    PARTITION BY {", ".join(key)} ORDER BY {LOAD} DESC) AS stored_age
-                FROM {rows_of(changes)})
-            WHERE stored_age = 1 AND {DELETED} IS NOT TRUE
-        """
+        query = f"SELECT {columns} FROM ({self._rows_of(live)}) AS written"
+        if not _merges(live):
+            return query
+        same_key = " AND ".join(f"written.{name} <=> later.{name}" for name in self.spec.key)
+        return f"""{query}
+            LEFT ANTI JOIN ({self._rows_of(_merges(live))}) AS later
+                ON {same_key} AND written.{LOAD} < later.{LOAD}
+            WHERE {DELETED} IS NOT TRUE"""
+
+
+def _merges(loads: list[Load]) -> list[Load]:
+    return [load for load in loads if load.mode == MERGE]
 
 
 def _types(schema: StructType) -> dict[str, str]:
