@@ -2,87 +2,83 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moundmart.functions.quoting import one_of
 from moundmart.functions.results import HITS, MISSED_SWINGS
-from moundmart.operators.frames import aggregate, derive
+from moundmart.operators.frames import group_total
 from moundmart.operators.medians import with_median
 
 PITCHER = ["owner_id", "pitcher_name", "throw", "pitcher_team"]
 BATTER = ["owner_id", "batter_name", "bat", "batter_team"]
 
-_COUNTS = {
-    "pitches": "count(*)",
-    "hits": f"count_if({one_of('result_english_name', HITS)})",
-    "misses": f"count_if({one_of('result_english_name', MISSED_SWINGS)})",
-}
-
-
-def _total(column: str, group: list[str]) -> str:
-    return f"sum({column}) OVER (PARTITION BY {', '.join(group)})"
-
 
 def repertoires(mart: DataFrame) -> DataFrame:
     """Per pitcher, season and pitch type: its share of the pitches, and its speeds."""
     season = [*PITCHER, "year"]
     group = [*season, "pitching_type_name"]
-    speeds = aggregate(mart, [*group, "speed"], thrown="count(*)")
-    mix = aggregate(
-        with_median(speeds, group, "speed", "thrown", "middle"),
-        group,
-        pitches="sum(thrown)",
-        timed="sum(IF(speed IS NULL, 0, thrown))",
-        speed_sum="sum(double(speed) * thrown)",
-        median_speed="max(middle)",
-        max_speed="max(speed)",
+    speed, thrown = F.col("speed"), F.col("thrown")
+    speeds = mart.groupBy(*group, speed).agg(F.count("*").alias("thrown"))
+    timed = F.sum(F.when(speed.isNull(), 0).otherwise(thrown))
+    mix = (
+        with_median(speeds.repartition(*season), group, "speed", "thrown", "middle")
+        .groupBy(*group)
+        .agg(
+            F.sum(thrown).alias("pitches"),
+            timed.alias("timed"),
+            F.try_divide(F.sum(speed.cast("double") * thrown), timed).alias("mean_speed"),
+            F.max("middle").alias("median_speed"),
+            F.max(speed).alias("max_speed"),
+        )
     )
-    return mix.selectExpr(
-        *group,
-        "pitches",
-        f"pitches / {_total('pitches', season)} AS share",
-        "timed",
-        "try_divide(speed_sum, timed) AS mean_speed",
-        "median_speed",
-        "max_speed",
+    share = F.col("pitches") / group_total("pitches", *season)
+    return mix.withColumn("share", share).select(
+        *group, "pitches", "share", "timed", "mean_speed", "median_speed", "max_speed"
     )
 
 
 def heatmap(mart: DataFrame, cell_size: int = 60) -> DataFrame:
     """Each pitcher's locations per batting hand, in square cells, with hits and missed swings."""
-    cells = derive(
-        mart.where("pitch_x_position IS NOT NULL AND pitch_y_position IS NOT NULL"),
-        cell_x=f"int(floor(pitch_x_position / {cell_size}))",
-        cell_y=f"int(floor(pitch_y_position / {cell_size}))",
+    cells = (
+        F.floor(F.col(f"pitch_{axis}_position") / cell_size).cast("int").alias(f"cell_{axis}")
+        for axis in "xy"
+    )
+    return (
+        mart.where("pitch_x_position IS NOT NULL AND pitch_y_position IS NOT NULL")
+        .groupBy(*PITCHER, "bat", *cells)
+        .agg(*_result_counts())
+        .withColumn("share", F.col("pitches") / group_total("pitches", *PITCHER, "bat"))
     )
-    counts = aggregate(cells, [*PITCHER, "bat", "cell_x", "cell_y"], **_COUNTS)
-    return derive(counts, share=f"pitches / {_total('pitches', [*PITCHER, 'bat'])}")
 
 
 def splits(mart: DataFrame) -> DataFrame:
     """Each batter against each throwing hand and pitch type, by runners in scoring position."""
     # Runner codes add 1, 2 and 4 for first, second and third base.
-    situations = derive(mart, scoring_position="runner_code BETWEEN 2 AND 7")
-    counts = aggregate(situations, [*BATTER, "throw", "pitching_type_name", "scoring_position"], **_COUNTS)
-    return derive(
-        counts,
-        miss_rate="misses / pitches",
-        batter_miss_rate=f"{_total('misses', BATTER)} / {_total('pitches', BATTER)}",
-    )
+    scoring_position = F.col("runner_code").between(2, 7).alias("scoring_position")
+    rates = {
+        "miss_rate": F.col("misses") / F.col("pitches"),
+        "batter_miss_rate": group_total("misses", *BATTER) / group_total("pitches", *BATTER),
+    }
+    groups = mart.groupBy(*BATTER, "throw", "pitching_type_name", scoring_position)
+    return groups.agg(*_result_counts()).withColumns(rates)
 
 
 def swing_and_miss_leaders(mart: DataFrame, places: int = 10, least_pitches: int = 20) -> DataFrame:
-    """Per season and pitch type, the pitchers with the highest rate of missed swings."""
+    """Per season and pitch type, the pitchers with the highest rate of missed swings.
+
+    Spark picks each partition's leaders before the shuffle, so a contest's task sees only those.
+    """
     contest = ["year", "pitching_type_name"]
-    counts = aggregate(mart, [*contest, *PITCHER], **_COUNTS).where(f"pitches >= {least_pitches}")
-    order = f"miss_rate DESC, pitches DESC, {', '.join(PITCHER)}"
-    ranked = derive(
-        derive(counts, miss_rate="misses / pitches"),
-        place=f"row_number() OVER (PARTITION BY {', '.join(contest)} ORDER BY {order})",
+    ranking = Window.partitionBy(*contest).orderBy(F.desc("miss_rate"), F.desc("pitches"), *PITCHER)
+    return (
+        mart.groupBy(*contest, *PITCHER)
+        .agg(*_result_counts())
+        .where(F.col("pitches") >= least_pitches)
+        .withColumn("miss_rate", F.col("misses") / F.col("pitches"))
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= places)
+        .select(*contest, "place", *PITCHER, "pitches", "misses", "miss_rate")
     )
-    leaders = ranked.where(f"place <= {places}")
-    return leaders.selectExpr(*contest, "place", *PITCHER, "pitches", "misses", "miss_rate")
 
 
 def totals(mart: DataFrame) -> DataFrame:
@@ -91,30 +87,44 @@ def totals(mart: DataFrame) -> DataFrame:
     Each pitch is first counted for its pitcher, its batter and its day within the month. The
     subtotals are then taken over these members, of which there are far fewer than pitches.
     """
-    period = ["owner_id", "year", "month"]
-    members = f"'pitcher', array({', '.join(PITCHER)}), 'batter', array({', '.join(BATTER)}), 'day', array(date)"
-    monthly = aggregate(
-        mart.selectExpr(*period, "speed", f"stack(3, {members}) AS (kind, member)"),
-        [*period, "kind", "member"],
-        pitches="count(*)",
-        timed="count(speed)",
-        speed_sum="sum(double(speed))",
+    period, sums = ["owner_id", "year", "month"], ["pitches", "timed", "speed_sum"]
+    members = {"pitcher": F.array(*PITCHER), "batter": F.array(*BATTER), "day": F.array("date")}
+    monthly = (
+        mart.withColumns(members)
+        .unpivot([*period, "speed"], list(members), "kind", "member")
+        .groupBy(*period, "kind", "member")
+        .agg(F.count("*"), F.count("speed"), F.sum(F.col("speed").cast("double")))
+        .toDF(*period, "kind", "member", *sums)
     )
     levels = [[*period[:depth], "kind", "member"] for depth in range(len(period) + 1)]
     per_level = monthly.groupingSets(levels, *period, "kind", "member").agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in ("pitches", "timed", "speed_sum"))
+        *(F.sum(name).alias(name) for name in sums)
     )
     # A row of nulls counts for nothing, and makes the overall row appear for an empty mart too.
-    seed = mart.sparkSession.sql("SELECT string(NULL) AS kind")
-    report = aggregate(
-        per_level.unionByName(seed, allowMissingColumns=True),
-        period,
-        all_pitches="sum(IF(kind = 'day', pitches, 0))",
-        pitchers="count_if(kind = 'pitcher')",
-        batters="count_if(kind = 'batter')",
-        game_days="count_if(kind = 'day')",
-        mean_speed="try_divide(sum(speed_sum), sum(timed))",
+    overall = mart.sparkSession.sql("SELECT string(NULL) AS kind")
+    kind = F.col("kind")
+    return (
+        per_level.unionByName(overall, allowMissingColumns=True)
+        .groupBy(*period)
+        .agg(
+            F.sum(F.when(kind == "day", F.col("pitches")).otherwise(0)).alias("pitches"),
+            F.count_if(kind == "pitcher").alias("pitchers"),
+            F.count_if(kind == "batter").alias("batters"),
+            F.count_if(kind == "day").alias("game_days"),
+            F.try_divide(F.sum("speed_sum"), F.sum("timed")).alias("mean_speed"),
+        )
+        .selectExpr(
+            """CASE WHEN owner_id IS NULL THEN 'all' WHEN year IS NULL THEN 'owner'
+                    WHEN month IS NULL THEN 'year' ELSE 'month' END AS level""",
+            "*",
+        )
     )
-    level = """CASE WHEN owner_id IS NULL THEN 'all' WHEN year IS NULL THEN 'owner'
-                    WHEN month IS NULL THEN 'year' ELSE 'month' END AS level"""
-    return report.withColumnRenamed("all_pitches", "pitches").selectExpr(level, "*")
+
+
+def _result_counts() -> list[Column]:
+    result = F.col("result_english_name")
+    return [
+        F.count("*").alias("pitches"),
+        F.count_if(result.isin(*HITS)).alias("hits"),
+        F.count_if(result.isin(*MISSED_SWINGS)).alias("misses"),
+    ]

@@ -2,67 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from moundmart.functions.lists import all_filled
 from moundmart.functions.results import plausible_speed
 from moundmart.functions.times import calendar_day
-from moundmart.operators.frames import aggregate, derive
+from moundmart.operators.frames import group_total
 from moundmart.operators.joins import skew_join
 from moundmart.operators.medians import with_median
 from moundmart.sources.folders import materialize
 from moundmart.sources.lookups import BALL_COUNTS, PITCH_TYPES, Lookups
 from moundmart.star.dimensions import PITCHERS
 from moundmart.star.events import Scorebook
-from moundmart.star.fact import with_member_key
 
 
 def choice_by_count(book: Scorebook, lookups: Lookups) -> DataFrame:
     """Each pitch type's share in each count, and its lift over the pitcher's usual share."""
-    keyed = lookups.with_keys(with_member_key(book.events, PITCHERS), [BALL_COUNTS, PITCH_TYPES])
-    known = keyed.dropna(subset=[PITCHERS.key, BALL_COUNTS.key, PITCH_TYPES.key])
-    counts = aggregate(
-        known.withColumnRenamed("breaking_ball", "pitch_type"),
-        ["pitcher_key", "strikes", "balls", "pitch_type"],
-        pitches="count(*)",
+    pitches = lookups.with_keys(book.pitches, [BALL_COUNTS, PITCH_TYPES])
+    counts = (
+        skew_join(pitches, PITCHERS.with_key(book.turns), ["situation_id"])
+        .where(all_filled([PITCHERS.key, BALL_COUNTS.key, PITCH_TYPES.key]))
+        .groupBy("pitcher_key", "strikes", "balls", F.col("breaking_ball").alias("pitch_type"))
+        .agg(F.count("*").alias("pitches"))
     )
-
-    def total(*within: str) -> str:
-        return f"sum(pitches) OVER (PARTITION BY {', '.join(['pitcher_key', *within])})"
-
-    totals = derive(counts, in_all=total(), of_type=total("pitch_type"), in_count=total("strikes", "balls"))
-    return totals.selectExpr(
-        *counts.columns, "pitches / in_count AS share", "share / (of_type / in_all) AS lift"
+    # The widest window comes first, so that the other two can use its shuffle.
+    return (
+        counts.withColumn("in_all", group_total("pitches", "pitcher_key"))
+        .withColumn("of_type", group_total("pitches", "pitcher_key", "pitch_type"))
+        .withColumn("in_count", group_total("pitches", "pitcher_key", "strikes", "balls"))
+        .selectExpr(
+            *counts.columns, "pitches / in_count AS share", "share / (of_type / in_all) AS lift"
+        )
     )
 
 
 def workload(book: Scorebook) -> DataFrame:
     """Pitches and games per pitcher and day, the load of the last seven days, and days of rest."""
-    turns = book.in_turns(aggregate(book.pitches, ["situation_id"], pitches="count(*)"))
-    dated = derive(turns, game_day=calendar_day("date")).where("game_day IS NOT NULL")
-    outings = aggregate(dated, ["pitcher_key", "game_day", "game_id"], pitches="sum(pitches)")
-    days = aggregate(outings, ["pitcher_key", "game_day"], pitches="sum(pitches)", games="count(*)")
-    by_day = "PARTITION BY pitcher_key ORDER BY game_day"
-    return derive(
-        days,
-        pitches_7_days=f"sum(pitches) OVER ({by_day} RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)",
-        rest_days=f"datediff(game_day, lag(game_day) OVER ({by_day})) - 1",
+    by_day = Window.partitionBy("pitcher_key").orderBy(F.unix_date("game_day"))
+    return (
+        book.played_turns.withColumn("game_day", calendar_day("date"))
+        .where("game_day IS NOT NULL")
+        .groupBy("pitcher_key", "game_day")
+        .agg(F.sum("pitches").alias("pitches"), F.count_distinct("game_id").alias("games"))
+        .withColumn("pitches_7_days", F.sum("pitches").over(by_day.rangeBetween(-6, 0)))
+        .withColumn("rest_days", F.datediff("game_day", F.lag("game_day").over(by_day)) - 1)
     )
 
 
 def fatigue(book: Scorebook) -> DataFrame:
     """Per game, pitcher and inning: the pitch count so far, and the fastball speed that is left."""
-    innings = aggregate(
-        book.plays.where("inning IS NOT NULL"),
-        ["game_id", "pitcher_key", "inning"],
-        pitches="count(*)",
-        fastball_speed=f"avg({plausible_speed('speed')}) FILTER (WHERE breaking_ball = 'fastball')",
-    )
-    so_far = "OVER (PARTITION BY game_id, pitcher_key ORDER BY inning)"
-    return innings.selectExpr(
-        "* EXCEPT (fastball_speed)",
-        f"sum(pitches) {so_far} AS pitches_so_far",
-        "fastball_speed",
-        f"fastball_speed / first(fastball_speed) IGNORE NULLS {so_far} AS speed_kept",
+    outing = ["game_id", "pitcher_key"]
+    fastball_speed = F.when(F.col("breaking_ball") == "fastball", plausible_speed())
+    so_far = Window.partitionBy(*outing).orderBy("inning")
+    fresh_speed = F.first("fastball_speed", ignorenulls=True).over(so_far)
+    return (
+        book.plays.where("inning IS NOT NULL")
+        .groupBy(*outing, "inning")
+        .agg(F.count("*").alias("pitches"), F.avg(fastball_speed).alias("fastball_speed"))
+        .select(
+            *outing,
+            "inning",
+            "pitches",
+            F.sum("pitches").over(so_far).alias("pitches_so_far"),
+            "fastball_speed",
+            (F.col("fastball_speed") / fresh_speed).alias("speed_kept"),
+        )
     )
 
 
@@ -72,16 +77,15 @@ def odd_speeds(book: Scorebook, spreads: float = 5, least_pitches: int = 10) ->
     The spread is the median distance from the median, and counts as at least 1 km/h.
     """
     group = ["pitcher_key", "breaking_ball"]
-    timed = materialize(book.plays.selectExpr("id AS pitching_id", *group, "speed").dropna())
-    speeds = aggregate(timed, [*group, "speed"], pitches="count(*)")
+    plays = book.plays.selectExpr("id AS pitching_id", *group, "speed")
+    timed = materialize(plays.where("breaking_ball IS NOT NULL AND speed IS NOT NULL"))
+    speeds = timed.groupBy(*group, "speed").agg(F.count("*").alias("pitches"))
     speeds = with_median(speeds, group, "speed", "pitches", "median_speed")
-    speeds = derive(
-        speeds,
-        distance="abs(speed - median_speed)",
-        in_group=f"sum(pitches) OVER (PARTITION BY {', '.join(group)})",
-    )
-    odd = with_median(speeds, group, "distance", "pitches", "spread").where(
-        f"in_group >= {least_pitches} AND distance > {spreads} * greatest(spread, 1)"
+    speeds = speeds.withColumn("distance", F.abs(F.col("speed") - F.col("median_speed")))
+    odd = (
+        with_median(speeds, group, "distance", "pitches", "spread")
+        .withColumn("in_group", group_total("pitches", *group))
+        .where(F.col("in_group") >= least_pitches)
+        .where(F.col("distance") > spreads * F.greatest("spread", F.lit(1)))
     )
-    flagged = skew_join(timed, odd, [*group, "speed"])
-    return flagged.selectExpr(*timed.columns, "median_speed", "spread")
+    return skew_join(timed, odd, [*group, "speed"]).select(*timed.columns, "median_speed", "spread")

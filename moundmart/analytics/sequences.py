@@ -6,72 +6,84 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moundmart.functions.quoting import text
-from moundmart.functions.results import OUTCOMES, outcome
-from moundmart.operators.frames import aggregate, derive
+from moundmart.functions.results import BALL_STATES, COUNTS, OUTCOMES, count_number, outcome
+from moundmart.operators.frames import group_total
 from moundmart.sources.folders import materialize
-from moundmart.star.events import Scorebook
+from moundmart.star.events import PITCH_ORDER, Scorebook
 
-# A turn is a walk over twelve counts, numbered 4 * strikes + balls, to one of the outcomes.
-COUNTS = 12
+# A turn is a walk over the counts to one of the outcomes, which are numbered after the counts.
 STATES = COUNTS + len(OUTCOMES)
 REPORTED_OUTCOMES = ("strikeout", "free_base", "hit")
 
 
 def transitions(book: Scorebook) -> DataFrame:
     """Per pitcher, how often one pitch type directly follows another."""
-    pitches = book.pitches.selectExpr("situation_id", "sequence", "id", "breaking_ball AS to_type")
+    pitches = book.pitches.selectExpr("situation_id", *PITCH_ORDER, "breaking_ball AS to_type")
     pairs = book.pitch_order.with_neighbours(pitches, from_type=("to_type", -1))
-    counts = aggregate(
-        book.in_turns(pairs.where("from_type <> '' AND to_type <> ''")),
-        ["pitcher_key", "from_type", "to_type"],
-        pairs="count(*)",
+    return (
+        book.in_turns(pairs.where("from_type <> '' AND to_type <> ''"))
+        .groupBy("pitcher_key", "from_type", "to_type")
+        .agg(F.count("*").alias("pairs"))
+        .withColumn("share", F.col("pairs") / group_total("pairs", "pitcher_key", "from_type"))
     )
-    return derive(counts, share="pairs / sum(pairs) OVER (PARTITION BY pitcher_key, from_type)")
 
 
-def frequent_patterns(book: Scorebook, least_share: float = 0.001) -> DataFrame:
-    """The runs of three pitches, by type and result, that make up a given share of all such runs.
+def frequent_patterns(book: Scorebook, one_in: int = 1_000) -> DataFrame:
+    """The runs of three pitches, by type and result, that are at least one in so many such runs.
 
     Patterns are counted before the shuffle, so exact counts cost no more than a sketch would.
     """
     pitch = "concat(coalesce(breaking_ball, '?'), ':', coalesce(pitch_result, '?')) AS third"
     runs = book.pitch_order.with_neighbours(
-        book.pitches.selectExpr("situation_id", "sequence", "id", pitch),
+        book.pitches.selectExpr("situation_id", *PITCH_ORDER, pitch),
         first=("third", -2),
         second=("third", -1),
     )
-    patterns = book.in_turns(runs.where("first IS NOT NULL")).selectExpr(
-        "concat_ws('>', first, second, third) AS pattern"
+    counts = materialize(
+        book.in_turns(runs.where("first IS NOT NULL"))
+        .groupBy(F.concat_ws(">", "first", "second", "third").alias("pattern"))
+        .agg(F.count("*").alias("occurrences"))
     )
-    counts = materialize(aggregate(patterns, ["pattern"], occurrences="count(*)"))
-    total = counts.selectExpr("sum(occurrences)").scalar()
-    return counts.withColumn("total", total).where(f"occurrences >= {least_share}BD * total")
+    counts = counts.withColumn("total", counts.select(F.sum("occurrences")).scalar())
+    return counts.where(F.col("occurrences") * one_in >= F.col("total"))
 
 
 def outcome_odds(book: Scorebook) -> DataFrame:
     """Per owner and count, the chance of each outcome if counts follow the owner's own moves."""
-    count = "IF(strikes BETWEEN 0 AND 2 AND balls BETWEEN 0 AND 3, 4 * strikes + balls, -1)"
-    pitches = book.pitch_order.with_neighbours(
-        book.pitches.selectExpr("situation_id", "sequence", "id", "pitch_result", f"{count} AS origin"),
-        next_count=("origin", 1),
+    cell = F.col("origin") * STATES + F.col("target")
+    chains = (
+        book.in_turns(_moves(book))
+        .groupBy("owner", cell.alias("cell"))
+        .agg(F.sum("moves").alias("moves"))
+        .groupBy("owner")
+        .agg(F.collect_list(F.struct("cell", "moves")).alias("chain"))
+        .select("owner", "chain.cell", "chain.moves")
     )
-    ending = f"array_position(array({', '.join(map(text, OUTCOMES))}), {outcome('pitch_result')})"
-    moves = derive(pitches, target=f"coalesce(next_count, nullif({ending}, 0) + {COUNTS - 1}, -1)")
-    # A turn with an impossible count or without an outcome has a -1 among its few distinct moves.
-    moves = derive(
-        aggregate(moves, ["situation_id", "origin", "target"], moves="count(*)"),
-        is_sound="min(least(origin, target)) OVER (PARTITION BY situation_id) >= 0",
-    )
-    cells = derive(book.in_turns(moves.where("is_sound")), cell=f"origin * {STATES} + target")
-    chains = aggregate(cells, ["owner", "cell"], moves="sum(moves)").groupBy("owner")
-    chains = chains.agg(F.expr("collect_list(struct(cell, moves)) AS chain"))
     chances = ", ".join(f"{name}_chance double" for name in REPORTED_OUTCOMES)
-    return chains.select("owner", "chain.cell", "chain.moves").mapInPandas(
-        _solve_chains, f"owner string, strikes int, balls int, moves bigint, {chances}"
+    schema = f"owner string, strikes int, balls int, moves bigint, {chances}"
+    return chains.mapInPandas(_solve_chains, schema)
+
+
+def _moves(book: Scorebook) -> DataFrame:
+    """How often each turn moves from an `origin` state to a `target` state.
+
+    Turns with an impossible count or without an outcome are left out.
+    """
+    pitches = book.pitches.select(
+        "situation_id", *PITCH_ORDER, "pitch_result", count_number().alias("origin")
+    ).fillna({"origin": -1})
+    ending = F.array_position(F.lit(list(OUTCOMES)), outcome("pitch_result"))
+    target = F.coalesce("next_count", F.nullifzero(ending) + (COUNTS - 1), F.lit(-1))
+    lowest_state = F.min(F.least("origin", "target")).over(Window.partitionBy("situation_id"))
+    return (
+        book.pitch_order.with_neighbours(pitches, next_count=("origin", 1))
+        .groupBy("situation_id", "origin", target.alias("target"))
+        .agg(F.count("*").alias("moves"))
+        .withColumn("lowest_state", lowest_state)
+        .where("lowest_state >= 0")
     )
 
 
@@ -98,8 +110,8 @@ def _solve_chains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(
             {
                 "owner": owners["owner"].values[owner],
-                "strikes": count // 4,
-                "balls": count % 4,
+                "strikes": count // BALL_STATES,
+                "balls": count % BALL_STATES,
                 "moves": moves[owner, count].astype("int64"),
                 **{f"{name}_chance": chances[name] for name in REPORTED_OUTCOMES},
             }

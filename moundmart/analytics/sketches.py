@@ -3,26 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from moundmart.functions.times import calendar_day
-from moundmart.operators.frames import aggregate, derive
+from moundmart.functions.times import year_and_month
 from moundmart.star.events import Scorebook
 
+PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 # A percentile's rank is off by at most one in this many.
 RANK_ACCURACY = 1_000
-# 2^14 registers give a standard error of 0.8%, so 5% is six standard errors away.
+# 2^14 registers give a standard error of 0.8%, so an error of 5% is six standard errors away.
 SKETCH_BITS = 14
 
 
 def speed_percentiles(book: Scorebook) -> DataFrame:
     """The 10th, 50th and 90th percentile of speed per pitch type and throwing hand."""
-    groups = aggregate(
-        book.events.where("speed IS NOT NULL"),
-        ["breaking_ball", "throw"],
-        timed="count(*)",
-        speeds=f"percentile_approx(speed, array(0.1, 0.5, 0.9), {RANK_ACCURACY})",
+    speeds = F.percentile_approx("speed", list(PERCENTILES.values()), RANK_ACCURACY)
+    percentiles = (speeds[place].alias(name) for place, name in enumerate(PERCENTILES))
+    return (
+        book.plays.where("speed IS NOT NULL")
+        .groupBy("breaking_ball", "throw")
+        .agg(F.count("*").alias("timed"), *percentiles)
     )
-    return groups.selectExpr("* EXCEPT (speeds)", "speeds[0] AS p10", "speeds[1] AS p50", "speeds[2] AS p90")
 
 
 def active_players(book: Scorebook) -> DataFrame:
@@ -30,19 +31,22 @@ def active_players(book: Scorebook) -> DataFrame:
 
     The data is sketched once, per month; years and the total are unions of those sketches.
     """
-    counted = {"pitchers": "pitcher_key", "batters": "batter_key", "matchups": "concat(pitcher_key, batter_key)"}
-    turns = book.in_turns(aggregate(book.pitches, ["situation_id"], pitches="count(*)"))
-    months = aggregate(
-        derive(turns.where(f"{calendar_day('date')} IS NOT NULL"), month="left(date, 7)"),
-        ["month"],
-        pitches="sum(pitches)",
-        **{name: f"hll_sketch_agg({value}, {SKETCH_BITS})" for name, value in counted.items()},
-    )
-    periods = months.selectExpr("explode(array(month, left(month, 4), 'all')) AS period", "*")
-    always = months.sparkSession.sql("SELECT 'all' AS period, 0L AS pitches")
-    return aggregate(
-        periods.unionByName(always, allowMissingColumns=True),
-        ["period"],
-        pitches="sum(pitches)",
-        **{name: f"hll_sketch_estimate(hll_union_agg({name}, true))" for name in counted},
+    counted = {
+        "pitchers": F.col("pitcher_key"),
+        "batters": F.col("batter_key"),
+        "matchups": F.concat("pitcher_key", "batter_key"),
+    }
+    pitches = F.sum("pitches").alias("pitches")
+    sketches = (F.hll_sketch_agg(key, SKETCH_BITS).alias(name) for name, key in counted.items())
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name, True)).alias(name) for name in counted)
+    always = book.turns.sparkSession.sql("SELECT 'all' AS period, 0L AS pitches")
+    return (
+        book.played_turns.withColumn("month", year_and_month("date"))
+        .where("month IS NOT NULL")
+        .groupBy("month")
+        .agg(pitches, *sketches)
+        .selectExpr("explode(array(month, left(month, 4), 'all')) AS period", "*")
+        .unionByName(always, allowMissingColumns=True)
+        .groupBy("period")
+        .agg(pitches, *estimates)
     )

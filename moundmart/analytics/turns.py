@@ -2,82 +2,84 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from moundmart.functions.results import bases, outcome
-from moundmart.functions.times import calendar_day
-from moundmart.operators.frames import aggregate, derive
+from moundmart.functions.lists import all_filled
+from moundmart.functions.results import AT_BAT_OUTCOMES, HOME_RUN, bases, outcome
+from moundmart.functions.times import year_of
 from moundmart.operators.joins import skew_join
-from moundmart.star.events import Scorebook
+from moundmart.star.events import PITCH_ORDER, Scorebook
 
-_TALLIES = {
-    "hits": "count_if(outcome = 'hit')",
-    "free_bases": "count_if(outcome = 'free_base')",
-    "strikeouts": "count_if(outcome = 'strikeout')",
-}
 
-
-def _endings(book: Scorebook) -> DataFrame:
-    last_result = "max_by(pitch_result, struct(sequence, id))"
-    turns = aggregate(book.pitches, ["situation_id"], pitches="count(*)", last_result=last_result)
-    return derive(turns, outcome=outcome("last_result"))
-
-
-def played_turns(book: Scorebook) -> DataFrame:
-    """The turns that have pitches, with their number, the last one's result and the outcome."""
-    return book.in_turns(_endings(book))
+def turns_with_outcomes(book: Scorebook) -> DataFrame:
+    """The played turns with their number of pitches, the last one's result and the outcome."""
+    endings = book.pitches.groupBy("situation_id").agg(
+        F.count("*").alias("pitches"),
+        F.max_by("pitch_result", F.struct(*PITCH_ORDER)).alias("last_result"),
+    )
+    return book.in_turns(endings.withColumn("outcome", outcome("last_result")))
 
 
 def finished_turns(book: Scorebook) -> DataFrame:
-    return played_turns(book).where("outcome <> 'open'")
+    return turns_with_outcomes(book).where("outcome <> 'open'")
 
 
 def turns_with_paths(book: Scorebook) -> DataFrame:
-    """Each played turn with the types of its pitches in the order thrown."""
-    paths = book.pitch_order.joined(book.pitches, "coalesce(breaking_ball, '?')", ">", "type_path")
-    return book.in_turns(_endings(book).join(paths, "situation_id")).selectExpr(
+    """Each played turn with the types of its pitches in the order thrown, and how it ended."""
+
+    def in_order(place: Column) -> list[Column]:
+        steps = F.sort_array(F.collect_list(F.struct(place, "type_path")))
+        return [
+            F.sum("pitches").alias("pitches"),
+            F.array_join(steps["type_path"], ">").alias("type_path"),
+            F.max_by("last_result", place).alias("last_result"),
+        ]
+
+    single_pitches = book.pitches.selectExpr(
         "situation_id",
-        "game_id",
-        "owner",
-        "date",
-        "pitcher_key",
-        "batter_key",
-        "pitches",
-        "type_path",
-        "last_result",
-        "outcome",
+        *PITCH_ORDER,
+        "1L AS pitches",
+        "coalesce(breaking_ball, '?') AS type_path",
+        "pitch_result AS last_result",
+    )
+    turns = book.in_turns(book.pitch_order.reduce(single_pitches, in_order))
+    return turns.select(
+        *("situation_id", "game_id", "owner", "date", "pitcher_key", "batter_key"),
+        *("pitches", "type_path", "last_result", outcome("last_result").alias("outcome")),
     )
 
 
 def batting_lines(book: Scorebook) -> DataFrame:
     """Each batter's season: turns, outcomes, batting average, slugging and on-base rate."""
-    lines = aggregate(
-        derive(finished_turns(book), year=f"year({calendar_day('date')})"),
-        ["batter_key", "year"],
-        turns="count(*)",
-        at_bats="count_if(outcome IN ('hit', 'strikeout', 'in_play'))",
-        **_TALLIES,
-        total_bases=f"sum({bases('last_result')})",
-    )
-    return derive(
-        lines,
-        batting_average="try_divide(hits, at_bats)",
-        slugging="try_divide(total_bases, at_bats)",
-        on_base_rate="(hits + free_bases) / turns",
+    return (
+        finished_turns(book)
+        .groupBy("batter_key", year_of("date").alias("year"))
+        .agg(
+            F.count("*").alias("turns"),
+            F.count_if(F.col("outcome").isin(*AT_BAT_OUTCOMES)).alias("at_bats"),
+            *_outcome_counts(),
+            F.sum(bases("last_result")).alias("total_bases"),
+        )
+        .selectExpr(
+            "*",
+            "try_divide(hits, at_bats) AS batting_average",
+            "try_divide(total_bases, at_bats) AS slugging",
+            "(hits + free_bases) / turns AS on_base_rate",
+        )
     )
 
 
 def pitching_lines(book: Scorebook) -> DataFrame:
     """Each pitcher's box-score line in each game."""
-    return aggregate(
-        played_turns(book),
-        ["game_id", "pitcher_key", "owner", "date"],
-        batters_faced="count(*)",
-        pitches="sum(pitches)",
-        **_TALLIES,
-        home_runs=f"count_if({bases('last_result')} = 4)",
-        first_inning="min(inning)",
-        last_inning="max(inning)",
+    outings = turns_with_outcomes(book).groupBy("game_id", "pitcher_key", "owner", "date")
+    return outings.agg(
+        F.count("*").alias("batters_faced"),
+        F.sum("pitches").alias("pitches"),
+        *_outcome_counts(),
+        F.count_if(F.col("last_result") == HOME_RUN).alias("home_runs"),
+        F.min("inning").alias("first_inning"),
+        F.max("inning").alias("last_inning"),
     )
 
 
@@ -90,27 +92,28 @@ def runs_to_come(book: Scorebook) -> DataFrame:
         "game_id",
         "top_or_bottom = 'top' AS is_top",
         "2L * inning + IF(is_top, 0, 1) AS half",
-        "first_attack_team_score AS top_score",
-        "second_attack_team_score AS bottom_score",
+        "bigint(first_attack_team_score) AS top_score",
+        "bigint(second_attack_team_score) AS bottom_score",
         "out_counts",
         "runner AS runner_code",
     )
-    scored = turns.dropna(subset=["half", "top_score", "bottom_score"])
-    final_scores = aggregate(
-        derive(scored, half="half - 1"),
-        ["game_id", "half"],
-        top_final="min(top_score)",
-        bottom_final="min(bottom_score)",
+    scored = turns.where(all_filled(["half", "top_score", "bottom_score"]))
+    final_scores = scored.groupBy("game_id", (F.col("half") - 1).alias("half")).agg(
+        F.min("top_score").alias("top_final"), F.min("bottom_score").alias("bottom_final")
     )
     states = scored.where("out_counts BETWEEN 0 AND 2 AND runner_code BETWEEN 0 AND 7")
-    runs = derive(
-        skew_join(states, final_scores, ["game_id", "half"]),
-        runs="IF(is_top, bigint(top_final) - top_score, bigint(bottom_final) - bottom_score)",
-    )
-    return aggregate(
-        runs.where("runs >= 0"),
-        ["out_counts", "runner_code"],
-        turns="count(*)",
-        mean_runs="avg(runs)",
-        scoring_share="count_if(runs > 0) / count(*)",
+    runs = F.expr("IF(is_top, top_final - top_score, bottom_final - bottom_score)")
+    return (
+        skew_join(states, final_scores, ["game_id", "half"], where=runs >= 0)
+        .groupBy("out_counts", "runner_code")
+        .agg(
+            F.count("*").alias("turns"),
+            F.avg(runs).alias("mean_runs"),
+            (F.count_if(runs > 0) / F.count("*")).alias("scoring_share"),
+        )
     )
+
+
+def _outcome_counts() -> list[Column]:
+    names = ("hit", "free_base", "strikeout")
+    return [F.count_if(F.col("outcome") == name).alias(f"{name}s") for name in names]

@@ -14,6 +14,8 @@ OUTCOMES = {
     "sacrifice": ("sacBunt", "sacFly"),
     "in_play": ("groundOut", "flyOut", "twinKilling", "reachedOnError", "choicePlay"),
 }
+AT_BAT_OUTCOMES = ("hit", "strikeout", "in_play")
+HOME_RUN = HITS[-1]
 MISSED_SWINGS = ("missedSwing", "outSwinging", "droppedThird")
 CALLED_STRIKES = ("calledStrike", "outLooking")
 CALLED_BALLS = ("calledBall", "baseOnBalls")
@@ -21,6 +23,9 @@ CALLED_BALLS = ("calledBall", "baseOnBalls")
 # The range of speeds, in km/h, that a person can throw.
 SLOWEST, FASTEST = 40, 170
 
+# Locations are marked on a square pad with this side, the strike zone in its middle.
+PAD_SIZE = 300
+
 # Before a pitch there are 0 to 2 strikes and 0 to 3 balls.
 STRIKE_STATES, BALL_STATES = 3, 4
 COUNTS = STRIKE_STATES * BALL_STATES

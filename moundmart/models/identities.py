@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from moundmart.functions.names import plain_name
 from moundmart.operators.components import links_by_shared, with_component
-from moundmart.operators.frames import aggregate, derive
 from moundmart.operators.joins import skew_join
 from moundmart.sources.folders import materialize
 from moundmart.star.players import PLAYER
 
-HANDS = "('left', 'right')"
+HANDS = ("left", "right")
 # Two rosters are one club if, in any of several draws, the same few names come first in both.
 DRAWS = 12
 NAMES_PER_DRAW = 3
@@ -26,7 +28,8 @@ def owner_groups(history: DataFrame) -> DataFrame:
     handles = versions.unpivot("owner_id", ["email", "username"], "kind", "handle")
     links = links_by_shared(handles.where("trim(handle) <> ''"), "owner_id", ["handle", "kind"])
     owners = with_component(versions.select("owner_id").distinct(), "owner_id", links, "group_id")
-    return skew_join(owners, aggregate(owners, ["group_id"], group_size="count(*)"), ["group_id"])
+    sizes = owners.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return skew_join(owners, sizes, ["group_id"])
 
 
 def resolve_players(players: DataFrame) -> DataFrame:
@@ -36,53 +39,70 @@ def resolve_players(players: DataFrame) -> DataFrame:
     one team name, are first grouped into clubs; a person is then a name within a club, give or
     take case, width, spacing and one slip of the finger. Rows without a real name stay apart.
     """
-    rows = players.withColumn("plain", plain_name("player_name")).withColumn("plain_team", plain_name("team"))
-    rows = materialize(derive(rows, plain=rf"IF(plain RLIKE r'\p{{L}}' AND plain NOT IN {HANDS}, plain, NULL)"))
-    rows = materialize(_with_rosters(rows))
-    named = rows.where("plain IS NOT NULL")
-    rows = materialize(with_component(rows, "roster", _roster_links(named), "club"))
-    spelling = "md5(concat(club, plain))"
-    unnamed = f"md5(to_json(struct(role, {', '.join(PLAYER)})))"
-    rows = derive(rows, spelling=f"coalesce({spelling}, {unnamed})")
+    rows = materialize(_with_rosters(materialize(_with_plain_names(players))))
+    rows = with_component(rows, "roster", _roster_links(rows), "club")
+    spelling = F.when(F.isnull("name"), _digest("role", *PLAYER)).otherwise(_digest("club", "name"))
+    rows = materialize(rows.withColumn("spelling", spelling))
     rows = with_component(rows, "spelling", _typo_links(rows), "person_id")
 
-    rows = derive(rows, known_hand=f"IF(lower(hand) IN {HANDS}, lower(hand), NULL)")
-    names = _commonest(rows, ["person_id"], "player_name", "person_name")
-    hands = _commonest(rows, ["person_id", "role"], "known_hand", "person_hand")
-    resolved = skew_join(skew_join(rows, names, ["person_id"], "left"), hands, ["person_id", "role"], "left")
-    return resolved.select("role", "player_key", *PLAYER, "pitches", "person_id", "person_name", "person_hand")
+    known_hand = F.when(F.lower("hand").isin(*HANDS), F.lower("hand"))
+    names = _commonest(rows, ["person_id"], F.col("player_name"), "person_name")
+    hands = _commonest(rows, ["person_id", "role"], known_hand, "person_hand")
+    rows = skew_join(rows, names, ["person_id"], "left")
+    rows = skew_join(rows, hands, ["person_id", "role"], "left")
+    return rows.select(
+        "role", "player_key", *PLAYER, "pitches", "person_id", "person_name", "person_hand"
+    )
+
+
+def _digest(*columns: str) -> Column:
+    """An id for a combination of values. Unlike a surrogate key, it tells nulls apart."""
+    return F.md5(F.to_json(F.struct(*columns)))
+
+
+def _with_plain_names(players: DataFrame) -> DataFrame:
+    """Add `team_name` and `name` as they are compared. A name needs a letter, and is no hand."""
+    rows = players.withColumns({"name": plain_name("player_name"), "team_name": plain_name("team")})
+    name = F.col("name")
+    return rows.withColumns(
+        {
+            "name": F.when(name.rlike(r"\p{L}") & ~name.isin(*HANDS), name),
+            "team_name": F.nullif("team_name", F.lit("")),
+        }
+    )
 
 
 def _with_rosters(rows: DataFrame) -> DataFrame:
     """Add each row's `roster`. A row without a team joins the scorer's only team with that name."""
-    teams = aggregate(
-        rows.where("plain_team <> ''"),
-        ["plain", "owner"],
-        only_team="IF(min(plain_team) = max(plain_team), min(plain_team), NULL)",
-    )
-    placed = derive(
-        skew_join(rows, teams, ["plain", "owner"], "left", null_safe=["owner"]),
-        plain_team="coalesce(nullif(plain_team, ''), only_team)",
+    first, last = F.min("team_name"), F.max("team_name")
+    teams = rows.groupBy("name", "owner").agg(F.when(first == last, first).alias("only_team"))
+    return (
+        skew_join(rows, teams, ["name", "owner"], "left", null_safe=["owner"])
+        .withColumn("team_name", F.coalesce("team_name", "only_team"))
+        .withColumn("roster", _digest("owner", "team_name"))
+        .drop("only_team")
     )
-    return derive(placed, roster="md5(to_json(struct(owner, plain_team)))").drop("only_team")
 
 
-def _roster_links(named: DataFrame) -> DataFrame:
+def _roster_links(rows: DataFrame) -> DataFrame:
     """Links between rosters with the same team name and a player in common, or with many players.
 
     The second kind finds renamed teams by min-hashing: the more of their names two rosters share,
     the likelier a draw picks the same ones from both.
     """
-    entries = named.where("plain_team IS NOT NULL").select("roster", "plain_team", "plain").distinct()
-    drawn = derive(
-        derive(entries, draw=f"explode(sequence(1, {DRAWS}))"),
-        pick="row_number() OVER (PARTITION BY roster, draw ORDER BY xxhash64(draw, plain))",
-    )
-    picks = aggregate(
-        drawn.where(f"pick <= {NAMES_PER_DRAW}"), ["roster", "draw"], names="sort_array(collect_list(plain))"
+    entries = rows.select("roster", "team_name", "name").dropna().distinct()
+    in_draw = Window.partitionBy("roster", "draw").orderBy("lot")
+    by_players = (
+        entries.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(DRAWS))))
+        .withColumn("lot", F.xxhash64("draw", "name"))
+        .withColumn("pick", F.row_number().over(in_draw))
+        .where(F.col("pick") <= NAMES_PER_DRAW)
+        .groupBy("roster", "draw")
+        .agg(F.sort_array(F.collect_list("name")).alias("names"))
+        .where(F.size("names") == NAMES_PER_DRAW)
+        .drop("draw")
     )
-    by_players = picks.where(f"size(names) = {NAMES_PER_DRAW}").select("roster", "names")
-    by_team = entries.selectExpr("roster", "array(plain_team, plain) AS names")
+    by_team = entries.select("roster", F.array("team_name", "name").alias("names"))
     return links_by_shared(by_players.unionByName(by_team), "roster", ["names"])
 
 
@@ -92,16 +112,27 @@ def _typo_links(rows: DataFrame) -> DataFrame:
     Such names become equal when at most one character is left out of each, so only names with a
     common remainder meet. A typo gets one link, and therefore cannot join two real players.
     """
-    spellings = aggregate(
-        rows.where(f"length(plain) >= {SHORTEST_TYPO}"), ["club", "plain", "spelling"], pitches="sum(pitches)"
+    gaps = F.sequence(F.lit(1), F.length("name") + 1)
+    shortened = F.transform(gaps, lambda at: F.xxhash64(F.overlay("name", F.lit(""), at, 1)))
+    remainders = (
+        rows.where(F.length("name") >= SHORTEST_TYPO)
+        .groupBy("club", "name", "spelling")
+        .agg(F.sum("pitches").alias("pitches"))
+        .withColumn("remainder", F.explode(F.array_distinct(shortened)))
+    )
+    alike = ["remainder", "club"]
+    anchors = remainders.groupBy(*alike).agg(F.max(F.struct("pitches", "spelling")).alias("anchor"))
+    is_rare = F.col("anchor.pitches") >= TYPO_RARITY * F.col("pitches")
+    typos = skew_join(remainders, anchors, alike, where=is_rare)
+    return typos.groupBy("spelling").agg(F.max("anchor")["spelling"]).toDF("node", "parent")
+
+
+def _commonest(rows: DataFrame, by: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Per group, the non-null value with the most pitches; of several, the least."""
+    return (
+        rows.where(value.isNotNull())
+        .groupBy(*by, value.alias(name))
+        .agg(F.sum("pitches").alias("pitches"))
+        .groupBy(*by)
+        .agg(F.min_by(name, F.struct(-F.col("pitches"), name)).alias(name))
     )
-    shortened = "transform(sequence(1, length(plain) + 1), at -> xxhash64(overlay(plain, '', at, 1)))"
-    remainders = derive(spellings, remainder=f"explode(array_distinct({shortened}))")
-    anchors = aggregate(remainders, ["remainder", "club"], anchor="max(struct(pitches, spelling))")
-    typos = skew_join(remainders, anchors, ["remainder", "club"], where=f"anchor.pitches >= {TYPO_RARITY} * pitches")
-    return aggregate(typos, ["spelling"], parent="max(anchor).spelling").toDF("node", "parent")
-
-
-def _commonest(rows: DataFrame, by: list[str], value: str, name: str) -> DataFrame:
-    usage = aggregate(rows.where(f"{value} IS NOT NULL"), [*by, value], pitches="sum(pitches)")
-    return aggregate(usage, by, **{name: f"min_by({value}, struct(-pitches, {value}))"})

@@ -6,18 +6,18 @@ by aggregation; only figures per pitch type and circumstance ever leave the clus
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from moundmart.functions.results import plausible_speed
-from moundmart.models.training import HELD_OUT, PitchTypes, type_counts
-from moundmart.operators.frames import aggregate, derive
+from moundmart.functions.results import PAD_SIZE, count_number, plausible_speed
+from moundmart.models.training import PitchTypes, held_out, type_counts
 from moundmart.operators.joins import skew_join
 from moundmart.session import run_together
 from moundmart.sources.folders import materialize
-from moundmart.star.events import Scorebook
+from moundmart.star.events import PITCH_ORDER, Scorebook
 
 # How many pitches the league's mix, and the guess that a circumstance changes nothing, weigh.
 LEAGUE_WEIGHT = 1
@@ -25,27 +25,22 @@ NO_EFFECT_WEIGHT = 20
 # The variance of log speed within one pitcher and type, and between pitchers.
 THROW_VARIANCE = 0.025**2
 ARM_VARIANCE = 0.07**2
-# The middle of the pad, and the variance of a location within one type.
-PAD_MIDDLE = 150
+# Speeds follow Student's t with this many degrees of freedom, so one odd reading decides nothing.
+SPEED_FREEDOM = 7
+# The variance of a location within one type.
 LOCATION_VARIANCE = 60**2
 
-# Each circumstance is a small whole number, and 0 where it is unknown.
-CIRCUMSTANCES = {
-    "count": "IF(strikes BETWEEN 0 AND 2 AND balls BETWEEN 0 AND 3, 4 * strikes + balls + 1, 0)",
-    "sides": "CASE WHEN throw = bat THEN 1 WHEN throw <> bat THEN 2 ELSE 0 END",
-}
-
 
 def predict_next_pitch(book: Scorebook, types: PitchTypes) -> DataFrame:
     """For each typed pitch, the likeliest type given pitcher, count, hands and the pitch before."""
+    pitches = book.pitches.withColumn("type", types.number("breaking_ball"))
     pitches = book.pitch_order.with_neighbours(
-        book.pitches.selectExpr(
-            "situation_id", "sequence", "id", "strikes", "balls", f"{types.number('breaking_ball')} AS type"
-        ),
-        previous=("struct(sequence, type)", -1),
+        pitches.select("situation_id", *PITCH_ORDER, "strikes", "balls", "type"),
+        previous_sequence=("sequence", -1),
+        previous_type=("type", -1),
     )
-    after = "coalesce(IF(previous.sequence < sequence, previous.type + 1, 0), 0)"
-    circumstances = {**CIRCUMSTANCES, "after_type": after}
+    after_type = F.expr("coalesce(IF(previous_sequence < sequence, previous_type + 1, 0), 0)")
+    circumstances = _circumstances() | {"after_type": after_type}
     examples = _examples(book.in_turns(pitches.where("type IS NOT NULL")), circumstances)
     return _verdicts(_with_choice_scores(examples, types, list(circumstances)), types)
 
@@ -56,44 +51,57 @@ def recognise_pitch_types(book: Scorebook, types: PitchTypes) -> DataFrame:
     A type's speed is the league's for that type, scaled by the strength of the pitcher's arm.
     Locations are mirrored for left-handers.
     """
-
-    def centred(position: str) -> str:
-        return f"IF(abs(double({position}) - {PAD_MIDDLE}) <= {2 * PAD_MIDDLE}, {position} - {PAD_MIDDLE}, NULL)"
-
+    circumstances = _circumstances()
     measures = {
-        "pace": f"ln({plausible_speed('speed')})",
-        "side": f"IF(throw = 'left', -1, 1) * {centred('pitch_x_position')}",
-        "height": centred("pitch_y_position"),
+        "pace": F.ln(plausible_speed()),
+        "side": F.when(F.col("throw") == "left", -1).otherwise(1) * _centred("pitch_x_position"),
+        "height": _centred("pitch_y_position"),
     }
-    examples = _examples(derive(book.plays, type=types.number("breaking_ball")), CIRCUMSTANCES | measures)
+    plays = book.in_turns(book.pitches.withColumn("type", types.number("breaking_ball")))
+    examples = _examples(plays, circumstances | measures)
     training = _training(examples)
     scored, means = run_together(
         examples.sparkSession,
-        lambda: _with_choice_scores(examples, types, list(CIRCUMSTANCES)),
+        lambda: _with_choice_scores(examples, types, list(circumstances)),
         lambda: _means_by_type(training, types, list(measures)),
     )
-    prior = THROW_VARIANCE / ARM_VARIANCE
-    arms = aggregate(
-        training,
-        ["pitcher_key"],
-        arm=f"sum(pace - {means['pace']}[type]) / (count(pace) + {prior}D)",
-        doubt=f"{THROW_VARIANCE}D / (count(pace) + {prior}D)",
+    evidence = F.count("pace") + THROW_VARIANCE / ARM_VARIANCE
+    arms = training.groupBy("pitcher_key").agg(
+        (F.sum(F.col("pace") - means["pace"][F.col("type")]) / evidence).alias("arm"),
+        (THROW_VARIANCE / evidence).alias("doubt"),
     )
-    # Student's t for the speed, so that one odd reading cannot outweigh the pitcher's mix.
-    pace_variance = f"({THROW_VARIANCE}D + coalesce(doubt, {ARM_VARIANCE}D))"
-    misfits = [
-        f"4 * log1p(pow(pace - coalesce(arm, 0) - {means['pace']}[n], 2) / (7 * {pace_variance}))",
-        f"pow(side - {means['side']}[n], 2) / {2 * LOCATION_VARIANCE}",
-        f"pow(height - {means['height']}[n], 2) / {2 * LOCATION_VARIANCE}",
-    ]
-    misfit = " + ".join(f"coalesce({each}, 0)" for each in misfits)
+
+    def after_the_throw(score: Column, n: Column) -> Column:
+        pace, side, height = (F.col(name) - means[name][n] for name in measures)
+        pace -= F.col("arm")
+        pace_scale = SPEED_FREEDOM * (THROW_VARIANCE + F.col("doubt"))
+        odd_speed = (SPEED_FREEDOM + 1) / 2 * F.log1p(pace * pace / pace_scale)
+        odd_location = (side * side + height * height) / (2 * LOCATION_VARIANCE)
+        return score - F.zeroifnull(odd_speed) - F.zeroifnull(odd_location)
+
     with_arms = skew_join(scored, arms, ["pitcher_key"], "left")
-    return _verdicts(derive(with_arms, scores=f"transform(scores, (score, n) -> score - ({misfit}))"), types)
+    with_arms = with_arms.fillna({"arm": 0.0, "doubt": ARM_VARIANCE})
+    return _verdicts(with_arms.withColumn("scores", F.transform("scores", after_the_throw)), types)
+
+
+def _circumstances() -> dict[str, Column]:
+    """Each circumstance is a small whole number, and 0 where it is unknown."""
+    same_side = F.col("throw") == F.col("bat")
+    return {
+        "count": F.zeroifnull(count_number() + 1),
+        "sides": F.when(same_side, 1).when(~same_side, 2).otherwise(0),
+    }
 
 
-def _examples(plays: DataFrame, features: Mapping[str, str]) -> DataFrame:
-    columns = (f"{value} AS {name}" for name, value in features.items())
-    return materialize(plays.selectExpr("id", HELD_OUT, "pitcher_key", "type", *columns))
+def _centred(position: str) -> Column:
+    """A position measured from the middle of the pad; null if it is absurdly far off."""
+    offset = F.col(position) - PAD_SIZE / 2
+    return F.when(F.abs(offset) <= PAD_SIZE, offset)
+
+
+def _examples(plays: DataFrame, features: Mapping[str, Column]) -> DataFrame:
+    columns = (value.alias(name) for name, value in features.items())
+    return materialize(plays.select("id", held_out(), "pitcher_key", "type", *columns))
 
 
 def _training(examples: DataFrame) -> DataFrame:
@@ -101,55 +109,68 @@ def _training(examples: DataFrame) -> DataFrame:
 
 
 def _verdicts(scored: DataFrame, types: PitchTypes) -> DataFrame:
-    return scored.selectExpr(
-        "id AS pitching_id",
+    best = F.array_position("scores", F.array_max("scores")) - 1
+    return scored.select(
+        F.col("id").alias("pitching_id"),
         "held_out",
-        f"{types.code('type')} AS actual_type",
-        f"{types.best('scores')} AS predicted_type",
+        types.code(F.col("type")).alias("actual_type"),
+        types.code(best).alias("predicted_type"),
     )
 
 
-def _literal(values: np.ndarray) -> str:
-    if values.ndim:
-        return f"array({', '.join(map(_literal, values))})"
-    return f"{values}D" if np.isfinite(values) else "double(NULL)"
+def _means_by_type(
+    training: DataFrame, types: PitchTypes, measures: Sequence[str]
+) -> dict[str, Column]:
+    """Per measure, an array of each type's mean. A type without values gets the others' mean."""
+    table = np.full((len(types), len(measures)), np.nan)
+    for number, *means in training.groupBy("type").avg(*measures).collect():
+        table[number] = np.array(means, dtype=float)
+    usual = np.ma.masked_invalid(table).mean(axis=0).filled(0)
+    return dict(zip(measures, map(F.lit, np.where(np.isnan(table), usual, table).T)))
+
+
+def _with_choice_scores(
+    examples: DataFrame, types: PitchTypes, circumstances: Sequence[str]
+) -> DataFrame:
+    """Add `scores`: per type, the log of its odds of being chosen; null if training never saw it."""
+    training = _training(examples)
+    league = np.array(training.select(types.counts()).first()[0], dtype=float)
+    league_mix = F.lit(league / max(league.sum(), 1))
 
+    def blended(own: Column, usual: Column) -> Column:
+        return (own + LEAGUE_WEIGHT * usual) / (F.col("pitches") + LEAGUE_WEIGHT)
 
-def _means_by_type(training: DataFrame, types: PitchTypes, measures: list[str]) -> dict[str, str]:
-    """Per measure, an array of each type's mean. A type without values gets the overall mean."""
-    means = training.selectExpr(
-        *(types.each(f"coalesce(avg(IF(type = {{n}}, {name}, NULL)), avg({name}))") for name in measures)
+    mixes = type_counts(training, types).select(
+        "pitcher_key", F.zip_with("counts", league_mix, blended).alias("mix")
     )
-    return {name: _literal(np.array(values, dtype=float)) for name, values in zip(measures, means.first())}
+    lifts = _lifts(training, mixes, types, circumstances)
+
+    def score(odds: Column, n: Column) -> Column:
+        for name, table in lifts.items():
+            odds *= F.coalesce(F.get(table, F.col(name) * len(types) + n), F.lit(1.0))
+        return F.ln(odds)
 
+    with_mixes = skew_join(examples, mixes, ["pitcher_key"], "left")
+    return with_mixes.withColumn("scores", F.transform(F.coalesce("mix", league_mix), score))
 
-def _with_choice_scores(examples: DataFrame, types: PitchTypes, circumstances: list[str]) -> DataFrame:
-    """Add `scores`: per type, the log of its odds of being chosen; null if never seen in training.
 
-    A circumstance multiplies the odds by its lift: how often the type was thrown then, over how
-    often the mixes of the pitchers concerned would have it thrown.
+def _lifts(
+    training: DataFrame, mixes: DataFrame, types: PitchTypes, circumstances: Sequence[str]
+) -> dict[str, Column]:
+    """Per circumstance, an array with the lift of each type for its value 0, then 1, and so on.
+
+    A lift is how often the type was thrown then, over how often the mixes of the pitchers
+    concerned would have it thrown.
     """
-    training = _training(examples)
-    league = np.array(training.selectExpr(types.each("count_if(type = {n})")).first()[0], dtype=float)
-    league_mix = _literal(LEAGUE_WEIGHT * league / max(league.sum(), 1))
-    mixes = type_counts(training, types).selectExpr(
-        "pitcher_key",
-        f"zip_with(counts, {league_mix}, (own, usual) -> (own + usual) / (pitches + {LEAGUE_WEIGHT})) AS mix",
+    tallies = (
+        skew_join(training, mixes, ["pitcher_key"])
+        .unpivot(["type", "mix"], list(circumstances), "name", "value")
+        .groupBy("name", "value")
+        .agg(types.counts().alias("thrown"), types.sums("mix").alias("expected"))
+        .collect()
     )
-    occasions = skew_join(training, mixes, ["pitcher_key"]).unpivot(["type", "mix"], circumstances, "name", "value")
-    tallies = aggregate(
-        occasions,
-        ["name", "value"],
-        thrown=types.each("count_if(type = {n})"),
-        expected=types.each("sum(mix[{n}])"),
-    ).collect()
-
-    lifts = []
-    for name in circumstances:
-        rows = [row for row in tallies if row.name == name]
-        table = np.ones((max((row.value for row in rows), default=0) + 1, len(types.names)))
-        for row in rows:
-            table[row.value] = np.add(row.thrown, NO_EFFECT_WEIGHT) / np.add(row.expected, NO_EFFECT_WEIGHT)
-        lifts.append(f"coalesce(get({_literal(table)}, {name})[n], 1)")
-    scores = f"transform(coalesce(mix, {league_mix}), (share, n) -> ln(share * {' * '.join(lifts)}))"
-    return derive(skew_join(examples, mixes, ["pitcher_key"], "left"), scores=scores)
+    values = max((row.value for row in tallies), default=0) + 1
+    tables = {name: np.ones((values, len(types))) for name in circumstances}
+    for name, value, thrown, expected in tallies:
+        tables[name][value] = np.add(thrown, NO_EFFECT_WEIGHT) / np.add(expected, NO_EFFECT_WEIGHT)
+    return {name: F.lit(table.ravel()) for name, table in tables.items()}

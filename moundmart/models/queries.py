@@ -63,4 +63,4 @@ def linked_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person behind each pitcher and batter row, despite typos, renamed teams and scorers."""
-    return identities.resolve_players(players(_book(spark, data_dir)))
+    return identities.resolve_players(players(_book(spark, data_dir).played_turns))

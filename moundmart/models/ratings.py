@@ -7,59 +7,55 @@ one win and one loss against an opponent rated 1, which keeps all ratings positi
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from moundmart.analytics.turns import finished_turns
-from moundmart.operators.frames import aggregate, derive
 from moundmart.operators.joins import skew_join
 from moundmart.sources.folders import materialize
 from moundmart.star.events import Scorebook
 
+ROLES = ("batter", "pitcher")
 UPDATES_PER_WRITE = 3
 
 
 def rate_players(book: Scorebook, updates: int = 10) -> DataFrame:
     """Each player's turns, wins and rating. A batter wins a turn by a hit or a free base."""
+    on_base = F.col("outcome").isin("hit", "free_base")
     matchups = materialize(
-        aggregate(
-            finished_turns(book),
-            ["batter_key", "pitcher_key"],
-            turns="count(*)",
-            on_base="count_if(outcome IN ('hit', 'free_base'))",
-        )
+        finished_turns(book)
+        .groupBy("batter_key", "pitcher_key")
+        .agg(F.count("*").alias("met"), F.count_if(on_base).alias("on_base"))
     )
-    sides = matchups.selectExpr(
-        "*", "stack(2, 'batter', batter_key, 'pitcher', pitcher_key) AS (role, player_key)"
-    )
-    ratings = _updated(derive(matchups, batter_rating="1D", pitcher_rating="1D"))
+    ratings = _next_ratings(matchups.withColumns({f"{role}_rating": F.lit(1.0) for role in ROLES}))
     for done in range(1, updates):
-        if done % UPDATES_PER_WRITE == 1 and done > 1:
+        if done % UPDATES_PER_WRITE == 0:
             ratings = materialize(ratings)
-        # The ratings enter each update once, so the plan grows by steps and does not double.
-        rated = skew_join(sides, ratings.select("role", "player_key", "rating"), ["player_key", "role"])
-        ratings = _updated(
-            aggregate(
-                rated,
-                matchups.columns,
-                batter_rating="max(IF(role = 'batter', rating, NULL))",
-                pitcher_rating="max(IF(role = 'pitcher', rating, NULL))",
-            )
-        )
+        ratings = _next_ratings(_with_ratings(matchups, ratings))
     return ratings
 
 
-def _updated(matchups: DataFrame) -> DataFrame:
+def _with_ratings(matchups: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Add both players' ratings. These are read once, so the plan does not double per update."""
+    sides = matchups.selectExpr(
+        "*", "stack(2, 'batter', batter_key, 'pitcher', pitcher_key) AS (role, player_key)"
+    )
+    rated = skew_join(sides, ratings, ["player_key", "role"])
+    return rated.groupBy(*matchups.columns).agg(
+        *(F.expr(f"max(IF(role = '{role}', rating, NULL)) AS {role}_rating") for role in ROLES)
+    )
+
+
+def _next_ratings(matchups: DataFrame) -> DataFrame:
     """All players' next ratings, from matchups that carry both players' present ones."""
     sides = matchups.selectExpr(
-        "turns AS met",
-        "turns / (batter_rating + pitcher_rating) AS exposure",
+        "met",
+        "met / (batter_rating + pitcher_rating) AS exposure",
         """stack(2, 'batter', batter_key, on_base, batter_rating,
-                    'pitcher', pitcher_key, turns - on_base, pitcher_rating)
+                    'pitcher', pitcher_key, met - on_base, pitcher_rating)
            AS (role, player_key, won, present)""",
     )
-    return aggregate(
-        sides,
-        ["role", "player_key"],
-        turns="sum(met)",
-        wins="sum(won)",
-        rating="(sum(won) + 1) / (2 / (max(present) + 1) + sum(exposure))",
+    return sides.groupBy("role", "player_key").agg(
+        F.sum("met").alias("turns"),
+        F.sum("won").alias("wins"),
+        F.expr("(sum(won) + 1) / (2 / (max(present) + 1) + sum(exposure))").alias("rating"),
     )

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from moundmart.functions.results import FASTEST, SLOWEST, plausible_speed
-from moundmart.models.training import HELD_OUT
-from moundmart.operators.frames import aggregate, derive
+from moundmart.models.training import held_out
 from moundmart.operators.joins import skew_join
 from moundmart.sources.folders import materialize
 from moundmart.star.events import Scorebook
@@ -21,24 +21,30 @@ def estimate_speeds(book: Scorebook) -> DataFrame:
     The estimate is the usual speed times one factor each for type, pitcher and inning. Each factor
     is fitted to what the earlier ones leave unexplained, and is 1 for a value never seen.
     """
-    examples = materialize(
-        book.plays.selectExpr(
-            "id AS pitching_id", HELD_OUT, f"{plausible_speed('speed')} AS known_speed", *FACTORS
-        )
+    plays = book.plays.withColumnRenamed("id", "pitching_id")
+    known_speed = plausible_speed().alias("known_speed")
+    examples = materialize(plays.select("pitching_id", held_out(), known_speed, *FACTORS))
+    cells = materialize(
+        examples.where("NOT held_out AND known_speed IS NOT NULL")
+        .groupBy(*FACTORS)
+        .agg(F.count("*").alias("pitches"), F.avg(F.ln("known_speed")).alias("unexplained"))
     )
-    training = examples.where("NOT held_out AND known_speed IS NOT NULL")
-    usual = training.selectExpr("avg(ln(known_speed))").first()[0]
-    if usual is None:
-        return derive(examples.drop(*FACTORS), predicted_speed="double(NULL)")
-
-    cells = aggregate(training, list(FACTORS), pitches="count(*)", rest=f"avg(ln(known_speed)) - {usual}D")
-    cells = materialize(cells)
-    estimates = derive(examples, log_speed=f"{usual}D")
+    unexplained, effect = F.col("unexplained"), F.col("effect")
+    evidence, pitches = F.sum(F.col("pitches") * unexplained), F.sum("pitches")
+    usual = F.lit(cells.select(evidence / pitches).first()[0]).cast("double")
+
+    cells = cells.withColumn("unexplained", unexplained - usual)
+    estimates = examples.withColumn("log_speed", usual)
     for factor, weight in FACTORS.items():
-        effects = aggregate(cells, [factor], effect=f"sum(pitches * rest) / (sum(pitches) + {weight}D)")
+        effects = cells.groupBy(factor).agg((evidence / (pitches + weight)).alias("effect"))
         cells = skew_join(cells, effects, [factor], null_safe=[factor])
-        cells = derive(cells, rest="rest - effect").drop("effect")
+        cells = cells.withColumn("unexplained", unexplained - effect).drop("effect")
         estimates = skew_join(estimates, effects, [factor], "left", null_safe=[factor])
-        estimates = derive(estimates, log_speed="log_speed + coalesce(effect, 0)").drop("effect")
-    speed = f"least(greatest(exp(log_speed), {SLOWEST}), {FASTEST}) AS predicted_speed"
-    return estimates.selectExpr("pitching_id", "held_out", "known_speed", speed)
+        log_speed = F.col("log_speed") + F.zeroifnull(effect)
+        estimates = estimates.withColumn("log_speed", log_speed).drop("effect")
+
+    speed = F.exp("log_speed")
+    speed = F.when(speed < SLOWEST, SLOWEST).when(speed > FASTEST, FASTEST).otherwise(speed)
+    return estimates.select(
+        "pitching_id", "held_out", "known_speed", speed.alias("predicted_speed")
+    )

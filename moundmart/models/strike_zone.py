@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from moundmart.functions.quoting import one_of
-from moundmart.functions.results import CALLED_BALLS, CALLED_STRIKES
-from moundmart.models.training import HELD_OUT
-from moundmart.operators.frames import aggregate, derive
+from moundmart.functions.results import CALLED_BALLS, CALLED_STRIKES, PAD_SIZE
+from moundmart.models.training import held_out
 from moundmart.operators.joins import skew_join
 from moundmart.sources.folders import materialize
 from moundmart.star.events import Scorebook
 
-PAD_SIZE = 300
 CELL_SIZE = 5
 # A call also counts in the cells up to this many steps away, with a weight that falls quickly.
 REACH = 6
@@ -21,33 +19,47 @@ KERNEL = "pow(1 + (dx * dx + dy * dy) / 4, -3)"
 OVERALL_WEIGHT = 0.002
 
 
-def _cell(position: str) -> str:
-    """The grid line of a position. Everything off the pad falls into a rim of cells around it."""
-    return f"int(floor(least(greatest({position}, -1), {PAD_SIZE}) / {CELL_SIZE}))"
-
-
 def strike_chances(book: Scorebook) -> DataFrame:
     """Each pitch that the batter let pass, with the chance of a strike call at its location.
 
     This is kernel regression on a grid. The calls are counted per cell first, so smoothing costs
     the same for any amount of data.
     """
-    taken = book.plays.where(one_of("pitch_result", CALLED_STRIKES + CALLED_BALLS))
+    result = F.col("pitch_result")
     calls = materialize(
-        taken.dropna(subset=["pitch_x_position", "pitch_y_position"]).selectExpr(
-            "id AS pitching_id",
-            HELD_OUT,
-            f"{one_of('pitch_result', CALLED_STRIKES)} AS is_strike",
-            f"{_cell('pitch_x_position')} AS x",
-            f"{_cell('pitch_y_position')} AS y",
+        book.plays.where(result.isin(*CALLED_STRIKES, *CALLED_BALLS))
+        .where("pitch_x_position IS NOT NULL AND pitch_y_position IS NOT NULL")
+        .select(
+            F.col("id").alias("pitching_id"),
+            held_out(),
+            result.isin(*CALLED_STRIKES).alias("is_strike"),
+            _grid_line("pitch_x_position").alias("x"),
+            _grid_line("pitch_y_position").alias("y"),
         )
     )
     training = calls.where("NOT held_out")
-    cells = aggregate(training, ["x", "y"], calls="count(*)", strikes="count_if(is_strike)")
-    steps = f"explode(sequence(-{REACH}, {REACH}))"
-    spread = derive(derive(derive(cells, dx=steps), dy=steps), x="x + dx", y="y + dy", weight=KERNEL)
-    zone = aggregate(spread, ["x", "y"], calls="sum(weight * calls)", strikes="sum(weight * strikes)")
-    placed = skew_join(calls, zone, ["x", "y"], "left")
-    placed = placed.withColumn("overall", training.selectExpr("avg(int(is_strike))").scalar())
-    chance = f"(coalesce(strikes, 0) + {OVERALL_WEIGHT} * overall) / (coalesce(calls, 0) + {OVERALL_WEIGHT})"
-    return placed.selectExpr("pitching_id", "held_out", "is_strike", f"{chance} AS strike_chance")
+    overall = training.select(F.avg(F.col("is_strike").cast("int"))).scalar()
+    strikes = F.zeroifnull("strikes") + OVERALL_WEIGHT * overall
+    chance = strikes / (F.zeroifnull("calls") + OVERALL_WEIGHT)
+    return skew_join(calls, _smoothed_counts(training), ["x", "y"], "left").select(
+        "pitching_id", "held_out", "is_strike", chance.alias("strike_chance")
+    )
+
+
+def _grid_line(position: str) -> Column:
+    """Everything off the pad falls into a rim of cells around it, which bounds the grid."""
+    on_rim = F.least(F.greatest(position, F.lit(-1)), F.lit(PAD_SIZE))
+    return F.floor(on_rim / CELL_SIZE).cast("int")
+
+
+def _smoothed_counts(calls: DataFrame) -> DataFrame:
+    """Per cell, the weighted `calls` and `strikes` in and around it."""
+    steps, weight = F.explode(F.sequence(F.lit(-REACH), F.lit(REACH))), F.expr(KERNEL)
+    return (
+        calls.groupBy("x", "y")
+        .agg(F.count("*").alias("calls"), F.count_if("is_strike").alias("strikes"))
+        .withColumn("dx", steps)
+        .withColumn("dy", steps)
+        .groupBy(F.expr("x + dx AS x"), F.expr("y + dy AS y"))
+        .agg(*(F.sum(weight * F.col(name)).alias(name) for name in ("calls", "strikes")))
+    )

@@ -21,15 +21,17 @@ def cluster_styles(mixes: DataFrame, styles: int = 6) -> DataFrame:
     # The block solver fails when there are fewer distinct mixes than styles.
     k_means = KMeans(k=styles, seed=0, tol=1e-3, solver="row", predictionCol="style")
     styled = k_means.fit(points).transform(points)
-    centres = styled.groupBy("style").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
-    squares = "aggregate(zip_with(mix, centre, (own, mean) -> pow(own - mean, 2)), 0D, (a, b) -> a + b)"
-    return skew_join(styled, centres, ["style"]).selectExpr(
-        "pitcher_key", "pitches", "style", f"sqrt({squares}) AS distance"
+    centre = vector_to_array(Summarizer.mean(F.col("features")))
+    centres = styled.groupBy("style").agg(centre.alias("centre"))
+    gaps = F.zip_with("mix", "centre", lambda own, mean: own - mean)
+    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
+    return skew_join(styled, centres, ["style"]).select(
+        "pitcher_key", "pitches", "style", distance.alias("distance")
     )
 
 
 def likenesses(mixes: DataFrame, count: int = 5, slack: float = 0.015) -> DataFrame:
-    """For each pitcher, the others with the nearest mix, to within `slack` of the true distances."""
+    """For each pitcher, the others with the nearest mix, to within `slack` of the true distance."""
     points = materialize(mixes.selectExpr("pitcher_key AS id", "mix AS vector"))
     neighbours = nearest_neighbours(points, count, slack)
     return neighbours.toDF("pitcher_key", "place", "neighbour_key", "distance")

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from moundmart.functions.quoting import text
-from moundmart.operators.frames import aggregate, derive
 from moundmart.star.events import Scorebook
 
-# Whole turns are kept out of training, about three in sixteen, to measure the models on.
-HELD_OUT = "right(situation_id, 1) IN ('0', '1', '2') AS held_out"
-
+# The pitch type lookup is read into the application, so its size is checked.
 MAX_PITCH_TYPES = 500
 
 
+def held_out() -> Column:
+    """Whole turns are kept out of training, about three in sixteen, to measure the models on."""
+    return F.substring("situation_id", -1, 1).isin("0", "1", "2").alias("held_out")
+
+
 @dataclass(frozen=True)
 class PitchTypes:
     """The real pitch types, numbered from 0. They are the axes of the models' vectors."""
@@ -30,38 +32,36 @@ class PitchTypes:
             raise ValueError(f"The pitch type lookup must list 1 to {MAX_PITCH_TYPES} types")
         return cls(tuple(sorted({name for (name,) in rows})))
 
-    def _listed(self) -> str:
-        return f"array({', '.join(map(text, self.names))})"
+    def __len__(self) -> int:
+        return len(self.names)
 
-    def number(self, code: str) -> str:
-        """The number of a type code; null for any other text."""
-        return f"int(nullif(array_position({self._listed()}, {code}), 0)) - 1"
+    def number(self, code: str) -> Column:
+        """The number of the type code in a column; null for any other text."""
+        position = F.array_position(F.lit(list(self.names)), F.col(code))
+        return F.nullifzero(position.cast("int")) - 1
 
-    def code(self, number: str) -> str:
-        return f"get({self._listed()}, {number})"
+    def code(self, number: Column) -> Column:
+        return F.get(F.lit(list(self.names)), number.cast("int"))
 
-    def best(self, scores: str) -> str:
-        """The code of the type with the greatest score in an array."""
-        return self.code(f"int(array_position({scores}, array_max({scores}))) - 1")
+    def counts(self) -> Column:
+        """An aggregate: how often each number occurs in the column `type`."""
+        return F.array(*(F.expr(f"count_if(type = {n})") for n in range(len(self))))
 
-    def each(self, template: str) -> str:
-        """An array with one expression per type; `{n}` in the template stands for its number."""
-        return f"array({', '.join(template.format(n=n) for n in range(len(self.names)))})"
+    def sums(self, vector: str) -> Column:
+        """An aggregate: the sum of a column of vectors."""
+        return F.array(*(F.expr(f"sum({vector}[{n}])") for n in range(len(self))))
 
 
 def type_counts(pitches: DataFrame, types: PitchTypes) -> DataFrame:
     """Per pitcher, the `pitches` that have a `type` number, and their `counts` by type."""
-    return aggregate(
-        pitches.where("type IS NOT NULL"),
-        ["pitcher_key"],
-        pitches="count(*)",
-        counts=types.each("count_if(type = {n})"),
-    )
+    by_pitcher = pitches.where("type IS NOT NULL").groupBy("pitcher_key")
+    return by_pitcher.agg(F.count("*").alias("pitches"), types.counts().alias("counts"))
 
 
 def pitch_mixes(book: Scorebook, types: PitchTypes, least_pitches: int = 30) -> DataFrame:
     """Each type's share of a pitcher's typed pitches, for pitchers who have thrown enough."""
-    counts = type_counts(derive(book.plays, type=types.number("breaking_ball")), types)
-    return counts.where(f"pitches >= {least_pitches}").selectExpr(
-        "pitcher_key", "pitches", "transform(counts, thrown -> thrown / pitches) AS mix"
-    )
+    typed = book.pitches.select("situation_id", types.number("breaking_ball").alias("type"))
+    pitches = F.col("pitches")
+    mix = F.transform("counts", lambda thrown: thrown / pitches)
+    counts = type_counts(book.in_turns(typed), types).where(pitches >= least_pitches)
+    return counts.select("pitcher_key", pitches, mix.alias("mix"))

@@ -5,8 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame with these columns that the optimizer knows to be empty."""
+    row = F.lit(None).cast(StructType.fromDDL(schema))
+    return spark.range(0).select(row.alias("row")).select("row.*").limit(0)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -23,3 +30,8 @@ def stacked(rows: Iterable[Mapping[str, Column]]) -> Column:
     """A generator that turns one row into several, each given as its columns by name."""
     structs = (F.struct(*(value.alias(name) for name, value in row.items())) for row in rows)
     return F.inline(F.array(*structs))
+
+
+def group_total(column: str, *group: str) -> Column:
+    """A column's sum over the row's group. Meant for aggregated rows, whose groups are small."""
+    return F.sum(column).over(Window.partitionBy(*group))

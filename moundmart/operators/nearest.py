@@ -13,10 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moundmart.operators.frames import aggregate, derive
 from moundmart.operators.joins import skew_join
 
 POINTS_PER_BLOCK = 256
@@ -87,16 +86,22 @@ def nearest_neighbours(
     `points` is read more than once, so it should be materialized.
     """
     wanted = count + 1
-    copies = derive(points, copy="row_number() OVER (PARTITION BY vector ORDER BY id)")
-    sites = aggregate(copies.where(f"copy <= {wanted}"), ["vector"], site="min(id)", ids="collect_list(id)")
+    # A site is a distinct vector. No answer needs more than `wanted` of the points that lie there.
+    sites = (
+        _first(wanted, points, "vector", "id")
+        .groupBy("vector")
+        .agg(F.min("id").alias("site"), F.collect_list("id").alias("ids"))
+    )
     cells, shares = _lay_out(points, block_points, sample_points)
 
     cell_of = F.pandas_udf(lambda vectors: pd.Series(cells.holding(np.stack(vectors))), "long")
-    block = cell_of("vector") * shares + F.expr(f"pmod(xxhash64(site), {shares})")
-    blocks = aggregate(
-        sites.withColumn("block", block), ["block"], sites="collect_list(struct(site, vector, ids))"
-    ).selectExpr("block", "sites.site", "sites.vector", "sites.ids")
-
+    block = cell_of("vector") * shares + F.pmod(F.xxhash64("site"), F.lit(shares))
+    blocks = (
+        sites.withColumn("block", block)
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("site", "vector", "ids")).alias("sites"))
+        .select("block", "sites.site", "sites.vector", "sites.ids")
+    )
     probes = blocks.mapInPandas(
         lambda batches: _plan_probes(batches, cells, shares, wanted, slack),
         "block long, seekers array<string>, seeker_vectors array<array<double>>",
@@ -104,19 +109,24 @@ def nearest_neighbours(
     found = skew_join(probes, blocks.drop("site"), ["block"]).mapInPandas(
         lambda batches: _probe(batches, wanted), "site string, neighbour string, distance double"
     )
-    ranked = derive(found, rank="row_number() OVER (PARTITION BY site ORDER BY distance, neighbour)")
-    lists = aggregate(
-        ranked.where(f"rank <= {wanted}"),
-        ["site"],
-        nearest="sort_array(collect_list(struct(distance, neighbour)))",
+    lists = (
+        _first(wanted, found, "site", "distance", "neighbour")
+        .groupBy("site")
+        .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))).alias("nearest"))
     )
     answers = skew_join(points, lists.join(sites.drop("ids"), "site"), ["vector"])
-    others = f"slice(filter(nearest, each -> each.neighbour <> id), 1, {count})"
-    return answers.selectExpr("id", f"posexplode({others})").selectExpr(
+    others = F.slice(F.filter("nearest", lambda each: each["neighbour"] != F.col("id")), 1, count)
+    return answers.select("id", F.posexplode(others)).selectExpr(
         "id", "pos + 1 AS place", "col.neighbour", "col.distance"
     )
 
 
+def _first(count: int, rows: DataFrame, group: str, *order: str) -> DataFrame:
+    """Each group's first rows. Spark picks them before the shuffle too, so any group size will do."""
+    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
+
+
 def _lay_out(points: DataFrame, block_points: int, sample_points: int) -> tuple[Cells, int]:
     """The cells, and into how many blocks each is dealt when the sample is too coarse for them."""
     step = max(math.ceil(points.count() / sample_points), 1)

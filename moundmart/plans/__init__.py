@@ -1 +1 @@
-"""The batch jobs of the warehouse: export, load, build, refresh and repair."""
+"""The batch jobs: export, load, build, repair, and the hourly flow that strings them together."""

@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from moundmart.functions.quoting import moment
-from moundmart.operators.frames import derive
+from moundmart.functions.times import moment
+from moundmart.operators.frames import no_rows
+from moundmart.operators.history import open_versions
+from moundmart.operators.joins import matching
 from moundmart.operators.upserts import new_rows
 from moundmart.plans.raw_tables import raw_table
 from moundmart.quality.checks import CheckReport, check_warehouse
 from moundmart.session import run_each, run_together
-from moundmart.sources.folders import materialize
+from moundmart.sources.folders import materialize, temporary_scratch
 from moundmart.sources.lookups import LOOKUPS, Lookups
-from moundmart.sources.schemas import ACCOUNTS, PLAY_TABLES
+from moundmart.sources.schemas import ACCOUNTS, ITEM_SCHEMAS, PLAY_TABLES
 from moundmart.sources.warehouse import Warehouse
 from moundmart.star.dimensions import EVENT_DIMENSIONS, Dimension
-from moundmart.star.events import EVENTS, event_view_query
-from moundmart.star.fact import FACT, Dimensions, stored_rows
+from moundmart.star.events import EVENTS, Scorebook, event_view_query
+from moundmart.star.fact import FACT, Dimensions, keyed_plays, stored_rows
 from moundmart.star.mart import MART, mart_view_query
 from moundmart.star.owners import OWNERS, owner_changes
 
-DIMENSION_TABLES = (OWNERS, *(dimension.table for dimension in (*EVENT_DIMENSIONS, *LOOKUPS)))
+STAR_TABLES = (FACT, OWNERS, *(dimension.table for dimension in (*EVENT_DIMENSIONS, *LOOKUPS)))
 
 
 def build_warehouse(
@@ -38,77 +40,104 @@ def build_warehouse(
     replay `accounts`, a series of cleaned exports. Failed tests are reported and remove nothing.
     """
     if accounts is None:
-        accounts = derive(warehouse.read(raw_table(ACCOUNTS)), export_hour=moment(built_at))
-    events, *_ = run_together(
-        warehouse.spark,
-        lambda: materialize(seen_at(publish_events(warehouse), built_at)),
-        lambda: snapshot_owners(warehouse, accounts),
-        lambda: lookups and lookups.store(warehouse),
-    )
-    extend_dimensions(warehouse, events, built_at)
-    extend_fact(warehouse, events, stored_dimensions(warehouse, lookups))
-    publish_mart(warehouse)
-    return check_warehouse(warehouse, events)
-
-
-def seen_at(events: DataFrame, built_at: datetime) -> DataFrame:
-    """Events as one build sees them."""
-    return derive(events, built_at=moment(built_at))
+        accounts = _raw_rows(warehouse, ACCOUNTS).withColumn("export_hour", moment(built_at))
+    steps = [lambda: extend_star(warehouse, stored_book(warehouse), accounts, built_at, lookups)]
+    if lookups:
+        steps.append(lambda: lookups.store(warehouse))
+    run_together(warehouse.spark, *steps)
+    publish_views(warehouse)
+    return check_warehouse(warehouse)
 
 
-def publish_events(warehouse: Warehouse) -> DataFrame:
-    """Publish the event view over the raw tables. It is empty while one of them is missing."""
-    tables = {table: warehouse.table(raw_table(table)) for table in PLAY_TABLES}
-    stored = {
-        table: (warehouse.qualified(raw.spec.name), raw.schema)
-        for table, raw in tables.items()
-        if raw.exists
-    }
-    warehouse.publish_view(EVENTS, event_view_query(stored))
-    return warehouse.view(EVENTS)
+def extend_star(
+    warehouse: Warehouse,
+    book: Scorebook,
+    accounts: DataFrame,
+    built_at: datetime,
+    lookups: Lookups | None = None,
+) -> None:
+    """One build: extend the four growing dimensions, then append the pitches the fact lacks."""
 
+    def extend_members() -> DataFrame:
+        turns = materialize(book.played_turns).withColumn("built_at", moment(built_at))
+        extend_dimensions(warehouse, turns, built_at)
+        return turns
 
-def publish_mart(warehouse: Warehouse) -> None:
-    """Publish the mart view. Opening its tables enters them in a catalog that has lost them."""
-    run_each(warehouse.spark, warehouse.table, (FACT, *DIMENSION_TABLES))
-    warehouse.publish_view(MART, mart_view_query(warehouse))
+    fact = warehouse.table(FACT)
+    with temporary_scratch():
+        turns, pitches, _ = run_together(
+            warehouse.spark,
+            extend_members,
+            lambda: unstored_pitches(warehouse, book.pitches),
+            lambda: snapshot_owners(warehouse, accounts),
+        )
+        if fact.exists:
+            turns = matching(turns, pitches.select("situation_id"))
+        additions = replace(book, turns=turns, pitches=pitches)
+        fact.append(stored_rows(keyed_plays(additions, stored_dimensions(warehouse, lookups))))
 
 
 def snapshot_owners(warehouse: Warehouse, accounts: DataFrame) -> None:
     """Apply one or more exports of cleaned accounts to the stored owner history."""
     owners = warehouse.table(OWNERS)
-    owners.merge(owner_changes(owners.read_if_exists(), accounts))
+    owners.merge(owner_changes(owners.read() if owners.exists else None, accounts))
 
 
 def extend_dimension(
-    warehouse: Warehouse, dimension: Dimension, events: DataFrame, first_build: datetime
+    warehouse: Warehouse, dimension: Dimension, turns: DataFrame, first_build: datetime
 ) -> None:
-    """Append the members with new keys. `first_build` is the least `built_at` an event can have."""
-    stored = warehouse.table(dimension.table)
-    stored.append(dimension.additions(stored.read_if_exists(), events, moment(first_build)))
+    """Append the members with new keys. `first_build` is the least `built_at` a turn can have."""
+    table = warehouse.table(dimension.table)
+    table.append(dimension.additions(table.read() if table.exists else None, turns, first_build))
 
 
-def extend_dimensions(warehouse: Warehouse, events: DataFrame, first_build: datetime) -> None:
-    steps = (
-        partial(extend_dimension, warehouse, dimension, events, first_build)
-        for dimension in EVENT_DIMENSIONS
+def extend_dimensions(warehouse: Warehouse, turns: DataFrame, first_build: datetime) -> None:
+    run_each(
+        warehouse.spark,
+        lambda dimension: extend_dimension(warehouse, dimension, turns, first_build),
+        EVENT_DIMENSIONS,
     )
-    run_together(warehouse.spark, *steps)
 
 
-def stored_dimensions(warehouse: Warehouse, lookups: Lookups | None = None) -> Dimensions:
+def unstored_pitches(warehouse: Warehouse, pitches: DataFrame) -> DataFrame:
+    """The rows whose `id` the fact lacks. Only these need to be joined to the dimensions."""
+    fact = warehouse.table(FACT)
+    if not fact.exists:
+        return pitches
+    return materialize(new_rows(fact.read().selectExpr("pitching_id AS id"), pitches, "id"))
+
+
+def stored_book(warehouse: Warehouse) -> Scorebook:
+    """The scorebook of the raw tables."""
+    return Scorebook.from_tables({table: _raw_rows(warehouse, table) for table in PLAY_TABLES})
+
+
+def stored_dimensions(
+    warehouse: Warehouse, lookups: Lookups | None = None, owners_as_of: str | None = None
+) -> Dimensions:
     """All eleven dimensions as they stand. Lookups that are at hand are not read again."""
-    members = {dimension: warehouse.read(dimension.table) for dimension in EVENT_DIMENSIONS}
-    return Dimensions(lookups or Lookups.from_warehouse(warehouse), warehouse.read(OWNERS), members)
+    history = warehouse.read(OWNERS)
+    return Dimensions(
+        lookups or Lookups.from_warehouse(warehouse),
+        history if owners_as_of else open_versions(history),
+        {dimension: warehouse.read(dimension.table) for dimension in EVENT_DIMENSIONS},
+        owners_as_of,
+    )
 
 
-def extend_fact(
-    warehouse: Warehouse, events: DataFrame, dimensions: Dimensions, owner_as_of: str | None = None
-) -> None:
-    """Append the pitches that the fact lacks, given one event per pitch. Stored rows never change.
+def publish_views(warehouse: Warehouse) -> None:
+    """Publish the event and mart views, entering their tables in a catalog that has lost them."""
+    run_each(warehouse.spark, warehouse.table, (*STAR_TABLES, *map(raw_table, PLAY_TABLES)))
+    raw_tables = {
+        table: (warehouse.qualified(raw.spec.name), raw.schema)
+        for table in PLAY_TABLES
+        if (raw := warehouse.table(raw_table(table))).exists
+    }
+    warehouse.publish_view(EVENTS, event_view_query(raw_tables))
+    warehouse.publish_view(MART, mart_view_query(warehouse))
 
-    The dimensions must have been extended first. Only the new pitches are joined to them.
-    """
-    fact = warehouse.table(FACT)
-    stored = fact.read().selectExpr("pitching_id AS id") if fact.exists else None
-    fact.append(stored_rows(new_rows(stored, events, "id"), dimensions, owner_as_of))
+
+def _raw_rows(warehouse: Warehouse, table: str) -> DataFrame:
+    """A raw table's rows. One that has had no export yet counts as empty."""
+    raw = warehouse.table(raw_table(table))
+    return raw.read() if raw.exists else no_rows(warehouse.spark, ITEM_SCHEMAS[table])

@@ -6,23 +6,22 @@ reach the fact by itself. These jobs carry such changes over. They write only th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from moundmart.functions.lists import count_where, names_where
-from moundmart.operators.frames import derive
 from moundmart.operators.upserts import DELETED
 from moundmart.sources.folders import materialize
 from moundmart.sources.warehouse import Warehouse
 from moundmart.star.fact import FACT, KEYS, MEASURES
 
-NULL_KEYS = count_where([f"{key} IS NULL" for key in KEYS])
-
 # owner_key is left out: it records who the owner was when the pitch was loaded.
 CORRECTED = [name for name in KEYS + MEASURES if name != "owner_key"]
 
 
-def _beside(stored: DataFrame, fresh: DataFrame, how: str) -> DataFrame:
-    return stored.join(fresh.selectExpr("pitching_id", "struct(*) AS fresh"), "pitching_id", how)
+def null_keys() -> Column:
+    """How many of a fact row's keys are null."""
+    return count_where(map(F.isnull, KEYS))
 
 
 def fill_null_keys(warehouse: Warehouse, fresh: DataFrame) -> DataFrame:
@@ -30,14 +29,15 @@ def fill_null_keys(warehouse: Warehouse, fresh: DataFrame) -> DataFrame:
 
     Returns the repaired pitches, each with the number of its keys that were `repaired`.
     """
-    fact = warehouse.table(FACT)
-    pairs = _beside(fact.read().where(f"{NULL_KEYS} > 0"), fresh, "inner")
-    filled = derive(
-        pairs,
-        **{key: f"coalesce({key}, fresh.{key})" for key in KEYS},
-        repaired=count_where([f"{key} IS NULL AND fresh.{key} IS NOT NULL" for key in KEYS]),
+    fact, nulls = warehouse.table(FACT), null_keys()
+    incomplete = fact.read().withColumn("null_before", nulls).where("null_before > 0")
+    repairs = materialize(
+        _beside(incomplete, fresh, "inner")
+        .withColumns({key: F.coalesce(key, f"fresh.{key}") for key in KEYS})
+        .withColumn("repaired", F.col("null_before") - nulls)
+        .where("repaired > 0")
+        .drop("fresh", "null_before")
     )
-    repairs = materialize(filled.where("repaired > 0").drop("fresh"))
     fact.merge(repairs.drop("repaired"))
     return repairs.select("pitching_id", "repaired")
 
@@ -47,21 +47,21 @@ def apply_corrections(warehouse: Warehouse, fresh: DataFrame) -> DataFrame:
 
     Returns one row per change: its action, the columns concerned, and the speed before and after.
     """
-    fact = warehouse.table(FACT)
-    differing = names_where({name: f"NOT {name} <=> fresh.{name}" for name in CORRECTED})
-    compared = derive(
-        _beside(fact.read(), fresh, "left"),
-        **{name: f"fresh.{name}" for name in CORRECTED},
-        **{DELETED: "fresh IS NULL"},
-        changed_columns=f"IF(fresh IS NULL, '', {differing})",
-        old_speed="speed",
+    fact, gone = warehouse.table(FACT), F.isnull("fresh")
+    corrected = {name: F.col(f"fresh.{name}") for name in CORRECTED}
+    differing = names_where({name: ~F.equal_null(name, new) for name, new in corrected.items()})
+    report = {"changed_columns": F.when(gone, "").otherwise(differing), "old_speed": F.col("speed")}
+    changes = materialize(
+        _beside(fact.read(), fresh, "left")
+        .withColumns({**corrected, **report, DELETED: gone})
+        .where(f"{DELETED} OR changed_columns <> ''")
+        .drop("fresh")
     )
-    changes = materialize(compared.where(f"{DELETED} OR changed_columns <> ''").drop("fresh"))
-    fact.merge(changes.drop("changed_columns", "old_speed"))
+    fact.merge(changes.drop(*report))
     return changes.selectExpr(
-        "pitching_id",
-        f"IF({DELETED}, 'delete', 'update') AS action",
-        "changed_columns",
-        "old_speed",
-        "speed AS new_speed",
+        "pitching_id", f"IF({DELETED}, 'delete', 'update') AS action", *report, "speed AS new_speed"
     )
+
+
+def _beside(stored: DataFrame, fresh: DataFrame, how: str) -> DataFrame:
+    return stored.join(fresh.selectExpr("pitching_id", "struct(*) AS fresh"), "pitching_id", how)

@@ -6,15 +6,16 @@ line runs the same jobs for any hour against a lasting warehouse.
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Iterable, Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from moundmart.functions.quoting import text
-from moundmart.functions.times import hour_label
+from moundmart.functions.times import hour_label, moment
 from moundmart.operators.cleaning import clean
-from moundmart.operators.frames import derive, union_all
+from moundmart.operators.frames import no_rows, union_named
+from moundmart.operators.history import open_versions
 from moundmart.operators.versions import exported_between
 from moundmart.plans import build, export, fact_repair
 from moundmart.plans.hourly_load import LOAD_RECORD, export_hours, load_pending
@@ -24,8 +25,9 @@ from moundmart.plans.refresh import refresh
 from moundmart.quality.raw_profiles import filled_values
 from moundmart.session import run_each, run_together
 from moundmart.sources.exports import Exports
-from moundmart.sources.folders import materialize, scratch_folder
-from moundmart.sources.landing import LandingZone, archived_files
+from moundmart.sources.folders import temporary_scratch
+from moundmart.sources.landed_files import archived_files
+from moundmart.sources.landing import LandingZone
 from moundmart.sources.schemas import (
     ACCOUNTS,
     FILE_ARCHIVE,
@@ -37,49 +39,30 @@ from moundmart.sources.schemas import (
 from moundmart.sources.warehouse import Warehouse
 from moundmart.star.dimensions import BATTERS, GAME_DAYS, PITCHERS, Dimension
 from moundmart.star.events import Scorebook
-from moundmart.star.fact import FACT, KEYS, Dimensions, resolve, stored_rows
+from moundmart.star.fact import FACT, KEYS, Dimensions, keyed_plays, resolve, stored_rows
 from moundmart.star.mart import MART
-from moundmart.star.owners import OWNERS
+from moundmart.star.owners import OWNERS, VERSION_COLUMNS
 
-FIRST_EXPORT = datetime(2024, 8, 10, 0)
 MORNING_BUILD = datetime(2024, 8, 10, 6)
 INTERRUPTED_HOUR = datetime(2024, 8, 10, 7)
 LAST_RUN = datetime(2024, 8, 10, 23)
 
-# Two builds of one day, each with the last export that it sees. None stands for all of them.
-TWO_BUILDS = {MORNING_BUILD: MORNING_BUILD, LAST_RUN: None}
-
-
-def _landing(spark: SparkSession) -> LandingZone:
-    return LandingZone(spark, scratch_folder(spark))
-
-
-def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.sql(f"SELECT inline(from_json('[]', 'array<struct<{schema}>>'))")
-
 
 def hourly_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the last hour's changes and all accounts; list the items found in the files."""
-    landing = _landing(spark)
+    landing = LandingZone.scratch(spark)
     landed = export.export_hour(Exports(spark, data_dir), landing, LAST_RUN, in_full=[ACCOUNTS])
-    return union_all(
-        export.landed_export(landing, table, *([LAST_RUN] if has_items else [])).selectExpr(
-            f"{text(table)} AS table_name",
-            "id",
-            f"concat({text(table)}, '/', {hour_label('export_hour')}) AS folder",
-            "owner",
-            "updatedAt AS updated_at",
-        )
-        for table, has_items in landed.items()
-    )
+    listed = ("id", "export_hour", "owner", "updatedAt AS updated_at")
+    items = union_named({t: landing.read_hours(t, [LAST_RUN]).selectExpr(*listed) for t in landed})
+    folder = F.concat_ws("/", "table_name", hour_label("export_hour"))
+    return items.select("table_name", "id", folder.alias("folder"), "owner", "updated_at")
 
 
 def export_nested_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all pitches; show each one's nested values as they come back from the files."""
-    landing = _landing(spark)
-    landed = export.export_hour(Exports(spark, data_dir), landing, LAST_RUN, [PITCHES], [PITCHES])
-    pitches = export.landed_export(landing, PITCHES, *([LAST_RUN] if landed[PITCHES] else []))
-    return pitches.selectExpr(
+    landing = LandingZone.scratch(spark)
+    export.export_hour(Exports(spark, data_dir), landing, LAST_RUN, [PITCHES], in_full=[PITCHES])
+    return landing.read_hours(PITCHES, [LAST_RUN]).selectExpr(
         "id",
         "pitchInfo IS NOT NULL AS has_info",
         "pitchInfo.target.x AS target_x",
@@ -92,69 +75,55 @@ def export_nested_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill all four raw tables through JSON files; list their rows."""
     warehouse = Warehouse.scratch(spark)
-    export.backfill(Exports(spark, data_dir), _landing(spark), warehouse, LAST_RUN)
-    labels = {GAMES: "firstAttackTeam", SITUATIONS: "title", PITCHES: "breakingBall", ACCOUNTS: "username"}
-    finite_x = "IF(abs(pitchXPosition) < double('inf'), pitchXPosition, NULL)"
-    listings = [
-        warehouse.read(raw_table(table)).selectExpr(
-            f"{text(table)} AS table_name",
-            "id",
-            "owner",
-            "updatedAt AS updated_at",
-            f"{label} AS label",
-            f"{finite_x if table == PITCHES else 'double(NULL)'} AS x_position",
-            f"{'email' if table == ACCOUNTS else 'string(NULL)'} AS email",
-        )
-        for table, label in labels.items()
-        if warehouse.table(raw_table(table)).exists
-    ]
-    columns = (
-        "table_name string, id string, owner string, updated_at string, label string, "
-        "x_position double, email string"
+    with temporary_scratch():
+        export.backfill(Exports(spark, data_dir), LandingZone.scratch(spark), warehouse, LAST_RUN)
+    shown = {
+        GAMES: ["firstAttackTeam AS label"],
+        SITUATIONS: ["title AS label"],
+        PITCHES: [
+            "breakingBall AS label",
+            "IF(abs(pitchXPosition) < double('inf'), pitchXPosition, NULL) AS x_position",
+        ],
+        ACCOUNTS: ["username AS label", "email"],
+    }
+    listing = no_rows(
+        spark,
+        """table_name string, id string, owner string, updated_at string, label string,
+           x_position double, email string""",
     )
-    return union_all(listings) if listings else _no_rows(spark, columns)
-
-
-def _restore_files(source: Exports, table: str | None = None) -> dict[str, str]:
-    """Land the archived files, or those of one table, and return each table's folder."""
-    archive, landing = source.read(FILE_ARCHIVE), _landing(source.spark)
-    landing.restore(archive.where(f"table_name = {text(table)}") if table else archive)
-    return landing.table_folders()
-
-
-def _store_current(warehouse: Warehouse, source: Exports, table: str) -> None:
-    store_batch(warehouse, table, clean(source.current(table).drop("export_hour")))
+    for table, rows in _raw_tables(warehouse, shown).items():
+        rows = rows.selectExpr("id", "owner", "updatedAt AS updated_at", *shown[table])
+        rows = rows.withColumn("table_name", F.lit(table))
+        listing = listing.unionByName(rows, allowMissingColumns=True)
+    return listing
 
 
 def raw_load_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed files from nothing; count the values in each column of the raw tables."""
     warehouse = Warehouse.scratch(spark)
     folders = _restore_files(Exports(spark, data_dir))
-    run_each(spark, lambda table: load_path(warehouse, table, folders[table], strict=False), folders)
-    profiles = [
-        filled_values(table, warehouse.read(raw_table(table)))
-        for table in folders
-        if warehouse.table(raw_table(table)).exists
-    ]
-    columns = "table_name string, column_name string, table_rows bigint, filled bigint"
-    return union_all(profiles) if profiles else _no_rows(spark, columns)
+    run_each(spark, lambda t: load_path(warehouse, t, folders[t], strict=False), folders)
+    if tables := _raw_tables(warehouse, folders):
+        return union_named({table: filled_values(rows) for table, rows in tables.items()})
+    return no_rows(spark, "table_name string, column_name string, table_rows bigint, filled bigint")
 
 
 def raw_load_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the landed pitch files into the raw table; say where each of its rows comes from."""
     source, warehouse = Exports(spark, data_dir), Warehouse.scratch(spark)
     folders, _ = run_together(
-        spark, lambda: _restore_files(source, PITCHES), lambda: _store_current(warehouse, source, PITCHES)
+        spark,
+        lambda: _restore_files(source, PITCHES),
+        lambda: _store_current(warehouse, source, PITCHES),
     )
     pitches = warehouse.table(raw_table(PITCHES))
-    start = pitches.version
+    before, start = pitches.read(), pitches.last_load
     for table, folder in folders.items():
         load_path(warehouse, table, folder, strict=False)
-    landed = derive(pitches.keys_written_after(start), landed="true")
-    known = pitches.read(start).selectExpr("id", "true AS known").join(landed, "id", "left_semi")
-    origin = "CASE WHEN known THEN 'updated' WHEN landed THEN 'inserted' ELSE 'kept' END AS origin"
-    marked = pitches.read().join(landed.join(known, "id", "left"), "id", "left")
-    return marked.selectExpr("* EXCEPT (landed, known)", origin)
+    landed = pitches.keys_written_after(start)
+    known = before.join(landed, "id", "left_semi").selectExpr("id", "'updated' AS origin")
+    origins = landed.join(known, "id", "left").fillna({"origin": "inserted"})
+    return pitches.read().join(origins, "id", "left").fillna({"origin": "kept"})
 
 
 def raw_load_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +131,9 @@ def raw_load_users(spark: SparkSession, data_dir: str) -> DataFrame:
     source, warehouse = Exports(spark, data_dir), Warehouse.scratch(spark)
     accounts = clean(source.current(ACCOUNTS).withColumnRenamed("export_hour", LOADED_HOUR))
     folders, _ = run_together(
-        spark, lambda: _restore_files(source, ACCOUNTS), lambda: store_batch(warehouse, ACCOUNTS, accounts)
+        spark,
+        lambda: _restore_files(source, ACCOUNTS),
+        lambda: store_batch(warehouse, ACCOUNTS, accounts),
     )
     for table, folder in folders.items():
         load_path(warehouse, table, folder, schema=accounts.schema, strict=False)
@@ -172,25 +143,21 @@ def raw_load_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_upsert_newest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the raw situations from the first export, then upsert only what is not older."""
     situations, warehouse = Exports(spark, data_dir).read(SITUATIONS), Warehouse.scratch(spark)
-    store_newest(warehouse, SITUATIONS, exported_between(situations, None, FIRST_EXPORT))
-    store_newest(warehouse, SITUATIONS, exported_between(situations, FIRST_EXPORT, None))
-    return _state_of_play(warehouse)
+    first_export = situations.select(F.min("export_hour")).first()[0]
+    store_newest(warehouse, SITUATIONS, exported_between(situations, None, first_export))
+    store_newest(warehouse, SITUATIONS, exported_between(situations, first_export, None))
+    return _state_of_play(warehouse).drop("judged_through")
 
 
 def raw_upsert_keep_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the landed situation files field by field: what an item lacks keeps its value."""
     source, warehouse = Exports(spark, data_dir), Warehouse.scratch(spark)
     _store_current(warehouse, source, SITUATIONS)
-    files = archived_files(source.read(FILE_ARCHIVE).where(f"table_name = {text(SITUATIONS)}"))
+    files = archived_files(source.read(FILE_ARCHIVE).where(F.col("table_name") == SITUATIONS))
     load_files(warehouse, SITUATIONS, files, keep_missing=True, strict=False)
     return _state_of_play(warehouse)
 
 
-def _state_of_play(warehouse: Warehouse) -> DataFrame:
-    situations = warehouse.read(raw_table(SITUATIONS))
-    return situations.drop("title", "firstAttackTeamScore", "secondAttackTeamScore")
-
-
 def hourly_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all exports, stopping in mid-hour after the games and restarting; show the record."""
     warehouse = Warehouse.scratch(spark)
@@ -199,16 +166,8 @@ def hourly_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     load_pending(warehouse, exports, MORNING_BUILD, hours=hours)
     load_pending(warehouse, exports, INTERRUPTED_HOUR, tables=[GAMES], hours=hours)
     restarted = warehouse.reopened()
-    load_pending(restarted, exports)
-    return restarted.read(LOAD_RECORD).drop("table_version")
-
-
-def _dimension_after_two_builds(source: Exports, dimension: Dimension) -> DataFrame:
-    warehouse = Warehouse.scratch(source.spark)
-    for built_at, through in TWO_BUILDS.items():
-        events = build.seen_at(Scorebook.of(source, through).events, built_at)
-        build.extend_dimension(warehouse, dimension, events, built_at)
-    return warehouse.read(dimension.table).drop("created_by", "updated_by")
+    load_pending(restarted, exports, hours=hours)
+    return restarted.read(LOAD_RECORD).drop("last_load")
 
 
 def dim_pitcher(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,71 +185,44 @@ def dim_game_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dimension_after_two_builds(Exports(spark, data_dir), GAME_DAYS)
 
 
-def _snapshot_twice(source: Exports, warehouse: Warehouse) -> list[DataFrame]:
-    """Apply the morning's account exports, then the rest. Returns the history after each."""
-    accounts, histories, after = clean(source.read(ACCOUNTS)), [], None
-    for through in TWO_BUILDS.values():
-        build.snapshot_owners(warehouse, exported_between(accounts, after, through))
-        histories.append(warehouse.read(OWNERS))
-        after = through
-    return histories
-
-
 def dim_owner_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type 2 history of owners, stored in the morning and continued at night."""
-    history = _snapshot_twice(Exports(spark, data_dir), Warehouse.scratch(spark))[-1]
-    return history.drop("created_at", "created_by", "updated_at", "updated_by")
+    warehouse = Warehouse.scratch(spark)
+    for accounts in _accounts_of_two_builds(Exports(spark, data_dir)):
+        build.snapshot_owners(warehouse, accounts)
+    return warehouse.read(OWNERS).select(*VERSION_COLUMNS, "is_missing")
 
 
 def fact_pitching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of a first build: one row per pitch event with its keys and measures."""
     source, warehouse = Exports(spark, data_dir), Warehouse.scratch(spark)
-    events = build.seen_at(Scorebook.of(source).events, LAST_RUN)
-    warehouse.table(FACT).overwrite(stored_rows(events, Dimensions.of(source)))
+    plays = keyed_plays(Scorebook.of(source), Dimensions.of(source))
+    warehouse.table(FACT).overwrite(stored_rows(plays.withColumn("built_at", moment(LAST_RUN))))
     return warehouse.read(FACT).drop("created_at", "created_by")
 
 
-def build_twice(source: Exports) -> tuple[Warehouse, DataFrame]:
-    """Dimensions and fact after a morning and a night build, and the events of the latter."""
-    spark, warehouse, lookups = source.spark, Warehouse.scratch(source.spark), source.lookups()
-
-    def events_at(built_at: datetime) -> DataFrame:
-        return materialize(build.seen_at(Scorebook.of(source, TWO_BUILDS[built_at]).events, built_at))
-
-    events, histories = run_together(
-        spark, lambda: run_each(spark, events_at, TWO_BUILDS), lambda: _snapshot_twice(source, warehouse)
-    )
-    for built_at, owners in zip(TWO_BUILDS, histories):
-        build.extend_dimensions(warehouse, events[built_at], built_at)
-        dimensions = replace(build.stored_dimensions(warehouse, lookups), owners=owners)
-        build.extend_fact(warehouse, events[built_at], dimensions)
-    return warehouse, events[LAST_RUN]
-
-
 def fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after a morning and a night build; the second only adds the pitches it lacks."""
-    warehouse, _ = build_twice(Exports(spark, data_dir))
-    return warehouse.read(FACT).drop("created_by")
+    return build_twice(Exports(spark, data_dir)).read(FACT).drop("created_by")
 
 
 def fact_late_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of the twice-built fact after its null keys have been looked up again."""
     source = Exports(spark, data_dir)
-    warehouse, events = build_twice(source)
-    fresh = resolve(events, build.stored_dimensions(warehouse, source.lookups()))
+    warehouse = build_twice(source)
+    fresh = resolve(Scorebook.of(source), build.stored_dimensions(warehouse, source.lookups()))
     repairs = fact_repair.fill_null_keys(warehouse, fresh)
-    fact = warehouse.read(FACT).join(repairs, "pitching_id", "left")
-    return fact.selectExpr(
-        "pitching_id", *KEYS, "coalesce(repaired, 0) AS repaired", f"{fact_repair.NULL_KEYS} AS still_null"
-    )
+    fact = warehouse.read(FACT).join(repairs, "pitching_id", "left").fillna({"repaired": 0})
+    still_null = fact_repair.null_keys().alias("still_null")
+    return fact.select("pitching_id", *KEYS, "repaired", still_null)
 
 
 def fact_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates and deletes that carry later corrections into the twice-built fact."""
     source = Exports(spark, data_dir)
-    warehouse, events = build_twice(source)
-    fresh = resolve(events, Dimensions(source.lookups(), warehouse.read(OWNERS)))
-    return fact_repair.apply_corrections(warehouse, fresh)
+    warehouse = build_twice(source)
+    rebuilt = Dimensions(source.lookups(), open_versions(warehouse.read(OWNERS)))
+    return fact_repair.apply_corrections(warehouse, resolve(Scorebook.of(source), rebuilt))
 
 
 def mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,5 +236,55 @@ def mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hourly flow over every export, and read the mart view."""
     warehouse = Warehouse.scratch(spark)
-    refresh(Exports(spark, data_dir), _landing(spark), warehouse)
+    with temporary_scratch():
+        refresh(Exports(spark, data_dir), LandingZone.scratch(spark), warehouse)
     return warehouse.view(MART)
+
+
+def build_twice(source: Exports) -> Warehouse:
+    """Dimensions and fact after a morning build, and a night build that sees all exports."""
+    warehouse = Warehouse.scratch(source.spark)
+    for (built_at, book), accounts in zip(_two_builds(source), _accounts_of_two_builds(source)):
+        build.extend_star(warehouse, book, accounts, built_at, source.lookups())
+    return warehouse
+
+
+def _two_builds(source: Exports) -> Iterator[tuple[datetime, Scorebook]]:
+    yield MORNING_BUILD, Scorebook.of(source, through=MORNING_BUILD)
+    yield LAST_RUN, Scorebook.of(source)
+
+
+def _accounts_of_two_builds(source: Exports) -> Iterator[DataFrame]:
+    accounts = clean(source.read(ACCOUNTS))
+    yield exported_between(accounts, None, MORNING_BUILD)
+    yield exported_between(accounts, MORNING_BUILD, None)
+
+
+def _dimension_after_two_builds(source: Exports, dimension: Dimension) -> DataFrame:
+    warehouse = Warehouse.scratch(source.spark)
+    for built_at, book in _two_builds(source):
+        turns = book.played_turns.withColumn("built_at", moment(built_at))
+        build.extend_dimension(warehouse, dimension, turns, built_at)
+    return warehouse.read(dimension.table).drop("created_by", "updated_by")
+
+
+def _restore_files(source: Exports, table: str | None = None) -> dict[str, str]:
+    """Land the archived files, or those of one table, and return each table's folder."""
+    archive, landing = source.read(FILE_ARCHIVE), LandingZone.scratch(source.spark)
+    landing.restore(archive.where(F.col("table_name") == table) if table else archive)
+    return landing.table_folders()
+
+
+def _store_current(warehouse: Warehouse, source: Exports, table: str) -> None:
+    store_batch(warehouse, table, clean(source.current(table).drop("export_hour")))
+
+
+def _raw_tables(warehouse: Warehouse, tables: Iterable[str]) -> dict[str, DataFrame]:
+    """The rows of those raw tables that exist."""
+    stored = {table: warehouse.table(raw_table(table)) for table in tables}
+    return {table: raw.read() for table, raw in stored.items() if raw.exists}
+
+
+def _state_of_play(warehouse: Warehouse) -> DataFrame:
+    situations = warehouse.read(raw_table(SITUATIONS))
+    return situations.drop("title", "firstAttackTeamScore", "secondAttackTeamScore")

@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from moundmart.operators.cleaning import align, clean
 from moundmart.operators.upserts import guarded_rows
+from moundmart.operators.versions import current_rows
+from moundmart.sources.folders import materialize
+from moundmart.sources.schemas import GAMES, PITCHES, PLAY_TABLES, SITUATIONS
 from moundmart.sources.warehouse import TableSpec, Warehouse
 
+# What loading a batch can do to its raw table.
 CREATE, OVERWRITE, MERGE, SKIP, FAIL = "create", "overwrite", "merge", "skip", "fail"
 
 
-def plain_name(table: str) -> str:
+def catalog_name(table: str) -> str:
     """A source table's name in characters that every catalog accepts."""
     return re.sub(r"\W", "_", table, flags=re.ASCII).lower()
 
 
 def raw_table(table: str) -> TableSpec:
-    return TableSpec(f"raw_{plain_name(table)}", "raw", key=("id",))
+    return TableSpec(f"raw_{catalog_name(table)}", "raw", key=("id",))
 
 
 def is_snapshot(table: str) -> bool:
@@ -51,4 +56,37 @@ def store_batch(warehouse: Warehouse, table: str, rows: DataFrame) -> str:
 def store_newest(warehouse: Warehouse, table: str, deliveries: DataFrame) -> None:
     """Upsert one or more exports, turning down rows that were saved before the stored one."""
     target = warehouse.table(raw_table(table))
-    target.merge(guarded_rows(target.read_if_exists(), clean(deliveries)))
+    target.merge(guarded_rows(target.candidates(deliveries.select("id")), clean(deliveries)))
+
+
+def last_loads(warehouse: Warehouse) -> dict[str, int]:
+    """How far the raw games, situations and pitches have been written."""
+    return {table: warehouse.table(raw_table(table)).last_load for table in PLAY_TABLES}
+
+
+def affected_versions(
+    warehouse: Warehouse, loads: Mapping[str, int], arriving: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """The stored and arriving rows needed to work out every event that the latter can change.
+
+    These are all versions of the pitches that arrive or lie under an arriving situation or game,
+    and of their parents. The raw tables are read as they stood after `loads`, and only for the ids
+    in question. Their rows get a null `export_hour` unless they have one.
+    """
+    if not any(loads.values()):
+        return {table: arriving[table] for table in PLAY_TABLES}
+
+    def stored(table: str, keys: DataFrame) -> DataFrame:
+        rows = warehouse.table(raw_table(table)).matching(keys, through=loads[table])
+        return arriving[table].limit(0) if rows is None else align(rows, arriving[table].schema)
+
+    games, situations, pitches = (arriving[table] for table in PLAY_TABLES)
+    turns = situations.unionByName(stored(SITUATIONS, games.selectExpr("id AS gameId")))
+    in_these_turns = stored(PITCHES, materialize(turns.selectExpr("id AS situationId")))
+    redelivered = stored(PITCHES, pitches.select("id"))
+    pitches = pitches.unionByName(current_rows(in_these_turns.unionByName(redelivered)))
+    pitches = materialize(pitches)
+    situations = situations.unionByName(stored(SITUATIONS, pitches.selectExpr("situationId AS id")))
+    situations = materialize(situations)
+    games = games.unionByName(stored(GAMES, situations.selectExpr("gameId AS id")))
+    return {GAMES: games, SITUATIONS: situations, PITCHES: pitches}

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from moundmart.functions import json_fields
-from moundmart.operators.frames import aggregate, derive
-from moundmart.sources.landing import file_items, parse_files
+from moundmart.functions.json_items import KINDS, item_ids, item_kinds
+from moundmart.operators.joins import skew_join
+from moundmart.sources.folders import materialize
+from moundmart.sources.landed_files import file_status
 
-KINDS = ("null", "text", "number", "other")
+BATCH = ["table_name", "export_hour"]
 
 
 def file_report(files: DataFrame) -> DataFrame:
@@ -16,13 +18,18 @@ def file_report(files: DataFrame) -> DataFrame:
 
     Everything is counted within the file's row, so nothing is shuffled.
     """
-    text_id = json_fields.only_text(json_fields.field_of_item("item", "id"))
-    ids = derive(parse_files(files), ids=f"transform(coalesce(items, array()), item -> {text_id})")
-    return ids.selectExpr(
-        "* EXCEPT (items, ids)",
-        "bigint(size(ids)) AS item_count",
-        "bigint(size(ids) - size(array_compact(ids))) AS without_id",
-        "bigint(size(array_compact(ids)) - size(array_distinct(array_compact(ids)))) AS repeated_ids",
+    parsed = files.withColumn("ids", item_ids("body"))
+    ids = F.coalesce("ids", F.array())
+    text_ids = F.array_compact(ids)
+    counts = {
+        "item_count": F.size(ids),
+        "without_id": F.size(ids) - F.size(text_ids),
+        "repeated_ids": F.size(text_ids) - F.size(F.array_distinct(text_ids)),
+    }
+    return (
+        parsed.withColumn("status", file_status("ids"))
+        .withColumns({name: count.cast("long") for name, count in counts.items()})
+        .drop("body", "ids")
     )
 
 
@@ -32,35 +39,33 @@ def schema_drift(files: DataFrame) -> DataFrame:
     Fields of the table's first batch are listed for every batch, so a field that stops coming
     shows too. Names are compared exactly.
     """
-    batch = ["table_name", "export_hour"]
-    items = file_items(files, ignore_case=False).where("position IS NOT NULL")
-    # The nameless field that is added to every item counts the batch's items.
-    fields = items.selectExpr(
-        *batch, "names", "values", "explode(array_append(array_distinct(names), NULL)) AS field_name"
-    )
-    kinds = derive(fields, kind=json_fields.kind_of(json_fields.field_named_by("field_name")))
-    counts = aggregate(
-        kinds, [*batch, "field_name"], **{f"{kind}_values": f"count_if(kind = '{kind}')" for kind in KINDS}
+    counts = materialize(_field_counts(files))
+    fields = counts.where("field_name IS NOT NULL")
+    first_hour = F.min("export_hour").over(Window.partitionBy("table_name"))
+    batches = counts.where("field_name IS NULL").select(
+        *BATCH, F.col("present").alias("batch_items"), first_hour.alias("first_hour")
     )
+    seen = skew_join(fields, batches, BATCH)
+    first_fields = seen.where("export_hour = first_hour").select("table_name", "field_name")
+    expected = skew_join(first_fields, batches, ["table_name"]).withColumn("in_first", F.lit(True))
+
     tallies = [f"{kind}_values" for kind in KINDS]
-    present = " + ".join(tallies)
-    counts = derive(
-        counts,
-        batch_items=f"max({present}) OVER (PARTITION BY table_name, export_hour)",
-        is_first="export_hour = min(export_hour) OVER (PARTITION BY table_name)",
-    )
-    first_fields = "collect_list(IF(is_first, field_name, NULL)) OVER (PARTITION BY table_name)"
-    listed = derive(counts, first_fields=first_fields).selectExpr(
-        *batch,
-        "batch_items",
-        "field_name IS NULL AS in_first",
-        *(f"IF(field_name IS NULL, 0, {tally}) AS {tally}" for tally in tallies),
-        "explode(IF(field_name IS NULL, first_fields, array(field_name))) AS listed_name",
+    report = seen.join(expected, [*batches.columns, "field_name"], "full")
+    return report.fillna(0, ["present", *tallies]).selectExpr(
+        *BATCH,
+        "field_name",
+        "in_first IS NOT NULL AS in_first",
+        "batch_items - present AS absent",
+        *tallies,
     )
-    return aggregate(
-        listed.withColumnRenamed("listed_name", "field_name"),
-        [*batch, "field_name"],
-        in_first="max(in_first)",
-        absent=f"max(batch_items) - sum({present})",
-        **{tally: f"sum({tally})" for tally in tallies},
+
+
+def _field_counts(files: DataFrame) -> DataFrame:
+    """In how many items each field is `present`, and as what. A null name counts the items."""
+    items = files.select(*BATCH, F.explode(item_kinds("body")).alias("kinds"))
+    entries = F.array_append(F.map_entries("kinds"), F.lit(None))
+    fields = items.select(*BATCH, F.inline(entries).alias("field_name", "kind"))
+    return fields.groupBy(*BATCH, "field_name").agg(
+        F.count("*").alias("present"),
+        *(F.count_if(F.col("kind") == kind).alias(f"{kind}_values") for kind in KINDS),
     )

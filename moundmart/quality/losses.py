@@ -4,87 +4,109 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from moundmart.functions.lists import names_where
-from moundmart.functions.quoting import text
-from moundmart.functions.times import calendar_day
-from moundmart.operators.frames import aggregate, derive, union_all
+from moundmart.functions.lists import all_filled, names_where
+from moundmart.functions.times import year_and_month
+from moundmart.operators.frames import stacked, union_named
 from moundmart.operators.joins import skew_join
-from moundmart.quality.checks import COMPLETENESS_FLOOR
-from moundmart.sources.lookups import LOOKUPS, Lookup, Lookups
+from moundmart.quality.checks import completeness
+from moundmart.session import run_together
+from moundmart.sources.folders import materialize
+from moundmart.sources.lookups import LOOKUPS, PITCH_LOOKUPS, TURN_LOOKUPS, Lookup, Lookups
 from moundmart.sources.schemas import GAMES, PITCHES, SITUATIONS
+from moundmart.star.events import Scorebook
 from moundmart.star.mart import MART_KEYS
 
-GAME_MONTH = f"left(CAST({calendar_day('date')} AS STRING), 7)"
-
 
 def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The games, situations and pitches that are part of no event, each with the reason."""
-    games = tables[GAMES].selectExpr("id", "owner", "string(NULL) AS parent_id")
+    games = tables[GAMES].selectExpr(
+        "id", "owner", "string(NULL) AS parent_id", "string(NULL) AS reason"
+    )
     situations = tables[SITUATIONS].selectExpr("id", "owner", "gameId AS parent_id")
     pitches = tables[PITCHES].selectExpr("id", "owner", "situationId AS parent_id")
-
-    def with_reason(children: DataFrame, parents: DataFrame) -> DataFrame:
-        parents = parents.selectExpr("id AS parent_id", "reason IS NULL AS sound_parent")
-        reason = """CASE WHEN parent_id IS NULL THEN 'null_parent'
-                         WHEN sound_parent IS NULL THEN 'unknown_parent'
-                         WHEN NOT sound_parent THEN 'orphan_parent' END"""
-        return derive(skew_join(children, parents, ["parent_id"], "left"), reason=reason)
-
-    def unless_played(parents: DataFrame, children: DataFrame) -> DataFrame:
-        played = children.selectExpr("parent_id AS id", "true AS played").distinct()
-        reason = "coalesce(reason, IF(played, NULL, 'no_pitches'))"
-        return derive(parents.join(played, "id", "left"), reason=reason)
-
-    games = derive(games, reason="string(NULL)")
-    situations = with_reason(situations, games)
-    judged = {PITCHES: with_reason(pitches, situations), SITUATIONS: unless_played(situations, pitches)}
-    judged[GAMES] = unless_played(games, judged[SITUATIONS].where("reason IS NULL"))
-    return union_all(
-        rows.where("reason IS NOT NULL").selectExpr(
-            f"{text(table)} AS table_name", "id", "owner", "parent_id", "reason"
-        )
-        for table, rows in judged.items()
+    situations, pitches = run_together(
+        games.sparkSession,
+        lambda: materialize(_with_parent_reason(situations, games)),
+        lambda: materialize(pitches),
+    )
+    played_situations = _unless_played(situations, pitches)
+    judged = {
+        GAMES: _unless_played(games, played_situations.where("reason IS NULL")),
+        SITUATIONS: played_situations,
+        PITCHES: _with_parent_reason(pitches, situations),
+    }
+    return union_named(judged).where("reason IS NOT NULL")
+
+
+def _with_parent_reason(children: DataFrame, parents: DataFrame) -> DataFrame:
+    parents = parents.selectExpr("id AS parent_id", "reason IS NULL AS sound_parent")
+    return skew_join(children, parents, ["parent_id"], "left").selectExpr(
+        *children.columns,
+        """CASE WHEN parent_id IS NULL THEN 'null_parent'
+                WHEN sound_parent IS NULL THEN 'unknown_parent'
+                WHEN NOT sound_parent THEN 'orphan_parent' END AS reason""",
     )
 
 
-def unmatched_codes(events: DataFrame, lookups: Lookups) -> DataFrame:
-    """The codes that no lookup knows, with the pitches and owners that use them."""
-
-    def miss(lookup: Lookup) -> str:
-        codes = [*(f"string({column})" for column in lookup.codes.values()), "string(NULL)"]
-        entry = f"struct({text(lookup.name)} AS lookup_name, {codes[0]} AS code_1, {codes[1]} AS code_2)"
-        return f"IF({lookup.key} IS NULL, {entry}, NULL)"
-
-    keyed = lookups.with_keys(events)
-    misses = keyed.where(" OR ".join(f"{lookup.key} IS NULL" for lookup in LOOKUPS)).selectExpr(
-        "owner", f"inline(array_compact(array({', '.join(map(miss, LOOKUPS))})))"
-    )
-    return aggregate(
-        misses, ["lookup_name", "code_1", "code_2"], pitches="count(*)", owners="count(DISTINCT owner)"
+def _unless_played(parents: DataFrame, children: DataFrame) -> DataFrame:
+    played = children.selectExpr("parent_id AS id", "true AS played").distinct()
+    reason = F.coalesce("reason", F.when(F.isnull("played"), "no_pitches"))
+    return parents.join(played, "id", "left").withColumn("reason", reason).drop("played")
+
+
+def unmatched_codes(book: Scorebook, lookups: Lookups) -> DataFrame:
+    """The codes in events that no lookup knows, with the pitches and owners that use them."""
+
+    def attempt(lookup: Lookup) -> dict[str, Column]:
+        first, second, *_ = *map(F.col, lookup.codes.values()), F.lit(None)
+        return {
+            "lookup_name": F.lit(lookup.name),
+            "code_1": first.cast("string"),
+            "code_2": second.cast("string"),
+            "member_key": F.col(lookup.key),
+        }
+
+    plays = skew_join(book.pitches, lookups.with_keys(book.turns, TURN_LOOKUPS), ["situation_id"])
+    return (
+        lookups.with_keys(plays, PITCH_LOOKUPS)
+        .where(~all_filled(lookup.key for lookup in LOOKUPS))
+        .select("owner", stacked(map(attempt, LOOKUPS)))
+        .where("member_key IS NULL")
+        .groupBy("lookup_name", "code_1", "code_2")
+        .agg(F.count("*").alias("pitches"), F.count_distinct("owner").alias("owners"))
     )
 
 
 def loss_reasons(fact: DataFrame) -> DataFrame:
     """The fact's rows by the set of null keys that keeps them out of the mart; '' if none does."""
-    missing = derive(fact, missing_keys=names_where({key: f"{key} IS NULL" for key in MART_KEYS}))
-    reasons = aggregate(missing, ["missing_keys"], pitches="count(*)", example_id="min(pitching_id)")
-    # Ten keys make at most 1,024 reasons, so the window over all of them is small.
-    return reasons.selectExpr(
-        "missing_keys", "pitches", "pitches / sum(pitches) OVER () AS share", "example_id"
+    missing = names_where({key: F.isnull(key) for key in MART_KEYS})
+    reasons = materialize(
+        fact.groupBy(missing.alias("missing_keys")).agg(
+            F.count("*").alias("pitches"), F.min("pitching_id").alias("example_id")
+        )
     )
+    share = F.col("pitches") / reasons.select(F.sum("pitches")).scalar()
+    return reasons.select("missing_keys", "pitches", share.alias("share"), "example_id")
 
 
-def owner_completeness(fact: DataFrame) -> DataFrame:
-    """The completeness test per `owner` and `game_month`, from fact rows with their `mart_rows`."""
-    counts = aggregate(
-        fact,
-        ["owner", "game_month"],
-        event_rows="count(*)",
-        mart_rows="sum(mart_rows)",
-        lost_events="count_if(mart_rows = 0)",
+def overall_completeness(yields: DataFrame) -> DataFrame:
+    """The completeness test in one row, from `turn_yields`."""
+    return completeness(
+        yields.selectExpr(
+            "coalesce(sum(pitches), 0) AS event_rows", "coalesce(sum(mart_rows), 0) AS mart_rows"
+        )
     )
-    return counts.selectExpr(
-        "*", "mart_rows / event_rows AS ratio", f"ratio >= {COMPLETENESS_FLOOR}D AS passed"
+
+
+def owner_completeness(yields: DataFrame) -> DataFrame:
+    """The completeness test per owner and month of play, from `turn_yields`."""
+    return completeness(
+        yields.groupBy("owner", year_and_month("date").alias("game_month")).agg(
+            F.sum("pitches").alias("event_rows"),
+            F.sum("mart_rows").alias("mart_rows"),
+            F.sum(F.col("pitches") - F.col("kept")).alias("lost_events"),
+        )
     )

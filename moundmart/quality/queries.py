@@ -4,42 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moundmart.operators.frames import union_all
+from moundmart.operators.frames import union_named
 from moundmart.plans.queries import build_twice
 from moundmart.quality import checks, landed_files, losses, raw_profiles, scoring
 from moundmart.sources.exports import Exports
 from moundmart.sources.schemas import FILE_ARCHIVE, PITCHES, PLAY_TABLES, SITUATIONS
 from moundmart.star.events import INTEGER_FIELDS, Scorebook
 from moundmart.star.fact import Dimensions, resolve
-from moundmart.star.mart import fresh_mart, with_mart_rows
+from moundmart.star.mart import turn_yields
 from moundmart.star.players import key_collisions
 
 
 def key_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight uniqueness and not-null tests on the stored tables after two builds."""
-    warehouse, _ = build_twice(Exports(spark, data_dir))
-    return checks.stored_key_checks(warehouse)
+    return checks.stored_key_checks(build_twice(Exports(spark, data_dir)))
 
 
 def completeness_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the mart keeps at least 80% of the pitch events."""
     source = Exports(spark, data_dir)
-    book = Scorebook.of(source)
-    return checks.completeness(book.events, fresh_mart(book, Dimensions.of(source)))
+    return losses.overall_completeness(turn_yields(Scorebook.of(source), Dimensions.of(source)))
 
 
 def completeness_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completeness test per owner and month, which shows owners who lose everything."""
     source = Exports(spark, data_dir)
-    book = Scorebook.of(source)
-    fact = resolve(book.events, Dimensions.of(source), "owner", f"{losses.GAME_MONTH} AS game_month")
-    return losses.owner_completeness(with_mart_rows(fact, book))
+    return losses.owner_completeness(turn_yields(Scorebook.of(source), Dimensions.of(source)))
 
 
 def mart_loss_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which null keys keep pitches out of the mart, and how many each combination costs."""
     source = Exports(spark, data_dir)
-    return losses.loss_reasons(resolve(Scorebook.of(source).events, Dimensions.of(source)))
+    return losses.loss_reasons(resolve(Scorebook.of(source), Dimensions.of(source)))
 
 
 def orphan_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +47,12 @@ def orphan_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes in pitch events that no lookup knows."""
     source = Exports(spark, data_dir)
-    return losses.unmatched_codes(Scorebook.of(source).events, source.lookups())
+    return losses.unmatched_codes(Scorebook.of(source), source.lookups())
 
 
 def landing_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed file is readable, empty or corrupt, with its missing and repeated ids."""
-    return landed_files.file_report(Exports(spark, data_dir).read(FILE_ARCHIVE)).drop("file_path")
+    return landed_files.file_report(Exports(spark, data_dir).read(FILE_ARCHIVE).drop("file_path"))
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,27 +63,29 @@ def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each hourly merge does to each game, situation and pitch."""
     exports = Exports(spark, data_dir).tables(PLAY_TABLES)
-    return union_all(raw_profiles.change_log(table, rows) for table, rows in exports.items())
+    return union_named({table: raw_profiles.change_log(rows) for table, rows in exports.items()})
 
 
 def export_window_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many deliveries a strict one-hour cutoff would lose, and how late they are."""
     exports = Exports(spark, data_dir).tables(PLAY_TABLES)
-    return union_all(raw_profiles.window_misses(table, rows) for table, rows in exports.items())
+    return union_named({table: raw_profiles.window_misses(rows) for table, rows in exports.items()})
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every text column in every export, to spot a batch that suddenly differs."""
     exports = Exports(spark, data_dir).tables()
-    return union_all(raw_profiles.text_profile(table, rows) for table, rows in exports.items())
+    return union_named({table: raw_profiles.text_profile(rows) for table, rows in exports.items()})
 
 
 def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the eleven numeric fields, the values that the integer conversion keeps, cuts or loses."""
+    """For the eleven numeric fields, the values that the conversion to integers cuts or loses."""
     source = Exports(spark, data_dir)
-    return union_all(
-        raw_profiles.integer_losses(table, source.current(table), INTEGER_FIELDS[table])
-        for table in (SITUATIONS, PITCHES)
+    return union_named(
+        {
+            table: raw_profiles.integer_losses(source.current(table), INTEGER_FIELDS[table])
+            for table in (SITUATIONS, PITCHES)
+        }
     )
 
 
@@ -98,7 +96,7 @@ def pitch_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different players who share a surrogate key."""
-    return key_collisions(Scorebook.of(Exports(spark, data_dir)))
+    return key_collisions(Scorebook.of(Exports(spark, data_dir)).played_turns)
 
 
 def player_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from moundmart.functions.names import plain_name
-from moundmart.operators.frames import aggregate, derive
-from moundmart.star.events import Scorebook
+from moundmart.star.events import PITCH_ORDER, Scorebook
 from moundmart.star.players import players
 
 
@@ -15,36 +15,45 @@ def disordered_turns(book: Scorebook) -> DataFrame:
 
     Pitches are grouped by the situation that they name, whether or not it exists.
     """
-    # Unnumbered pitches sort first, so blanking their count keeps them out of the comparison.
-    pitches = book.pitch_order.with_neighbours(
-        book.pitches.select("situation_id", "sequence", "id", "balls", "strikes"),
-        previous=("IF(sequence >= 1, struct(sequence, balls, strikes), NULL)", -1),
+    # Unnumbered pitches sort first, so blanking them keeps them out of every comparison.
+    numbered = "IF(sequence >= 1, struct(sequence, balls, strikes), NULL) AS this"
+    pitches = book.pitches.selectExpr("situation_id", *PITCH_ORDER, numbered)
+    backwards = F.expr("this.balls < previous.balls OR this.strikes < previous.strikes")
+    return (
+        book.pitch_order.with_neighbours(pitches, previous=("this", -1))
+        .groupBy("situation_id")
+        .agg(
+            F.count("*").alias("pitches"),
+            F.count("this").alias("numbered"),
+            F.count_if(F.expr("this.sequence = previous.sequence")).alias("doubled"),
+            F.max("this.sequence").alias("highest"),
+            F.count_if(backwards).alias("backwards"),
+        )
+        .selectExpr(
+            "situation_id",
+            "pitches",
+            "pitches - numbered AS unnumbered",
+            "doubled",
+            "coalesce(highest, 0) - (numbered - doubled) AS missing",
+            "backwards",
+        )
+        .where("greatest(unnumbered, doubled, missing, backwards) > 0")
     )
-    turns = aggregate(
-        pitches,
-        ["situation_id"],
-        pitches="count(*)",
-        unnumbered="count_if((sequence >= 1) IS NOT TRUE)",
-        doubled="count_if(sequence = previous.sequence)",
-        highest="greatest(max(sequence), 0)",
-        backwards="count_if(balls < previous.balls OR strikes < previous.strikes)",
-    )
-    missing = "highest - (pitches - unnumbered - doubled) AS missing"
-    report = turns.selectExpr("situation_id", "pitches", "unnumbered", "doubled", missing, "backwards")
-    return report.where("greatest(unnumbered, doubled, missing, backwards) > 0")
 
 
 def name_variants(book: Scorebook) -> DataFrame:
     """Spellings within a team that differ only in case, width or spacing, and the commonest one."""
     team = ["role", "owner", "team"]
-    spellings = aggregate(players(book), [*team, "player_name"], pitches="sum(pitches)")
-    named = spellings.withColumn("plain_name", plain_name("player_name")).where("plain_name <> ''")
-    same_name = f"OVER (PARTITION BY {', '.join(team)}, plain_name)"
-    compared = derive(
-        named,
-        spellings=f"count(*) {same_name}",
-        preferred_name=f"min_by(player_name, struct(-pitches, player_name)) {same_name}",
-    )
-    return compared.where("spellings > 1").select(
-        *team, "player_name", "plain_name", "preferred_name", "pitches"
+    same_name = Window.partitionBy(*team, "plain_name")
+    commonest = F.min_by("player_name", F.struct(-F.col("pitches"), "player_name"))
+    return (
+        players(book.played_turns)
+        .groupBy(*team, "player_name")
+        .agg(F.sum("pitches").alias("pitches"))
+        .withColumn("plain_name", plain_name("player_name"))
+        .where("plain_name <> ''")
+        .withColumn("spellings", F.count("*").over(same_name))
+        .withColumn("preferred_name", commonest.over(same_name))
+        .where("spellings > 1")
+        .select(*team, "player_name", "plain_name", "preferred_name", "pitches")
     )

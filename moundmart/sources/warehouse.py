@@ -11,6 +11,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moundmart.functions.quoting import identifier, literal
@@ -146,9 +147,8 @@ class StoredTable:
         if estimated_bytes(written) > LARGE_TABLE_BYTES:
             written = possibly_matching(written, keys)
         if merges := _merges(live):
-            later = self._spark.sql(self._rows_of(merges))
-            same_key = [written[name].eqNullSafe(later[name]) for name in self.spec.key]
-            written = written.join(later, [*same_key, written[LOAD] < later[LOAD]], "left_anti")
+            later = self._spark.sql(self._rows_of(merges)).alias("later")
+            written = written.alias("written").join(later, F.expr(self._is_replaced()), "left_anti")
         return written.where(f"{DELETED} IS NOT TRUE").drop(DELETED, LOAD)
 
     def matching(self, keys: DataFrame, through: int | None = None) -> DataFrame | None:
@@ -255,12 +255,14 @@ class StoredTable:
         query = f"SELECT {columns} FROM ({self._rows_of(live)}) AS written"
         if not _merges(live):
             return query
-        same_key = " AND ".join(f"written.{name} <=> later.{name}" for name in self.spec.key)
         return f"""{query}
-            LEFT ANTI JOIN ({self._rows_of(_merges(live))}) AS later
-                ON {same_key} AND written.{LOAD} < later.{LOAD}
+            LEFT ANTI JOIN ({self._rows_of(_merges(live))}) AS later ON {self._is_replaced()}
             WHERE {DELETED} IS NOT TRUE"""
 
+    def _is_replaced(self) -> str:
+        same_key = " AND ".join(f"written.{name} <=> later.{name}" for name in self.spec.key)
+        return f"{same_key} AND written.{LOAD} < later.{LOAD}"
+
 
 def _merges(loads: list[Load]) -> list[Load]:
     return [load for load in loads if load.mode == MERGE]

@@ -2,95 +2,118 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from moundmart.functions.keys import surrogate_key
-from moundmart.functions.times import calendar_day, day_key
-from moundmart.operators.frames import aggregate, derive
+from moundmart.functions.lists import all_filled
+from moundmart.functions.times import day_key, moment, month_of, year_of
+from moundmart.operators.joins import skew_join
 from moundmart.operators.upserts import new_rows
 from moundmart.sources.warehouse import TableSpec
-from moundmart.star.events import BATTER_IDENTITY, PITCHER_IDENTITY
+from moundmart.star.events import IDENTITIES
 
-AUTHOR = "'moundmart'"
+# What the audit columns created_by and updated_by hold.
+AUTHOR = "moundmart"
 
+# A pitcher without a throwing hand is still matched, but a batter without a batting hand is not.
+OPTIONAL_HANDS = ("throw",)
 
-def audit_columns(created_at: str, updated_at: str | None = None) -> list[str]:
+
+def audit_columns(created_at: Column, updated_at: Column) -> dict[str, Column]:
     """The columns with which every dimension ends."""
-    return [
-        "'NO' AS is_missing",
-        f"{created_at} AS created_at",
-        f"{AUTHOR} AS created_by",
-        f"{updated_at or created_at} AS updated_at",
-        f"{AUTHOR} AS updated_by",
-    ]
+    author = F.lit(AUTHOR)
+    return {
+        "is_missing": F.lit("NO"),
+        "created_at": created_at,
+        "created_by": author,
+        "updated_at": updated_at,
+        "updated_by": author,
+    }
 
 
 @dataclass(frozen=True, eq=False)
 class Dimension:
-    """A dimension with one member per distinct combination of some event columns.
+    """A dimension with one member per distinct combination of some columns of a turn.
 
-    `identity` maps the dimension's columns to those event columns. `key_rule` and `derived` are
-    expressions over the event columns. An event with a null in its identity finds no member,
-    unless that event column is `optional`.
+    `identity` maps the dimension's columns to those of the turn. `key_rule` and the `derived`
+    columns are functions of the latter.
     """
 
     name: str
     key: str
-    key_rule: str
+    key_rule: Callable[..., Column]
     identity: Mapping[str, str]
-    derived: Mapping[str, str] = field(default_factory=dict)
-    optional: tuple[str, ...] = ()
+    derived: Mapping[str, Callable[..., Column]] = field(default_factory=dict)
 
     @property
     def table(self) -> TableSpec:
         return TableSpec(self.name, "staging")
 
     @property
-    def identified(self) -> str:
-        """The condition under which an event can have a member at all."""
-        needed = (name for name in self.identity.values() if name not in self.optional)
-        return " AND ".join(f"{name} IS NOT NULL" for name in needed)
-
-    def _columns(self) -> list[str]:
-        columns = {self.key: self.key_rule, **self.identity, **self.derived}
-        return [f"{value} AS {name}" for name, value in columns.items()]
+    def turn_columns(self) -> list[str]:
+        return list(self.identity.values())
 
-    def members(self, events: DataFrame) -> DataFrame:
-        """The members that occur in the events, without audit columns."""
-        return events.select(*self.identity.values()).distinct().selectExpr(*self._columns())
-
-    def additions(self, stored: DataFrame | None, events: DataFrame, first_build: str) -> DataFrame:
+    def additions(
+        self, stored: DataFrame | None, turns: DataFrame, first_build: datetime
+    ) -> DataFrame:
         """The rows that one build, or a series of builds, adds to the stored dimension.
 
-        An event's `built_at` is the build that sees it, and `first_build` the earliest build of
-        the series. Members that share a key all stay if they arrive in the same build; those of a
+        A turn's `built_at` is the build that sees it, and `first_build` is the earliest of the
+        series. Members that share a key all stay if they arrive in the same build; those of a
         later build are not added. Only the very first build stores members without a key.
         """
-        seen = aggregate(events, list(self.identity.values()), built_at="min(built_at)")
-        members = seen.selectExpr(*self._columns(), *audit_columns("built_at"))
-        members = members.where(f"{self.key} IS NOT NULL OR created_at = {first_build}")
-        first = f"rank() OVER (PARTITION BY {self.key} ORDER BY created_at)"
-        members = derive(members, arrival=first).where("arrival = 1").drop("arrival")
-        return new_rows(stored, members, self.key)
+        built_at = F.col("built_at")
+        seen = turns.groupBy(*self.turn_columns).agg(F.min(built_at).alias("built_at"))
+        members = seen.select(
+            self.key_rule(*self.turn_columns).alias(self.key),
+            *(F.col(in_turn).alias(name) for name, in_turn in self.identity.items()),
+            *(rule(*self.turn_columns).alias(name) for name, rule in self.derived.items()),
+            built_at,
+        ).where(F.isnotnull(self.key) | (built_at == moment(first_build)))
+        # Members without a key share nothing, so each of them gets a window of its own.
+        keyless = F.when(F.isnull(self.key), F.struct(*self.identity))
+        key_arrival = F.min(built_at).over(Window.partitionBy(self.key, keyless))
+        first = members.withColumn("key_arrival", key_arrival).where("built_at = key_arrival")
+        rows = first.withColumns(audit_columns(built_at, built_at)).drop("built_at", "key_arrival")
+        return new_rows(stored, rows, self.key)
+
+    def with_key(
+        self,
+        turns: DataFrame,
+        members: DataFrame | None = None,
+        optional: Collection[str] = OPTIONAL_HANDS,
+    ) -> DataFrame:
+        """Set the key of each turn's member. A null matches only in the `optional` columns.
+
+        Without stored `members`, the dimension is taken to be built from these very turns. It then
+        has every member, and the key needs no join.
+        """
+        if members is None:
+            identified = all_filled(name for name in self.turn_columns if name not in optional)
+            return turns.withColumn(self.key, F.when(identified, self.key_rule(*self.turn_columns)))
+        members = members.select(self.key, *self.identity).toDF(self.key, *self.turn_columns)
+        return skew_join(turns.drop(self.key), members, self.turn_columns, "left", optional)
 
 
-def _player_dimension(role: str, identity: tuple[str, ...], optional: tuple[str, ...]) -> Dimension:
-    owner, _, hand, _ = identity
-    columns = dict(zip((owner, f"{role}_name", hand, f"{role}_team"), identity))
-    return Dimension(f"dim_{role}", f"{role}_key", surrogate_key(*identity), columns, {}, optional)
+def _player_dimension(role: str) -> Dimension:
+    owner, name, hand, team = IDENTITIES[role]
+    identity = {owner: owner, f"{role}_name": name, hand: hand, f"{role}_team": team}
+    return Dimension(f"dim_{role}", f"{role}_key", surrogate_key, identity)
 
 
-# A pitcher without a throwing hand is still a pitcher; a batter without a hand is not matched.
-PITCHERS = _player_dimension("pitcher", PITCHER_IDENTITY, optional=("throw",))
-BATTERS = _player_dimension("batter", BATTER_IDENTITY, optional=())
+PITCHERS = _player_dimension("pitcher")
+BATTERS = _player_dimension("batter")
 GAME_DAYS = Dimension(
     "dim_game_day",
     "game_day_key",
-    day_key(calendar_day("date")),
+    day_key,
     identity={"date": "date"},
-    derived={"year": f"year({calendar_day('date')})", "month": f"month({calendar_day('date')})"},
+    derived={"year": year_of, "month": month_of},
 )
+PLAYER_DIMENSIONS = {"pitcher": PITCHERS, "batter": BATTERS}
 EVENT_DIMENSIONS = (PITCHERS, BATTERS, GAME_DAYS)

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moundmart.functions.keys import surrogate_key
-from moundmart.functions.numbers import to_int
-from moundmart.operators.frames import derive
+from moundmart.functions.numbers import integer_sql
 from moundmart.operators.joins import skew_join
 from moundmart.operators.ordered import ROWS_PER_BLOCK, OrderedGroups
 from moundmart.operators.versions import current_rows
@@ -75,9 +76,14 @@ EVENT_COLUMNS = """
     pitch_x_position pitch_y_position id updated_at
 """.split()
 
-# The event columns that identify a player: scorer, name, hand and team.
-PITCHER_IDENTITY = ("owner", "pitcher", "throw", "team_for_pitcher")
-BATTER_IDENTITY = ("owner", "batter", "bat", "team_for_batter")
+# The event columns that identify a player in each role: scorer, name, hand and team.
+IDENTITIES = {
+    "pitcher": ("owner", "pitcher", "throw", "team_for_pitcher"),
+    "batter": ("owner", "batter", "bat", "team_for_batter"),
+}
+
+# A turn's pitches are in the order of their sequence, unnumbered ones first, and then of their id.
+PITCH_ORDER = ("sequence", "id")
 
 
 def _team(top: str, bottom: str) -> str:
@@ -90,18 +96,14 @@ TEAMS = {
 }
 
 
-def typed_fields(table: str, schema: StructType) -> list[str]:
-    """What a raw table gives to an event, whether it stores numbers as doubles or as text.
-
-    A field that the table has never received is null.
-    """
+def _typed_fields(table: str, schema: StructType) -> list[str]:
     stored = {field.name.lower(): field.dataType for field in schema}
     texts = [
         f"CAST({field if field.lower() in stored else 'NULL'} AS STRING) AS {name}"
         for field, name in TEXT_FIELDS[table].items()
     ]
     integers = [
-        f"{to_int(field, stored[field.lower()])} AS {name}"
+        f"{integer_sql(field, stored[field.lower()])} AS {name}"
         if field.lower() in stored
         else f"CAST(NULL AS INT) AS {name}"
         for field, name in INTEGER_FIELDS[table].items()
@@ -110,7 +112,18 @@ def typed_fields(table: str, schema: StructType) -> list[str]:
 
 
 def typed(table: str, rows: DataFrame, *extra: str) -> DataFrame:
-    return rows.selectExpr(*typed_fields(table, rows.schema), *extra)
+    """What a raw table gives to an event, whether it stores numbers as doubles or as text.
+
+    A field that the table has never received is null. The `extra` columns are passed through.
+    """
+    return rows.selectExpr(*_typed_fields(table, rows.schema), *extra)
+
+
+def with_players(turns: DataFrame) -> DataFrame:
+    """Add both teams and both players' keys to situations that are joined to their games."""
+    teams = {name: F.expr(rule) for name, rule in TEAMS.items()}
+    keys = {f"{role}_key": surrogate_key(*identity) for role, identity in IDENTITIES.items()}
+    return turns.withColumns(teams).withColumns(keys)
 
 
 def event_view_query(tables: Mapping[str, tuple[str, StructType]]) -> str:
@@ -121,47 +134,41 @@ def event_view_query(tables: Mapping[str, tuple[str, StructType]]) -> str:
     parts = {}
     for table in PLAY_TABLES:
         name, schema = tables.get(table, ("range(0)", StructType()))
-        parts[table] = f"(SELECT {', '.join(typed_fields(table, schema))} FROM {name})"
+        parts[table] = f"(SELECT {', '.join(_typed_fields(table, schema))} FROM {name})"
     columns = ", ".join(f"{TEAMS.get(name, name)} AS {name}" for name in EVENT_COLUMNS)
     turns = f"(SELECT * FROM {parts[SITUATIONS]} JOIN {parts[GAMES]} USING (game_id))"
     return f"SELECT {columns} FROM {parts[PITCHES]} JOIN {turns} USING (situation_id)"
 
 
+@dataclass(frozen=True)
 class Scorebook:
-    """Everything that was scored, at the grain of a game, a batter's turn and a pitch.
+    """Everything that was scored, at the grain of a batter's turn and of a pitch.
 
-    `tables` holds one row per id. `deliveries` is any cheap superset of the pitches; it only
-    serves to find turns of more than `block_rows` pitches.
+    The two are kept apart so that a job can do its work on turns, or add up pitches, before it
+    joins them. `turns` are the situations that have a game. `pitches` all name a situation, which
+    need not exist. `deliveries` has a `situationId` for at least every pitch and is cheap to scan;
+    it only serves to find the turns of more than `block_rows` pitches.
     """
 
-    def __init__(
-        self,
-        tables: Mapping[str, DataFrame],
-        deliveries: DataFrame | None = None,
-        block_rows: int = ROWS_PER_BLOCK,
-    ):
-        self.games = typed(GAMES, tables[GAMES])
-        self.situations = typed(SITUATIONS, tables[SITUATIONS])
-        self.pitches = typed(PITCHES, tables[PITCHES]).where("situation_id IS NOT NULL")
-        self._deliveries = tables[PITCHES] if deliveries is None else deliveries
-        self._block_rows = block_rows
+    turns: DataFrame
+    pitches: DataFrame
+    deliveries: DataFrame
+    block_rows: int = ROWS_PER_BLOCK
+
+    @classmethod
+    def from_tables(cls, tables: Mapping[str, DataFrame]) -> Scorebook:
+        """The scorebook of games, situations and pitches with one row per id."""
+        games, situations, pitches = (typed(table, tables[table]) for table in PLAY_TABLES)
+        pitches = pitches.where("situation_id IS NOT NULL")
+        turns = with_players(skew_join(situations, games, ["game_id"]))
+        return cls(turns, pitches, pitches.selectExpr("situation_id AS situationId"))
 
     @classmethod
     def of(cls, exports: Exports, through: datetime | None = None) -> Scorebook:
         """The scorebook after all exports, or after those up to an hour."""
         deliveries = {table: exports.read(table, through) for table in PLAY_TABLES}
-        current = {table: current_rows(rows) for table, rows in deliveries.items()}
-        return cls(current, deliveries[PITCHES])
-
-    @cached_property
-    def turns(self) -> DataFrame:
-        """The situations that have a game, with both teams and both players' keys."""
-        turns = derive(skew_join(self.situations, self.games, ["game_id"]), **TEAMS)
-        return derive(
-            turns,
-            pitcher_key=surrogate_key(*PITCHER_IDENTITY),
-            batter_key=surrogate_key(*BATTER_IDENTITY),
-        )
+        book = cls.from_tables({table: current_rows(rows) for table, rows in deliveries.items()})
+        return replace(book, deliveries=deliveries[PITCHES])
 
     def in_turns(self, rows: DataFrame) -> DataFrame:
         """Add the turn to rows with a `situation_id`; those without one are left out."""
@@ -176,8 +183,14 @@ class Scorebook:
     def events(self) -> DataFrame:
         return self.plays.selectExpr(*EVENT_COLUMNS)
 
+    @cached_property
+    def played_turns(self) -> DataFrame:
+        """The turns that are part of an event, with their number of `pitches`."""
+        counts = self.pitches.groupBy("situation_id").agg(F.count("*").alias("pitches"))
+        return self.in_turns(counts)
+
     @cached_property
     def pitch_order(self) -> OrderedGroups:
-        """The pitches of a turn in the order thrown: by sequence, unnumbered first, then by id."""
-        turns = self._deliveries.selectExpr("situationId AS situation_id")
-        return OrderedGroups.measure(turns, "situation_id", ("sequence", "id"), self._block_rows)
+        """Each turn's pitches in the order thrown."""
+        turns = self.deliveries.selectExpr("situationId AS situation_id")
+        return OrderedGroups.measure(turns, "situation_id", PITCH_ORDER, self.block_rows)

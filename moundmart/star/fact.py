@@ -1,31 +1,28 @@
-"""The fact: one row per pitch, with eleven dimension keys and its measures."""
+"""The fact: one row per pitch, with eleven dimension keys and its measures.
+
+Seven of the keys are the same for all pitches of a turn, among them all those whose dimensions
+grow. They are looked up per turn, so the pitches are shuffled for one join and not for five.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from moundmart.functions.lists import count_where
-from moundmart.functions.quoting import moment
-from moundmart.functions.times import save_time
-from moundmart.operators.frames import derive
-from moundmart.operators.history import join_as_of, open_versions
+from moundmart.functions.times import moment, save_time
+from moundmart.operators.history import join_as_of
 from moundmart.operators.joins import skew_join
 from moundmart.sources.exports import Exports
-from moundmart.sources.lookups import LOOKUPS, NO_DATA_KEY, Lookups
+from moundmart.sources.lookups import LOOKUPS, NO_DATA_KEY, PITCH_LOOKUPS, TURN_LOOKUPS, Lookups
 from moundmart.sources.warehouse import TableSpec
-from moundmart.star.dimensions import (
-    AUTHOR,
-    BATTERS,
-    EVENT_DIMENSIONS,
-    GAME_DAYS,
-    PITCHERS,
-    Dimension,
-)
-from moundmart.star.owners import owner_history
+from moundmart.star.dimensions import AUTHOR, EVENT_DIMENSIONS, OPTIONAL_HANDS, Dimension
+from moundmart.star.events import Scorebook
+from moundmart.star.owners import current_owners
 
 FACT = TableSpec("fact_pitching", "staging", key=("pitching_id",))
 
@@ -41,101 +38,93 @@ MEASURES = ["speed", "pitch_x_position", "pitch_y_position", "title"]
 class Dimensions:
     """What events are resolved against.
 
-    `members` holds the stored pitchers, batters and game days. One that is left out is taken to be
-    built from the very events at hand; it then has every member, and its key needs no join.
+    `owners` has one version per owner, or is the whole history if `owners_as_of` names the column
+    that tells a row's time. `members` holds the stored pitchers, batters and game days; see
+    `Dimension.with_key` for those that are left out.
     """
 
     lookups: Lookups
     owners: DataFrame
     members: Mapping[Dimension, DataFrame] = field(default_factory=dict)
+    owners_as_of: str | None = None
 
     @classmethod
     def of(cls, exports: Exports) -> Dimensions:
         """The dimensions of a first build over all exports."""
-        return cls(exports.lookups(), owner_history(exports))
-
-
-def with_member_key(
-    events: DataFrame, dimension: Dimension, members: DataFrame | None = None
+        return cls(exports.lookups(), current_owners(exports))
+
+    def with_turn_keys(
+        self, turns: DataFrame, optional_hands: Collection[str] = OPTIONAL_HANDS
+    ) -> DataFrame:
+        """Add the seven keys that a turn decides, with the owner's email hash and the labels."""
+        for dimension in EVENT_DIMENSIONS:
+            turns = dimension.with_key(turns, self.members.get(dimension), optional_hands)
+        version = ["owner_id AS owner", "owner_key", "email"]
+        if self.owners_as_of:
+            history = self.owners.selectExpr(*version, "valid_from", "valid_to")
+            turns = join_as_of(turns, history, "owner", self.owners_as_of)
+        else:
+            turns = skew_join(turns, self.owners.selectExpr(*version), ["owner"], "left")
+        return self.lookups.with_keys(turns, TURN_LOOKUPS)
+
+    def with_pitch_keys(self, pitches: DataFrame) -> DataFrame:
+        """Add the four keys that differ from pitch to pitch, with their labels."""
+        return self.lookups.with_keys(pitches, PITCH_LOOKUPS)
+
+
+def keyed_plays(
+    book: Scorebook, dimensions: Dimensions, optional_hands: Collection[str] = OPTIONAL_HANDS
 ) -> DataFrame:
-    """Add the key of each event's member, looked up in `members` or else computed."""
-    if members is None:
-        key = f"IF({dimension.identified}, {dimension.key_rule}, NULL)"
-        return derive(events, **{dimension.key: key})
-    on = list(dimension.identity.values())
-    members = members.selectExpr(
-        dimension.key, *(f"{own} AS {in_event}" for own, in_event in dimension.identity.items())
-    )
-    return skew_join(events, members, on, "left", null_safe=dimension.optional)
-
+    """Every event with its eleven keys. An unmatched key is null; no event is lost or doubled."""
+    turns = dimensions.with_turn_keys(book.turns, optional_hands)
+    return dimensions.with_pitch_keys(skew_join(book.pitches, turns, ["situation_id"]))
 
-def with_owner_key(events: DataFrame, owners: DataFrame, as_of: str | None = None) -> DataFrame:
-    """Add the key of the owner's open version, or of the one valid at the time in a column."""
-    if as_of is None:
-        current = open_versions(owners).selectExpr("owner_id AS owner", "owner_key")
-        return skew_join(events, current, ["owner"], "left")
-    versions = owners.selectExpr("owner_id AS owner", "owner_key", "valid_from", "valid_to")
-    return join_as_of(events, versions, "owner", as_of).drop("valid_from", "valid_to")
 
-
-def resolve(
-    events: DataFrame,
-    dimensions: Dimensions,
-    *extra: str,
-    owner_as_of: str | None = None,
-    rules: Sequence[Dimension] = EVENT_DIMENSIONS,
-) -> DataFrame:
-    """One fact row per event, followed by any `extra` expressions. An unmatched key is null."""
-    for dimension, rule in zip(EVENT_DIMENSIONS, rules):
-        events = with_member_key(events, rule, dimensions.members.get(dimension))
-    keyed = dimensions.lookups.with_keys(with_owner_key(events, dimensions.owners, owner_as_of))
-    return keyed.selectExpr("id AS pitching_id", *KEYS, *MEASURES, *extra)
+def resolve(book: Scorebook, dimensions: Dimensions) -> DataFrame:
+    """One fact row per event, without audit columns."""
+    return keyed_plays(book, dimensions).selectExpr("id AS pitching_id", *KEYS, *MEASURES)
 
 
-def stored_rows(
-    events: DataFrame, dimensions: Dimensions, owner_as_of: str | None = None
-) -> DataFrame:
-    """Fact rows as the build at each event's `built_at` stores them."""
-    audit = ("built_at AS created_at", f"{AUTHOR} AS created_by")
-    return resolve(events, dimensions, *audit, owner_as_of=owner_as_of)
+def stored_rows(keyed: DataFrame) -> DataFrame:
+    """Events with their keys, as the build at their `built_at` stores them."""
+    rows = keyed.selectExpr("id AS pitching_id", *KEYS, *MEASURES, "built_at AS created_at")
+    return rows.withColumn("created_by", F.lit(AUTHOR))
 
 
-def resolve_with_defaults(events: DataFrame, dimensions: Dimensions) -> DataFrame:
+def resolve_with_defaults(book: Scorebook, dimensions: Dimensions) -> DataFrame:
     """Fact keys that lose fewer pitches in the mart.
 
     A batter without a hand is matched, and an unknown code points to its lookup's no-data member.
     `defaulted` counts those fallbacks.
     """
-    lenient = (PITCHERS, replace(BATTERS, optional=("bat",)), GAME_DAYS)
-    return derive(
-        resolve(events, dimensions, rules=lenient).drop(*MEASURES),
-        **{lookup.key: f"coalesce({lookup.key}, {NO_DATA_KEY})" for lookup in LOOKUPS},
-        defaulted=count_where([f"{lookup.key} IS NULL" for lookup in LOOKUPS]),
+    fallbacks = {lookup.key: F.coalesce(lookup.key, F.lit(NO_DATA_KEY)) for lookup in LOOKUPS}
+    return (
+        keyed_plays(book, dimensions, optional_hands=("throw", "bat"))
+        .selectExpr("id AS pitching_id", *KEYS)
+        .withColumns({**fallbacks, "defaulted": count_where(map(F.isnull, fallbacks))})
     )
 
 
-def owners_when_saved(events: DataFrame, owners: DataFrame) -> DataFrame:
+def owners_when_saved(events: DataFrame, history: DataFrame) -> DataFrame:
     """For a backfill: each pitch with the owner version of the time when it was saved.
 
     History only starts with the first snapshot, so an older pitch gets the earliest version.
     """
-    is_first = "lag(valid_from) OVER (PARTITION BY owner_id ORDER BY valid_from) IS NULL"
-    versions = derive(owners, is_first=is_first).selectExpr(
+    opened = F.col("valid_from")
+    is_first = F.lag(opened).over(Window.partitionBy("owner_id").orderBy(opened)).isNull()
+    versions = history.select(
         "owner_id",
         "owner_key",
-        "valid_from AS opened",
-        f"IF(is_first, {moment(datetime.min)}, valid_from) AS valid_from",
+        opened.alias("opened"),
+        F.when(is_first, moment(datetime.min)).otherwise(opened).alias("valid_from"),
         "valid_to",
     )
-    pitches = events.selectExpr(
-        "id AS pitching_id", "owner AS owner_id", f"{save_time('updated_at')} AS saved_at"
-    )
+    pitches = events.select("id", "owner", save_time("updated_at"))
+    pitches = pitches.toDF("pitching_id", "owner_id", "saved_at")
     return join_as_of(pitches, versions, "owner_id", "saved_at").selectExpr(
-        "pitching_id",
-        "owner_id",
-        "saved_at",
+        *pitches.columns,
         "owner_key",
         "opened AS valid_from",
-        "CASE WHEN opened IS NULL THEN 'none' WHEN saved_at < opened THEN 'earliest' "
-        "ELSE 'valid' END AS match_kind",
+        """CASE WHEN opened IS NULL THEN 'none' WHEN saved_at < opened THEN 'earliest'
+                ELSE 'valid' END AS match_kind""",
     )

@@ -7,13 +7,15 @@ share a key each give a row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from moundmart.operators.frames import derive
-from moundmart.operators.history import open_versions
+from moundmart.functions.lists import all_filled
+from moundmart.functions.times import month_of, year_of
 from moundmart.operators.joins import skew_join
-from moundmart.sources.lookups import LOOKUPS
+from moundmart.sources.folders import materialize
+from moundmart.sources.lookups import LOOKUPS, PITCH_LOOKUPS
 from moundmart.sources.warehouse import TableSpec, Warehouse
-from moundmart.star.dimensions import BATTERS, GAME_DAYS, PITCHERS
+from moundmart.star.dimensions import PLAYER_DIMENSIONS
 from moundmart.star.events import Scorebook
 from moundmart.star.fact import FACT, Dimensions
 from moundmart.star.owners import OWNERS
@@ -43,9 +45,11 @@ STAR = {
     "pitch_types": ("pitching_type_key", "pitching_type_name"),
     "pitch_results": ("pitching_result_key", "result_english_name", "pitching_result_name"),
 }
-MART_KEYS = [columns[0] for columns in STAR.values()]
+MART_KEYS = [key for key, *_ in STAR.values()]
 
-_ROLES = {"pitcher": PITCHERS, "batter": BATTERS}
+_PITCH_LOOKUPS = [lookup for lookup in PITCH_LOOKUPS if lookup.key in MART_KEYS]
+_PITCH_KEYS = [lookup.key for lookup in _PITCH_LOOKUPS]
+_TURN_KEYS = [key for key in MART_KEYS if key not in _PITCH_KEYS]
 
 
 def mart_view_query(warehouse: Warehouse) -> str:
@@ -62,41 +66,57 @@ def mart_view_query(warehouse: Warehouse) -> str:
 def fresh_mart(book: Scorebook, dimensions: Dimensions) -> DataFrame:
     """The mart that a first build would give, for reports that have no warehouse to read.
 
-    An event already holds its day's and its players' columns, so it need not travel to those
+    A turn already holds its day's and its players' columns, so it need not travel to those
     dimensions and back. Only the few players who share a key are joined.
     """
-    turns = book.turns
-    for dimension in (PITCHERS, BATTERS):
-        turns = turns.where(dimension.identified)
-    turns = derive(turns, **GAME_DAYS.derived).where("year IS NOT NULL")
-    owners = open_versions(dimensions.owners).selectExpr("owner_id AS owner", "owner_id", "email")
-    turns = skew_join(turns, owners, ["owner"])
-
-    sharing = key_collisions(book)
-    for role, dimension in _ROLES.items():
-        twins = sharing.where(f"role = '{role}'").selectExpr(
-            f"player_key AS {dimension.key}", f"struct({', '.join(PLAYER)}) AS {role}_twin"
-        )
-        shown = zip(list(dimension.identity.items())[1:], PLAYER[1:])
-        turns = derive(
-            skew_join(turns, twins, [dimension.key], "left"),
-            **{name: f"IF({role}_twin IS NULL, {own}, {role}_twin.{twin})" for (name, own), twin in shown},
-        )
-
-    joined = [lookup for lookup in LOOKUPS if lookup.key in MART_KEYS]
-    rows = dimensions.lookups.with_keys(skew_join(book.pitches, turns, ["situation_id"]), joined, labels=True)
-    codes = {own: in_event for lookup in joined for own, in_event in lookup.codes.items()}
-    matched = rows.where(" AND ".join(f"{lookup.key} IS NOT NULL" for lookup in joined))
-    return matched.selectExpr(*(f"{codes.get(name, name)} AS {name}" for name in MART_COLUMNS))
-
-
-def with_mart_rows(fact: DataFrame, book: Scorebook) -> DataFrame:
-    """Add to each row of a first build's fact the number of `mart_rows` that it gives."""
-    complete = " AND ".join(f"{key} IS NOT NULL" for key in MART_KEYS)
-    sharing = key_collisions(book)
-    for role, dimension in _ROLES.items():
-        shared = sharing.where(f"role = '{role}'")
-        shared = shared.selectExpr(f"player_key AS {dimension.key}", f"players AS {role}s")
-        fact = skew_join(fact, shared.distinct(), [dimension.key], "left")
-    copies = f"IF({complete}, coalesce(pitchers, 1) * coalesce(batters, 1), 0)"
-    return derive(fact, mart_rows=copies).drop("pitchers", "batters")
+    turns = dimensions.with_turn_keys(book.turns).where(all_filled(_TURN_KEYS))
+    turns = turns.withColumns({"year": year_of("date"), "month": month_of("date")})
+    sharing = materialize(key_collisions(book.played_turns))
+    for role in PLAYER_DIMENSIONS:
+        turns = _with_key_holders(turns, sharing, role)
+    pitches = dimensions.lookups.with_keys(book.pitches, _PITCH_LOOKUPS)
+    rows = skew_join(pitches.where(all_filled(_PITCH_KEYS)), turns, ["situation_id"])
+    sources = {own: in_event for lookup in LOOKUPS for own, in_event in lookup.codes.items()}
+    sources["owner_id"] = "owner"
+    return rows.selectExpr(*(f"{sources.get(name, name)} AS {name}" for name in MART_COLUMNS))
+
+
+def turn_yields(book: Scorebook, dimensions: Dimensions) -> DataFrame:
+    """What each played turn gives to the mart of a first build, without building it.
+
+    Besides its owner and date, a turn has its `pitches`, those of them that are `kept`, and the
+    `mart_rows` that these become.
+    """
+    counts = (
+        dimensions.lookups.with_keys(book.pitches, _PITCH_LOOKUPS)
+        .groupBy("situation_id")
+        .agg(F.count("*").alias("pitches"), F.count_if(all_filled(_PITCH_KEYS)).alias("coded"))
+    )
+    played = materialize(book.in_turns(counts).drop("situation_id", "game_id", "title"))
+    sharing = materialize(key_collisions(played).select("role", "player_key", "players").distinct())
+    turns = dimensions.with_turn_keys(played)
+    for role, dimension in PLAYER_DIMENSIONS.items():
+        holders = sharing.where(F.col("role") == role).drop("role").toDF(dimension.key, f"{role}s")
+        turns = skew_join(turns, holders, [dimension.key], "left")
+    kept = F.when(all_filled(_TURN_KEYS), F.col("coded")).otherwise(0)
+    return turns.withColumn("kept", kept).selectExpr(
+        "owner",
+        "date",
+        "pitches",
+        "kept",
+        "kept * coalesce(pitchers, 1) * coalesce(batters, 1) AS mart_rows",
+    )
+
+
+def _with_key_holders(turns: DataFrame, sharing: DataFrame, role: str) -> DataFrame:
+    """Add a player dimension's columns, repeating a turn for each player who has its key."""
+    dimension = PLAYER_DIMENSIONS[role]
+    holders = sharing.where(F.col("role") == role).select("player_key", *PLAYER)
+    holders = holders.toDF(dimension.key, *dimension.identity)
+    holders = holders.select(dimension.key, F.struct(*dimension.identity).alias("holder"))
+    holder, shown = F.col("holder"), STAR[dimension.name][1:]
+    columns = {
+        name: F.when(holder.isNull(), F.col(dimension.identity[name])).otherwise(holder[name])
+        for name in shown
+    }
+    return skew_join(turns, holders, [dimension.key], "left").withColumns(columns).drop("holder")

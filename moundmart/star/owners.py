@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from moundmart.functions.keys import surrogate_key
 from moundmart.operators.cleaning import clean
-from moundmart.operators.frames import derive
 from moundmart.operators.history import version_changes
 from moundmart.operators.versions import latest
 from moundmart.sources.exports import Exports
@@ -16,42 +16,44 @@ from moundmart.star.dimensions import audit_columns
 
 OWNERS = TableSpec("dim_owner", "staging", key=("owner_id", "valid_from"))
 TRACKED = ("email", "username")
-
-
-def identifiable(accounts: DataFrame) -> DataFrame:
-    """The accounts that have an owner, and an email or a username to know them by."""
-    return accounts.where("owner IS NOT NULL AND (email <> '' OR username <> '')")
+VERSION_COLUMNS = ("owner_key", "owner_id", *TRACKED, "valid_from", "valid_to")
 
 
 def sightings(accounts: DataFrame) -> DataFrame:
-    """What each export of cleaned accounts says about an owner, one row per account."""
-    return identifiable(accounts).selectExpr(
-        "owner AS owner_id", "export_hour AS valid_from", "id", *TRACKED
-    )
+    """What exports of cleaned accounts say about their owners, one row per account and export.
 
-
-def snapshots(accounts: DataFrame) -> DataFrame:
-    """One sighting per owner and export: of several accounts, the greatest id speaks for them."""
-    return latest(sightings(accounts), OWNERS.key, ["id"])
+    An account counts if it has an owner, and an email or a username to know them by.
+    """
+    identifiable = accounts.where("owner IS NOT NULL AND (email <> '' OR username <> '')")
+    return identifiable.selectExpr("owner AS owner_id", "export_hour AS valid_from", "id", *TRACKED)
 
 
 def owner_rows(versions: DataFrame) -> DataFrame:
-    """Versions in the shape of the dimension. Returning to old values repeats the key."""
-    return derive(versions, owner_key=surrogate_key("owner_id", *TRACKED)).selectExpr(
-        "owner_key",
-        "owner_id",
-        *TRACKED,
-        "valid_from",
-        "valid_to",
-        *audit_columns("valid_from", "coalesce(valid_to, valid_from)"),
-    )
+    """Versions in the shape of the dimension."""
+    audit = audit_columns(F.col("valid_from"), F.coalesce("valid_to", "valid_from"))
+    return _with_key(versions).select(*VERSION_COLUMNS).withColumns(audit)
 
 
 def owner_changes(history: DataFrame | None, accounts: DataFrame) -> DataFrame:
-    """The versions that one or more exports of cleaned accounts open or close."""
-    return owner_rows(version_changes(history, snapshots(accounts), "owner_id", TRACKED))
+    """The versions that one or more exports of cleaned accounts open or close.
+
+    Of an owner's several accounts in one export, that with the greatest id speaks for them.
+    """
+    snapshots = latest(sightings(accounts), OWNERS.key, ["id"])
+    return owner_rows(version_changes(history, snapshots, "owner_id", TRACKED))
 
 
 def owner_history(exports: Exports) -> DataFrame:
     """The whole dimension, straight from all account exports."""
     return owner_changes(None, clean(exports.read(ACCOUNTS)))
+
+
+def current_owners(exports: Exports) -> DataFrame:
+    """The key and values of each open version of `owner_history`: the owner's last sighting."""
+    last = latest(sightings(clean(exports.read(ACCOUNTS))), ["owner_id"], ["valid_from", "id"])
+    return _with_key(last.select("owner_id", *TRACKED))
+
+
+def _with_key(versions: DataFrame) -> DataFrame:
+    """The key holds no time, so an owner who returns to old values gets the old key again."""
+    return versions.withColumn("owner_key", surrogate_key("owner_id", *TRACKED))

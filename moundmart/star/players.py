@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from moundmart.functions.keys import surrogate_key
-from moundmart.operators.frames import aggregate, derive
-from moundmart.star.events import BATTER_IDENTITY, PITCHER_IDENTITY, Scorebook
+from moundmart.operators.frames import stacked
+from moundmart.star.events import IDENTITIES
 
 PLAYER = ("owner", "player_name", "hand", "team")
 
 
-def players(book: Scorebook) -> DataFrame:
+def players(played_turns: DataFrame) -> DataFrame:
     """One row per role and dimension member, with its `player_key` and number of `pitches`."""
-
-    def entry(role: str, identity: tuple[str, ...]) -> str:
-        columns = (f"{column} AS {name}" for column, name in zip(identity, PLAYER))
-        return f"struct('{role}' AS role, {', '.join(columns)})"
-
-    turns = book.in_turns(aggregate(book.pitches, ["situation_id"], pitches="count(*)"))
-    both = f"inline(array({entry('pitcher', PITCHER_IDENTITY)}, {entry('batter', BATTER_IDENTITY)}))"
-    members = aggregate(turns.selectExpr(both, "pitches"), ["role", *PLAYER], pitches="sum(pitches)")
-    return derive(members, player_key=surrogate_key(*PLAYER))
-
-
-def key_collisions(book: Scorebook) -> DataFrame:
+    both_sides = stacked(
+        {"role": F.lit(role), **dict(zip(PLAYER, map(F.col, identity)))}
+        for role, identity in IDENTITIES.items()
+    )
+    return (
+        played_turns.select(both_sides, "pitches")
+        .groupBy("role", *PLAYER)
+        .agg(F.sum("pitches").alias("pitches"))
+        .withColumn("player_key", surrogate_key(*PLAYER))
+    )
+
+
+def key_collisions(played_turns: DataFrame) -> DataFrame:
     """Players of one role who share a surrogate key, which doubles their rows in the mart."""
-    sharing = derive(players(book), players="count(*) OVER (PARTITION BY role, player_key)")
-    return sharing.where("players > 1").selectExpr("role", "player_key", *PLAYER, "players", "pitches")
+    same_key = Window.partitionBy("role", "player_key")
+    return (
+        players(played_turns)
+        .withColumn("players", F.count("*").over(same_key))
+        .where("players > 1")
+        .select("role", "player_key", *PLAYER, "players", "pitches")
+    )

@@ -19,7 +19,7 @@ def pitch_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_default_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact keys in which unknown codes point to the no-data member and a batter needs no hand."""
     source = Exports(spark, data_dir)
-    return resolve_with_defaults(Scorebook.of(source).events, Dimensions.of(source))
+    return resolve_with_defaults(Scorebook.of(source), Dimensions.of(source))
 
 
 def fact_owner_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +29,6 @@ def fact_owner_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 24-column pitching mart of a first build, without storing anything."""
+    """The 24-column pitching mart of a first build, without a warehouse."""
     source = Exports(spark, data_dir)
     return fresh_mart(Scorebook.of(source), Dimensions.of(source))

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
-No job has a watermark, because no delivery is too late to count. Each writes absolute values by
-key, so the order of arrival, the cut into batches and a replayed batch do not change its result.
+No delivery is too late to count, so no watermark could ever bound a state store. The jobs keep
+their state in warehouse tables instead. Each writes absolute values by key, so the order of
+arrival, the cut into batches and a replayed batch do not change its result.
 """

@@ -1,91 +1,96 @@
 """When scorers are at work: saves per hour, and sessions of continuous scoring.
 
-A *save* is a distinct pitch, owner and save time, however often it is delivered. Spark's state
-store remembers the saves and keeps the running counts, so a batch costs only its own rows.
+A *save* is a distinct pitch, owner and save time, however often it is delivered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from moundmart.functions.times import floor_time, save_time
-from moundmart.operators.frames import aggregate, derive
-from moundmart.operators.joins import matching
-from moundmart.operators.upserts import differences
+from moundmart.functions.times import period_start, save_time
 from moundmart.sources.warehouse import TableSpec, Warehouse
-from moundmart.streaming.runner import run_stream
+from moundmart.streaming.runner import keep_greatest, recompute, run_stream
 
+SAVE = ("id", "owner", "saved_at")
+
+ACTIVITY_SAVES = TableSpec("hourly_activity_saves", "staging", key=SAVE)
 ACTIVITY = TableSpec("hourly_activity", "mart", key=("owner", "hour_start"))
+
+SESSION_SAVES = TableSpec("scoring_session_saves", "staging", key=SAVE)
 SLOTS = TableSpec("scoring_slots", "staging", key=("owner", "slot"))
 SESSIONS = TableSpec("scoring_sessions", "mart", key=("owner", "first_save"))
 
 SESSION_GAP_MINUTES = 30
 
 
-def _saves(pitches: DataFrame) -> DataFrame:
-    timed = pitches.selectExpr("id", "owner", f"{save_time('updatedAt')} AS saved_at", "export_hour")
-    return timed.where("saved_at IS NOT NULL")
-
-
 def count_activity(pitches: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
     """Keep `ACTIVITY`: saves, distinct pitches and late saves per owner and hour of saving.
 
-    A delivery proves up to three things: that the pitch was saved in that hour, that the save
-    exists, and that it was exported within an hour. Each proof is counted once, and a save is
-    late as long as it has no proof of the third kind.
+    A save is late as long as no delivery shows that it was exported within an hour.
     """
-    proofs = _saves(pitches).selectExpr(
-        "id",
-        "owner",
-        f"{floor_time('saved_at', 60)} AS hour_start",
-        """stack(3, 'pitch', NULL, 'save', saved_at,
-                 IF(export_hour <= saved_at + INTERVAL 1 HOUR, 'in time', NULL), saved_at)
-           AS (proof, of_save)""",
-    )
-    counts = aggregate(
-        proofs.where("proof IS NOT NULL").dropDuplicates(),
-        ACTIVITY.key,
-        saves="count_if(proof = 'save')",
-        pitches="count_if(proof = 'pitch')",
-        late_saves="count_if(proof = 'save') - count_if(proof = 'in time')",
-    )
-    run_stream(counts, warehouse, "count_activity", warehouse.table(ACTIVITY).merge, every)
+
+    def apply_batch(arriving: DataFrame) -> None:
+        saves = warehouse.table(ACTIVITY_SAVES)
+        keep_greatest(saves, arriving, ["in_time"])
+        recompute(warehouse.table(ACTIVITY), saves, arriving.select(*ACTIVITY.key), _activity_of)
+
+    in_time = F.expr("export_hour <= saved_at + INTERVAL 1 HOUR AS in_time")
+    hour_start = period_start("saved_at", 60).alias("hour_start")
+    stream = _timed(pitches).select(*SAVE, hour_start, in_time)
+    run_stream(stream, warehouse, "count_activity", apply_batch, every)
 
 
 def track_sessions(pitches: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
     """Keep `SESSIONS`: each owner's runs of saves that are at most 30 minutes apart.
 
-    Saves within one half hour of the clock always share a session, so the stream only counts such
-    slots. Sessions are then strung together from an owner's slots, of which even the busiest owner
-    has no more than the calendar does.
+    Saves within one half hour of the clock always share a session, so they are counted per such
+    slot first. Sessions are then strung together from an owner's slots, of which even the busiest
+    owner has no more than the calendar does.
     """
-    saves = _saves(pitches).where("owner IS NOT NULL").drop("export_hour").dropDuplicates()
-    slots = aggregate(
-        derive(saves, slot=floor_time("saved_at", SESSION_GAP_MINUTES)),
-        SLOTS.key,
-        first_save="min(saved_at)",
-        last_save="max(saved_at)",
-        saves="count(*)",
+
+    def apply_batch(arriving: DataFrame) -> None:
+        saves, slots = warehouse.table(SESSION_SAVES), warehouse.table(SLOTS)
+        keep_greatest(saves, arriving, ["slot"])
+        recompute(slots, saves, arriving.select(*SLOTS.key), _slots_of)
+        recompute(warehouse.table(SESSIONS), slots, arriving.select("owner"), _sessions_of)
+
+    slot = period_start("saved_at", SESSION_GAP_MINUTES).alias("slot")
+    stream = _timed(pitches).where("owner IS NOT NULL").select(*SAVE, slot)
+    run_stream(stream, warehouse, "track_sessions", apply_batch, every)
+
+
+def _timed(pitches: DataFrame) -> DataFrame:
+    return pitches.withColumn("saved_at", save_time("updatedAt")).where("saved_at IS NOT NULL")
+
+
+def _activity_of(saves: DataFrame) -> DataFrame:
+    return saves.groupBy(*ACTIVITY.key).agg(
+        F.count("*").alias("saves"),
+        F.count_distinct("id").alias("pitches"),
+        F.count_if(~F.col("in_time")).alias("late_saves"),
     )
 
-    def apply_batch(changed: DataFrame) -> None:
-        warehouse.table(SLOTS).merge(changed)
-        sessions = warehouse.table(SESSIONS)
-        fresh = _sessions_of(matching(warehouse.read(SLOTS), changed, ["owner"]))
-        stale = matching(sessions.read(), changed, ["owner"]) if sessions.exists else None
-        sessions.merge(differences(stale, fresh, SESSIONS.key))
 
-    run_stream(slots, warehouse, "track_sessions", apply_batch, every)
+def _slots_of(saves: DataFrame) -> DataFrame:
+    return saves.groupBy(*SLOTS.key).agg(
+        F.min("saved_at").alias("first_save"),
+        F.max("saved_at").alias("last_save"),
+        F.count("*").alias("saves"),
+    )
 
 
 def _sessions_of(slots: DataFrame) -> DataFrame:
-    in_time = "OVER (PARTITION BY owner ORDER BY slot)"
-    pause = f"first_save > lag(last_save) {in_time} + INTERVAL {SESSION_GAP_MINUTES} MINUTES"
-    numbered = derive(derive(slots, after_pause=pause), session=f"count_if(after_pause) {in_time}")
-    return aggregate(
-        numbered,
-        ["owner", "session"],
-        first_save="min(first_save)",
-        last_save="max(last_save)",
-        saves="sum(saves)",
-    ).drop("session")
+    in_time = Window.partitionBy("owner").orderBy("slot")
+    gap = F.col("first_save") - F.lag("last_save").over(in_time)
+    return (
+        slots.withColumn("after_pause", gap > F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES"))
+        .withColumn("session", F.count_if("after_pause").over(in_time))
+        .groupBy("owner", "session")
+        .agg(
+            F.min("first_save").alias("first_save"),
+            F.max("last_save").alias("last_save"),
+            F.sum("saves").alias("saves"),
+        )
+        .drop("session")
+    )

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from moundmart.functions.quoting import moment
+from moundmart.functions.times import moment
 from moundmart.operators.cleaning import clean
 from moundmart.operators.history import versions_of
-from moundmart.operators.joins import matching
-from moundmart.operators.upserts import differences, newer_rows
+from moundmart.operators.upserts import differences
 from moundmart.sources.warehouse import TableSpec, Warehouse
 from moundmart.star.owners import OWNERS, TRACKED, owner_rows, sightings
-from moundmart.streaming.runner import run_stream
+from moundmart.streaming.runner import keep_greatest, run_stream
 
 # A late snapshot can split a version in two, so every owner's sighting in every export is kept.
 SIGHTINGS = TableSpec("owner_sightings", "raw", key=OWNERS.key)
@@ -21,23 +21,24 @@ def track_owners(accounts: DataFrame, warehouse: Warehouse, every: str | None =
     """Keep the type 2 history in the order of the exports, not of their arrival.
 
     A batch replays its own owners from its earliest export on. For snapshots that come in order
-    that is one hour, and closed versions are not even read.
+    that is one hour, and earlier sightings and closed versions are filtered out at the scan.
     """
 
     def apply_batch(batch: DataFrame) -> None:
         seen, history = warehouse.table(SIGHTINGS), warehouse.table(OWNERS)
-        seen.merge(newer_rows(seen.read_if_exists(), batch, SIGHTINGS.key, ["id"]))
-        replayed, stale = seen.read().drop("id"), None
-        if history.exists:
-            earliest = batch.selectExpr("min(valid_from)").first()[0]
-            if earliest is None:
-                return
-            since = moment(earliest)
-            stale = matching(history.read().where(f"(valid_to < {since}) IS NOT TRUE"), batch, ["owner_id"])
-            in_force = stale.where(f"valid_from < {since}").select(replayed.columns)
-            replayed = matching(replayed.where(f"valid_from >= {since}"), batch, ["owner_id"])
-            replayed = replayed.unionByName(in_force)
-        fresh = owner_rows(versions_of(replayed, "owner_id", TRACKED))
-        history.merge(differences(stale, fresh, OWNERS.key))
+        keep_greatest(seen, batch, ["id"])
+        if not history.exists:
+            history.overwrite(_history_of(seen.read()))
+            return
+        since = moment(batch.select(F.min("valid_from")).first()[0])
+        owners, valid_from = batch.select("owner_id"), F.col("valid_from")
+        stale = history.matching(owners).where(F.isnull("valid_to") | (F.col("valid_to") >= since))
+        replayed = seen.matching(owners).where(valid_from >= since).drop("id")
+        in_force = stale.where(valid_from < since).select(replayed.columns)
+        history.merge(differences(stale, _history_of(replayed.unionByName(in_force)), OWNERS.key))
 
     run_stream(sightings(clean(accounts)), warehouse, "track_owners", apply_batch, every)
+
+
+def _history_of(snapshots: DataFrame) -> DataFrame:
+    return owner_rows(versions_of(snapshots, "owner_id", TRACKED))

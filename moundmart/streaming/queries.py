@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moundmart.functions.quoting import text
-from moundmart.operators.frames import union_all
+from moundmart.operators.frames import union_named
 from moundmart.plans.raw_tables import raw_table
 from moundmart.sources.exports import Exports
 from moundmart.sources.schemas import ACCOUNTS, FILE_ARCHIVE, PITCHES, PLAY_TABLES, SITUATIONS
 from moundmart.sources.warehouse import Warehouse
-from moundmart.star.owners import OWNERS, TRACKED
+from moundmart.star.owners import OWNERS, VERSION_COLUMNS
 from moundmart.streaming import activity, owners, raw, totals
 
 
@@ -18,12 +17,8 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw games, situations and pitches after landed files were picked up as they came."""
     warehouse = Warehouse.scratch(spark)
     raw.ingest_files(Exports(spark, data_dir).stream(FILE_ARCHIVE), warehouse)
-    return union_all(
-        warehouse.read(raw_table(table)).selectExpr(
-            f"{text(table)} AS table_name", "id", "owner", "updatedAt AS updated_at", "export_hour", "file_id"
-        )
-        for table in PLAY_TABLES
-    )
+    listed = ("id", "owner", "updatedAt AS updated_at", "export_hour", "file_id")
+    return union_named({t: warehouse.read(raw_table(t)).selectExpr(*listed) for t in PLAY_TABLES})
 
 
 def stream_raw_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +39,7 @@ def stream_owner_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type 2 owner history from a stream of account snapshots."""
     warehouse = Warehouse.scratch(spark)
     owners.track_owners(Exports(spark, data_dir).stream(ACCOUNTS), warehouse)
-    return warehouse.read(OWNERS).select("owner_key", "owner_id", *TRACKED, "valid_from", "valid_to")
+    return warehouse.read(OWNERS).select(*VERSION_COLUMNS)
 
 
 def stream_pitcher_totals(spark: SparkSession, data_dir: str) -> DataFrame:

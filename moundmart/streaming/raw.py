@@ -2,43 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moundmart.functions import json_fields
-from moundmart.functions.quoting import one_of, text
 from moundmart.operators.cleaning import clean, kept_fields
-from moundmart.operators.joins import matching
-from moundmart.operators.upserts import differences, newer_rows
+from moundmart.operators.upserts import differences
 from moundmart.operators.versions import current_rows
-from moundmart.plans.raw_tables import raw_table
-from moundmart.session import run_together
-from moundmart.sources.landing import file_items, rejected_files
+from moundmart.plans.build import stored_book
+from moundmart.plans.raw_tables import affected_versions, last_loads, raw_table
+from moundmart.session import run_each, run_together
+from moundmart.sources.landed_files import field_value, file_items, rejected_files
 from moundmart.sources.schemas import ITEM_SCHEMAS, PITCHES, PLAY_TABLES
 from moundmart.sources.warehouse import TableSpec, Warehouse
 from moundmart.star.events import Scorebook
-from moundmart.star.timeline import affected_versions
-from moundmart.streaming.runner import run_stream
+from moundmart.streaming.runner import keep_greatest, run_stream
 
 REJECTED_FILES = TableSpec("stream_rejects", "raw", key=("file_path",))
 LIVE_EVENTS = TableSpec("live_pitch_events", "raw", key=("id",))
 
 
-def _keep_latest(
-    warehouse: Warehouse, table: str, rows: DataFrame, order: Sequence[str] = ("export_hour",)
-) -> None:
-    raw = warehouse.table(raw_table(table))
-    raw.merge(newer_rows(raw.read_if_exists(), rows, ["id"], order))
-
-
 def upsert_deliveries(
     deliveries: DataFrame, warehouse: Warehouse, table: str, every: str | None = None
 ) -> None:
     """Keep each id's row of the last export in the raw table, whenever that row arrives."""
-    run_stream(clean(deliveries), warehouse, f"upsert_{table}", partial(_keep_latest, warehouse, table), every)
+    upsert = partial(keep_greatest, warehouse.table(raw_table(table)), order=["export_hour"])
+    run_stream(clean(deliveries), warehouse, f"upsert_{table}", upsert, every)
 
 
 def ingest_files(files: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
@@ -51,22 +43,24 @@ def ingest_files(files: DataFrame, warehouse: Warehouse, every: str | None = Non
 
     def load(table: str, items: DataFrame) -> None:
         schema = StructType.fromDDL(ITEM_SCHEMAS[table])
-        fields = (
-            f"{json_fields.as_type(json_fields.field(name), schema[name].dataType)} AS {name}"
-            for name in kept_fields(schema.names)
-        )
-        own = items.where(f"table_name = {text(table)} AND id IS NOT NULL")
-        _keep_latest(warehouse, table, own.selectExpr(*fields, *order), order)
+        names = kept_fields(schema.names)
+        fields = (field_value(name, schema[name].dataType).alias(name) for name in names)
+        own = items.where((F.col("table_name") == table) & F.isnotnull("id"))
+        keep_greatest(warehouse.table(raw_table(table)), own.select(*fields, *order), order)
 
-    def apply_batch(items: DataFrame) -> None:
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.table(REJECTED_FILES).merge(rejected_files(items)),
-            *(partial(load, table, items) for table in PLAY_TABLES),
-        )
+    def apply_batch(batch: DataFrame) -> None:
+        items = file_items(batch, lower_case=False).persist()
+        try:
+            run_together(
+                warehouse.spark,
+                lambda: warehouse.table(REJECTED_FILES).merge(rejected_files(items)),
+                *(partial(load, table, items) for table in PLAY_TABLES),
+            )
+        finally:
+            items.unpersist()
 
-    items = file_items(files.where(one_of("table_name", PLAY_TABLES)), ignore_case=False)
-    run_stream(items, warehouse, "ingest_files", apply_batch, every)
+    wanted = files.where(F.col("table_name").isin(*PLAY_TABLES))
+    run_stream(wanted, warehouse, "ingest_files", apply_batch, every)
 
 
 def join_events(
@@ -80,21 +74,22 @@ def join_events(
     """
 
     def apply_batch(batch: DataFrame) -> None:
-        arriving = {t: batch.where(f"{t}.id IS NOT NULL").select(f"{t}.*") for t in PLAY_TABLES}
-        stored = {t: warehouse.table(raw_table(t)).read_if_exists() for t in PLAY_TABLES}
-        run_together(
+        arriving = {t: batch.where(F.isnotnull(t)).select(f"{t}.*") for t in PLAY_TABLES}
+        run_each(
             warehouse.spark,
-            lambda: update_events(affected_versions(stored, arriving)),
-            *(partial(_keep_latest, warehouse, table, rows) for table, rows in arriving.items()),
+            lambda t: keep_greatest(warehouse.table(raw_table(t)), arriving[t], ["export_hour"]),
+            PLAY_TABLES,
         )
-
-    def update_events(versions: Mapping[str, DataFrame]) -> None:
-        fresh = Scorebook({table: current_rows(rows) for table, rows in versions.items()}).events
         events = warehouse.table(LIVE_EVENTS)
-        stale = matching(events.read(), versions[PITCHES], ["id"]) if events.exists else None
-        events.merge(differences(stale, fresh, LIVE_EVENTS.key))
-
-    first, *others = (clean(deliveries[t]).selectExpr(f"struct(*) AS {t}") for t in PLAY_TABLES)
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    run_stream(first, warehouse, "join_events", apply_batch, every)
+        if not events.exists:
+            events.overwrite(stored_book(warehouse).events)
+            return
+        versions = affected_versions(warehouse, last_loads(warehouse), arriving)
+        book = Scorebook.from_tables({t: current_rows(rows) for t, rows in versions.items()})
+        stale = events.matching(versions[PITCHES].select("id"))
+        events.merge(differences(stale, book.events, LIVE_EVENTS.key))
+
+    # One stream carries all three, each row in a struct that is named after its table.
+    tagged = (clean(deliveries[t]).select(F.struct("*").alias(t)) for t in PLAY_TABLES)
+    stream = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+    run_stream(stream, warehouse, "join_events", apply_batch, every)

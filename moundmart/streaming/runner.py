@@ -1,13 +1,14 @@
-"""Starting a stream whose batches are written to a warehouse."""
+"""Starting a stream, and the two kinds of write that its batches make."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from moundmart.operators.upserts import differences, newer_rows
 from moundmart.sources.folders import materialize, temporary_scratch
-from moundmart.sources.warehouse import Warehouse
+from moundmart.sources.warehouse import StoredTable, Warehouse
 
 
 def run_stream(
@@ -17,23 +18,45 @@ def run_stream(
     apply_batch: Callable[[DataFrame], None],
     every: str | None = None,
 ) -> None:
-    """Hand each batch of new or updated rows to `apply_batch`, which must be safe to repeat.
+    """Hand each batch of new rows to `apply_batch`, which must be safe to repeat.
 
     The stream resumes from its checkpoint in the warehouse. It takes what has arrived and returns,
     or with `every`, an interval such as '1 minute', runs until it is stopped.
     """
 
-    def handle(batch: DataFrame, _: int) -> None:
-        # The batch is computed once, and read back in the warehouse's session: the stream's own
-        # session has adaptive execution, and with it the splitting of skewed joins, turned off.
+    def handle(batch: DataFrame, _batch_id: int) -> None:
         with temporary_scratch():
-            apply_batch(materialize(batch, warehouse.spark))
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    writer = writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.start()
+            apply_batch(batch)
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    query = (
+        stream.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .trigger(**trigger)
+        .start()
+    )
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def keep_greatest(table: StoredTable, rows: DataFrame, order: Sequence[str]) -> None:
+    """Store each key's row that is greatest in `order`, whether it came earlier or comes now."""
+    key = table.spec.key
+    table.merge(newer_rows(table.candidates(rows.select(*key)), rows, key, order))
+
+
+def recompute(
+    summary: StoredTable,
+    details: StoredTable,
+    groups: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Make the `groups` of a summary, given by columns that both tables have, match the details."""
+    if not summary.exists:
+        summary.overwrite(summarise(details.read()))
+        return
+    groups = materialize(groups.distinct())
+    fresh = summarise(details.matching(groups))
+    summary.merge(differences(summary.matching(groups), fresh, summary.spec.key))

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from moundmart.operators.frames import aggregate
-from moundmart.operators.joins import matching, skew_join
+from moundmart.operators.joins import skew_join
 from moundmart.operators.upserts import differences, newer_rows
 from moundmart.sources.folders import materialize
 from moundmart.sources.schemas import PITCHES, SITUATIONS
@@ -27,30 +27,35 @@ def total_pitches(
     A batch adds up again the outings that its pitches enter or leave. The totals are written
     before the shares, so a replayed batch still knows which outings its pitches have left.
     """
-    outings = typed(SITUATIONS, situations).selectExpr("situation_id", *OUTING, "true AS counts")
+    outings = materialize(typed(SITUATIONS, situations).select("situation_id", *OUTING))
+    outings = outings.withColumn("counts", F.lit(True))
 
     def apply_batch(batch: DataFrame) -> None:
         shares, totals = warehouse.table(SHARES), warehouse.table(TOTALS)
-        stored = shares.read_if_exists()
-        accepted = newer_rows(stored, batch, ["id"], ["export_hour"])
-        accepted = materialize(skew_join(accepted, matching(outings, batch, ["situation_id"]), ["situation_id"], "left"))
-        counted, stale = accepted, None
-        if stored is not None:
-            moved = accepted.unionByName(matching(stored, accepted, ["id"])).where("counts")
-            touched = materialize(moved.select(*OUTING).distinct())
-            others = matching(stored, touched, OUTING, null_safe=OUTING).join(accepted, "id", "left_anti")
-            counted = accepted.unionByName(others)
-            stale = matching(totals.read(), touched, OUTING, null_safe=OUTING)
-        fresh = aggregate(
-            counted.where("counts"),
-            OUTING,
-            pitches="count(*)",
-            timed="count(speed)",
-            mean_speed="avg(speed)",
-            max_speed="max(speed)",
-        )
-        totals.merge(differences(stale, fresh, OUTING))
+        newer = newer_rows(shares.candidates(batch.select("id")), batch, ["id"], ["export_hour"])
+        accepted = skew_join(newer, outings, ["situation_id"], "left").drop("situation_id")
+        if not totals.exists:
+            shares.merge(accepted)
+            totals.overwrite(_totals_of(shares.read()))
+            return
+        accepted = materialize(accepted)
+        moved = accepted.unionByName(shares.matching(accepted.select("id"))).where("counts")
+        touched = materialize(moved.select(*OUTING).distinct())
+        others = shares.matching(touched).join(accepted, "id", "left_anti")
+        fresh = _totals_of(accepted.unionByName(others))
+        totals.merge(differences(totals.matching(touched), fresh, OUTING))
         shares.merge(accepted)
 
-    stream = typed(PITCHES, pitches, "export_hour").select("id", "export_hour", "situation_id", "speed")
+    stream = typed(PITCHES, pitches, "export_hour")
+    stream = stream.select("id", "export_hour", "situation_id", "speed")
     run_stream(stream, warehouse, "total_pitches", apply_batch, every)
+
+
+def _totals_of(shares: DataFrame) -> DataFrame:
+    by_outing = shares.where("counts").groupBy(*OUTING)
+    return by_outing.agg(
+        F.count("*").alias("pitches"),
+        F.count("speed").alias("timed"),
+        F.avg("speed").alias("mean_speed"),
+        F.max("speed").alias("max_speed"),
+    )
