@@ -61,7 +61,7 @@ def run_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pitch_mix_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each pitcher's choice of pitch shifts with the count."""
-    return pitchers.choice_by_count(_book(spark, data_dir), Exports(spark, data_dir).lookups())
+    return pitchers.choice_by_count(_book(spark, data_dir), Exports(spark, data_dir).lookups)
 
 
 def pitcher_workload(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 -- uses: plate_appearances
-SELECT game_id, pitcher_key, owner, date, count(*) AS batters_faced, sum(pitches)::BIGINT AS pitches,
+SELECT game_id, pitcher_key, owner, date, count(*) AS batters_faced,
+       sum(pitches)::BIGINT AS pitches,
        count(*) FILTER (outcome = 'hit') AS hits,
        count(*) FILTER (outcome = 'free_base') AS free_bases,
        count(*) FILTER (outcome = 'strikeout') AS strikeouts,

@@ -8,7 +8,8 @@ WITH kept AS (
     SELECT now.situation_id, now.out_counts, now.runner AS runner_code,
            min(CASE now.top_or_bottom
                WHEN 'top' THEN later.first_attack_team_score::BIGINT - now.first_attack_team_score
-               ELSE later.second_attack_team_score::BIGINT - now.second_attack_team_score END) AS runs
+               ELSE later.second_attack_team_score::BIGINT - now.second_attack_team_score END)
+                   AS runs
     FROM kept now JOIN kept later
         ON later.game_id = now.game_id AND later.top_or_bottom <> now.top_or_bottom
        AND later.inning = now.inning + (now.top_or_bottom = 'bottom')::BIGINT

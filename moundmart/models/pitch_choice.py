@@ -1,21 +1,22 @@
 """Which pitch is thrown: predicted before the throw, or recognised from speed and location.
 
 Both models start from the pitcher's own mix and adjust it for the circumstances. They are fitted
-by aggregation; only figures per pitch type and circumstance ever leave the cluster.
+by aggregation, so only figures per pitch type and circumstance ever leave the cluster, and are
+applied to Arrow batches, all types at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moundmart.functions.results import PAD_SIZE, count_number, plausible_speed
+from moundmart.functions.results import COUNTS, PAD_SIZE, count_number, plausible_speed
 from moundmart.models.training import PitchTypes, held_out, type_counts
 from moundmart.operators.joins import skew_join
-from moundmart.session import run_together
 from moundmart.sources.folders import materialize
 from moundmart.star.events import PITCH_ORDER, Scorebook
 
@@ -30,6 +31,9 @@ SPEED_FREEDOM = 7
 # The variance of a location within one type.
 LOCATION_VARIANCE = 60**2
 
+# From a batch of pitches to the odds of each type, one row per pitch.
+Odds = Callable[[pd.DataFrame], np.ndarray]
+
 
 def predict_next_pitch(book: Scorebook, types: PitchTypes) -> DataFrame:
     """For each typed pitch, the likeliest type given pitcher, count, hands and the pitch before."""
@@ -42,14 +46,16 @@ def predict_next_pitch(book: Scorebook, types: PitchTypes) -> DataFrame:
     after_type = F.expr("coalesce(IF(previous_sequence < sequence, previous_type + 1, 0), 0)")
     circumstances = _circumstances() | {"after_type": after_type}
     examples = _examples(book.in_turns(pitches.where("type IS NOT NULL")), circumstances)
-    return _verdicts(_with_choice_scores(examples, types, list(circumstances)), types)
+    league = _league_figures(examples, types, measures=())
+    examples, choice_odds = _fit_choice(examples, types, league, circumstances)
+    return _verdicts(examples, types, choice_odds)
 
 
 def recognise_pitch_types(book: Scorebook, types: PitchTypes) -> DataFrame:
     """For every pitch, the type that best explains its speed and location, by Bayes' rule.
 
-    A type's speed is the league's for that type, scaled by the strength of the pitcher's arm.
-    Locations are mirrored for left-handers.
+    A type's speed is the league's for that type, scaled by the strength of the pitcher's `arm`,
+    about which some `doubt` remains. Locations are mirrored for left-handers.
     """
     circumstances = _circumstances()
     measures = {
@@ -59,29 +65,14 @@ def recognise_pitch_types(book: Scorebook, types: PitchTypes) -> DataFrame:
     }
     plays = book.in_turns(book.pitches.withColumn("type", types.number("breaking_ball")))
     examples = _examples(plays, circumstances | measures)
-    training = _training(examples)
-    scored, means = run_together(
-        examples.sparkSession,
-        lambda: _with_choice_scores(examples, types, list(circumstances)),
-        lambda: _means_by_type(training, types, list(measures)),
-    )
+    league = _league_figures(examples, types, measures)
+    extra_pace = F.col("pace") - F.lit(league["pace"].to_numpy())[F.col("type")]
     evidence = F.count("pace") + THROW_VARIANCE / ARM_VARIANCE
-    arms = training.groupBy("pitcher_key").agg(
-        (F.sum(F.col("pace") - means["pace"][F.col("type")]) / evidence).alias("arm"),
-        (THROW_VARIANCE / evidence).alias("doubt"),
+    arm, doubt = F.sum(extra_pace) / evidence, THROW_VARIANCE / evidence
+    examples, choice_odds = _fit_choice(
+        examples, types, league, circumstances, arm.alias("arm"), doubt.alias("doubt")
     )
-
-    def after_the_throw(score: Column, n: Column) -> Column:
-        pace, side, height = (F.col(name) - means[name][n] for name in measures)
-        pace -= F.col("arm")
-        pace_scale = SPEED_FREEDOM * (THROW_VARIANCE + F.col("doubt"))
-        odd_speed = (SPEED_FREEDOM + 1) / 2 * F.log1p(pace * pace / pace_scale)
-        odd_location = (side * side + height * height) / (2 * LOCATION_VARIANCE)
-        return score - F.zeroifnull(odd_speed) - F.zeroifnull(odd_location)
-
-    with_arms = skew_join(scored, arms, ["pitcher_key"], "left")
-    with_arms = with_arms.fillna({"arm": 0.0, "doubt": ARM_VARIANCE})
-    return _verdicts(with_arms.withColumn("scores", F.transform("scores", after_the_throw)), types)
+    return _verdicts(examples, types, lambda batch: choice_odds(batch) * _likelihood(batch, league))
 
 
 def _circumstances() -> dict[str, Column]:
@@ -108,69 +99,90 @@ def _training(examples: DataFrame) -> DataFrame:
     return examples.where("NOT held_out AND type IS NOT NULL")
 
 
-def _verdicts(scored: DataFrame, types: PitchTypes) -> DataFrame:
-    best = F.array_position("scores", F.array_max("scores")) - 1
-    return scored.select(
-        F.col("id").alias("pitching_id"),
-        "held_out",
-        types.code(F.col("type")).alias("actual_type"),
-        types.code(best).alias("predicted_type"),
-    )
-
-
-def _means_by_type(
-    training: DataFrame, types: PitchTypes, measures: Sequence[str]
-) -> dict[str, Column]:
-    """Per measure, an array of each type's mean. A type without values gets the others' mean."""
-    table = np.full((len(types), len(measures)), np.nan)
-    for number, *means in training.groupBy("type").avg(*measures).collect():
-        table[number] = np.array(means, dtype=float)
-    usual = np.ma.masked_invalid(table).mean(axis=0).filled(0)
-    return dict(zip(measures, map(F.lit, np.where(np.isnan(table), usual, table).T)))
-
-
-def _with_choice_scores(
-    examples: DataFrame, types: PitchTypes, circumstances: Sequence[str]
-) -> DataFrame:
-    """Add `scores`: per type, the log of its odds of being chosen; null if training never saw it."""
-    training = _training(examples)
-    league = np.array(training.select(types.counts()).first()[0], dtype=float)
-    league_mix = F.lit(league / max(league.sum(), 1))
+def _league_figures(
+    examples: DataFrame, types: PitchTypes, measures: Collection[str]
+) -> pd.DataFrame:
+    """One row per type: its `share` and mean measures. Without values it gets the others' mean."""
+    figures = [F.count("*"), *map(F.avg, measures)]
+    rows = _training(examples).groupBy("type").agg(*figures).collect()
+    league = pd.DataFrame(rows, columns=["type", "thrown", *measures], dtype=float)
+    league = league.set_index("type").reindex(range(len(types)))
+    thrown = league.pop("thrown").fillna(0)
+    return league.fillna(league.mean()).fillna(0).assign(share=thrown / max(thrown.sum(), 1))
+
+
+def _fit_choice(
+    examples: DataFrame,
+    types: PitchTypes,
+    league: pd.DataFrame,
+    circumstances: Collection[str],
+    *pitcher_figures: Column,
+) -> tuple[DataFrame, Odds]:
+    """The examples with their pitcher's `mix` and other figures, and the odds of each choice."""
+    training, league_mix = _training(examples), F.lit(league["share"].to_numpy())
 
     def blended(own: Column, usual: Column) -> Column:
         return (own + LEAGUE_WEIGHT * usual) / (F.col("pitches") + LEAGUE_WEIGHT)
 
-    mixes = type_counts(training, types).select(
-        "pitcher_key", F.zip_with("counts", league_mix, blended).alias("mix")
+    pitchers = materialize(
+        type_counts(training, types, *pitcher_figures)
+        .withColumn("mix", F.zip_with("counts", league_mix, blended))
+        .drop("counts", "pitches")
     )
-    lifts = _lifts(training, mixes, types, circumstances)
+    lifts = _lifts(skew_join(training, pitchers, ["pitcher_key"]), types, circumstances)
 
-    def score(odds: Column, n: Column) -> Column:
-        for name, table in lifts.items():
-            odds *= F.coalesce(F.get(table, F.col(name) * len(types) + n), F.lit(1.0))
-        return F.ln(odds)
+    def odds(batch: pd.DataFrame) -> np.ndarray:
+        factors = [table[batch[name]] for name, table in lifts.items()]
+        return np.prod([np.stack(batch["mix"]), *factors], axis=0)
 
-    with_mixes = skew_join(examples, mixes, ["pitcher_key"], "left")
-    return with_mixes.withColumn("scores", F.transform(F.coalesce("mix", league_mix), score))
+    examples = skew_join(examples, pitchers, ["pitcher_key"], "left")
+    return examples.withColumn("mix", F.coalesce("mix", league_mix)), odds
 
 
 def _lifts(
-    training: DataFrame, mixes: DataFrame, types: PitchTypes, circumstances: Sequence[str]
-) -> dict[str, Column]:
-    """Per circumstance, an array with the lift of each type for its value 0, then 1, and so on.
+    training: DataFrame, types: PitchTypes, circumstances: Collection[str]
+) -> dict[str, np.ndarray]:
+    """Per circumstance, a table with a row for each of its values and a column for each type.
 
     A lift is how often the type was thrown then, over how often the mixes of the pitchers
     concerned would have it thrown.
     """
     tallies = (
-        skew_join(training, mixes, ["pitcher_key"])
-        .unpivot(["type", "mix"], list(circumstances), "name", "value")
+        training.unpivot(["type", "mix"], list(circumstances), "name", "value")
         .groupBy("name", "value")
-        .agg(types.counts().alias("thrown"), types.sums("mix").alias("expected"))
-        .collect()
+        .agg(types.counts(), types.sums("mix"))
     )
-    values = max((row.value for row in tallies), default=0) + 1
-    tables = {name: np.ones((values, len(types))) for name in circumstances}
-    for name, value, thrown, expected in tallies:
+    tables = {name: np.ones((max(COUNTS, len(types)) + 1, len(types))) for name in circumstances}
+    for name, value, thrown, expected in tallies.collect():
         tables[name][value] = np.add(thrown, NO_EFFECT_WEIGHT) / np.add(expected, NO_EFFECT_WEIGHT)
-    return {name: F.lit(table.ravel()) for name, table in tables.items()}
+    return tables
+
+
+def _likelihood(batch: pd.DataFrame, league: pd.DataFrame) -> np.ndarray:
+    """How well each type explains a pitch's measures. A missing measure favours no type."""
+
+    def squared_gap(values: pd.Series, measure: str) -> np.ndarray:
+        return np.nan_to_num(np.subtract.outer(values.to_numpy(), league[measure].to_numpy())) ** 2
+
+    pace = squared_gap(batch["pace"] - batch["arm"].fillna(0), "pace")
+    pace_variance = THROW_VARIANCE + batch[["doubt"]].fillna(ARM_VARIANCE).to_numpy()
+    location = squared_gap(batch["side"], "side") + squared_gap(batch["height"], "height")
+    of_speed = (1 + pace / (SPEED_FREEDOM * pace_variance)) ** (-(SPEED_FREEDOM + 1) / 2)
+    return of_speed * np.exp(-location / (2 * LOCATION_VARIANCE))
+
+
+def _verdicts(examples: DataFrame, types: PitchTypes, odds: Odds) -> DataFrame:
+    """Each pitch's actual and likeliest type. A type that training never saw has odds of 0."""
+
+    @F.pandas_udf("long")
+    def likeliest(batch: pd.DataFrame) -> pd.Series:
+        table = odds(batch)
+        return pd.Series(np.where(table.any(axis=1), table.argmax(axis=1), -1))
+
+    features = F.struct(*examples.drop("id", "held_out", "pitcher_key", "type").columns)
+    return examples.select(
+        F.col("id").alias("pitching_id"),
+        "held_out",
+        types.code(F.col("type")).alias("actual_type"),
+        types.code(likeliest(features)).alias("predicted_type"),
+    )

@@ -1,7 +1,8 @@
 -- uses: owner_versions
 WITH RECURSIVE handles AS (
     SELECT owner_id, 'email ' || email AS handle FROM owner_versions WHERE email <> ''
-    UNION SELECT owner_id, 'name ' || username FROM owner_versions WHERE replace(username, ' ', '') <> ''
+    UNION SELECT owner_id, 'name ' || username
+    FROM owner_versions WHERE replace(username, ' ', '') <> ''
 ), reachable(owner_id, other) AS (
     SELECT owner_id, owner_id FROM owner_versions
     UNION

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,13 +36,16 @@ class PitchTypes:
     def __len__(self) -> int:
         return len(self.names)
 
+    @cached_property
+    def _codes(self) -> Column:
+        return F.lit(list(self.names))
+
     def number(self, code: str) -> Column:
         """The number of the type code in a column; null for any other text."""
-        position = F.array_position(F.lit(list(self.names)), F.col(code))
-        return F.nullifzero(position.cast("int")) - 1
+        return F.nullifzero(F.array_position(self._codes, F.col(code)).cast("int")) - 1
 
     def code(self, number: Column) -> Column:
-        return F.get(F.lit(list(self.names)), number.cast("int"))
+        return F.get(self._codes, number.cast("int"))
 
     def counts(self) -> Column:
         """An aggregate: how often each number occurs in the column `type`."""
@@ -52,10 +56,10 @@ class PitchTypes:
         return F.array(*(F.expr(f"sum({vector}[{n}])") for n in range(len(self))))
 
 
-def type_counts(pitches: DataFrame, types: PitchTypes) -> DataFrame:
-    """Per pitcher, the `pitches` that have a `type` number, and their `counts` by type."""
+def type_counts(pitches: DataFrame, types: PitchTypes, *more: Column) -> DataFrame:
+    """Per pitcher: the `pitches` with a `type` number, their `counts` by type, and `more`."""
     by_pitcher = pitches.where("type IS NOT NULL").groupBy("pitcher_key")
-    return by_pitcher.agg(F.count("*").alias("pitches"), types.counts().alias("counts"))
+    return by_pitcher.agg(F.count("*").alias("pitches"), types.counts().alias("counts"), *more)
 
 
 def pitch_mixes(book: Scorebook, types: PitchTypes, least_pitches: int = 30) -> DataFrame:

@@ -17,11 +17,6 @@ from pyspark.sql import functions as F
 FILTER_WORDS = 1 << 22
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of a frame's size. For a plain scan that is the size of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def _hidden(key: str) -> str:
     """The key's value, in a form that the planner does not recognise as the key."""
     return f"greatest({key}, {key})"

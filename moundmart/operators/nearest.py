@@ -95,7 +95,9 @@ def nearest_neighbours(
     cells, shares = _lay_out(points, block_points, sample_points)
 
     cell_of = F.pandas_udf(lambda vectors: pd.Series(cells.holding(np.stack(vectors))), "long")
-    block = cell_of("vector") * shares + F.pmod(F.xxhash64("site"), F.lit(shares))
+    share = F.pmod(F.xxhash64("site"), F.lit(shares))
+    # A key that cannot be null keeps the join from adding a filter that would find each cell twice.
+    block = F.coalesce(cell_of("vector") * shares + share, F.lit(0))
     blocks = (
         sites.withColumn("block", block)
         .groupBy("block")
@@ -122,7 +124,7 @@ def nearest_neighbours(
 
 
 def _first(count: int, rows: DataFrame, group: str, *order: str) -> DataFrame:
-    """Each group's first rows. Spark picks them before the shuffle too, so any group size will do."""
+    """Each group's first rows. Spark picks them before the shuffle too, so any size will do."""
     place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
 
@@ -161,14 +163,12 @@ def _plan_probes(
             for share in range(shares if len(visitors) else 0)
         }
         targets[block.block] = np.arange(len(vectors))
-        yield pd.DataFrame(
-            [(target, block.site[chosen], list(vectors[chosen])) for target, chosen in targets.items()],
-            columns=["block", "seekers", "seeker_vectors"],
-        )
+        probes = [(at, block.site[chosen], list(vectors[chosen])) for at, chosen in targets.items()]
+        yield pd.DataFrame(probes, columns=["block", "seekers", "seeker_vectors"])
 
 
 def _probe(batches: Iterator[pd.DataFrame], wanted: int) -> Iterator[pd.DataFrame]:
     for probe in (probe for batch in batches for probe in batch.itertuples()):
         ids, distances = _closest(np.stack(probe.seeker_vectors), probe, wanted)
-        seekers = np.repeat(probe.seekers, ids.shape[1])
-        yield pd.DataFrame({"site": seekers, "neighbour": ids.ravel(), "distance": distances.ravel()})
+        sites = np.repeat(probe.seekers, ids.shape[1])
+        yield pd.DataFrame({"site": sites, "neighbour": ids.ravel(), "distance": distances.ravel()})

@@ -72,13 +72,17 @@ class OrderedGroups:
         `combine` is given a row's place and returns the aggregates. Each must be associative and
         named like the column that it reads, because the results of blocks are combined again.
         """
-        by_order = combine(F.struct(*self.order))
+
+        def at_once(groups: DataFrame) -> DataFrame:
+            # A group's rows lie scattered, so combining them before the shuffle would gain nothing.
+            together = groups.repartition(self.group).groupBy(self.group)
+            return together.agg(*combine(F.struct(*self.order)))
+
         if self.large is None:
-            return rows.groupBy(self.group).agg(*by_order)
+            return at_once(rows)
         small, blocks = self._split(rows)
-        parts = blocks.groupBy(self.group, "block").agg(*by_order)
-        large = parts.groupBy(self.group).agg(*combine(F.col("block")))
-        return small.groupBy(self.group).agg(*by_order).unionByName(large)
+        parts = blocks.groupBy(self.group, "block").agg(*combine(F.struct(*self.order)))
+        return at_once(small).unionByName(parts.groupBy(self.group).agg(*combine(F.col("block"))))
 
     def _split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of small groups, and those of large groups with their `block` number."""

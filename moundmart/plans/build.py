@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +22,7 @@ from moundmart.sources.schemas import ACCOUNTS, ITEM_SCHEMAS, PLAY_TABLES
 from moundmart.sources.warehouse import Warehouse
 from moundmart.star.dimensions import EVENT_DIMENSIONS, Dimension
 from moundmart.star.events import EVENTS, Scorebook, event_view_query
-from moundmart.star.fact import FACT, Dimensions, keyed_plays, stored_rows
+from moundmart.star.fact import FACT, TURN_INPUTS, Dimensions, keyed_plays, stored_rows
 from moundmart.star.mart import MART, mart_view_query
 from moundmart.star.owners import OWNERS, owner_changes
 
@@ -41,40 +42,55 @@ def build_warehouse(
     """
     if accounts is None:
         accounts = _raw_rows(warehouse, ACCOUNTS).withColumn("export_hour", moment(built_at))
-    steps = [lambda: extend_star(warehouse, stored_book(warehouse), accounts, built_at, lookups)]
-    if lookups:
-        steps.append(lambda: lookups.store(warehouse))
-    run_together(warehouse.spark, *steps)
+
+    def extend() -> None:
+        extend_star(warehouse, as_built(stored_book(warehouse), built_at), accounts, lookups)
+
+    with temporary_scratch():
+        if lookups:
+            run_together(warehouse.spark, extend, lambda: lookups.store(warehouse))
+        else:
+            extend()
     publish_views(warehouse)
     return check_warehouse(warehouse)
 
 
+def as_built(book: Scorebook, built_at: datetime) -> Scorebook:
+    """The scorebook that a build works on: only its played turns, each with `built_at`.
+
+    They are written down once, since three dimensions and the fact read them.
+    """
+    turns = materialize(book.played_turns.select("situation_id", *TURN_INPUTS))
+    return replace(book, turns=turns.withColumn("built_at", moment(built_at)))
+
+
 def extend_star(
-    warehouse: Warehouse,
-    book: Scorebook,
-    accounts: DataFrame,
-    built_at: datetime,
-    lookups: Lookups | None = None,
+    warehouse: Warehouse, book: Scorebook, accounts: DataFrame, lookups: Lookups | None = None
 ) -> None:
-    """One build: extend the four growing dimensions, then append the pitches the fact lacks."""
-
-    def extend_members() -> DataFrame:
-        turns = materialize(book.played_turns).withColumn("built_at", moment(built_at))
-        extend_dimensions(warehouse, turns, built_at)
-        return turns
+    """Extend the four growing dimensions, then append the pitches that the fact lacks.
 
+    `book` comes from `as_built`. Only the new pitches' turns are joined to the dimensions.
+    """
     fact = warehouse.table(FACT)
-    with temporary_scratch():
-        turns, pitches, _ = run_together(
-            warehouse.spark,
-            extend_members,
-            lambda: unstored_pitches(warehouse, book.pitches),
-            lambda: snapshot_owners(warehouse, accounts),
-        )
-        if fact.exists:
-            turns = matching(turns, pitches.select("situation_id"))
-        additions = replace(book, turns=turns, pitches=pitches)
-        fact.append(stored_rows(keyed_plays(additions, stored_dimensions(warehouse, lookups))))
+
+    def unstored() -> Scorebook:
+        if not fact.exists:
+            return book
+        stored = fact.read().selectExpr("pitching_id AS id")
+        pitches = materialize(new_rows(stored, book.pitches, "id"))
+        turns = matching(book.turns, pitches.select("situation_id"))
+        return replace(book, turns=turns, pitches=pitches)
+
+    def extend(dimension: Dimension) -> None:
+        add_members(warehouse, dimension, dimension.members(book.turns))
+
+    additions, *_ = run_together(
+        warehouse.spark,
+        unstored,
+        partial(snapshot_owners, warehouse, accounts),
+        *(partial(extend, dimension) for dimension in EVENT_DIMENSIONS),
+    )
+    fact.append(stored_rows(keyed_plays(additions, stored_dimensions(warehouse, lookups))))
 
 
 def snapshot_owners(warehouse: Warehouse, accounts: DataFrame) -> None:
@@ -83,28 +99,10 @@ def snapshot_owners(warehouse: Warehouse, accounts: DataFrame) -> None:
     owners.merge(owner_changes(owners.read() if owners.exists else None, accounts))
 
 
-def extend_dimension(
-    warehouse: Warehouse, dimension: Dimension, turns: DataFrame, first_build: datetime
-) -> None:
-    """Append the members with new keys. `first_build` is the least `built_at` a turn can have."""
+def add_members(warehouse: Warehouse, dimension: Dimension, members: DataFrame) -> None:
+    """Create a dimension from its members, or append those whose key it lacks."""
     table = warehouse.table(dimension.table)
-    table.append(dimension.additions(table.read() if table.exists else None, turns, first_build))
-
-
-def extend_dimensions(warehouse: Warehouse, turns: DataFrame, first_build: datetime) -> None:
-    run_each(
-        warehouse.spark,
-        lambda dimension: extend_dimension(warehouse, dimension, turns, first_build),
-        EVENT_DIMENSIONS,
-    )
-
-
-def unstored_pitches(warehouse: Warehouse, pitches: DataFrame) -> DataFrame:
-    """The rows whose `id` the fact lacks. Only these need to be joined to the dimensions."""
-    fact = warehouse.table(FACT)
-    if not fact.exists:
-        return pitches
-    return materialize(new_rows(fact.read().selectExpr("pitching_id AS id"), pitches, "id"))
+    table.append(new_rows(table.read() if table.exists else None, members, dimension.key))
 
 
 def stored_book(warehouse: Warehouse) -> Scorebook:

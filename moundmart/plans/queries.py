@@ -7,6 +7,7 @@ line runs the same jobs for any hour against a lasting warehouse.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from moundmart.plans.refresh import refresh
 from moundmart.quality.raw_profiles import filled_values
 from moundmart.session import run_each, run_together
 from moundmart.sources.exports import Exports
-from moundmart.sources.folders import temporary_scratch
+from moundmart.sources.folders import materialize, temporary_scratch
 from moundmart.sources.landed_files import archived_files
 from moundmart.sources.landing import LandingZone
 from moundmart.sources.schemas import (
@@ -39,7 +40,15 @@ from moundmart.sources.schemas import (
 from moundmart.sources.warehouse import Warehouse
 from moundmart.star.dimensions import BATTERS, GAME_DAYS, PITCHERS, Dimension
 from moundmart.star.events import Scorebook
-from moundmart.star.fact import FACT, KEYS, Dimensions, keyed_plays, resolve, stored_rows
+from moundmart.star.fact import (
+    FACT,
+    KEYS,
+    PITCH_INPUTS,
+    Dimensions,
+    keyed_plays,
+    resolve,
+    stored_rows,
+)
 from moundmart.star.mart import MART
 from moundmart.star.owners import OWNERS, VERSION_COLUMNS
 
@@ -47,6 +56,9 @@ MORNING_BUILD = datetime(2024, 8, 10, 6)
 INTERRUPTED_HOUR = datetime(2024, 8, 10, 7)
 LAST_RUN = datetime(2024, 8, 10, 23)
 
+# Two builds of one day, each with the last export that it sees. None stands for all of them.
+TWO_BUILDS = {MORNING_BUILD: MORNING_BUILD, LAST_RUN: None}
+
 
 def hourly_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the last hour's changes and all accounts; list the items found in the files."""
@@ -203,14 +215,15 @@ def fact_pitching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after a morning and a night build; the second only adds the pitches it lacks."""
-    return build_twice(Exports(spark, data_dir)).read(FACT).drop("created_by")
+    warehouse, _ = build_twice(Exports(spark, data_dir))
+    return warehouse.read(FACT).drop("created_by")
 
 
 def fact_late_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of the twice-built fact after its null keys have been looked up again."""
     source = Exports(spark, data_dir)
-    warehouse = build_twice(source)
-    fresh = resolve(Scorebook.of(source), build.stored_dimensions(warehouse, source.lookups()))
+    warehouse, book = build_twice(source)
+    fresh = resolve(book, build.stored_dimensions(warehouse, source.lookups))
     repairs = fact_repair.fill_null_keys(warehouse, fresh)
     fact = warehouse.read(FACT).join(repairs, "pitching_id", "left").fillna({"repaired": 0})
     still_null = fact_repair.null_keys().alias("still_null")
@@ -220,16 +233,16 @@ def fact_late_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates and deletes that carry later corrections into the twice-built fact."""
     source = Exports(spark, data_dir)
-    warehouse = build_twice(source)
-    rebuilt = Dimensions(source.lookups(), open_versions(warehouse.read(OWNERS)))
-    return fact_repair.apply_corrections(warehouse, resolve(Scorebook.of(source), rebuilt))
+    warehouse, book = build_twice(source)
+    rebuilt = Dimensions(source.lookups, open_versions(warehouse.read(OWNERS)))
+    return fact_repair.apply_corrections(warehouse, resolve(book, rebuilt))
 
 
 def mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the raw tables, build and test the whole star once, and read the mart view."""
     source, warehouse = Exports(spark, data_dir), Warehouse.scratch(spark)
     run_each(spark, lambda table: _store_current(warehouse, source, table), PLAY_TABLES)
-    build.build_warehouse(warehouse, LAST_RUN, source.lookups(), clean(source.read(ACCOUNTS)))
+    build.build_warehouse(warehouse, LAST_RUN, source.lookups, clean(source.read(ACCOUNTS)))
     return warehouse.view(MART)
 
 
@@ -241,17 +254,30 @@ def hourly_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.view(MART)
 
 
-def build_twice(source: Exports) -> Warehouse:
-    """Dimensions and fact after a morning build, and a night build that sees all exports."""
-    warehouse = Warehouse.scratch(source.spark)
-    for (built_at, book), accounts in zip(_two_builds(source), _accounts_of_two_builds(source)):
-        build.extend_star(warehouse, book, accounts, built_at, source.lookups())
+def build_once(source: Exports) -> Warehouse:
+    """All eleven dimensions and the fact after one build, straight from the exports."""
+    warehouse, accounts = Warehouse.scratch(source.spark), clean(source.read(ACCOUNTS))
+    book, _ = run_together(
+        source.spark,
+        lambda: build.as_built(Scorebook.of(source), LAST_RUN),
+        lambda: source.lookups.store(warehouse),
+    )
+    build.extend_star(warehouse, book, accounts, source.lookups)
     return warehouse
 
 
-def _two_builds(source: Exports) -> Iterator[tuple[datetime, Scorebook]]:
-    yield MORNING_BUILD, Scorebook.of(source, through=MORNING_BUILD)
-    yield LAST_RUN, Scorebook.of(source)
+def build_twice(source: Exports) -> tuple[Warehouse, Scorebook]:
+    """Dimensions and fact after a morning and a night build, and the scorebook of the latter."""
+
+    def prepare(built_at: datetime) -> Scorebook:
+        book = Scorebook.of(source, TWO_BUILDS[built_at])
+        pitches = materialize(book.pitches.select("situation_id", *PITCH_INPUTS))
+        return build.as_built(replace(book, pitches=pitches), built_at)
+
+    warehouse, books = Warehouse.scratch(source.spark), run_each(source.spark, prepare, TWO_BUILDS)
+    for book, accounts in zip(books.values(), _accounts_of_two_builds(source)):
+        build.extend_star(warehouse, book, accounts, source.lookups)
+    return warehouse, books[LAST_RUN]
 
 
 def _accounts_of_two_builds(source: Exports) -> Iterator[DataFrame]:
@@ -261,10 +287,13 @@ def _accounts_of_two_builds(source: Exports) -> Iterator[DataFrame]:
 
 
 def _dimension_after_two_builds(source: Exports, dimension: Dimension) -> DataFrame:
+    def members_at(built_at: datetime) -> DataFrame:
+        turns = Scorebook.of(source, TWO_BUILDS[built_at]).played_turns
+        return materialize(dimension.members(turns.withColumn("built_at", moment(built_at))))
+
     warehouse = Warehouse.scratch(source.spark)
-    for built_at, book in _two_builds(source):
-        turns = book.played_turns.withColumn("built_at", moment(built_at))
-        build.extend_dimension(warehouse, dimension, turns, built_at)
+    for members in run_each(source.spark, members_at, TWO_BUILDS).values():
+        build.add_members(warehouse, dimension, members)
     return warehouse.read(dimension.table).drop("created_by", "updated_by")
 
 

@@ -9,11 +9,13 @@ WITH resolved AS (
         THEN f.batter_key END AS batter_key)
     FROM first_fact f JOIN plays ON id = pitching_id
 ), candidates AS (
-    SELECT 1 AS choice, * FROM fact_incremental UNION ALL BY NAME SELECT 2 AS choice, * FROM resolved
+    SELECT 1 AS choice, * FROM fact_incremental
+    UNION ALL BY NAME SELECT 2 AS choice, * FROM resolved
 ), repaired_keys AS (
     SELECT pitching_id, arg_min(COLUMNS('_key$'), choice) FROM candidates GROUP BY pitching_id
 ), filled_before AS (
-    SELECT pitching_id, list_count([UNPACK(COLUMNS('_key$')::VARCHAR)]) AS before FROM fact_incremental
+    SELECT pitching_id, list_count([UNPACK(COLUMNS('_key$')::VARCHAR)]) AS before
+    FROM fact_incremental
 ), filled_after AS (
     SELECT *, list_count([UNPACK(COLUMNS('_key$')::VARCHAR)]) AS after FROM repaired_keys
 )

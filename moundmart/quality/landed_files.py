@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moundmart.functions.json_items import KINDS, item_ids, item_kinds
 from moundmart.operators.joins import skew_join
+from moundmart.operators.sizes import spread
 from moundmart.sources.folders import materialize
 from moundmart.sources.landed_files import file_status
 
@@ -16,9 +17,9 @@ BATCH = ["table_name", "export_hour"]
 def file_report(files: DataFrame) -> DataFrame:
     """Each file's status, its number of items, and how many lack or repeat a text id.
 
-    Everything is counted within the file's row, so nothing is shuffled.
+    Everything is counted within the file's row, so nothing is grouped.
     """
-    parsed = files.withColumn("ids", item_ids("body"))
+    parsed = spread(files).withColumn("ids", item_ids("body"))
     ids = F.coalesce("ids", F.array())
     text_ids = F.array_compact(ids)
     counts = {
@@ -62,7 +63,7 @@ def schema_drift(files: DataFrame) -> DataFrame:
 
 def _field_counts(files: DataFrame) -> DataFrame:
     """In how many items each field is `present`, and as what. A null name counts the items."""
-    items = files.select(*BATCH, F.explode(item_kinds("body")).alias("kinds"))
+    items = spread(files).select(*BATCH, F.explode(item_kinds("body")).alias("kinds"))
     entries = F.array_append(F.map_entries("kinds"), F.lit(None))
     fields = items.select(*BATCH, F.inline(entries).alias("field_name", "kind"))
     return fields.groupBy(*BATCH, "field_name").agg(

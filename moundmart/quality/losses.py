@@ -11,6 +11,7 @@ from moundmart.functions.lists import all_filled, names_where
 from moundmart.functions.times import year_and_month
 from moundmart.operators.frames import stacked, union_named
 from moundmart.operators.joins import skew_join
+from moundmart.operators.versions import distinct_deliveries
 from moundmart.quality.checks import completeness
 from moundmart.session import run_together
 from moundmart.sources.folders import materialize
@@ -18,6 +19,7 @@ from moundmart.sources.lookups import LOOKUPS, PITCH_LOOKUPS, TURN_LOOKUPS, Look
 from moundmart.sources.schemas import GAMES, PITCHES, SITUATIONS
 from moundmart.star.events import Scorebook
 from moundmart.star.mart import MART_KEYS
+from moundmart.star.timeline import events_by_hour
 
 
 def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -57,6 +59,32 @@ def _unless_played(parents: DataFrame, children: DataFrame) -> DataFrame:
     return parents.join(played, "id", "left").withColumn("reason", reason).drop("played")
 
 
+def waits_for_parents(deliveries: Mapping[str, DataFrame]) -> DataFrame:
+    """Per export: its new pitches, and how many become an event at once, later or never.
+
+    The longest wait tells how far back a build has to look for pitches that it lacks.
+    """
+    versions = {table: distinct_deliveries(rows) for table, rows in deliveries.items()}
+    states = events_by_hour(versions).select("id", "built_at")
+    waited = F.col("first_event") - F.col("export_hour")
+    return (
+        deliveries[PITCHES]
+        .select("id", "export_hour")
+        .unionByName(states, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.min("export_hour").alias("export_hour"), F.min("built_at").alias("first_event"))
+        .withColumn("hours", waited.cast("long") / 3600)
+        .groupBy("export_hour")
+        .agg(
+            F.count("*").alias("pitches"),
+            F.count_if(F.col("hours") == 0).alias("at_once"),
+            F.count_if(F.col("hours") > 0).alias("later"),
+            F.count_if(F.isnull("hours")).alias("never"),
+            F.max("hours").alias("longest_wait_hours"),
+        )
+    )
+
+
 def unmatched_codes(book: Scorebook, lookups: Lookups) -> DataFrame:
     """The codes in events that no lookup knows, with the pitches and owners that use them."""
 

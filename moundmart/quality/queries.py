@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moundmart.operators.frames import union_named
-from moundmart.plans.queries import build_twice
+from moundmart.plans.queries import build_once, build_twice
 from moundmart.quality import checks, landed_files, losses, raw_profiles, scoring
 from moundmart.sources.exports import Exports
 from moundmart.sources.schemas import FILE_ARCHIVE, PITCHES, PLAY_TABLES, SITUATIONS
@@ -17,7 +17,13 @@ from moundmart.star.players import key_collisions
 
 def key_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight uniqueness and not-null tests on the stored tables after two builds."""
-    return checks.stored_key_checks(build_twice(Exports(spark, data_dir)))
+    warehouse, _ = build_twice(Exports(spark, data_dir))
+    return checks.stored_key_checks(warehouse)
+
+
+def relationship_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of the stored fact's eleven keys, the rows that find no member or several."""
+    return checks.relationship_checks(build_once(Exports(spark, data_dir)))
 
 
 def completeness_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +50,15 @@ def orphan_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.orphans({table: source.current(table) for table in PLAY_TABLES})
 
 
+def event_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each export's new pitches wait for their situation and game."""
+    return losses.waits_for_parents(Exports(spark, data_dir).tables(PLAY_TABLES))
+
+
 def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes in pitch events that no lookup knows."""
     source = Exports(spark, data_dir)
-    return losses.unmatched_codes(Scorebook.of(source), source.lookups())
+    return losses.unmatched_codes(Scorebook.of(source), source.lookups)
 
 
 def landing_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +105,11 @@ def pitch_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.disordered_turns(Scorebook.of(Exports(spark, data_dir)))
 
 
+def duplicate_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pitches that were saved again under another id, and the id to keep."""
+    return scoring.pitches_saved_twice(Scorebook.of(Exports(spark, data_dir)))
+
+
 def surrogate_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different players who share a surrogate key."""
     return key_collisions(Scorebook.of(Exports(spark, data_dir)).played_turns)

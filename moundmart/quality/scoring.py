@@ -1,4 +1,4 @@
-"""Reports on slips in the scoring itself: pitch numbers and player names."""
+"""Reports on slips in the scoring itself: pitch numbers, doubled pitches and names."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moundmart.functions.names import plain_name
+from moundmart.operators.joins import skew_join
 from moundmart.star.events import PITCH_ORDER, Scorebook
 from moundmart.star.players import players
 
@@ -41,6 +42,22 @@ def disordered_turns(book: Scorebook) -> DataFrame:
     )
 
 
+def pitches_saved_twice(book: Scorebook) -> DataFrame:
+    """Numbered pitches that equal another one of their turn in all but id and save time.
+
+    Each of them counts again in every report. `kept_id` is the least id among the copies.
+    """
+    pitches = book.pitches.where("sequence >= 1").drop("updated_at")
+    content = pitches.drop("id").columns
+    repeated = (
+        pitches.groupBy(*content)
+        .agg(F.min("id").alias("kept_id"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    copies = skew_join(pitches, repeated, content, null_safe=content).where("id <> kept_id")
+    return copies.selectExpr("id AS pitching_id", "situation_id", "sequence", "kept_id", "copies")
+
+
 def name_variants(book: Scorebook) -> DataFrame:
     """Spellings within a team that differ only in case, width or spacing, and the commonest one."""
     team = ["role", "owner", "team"]

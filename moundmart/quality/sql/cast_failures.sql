@@ -1,7 +1,8 @@
 -- uses: current_situations, current_pitches, spelled_numbers
 WITH fields AS (
     SELECT 'situations' AS table_name, unnest([
-        'inning', 'outCounts', 'runner', 'firstAttackTeamScore', 'secondAttackTeamScore']) AS field_name
+        'inning', 'outCounts', 'runner', 'firstAttackTeamScore', 'secondAttackTeamScore'])
+            AS field_name
     UNION ALL SELECT 'pitches', unnest([
         'strikes', 'balls', 'sequence', 'speed', 'pitchXPosition', 'pitchYPosition'])
 ), cells AS (

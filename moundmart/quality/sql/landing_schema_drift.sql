@@ -10,7 +10,8 @@ WITH fields AS (
     WHERE export_hour = (SELECT min(export_hour) FROM batches WHERE table_name = f.table_name)
 ), listed AS (
     SELECT table_name, export_hour, field_name FROM fields
-    UNION SELECT table_name, export_hour, field_name FROM batches JOIN first_fields USING (table_name)
+    UNION SELECT table_name, export_hour, field_name
+    FROM batches JOIN first_fields USING (table_name)
 )
 SELECT table_name, export_hour, field_name,
        (table_name, field_name) IN (SELECT (table_name, field_name) FROM first_fields) AS in_first,

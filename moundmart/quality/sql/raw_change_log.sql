@@ -18,5 +18,6 @@ WITH versions AS (
 SELECT table_name, id, export_hour,
        CASE WHEN is_first THEN 'insert' WHEN bool_or(differs) THEN 'update'
             ELSE 'unchanged' END AS change,
-       coalesce(string_agg(name, ',' ORDER BY name) FILTER (differs), '') AS changed_fields, reverted
+       coalesce(string_agg(name, ',' ORDER BY name) FILTER (differs), '') AS changed_fields,
+       reverted
 FROM compared GROUP BY table_name, id, export_hour, is_first, reverted

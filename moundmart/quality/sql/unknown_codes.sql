@@ -1,7 +1,8 @@
 -- uses: coded_versions
 WITH events AS (FROM coded_versions WHERE is_current),
 misses(lookup_name, code_1, code_2, owner) AS (
-    SELECT 'half_innings', inning::VARCHAR, top_or_bottom, owner FROM events WHERE inning_key IS NULL
+    SELECT 'half_innings', inning::VARCHAR, top_or_bottom, owner
+    FROM events WHERE inning_key IS NULL
     UNION ALL SELECT 'out_states', out_counts::VARCHAR, NULL, owner
     FROM events WHERE out_count_key IS NULL
     UNION ALL SELECT 'ball_counts', strikes::VARCHAR, balls::VARCHAR, owner

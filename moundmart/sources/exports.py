@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +45,7 @@ class Exports:
         rows = self.read(table, through)
         return current_rows(last_export(rows) if table == ACCOUNTS else rows)
 
+    @cached_property
     def lookups(self) -> Lookups:
         return Lookups(self.spark, lambda lookup: self.read(lookup.name))
 

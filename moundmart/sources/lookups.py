@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundmart.operators.joins import estimated_bytes, skew_join
+from moundmart.operators.joins import skew_join
+from moundmart.operators.sizes import estimated_bytes
 from moundmart.session import run_each
 from moundmart.sources.warehouse import TableSpec, Warehouse
 
@@ -160,7 +162,8 @@ class Lookups:
 
     def __init__(self, spark: SparkSession, read: Callable[[Lookup], DataFrame]):
         self._spark = spark
-        self.read = read
+        self.read = cache(read)
+        self._by_code = cache(lambda lookup: _by_code(lookup, self.read(lookup)))
 
     @classmethod
     def from_csv(cls, spark: SparkSession, folder: str) -> Lookups:
@@ -186,17 +189,20 @@ class Lookups:
         doubled.
         """
         for lookup in wanted:
-            rows, on = self.read(lookup), list(lookup.codes.values())
-            if estimated_bytes(rows) <= BROADCAST_BYTES:
-                events = events.join(F.broadcast(_by_code(lookup, rows.coalesce(1))), on, "left")
+            (members, is_small), on = self._by_code(lookup), list(lookup.codes.values())
+            if is_small:
+                events = events.join(F.broadcast(members), on, "left")
             else:
-                events = skew_join(events, _by_code(lookup, rows), on, "left")
+                events = skew_join(events, members, on, "left")
         return events
 
 
-def _by_code(lookup: Lookup, rows: DataFrame) -> DataFrame:
-    """One member per code, with the code under the names that it has in an event."""
-    member = [F.min(lookup.key).alias(lookup.key)]
+def _by_code(lookup: Lookup, rows: DataFrame) -> tuple[DataFrame, bool]:
+    """One member per code, which is named as in an event, and whether they may be broadcast."""
+    is_small = estimated_bytes(rows) <= BROADCAST_BYTES
+    codes = (F.expr(f"{own} AS {in_event}") for own, in_event in lookup.codes.items())
+    member = [f"min({lookup.key}) AS {lookup.key}"]
     if lookup.label:
-        member.append(F.min_by(lookup.label, lookup.key).alias(lookup.label))
-    return rows.withColumnsRenamed(dict(lookup.codes)).groupBy(*lookup.codes.values()).agg(*member)
+        member.append(f"min_by({lookup.label}, {lookup.key}) AS {lookup.label}")
+    by_code = (rows.coalesce(1) if is_small else rows).groupBy(*codes)
+    return by_code.agg(*map(F.expr, member)), is_small

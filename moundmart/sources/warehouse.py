@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moundmart.functions.quoting import identifier, literal
-from moundmart.operators.joins import estimated_bytes, matching, possibly_matching
+from moundmart.operators.joins import matching, possibly_matching
+from moundmart.operators.sizes import SCAN_SPLIT_BYTES, estimated_bytes
 from moundmart.operators.upserts import DELETED
 from moundmart.sources.folders import absolute, matching_paths, scratch_folder
 
@@ -146,8 +147,8 @@ class StoredTable:
         written = self._spark.sql(self._rows_of(live))
         if estimated_bytes(written) > LARGE_TABLE_BYTES:
             written = possibly_matching(written, keys)
-        if merges := _merges(live):
-            later = self._spark.sql(self._rows_of(merges)).alias("later")
+        if _merges(live):
+            later = self._spark.sql(self._rows_of(live, MERGE)).alias("later")
             written = written.alias("written").join(later, F.expr(self._is_replaced()), "left_anti")
         return written.where(f"{DELETED} IS NOT TRUE").drop(DELETED, LOAD)
 
@@ -184,8 +185,9 @@ class StoredTable:
             self.compact()
 
     def compact(self) -> None:
-        """Rewrite the current rows as one load, so that readers have no upserts to resolve."""
-        self.overwrite(self.read())
+        """Rewrite the current rows as one load of full-sized files, with no upserts to resolve."""
+        rows = self.read()
+        self.overwrite(rows.coalesce(estimated_bytes(rows) // SCAN_SPLIT_BYTES + 1))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current rows do not need. Removing them is left to their owner."""
@@ -204,17 +206,18 @@ class StoredTable:
         start = max((at for at, load in enumerate(loads) if load.mode == FULL), default=0)
         return loads[start:]
 
-    def _rows_of(self, loads: list[Load]) -> str:
-        labels = ", ".join(literal(load.label) for load in loads) or "NULL"
-        return f"SELECT * FROM {self._catalog_name} WHERE {LOAD} IN ({labels})"
+    def _rows_of(self, loads: list[Load], mode: str = "%") -> str:
+        """A query for the rows of consecutive loads, or of those among them with one mode."""
+        first, last = (loads[0].label, loads[-1].label) if loads else ("", "")
+        wanted = f"{LOAD} BETWEEN '{first}' AND '{last}' AND {LOAD} LIKE '%-{mode}'"
+        return f"SELECT * FROM {self._catalog_name} WHERE {wanted}"
 
     def _compaction_is_due(self) -> bool:
-        def size(loads: list[Load]) -> int:
-            return estimated_bytes(self._spark.sql(self._rows_of(loads)))
-
         live = self._live()
-        merges = _merges(live)
-        return len(merges) >= COMPACT_AFTER_LOADS and size(merges) >= COMPACT_AT_SHARE * size(live)
+        if _merges(live) < COMPACT_AFTER_LOADS:
+            return False
+        merged = estimated_bytes(self._spark.sql(self._rows_of(live, MERGE)))
+        return merged >= COMPACT_AT_SHARE * estimated_bytes(self._spark.sql(self._rows_of(live)))
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         if mode != FULL and _types(rows.schema) != _types(self.schema):
@@ -256,7 +259,7 @@ class StoredTable:
         if not _merges(live):
             return query
         return f"""{query}
-            LEFT ANTI JOIN ({self._rows_of(_merges(live))}) AS later ON {self._is_replaced()}
+            LEFT ANTI JOIN ({self._rows_of(live, MERGE)}) AS later ON {self._is_replaced()}
             WHERE {DELETED} IS NOT TRUE"""
 
     def _is_replaced(self) -> str:
@@ -264,8 +267,8 @@ class StoredTable:
         return f"{same_key} AND written.{LOAD} < later.{LOAD}"
 
 
-def _merges(loads: list[Load]) -> list[Load]:
-    return [load for load in loads if load.mode == MERGE]
+def _merges(loads: list[Load]) -> int:
+    return sum(load.mode == MERGE for load in loads)
 
 
 def _types(schema: StructType) -> dict[str, str]:

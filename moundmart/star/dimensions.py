@@ -13,7 +13,6 @@ from moundmart.functions.keys import surrogate_key
 from moundmart.functions.lists import all_filled
 from moundmart.functions.times import day_key, moment, month_of, year_of
 from moundmart.operators.joins import skew_join
-from moundmart.operators.upserts import new_rows
 from moundmart.sources.warehouse import TableSpec
 from moundmart.star.events import IDENTITIES
 
@@ -24,16 +23,16 @@ AUTHOR = "moundmart"
 OPTIONAL_HANDS = ("throw",)
 
 
-def audit_columns(created_at: Column, updated_at: Column) -> dict[str, Column]:
+def audit_columns(created_at: Column, updated_at: Column) -> list[Column]:
     """The columns with which every dimension ends."""
     author = F.lit(AUTHOR)
-    return {
-        "is_missing": F.lit("NO"),
-        "created_at": created_at,
-        "created_by": author,
-        "updated_at": updated_at,
-        "updated_by": author,
-    }
+    return [
+        F.lit("NO").alias("is_missing"),
+        created_at.alias("created_at"),
+        author.alias("created_by"),
+        updated_at.alias("updated_at"),
+        author.alias("updated_by"),
+    ]
 
 
 @dataclass(frozen=True, eq=False)
@@ -58,29 +57,33 @@ class Dimension:
     def turn_columns(self) -> list[str]:
         return list(self.identity.values())
 
-    def additions(
-        self, stored: DataFrame | None, turns: DataFrame, first_build: datetime
-    ) -> DataFrame:
-        """The rows that one build, or a series of builds, adds to the stored dimension.
-
-        A turn's `built_at` is the build that sees it, and `first_build` is the earliest of the
-        series. Members that share a key all stay if they arrive in the same build; those of a
-        later build are not added. Only the very first build stores members without a key.
-        """
+    def members(self, turns: DataFrame) -> DataFrame:
+        """The members that occur in the turns, each created at its turns' least `built_at`."""
         built_at = F.col("built_at")
         seen = turns.groupBy(*self.turn_columns).agg(F.min(built_at).alias("built_at"))
-        members = seen.select(
+        return seen.select(
             self.key_rule(*self.turn_columns).alias(self.key),
             *(F.col(in_turn).alias(name) for name, in_turn in self.identity.items()),
             *(rule(*self.turn_columns).alias(name) for name, rule in self.derived.items()),
-            built_at,
-        ).where(F.isnotnull(self.key) | (built_at == moment(first_build)))
+            *audit_columns(built_at, built_at),
+        )
+
+    def first_arrivals(self, members: DataFrame, first_build: datetime) -> DataFrame:
+        """Of the members that a series of builds sees, those that it would store build by build.
+
+        Members that share a key all stay if they arrive in the same build; those of a later build
+        are not added. Only the very first build stores members without a key.
+        """
+        created_at = F.col("created_at")
         # Members without a key share nothing, so each of them gets a window of its own.
         keyless = F.when(F.isnull(self.key), F.struct(*self.identity))
-        key_arrival = F.min(built_at).over(Window.partitionBy(self.key, keyless))
-        first = members.withColumn("key_arrival", key_arrival).where("built_at = key_arrival")
-        rows = first.withColumns(audit_columns(built_at, built_at)).drop("built_at", "key_arrival")
-        return new_rows(stored, rows, self.key)
+        same_key = Window.partitionBy(self.key, keyless)
+        return (
+            members.where(F.isnotnull(self.key) | (created_at == moment(first_build)))
+            .withColumn("key_arrival", F.min(created_at).over(same_key))
+            .where("created_at = key_arrival")
+            .drop("key_arrival")
+        )
 
     def with_key(
         self,

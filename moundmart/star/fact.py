@@ -33,6 +33,15 @@ KEYS = """
 """.split()
 MEASURES = ["speed", "pitch_x_position", "pitch_y_position", "title"]
 
+# The event columns that the fact and its dimensions are made from.
+TURN_INPUTS = """
+    owner date pitcher throw team_for_pitcher batter bat team_for_batter inning top_or_bottom
+    out_counts runner title
+""".split()
+PITCH_INPUTS = """
+    id strikes balls sequence breaking_ball pitch_result speed pitch_x_position pitch_y_position
+""".split()
+
 
 @dataclass(frozen=True)
 class Dimensions:
@@ -51,7 +60,7 @@ class Dimensions:
     @classmethod
     def of(cls, exports: Exports) -> Dimensions:
         """The dimensions of a first build over all exports."""
-        return cls(exports.lookups(), current_owners(exports))
+        return cls(exports.lookups, current_owners(exports))
 
     def with_turn_keys(
         self, turns: DataFrame, optional_hands: Collection[str] = OPTIONAL_HANDS

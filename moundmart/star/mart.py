@@ -17,7 +17,7 @@ from moundmart.sources.lookups import LOOKUPS, PITCH_LOOKUPS
 from moundmart.sources.warehouse import TableSpec, Warehouse
 from moundmart.star.dimensions import PLAYER_DIMENSIONS
 from moundmart.star.events import Scorebook
-from moundmart.star.fact import FACT, Dimensions
+from moundmart.star.fact import FACT, TURN_INPUTS, Dimensions
 from moundmart.star.owners import OWNERS
 from moundmart.star.players import PLAYER, key_collisions
 
@@ -92,7 +92,7 @@ def turn_yields(book: Scorebook, dimensions: Dimensions) -> DataFrame:
         .groupBy("situation_id")
         .agg(F.count("*").alias("pitches"), F.count_if(all_filled(_PITCH_KEYS)).alias("coded"))
     )
-    played = materialize(book.in_turns(counts).drop("situation_id", "game_id", "title"))
+    played = materialize(book.in_turns(counts).select(*TURN_INPUTS, "pitches", "coded"))
     sharing = materialize(key_collisions(played).select("role", "player_key", "players").distinct())
     turns = dimensions.with_turn_keys(played)
     for role, dimension in PLAYER_DIMENSIONS.items():

@@ -31,7 +31,7 @@ def sightings(accounts: DataFrame) -> DataFrame:
 def owner_rows(versions: DataFrame) -> DataFrame:
     """Versions in the shape of the dimension."""
     audit = audit_columns(F.col("valid_from"), F.coalesce("valid_to", "valid_from"))
-    return _with_key(versions).select(*VERSION_COLUMNS).withColumns(audit)
+    return _with_key(versions).select(*VERSION_COLUMNS, *audit)
 
 
 def owner_changes(history: DataFrame | None, accounts: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ SELECT id AS pitching_id,
        coalesce(pitching_result_key, 0) AS pitching_result_key,
        coalesce(pitching_number_key, 0) AS pitching_number_key,
        (7 - list_count([e.pitching_type_key, e.inning_key, e.count_key, e.out_count_key,
-                        e.runner_key, e.pitching_result_key, e.pitching_number_key]))::INT AS defaulted
+                        e.runner_key, e.pitching_result_key, e.pitching_number_key]))::INT
+                            AS defaulted
 FROM coded_versions e LEFT JOIN owner_versions ON owner_id = owner AND valid_to IS NULL
 WHERE is_current

@@ -24,7 +24,7 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_raw_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw pitches after a stream of repeats, corrections and late deliveries."""
     warehouse = Warehouse.scratch(spark)
-    raw.upsert_deliveries(Exports(spark, data_dir).stream(PITCHES), warehouse, PITCHES)
+    raw.upsert_deliveries(PITCHES, Exports(spark, data_dir).stream(PITCHES), warehouse)
     return warehouse.read(raw_table(PITCHES))
 
 

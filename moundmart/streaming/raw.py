@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moundmart.operators.cleaning import clean, kept_fields
+from moundmart.operators.sizes import spread
 from moundmart.operators.upserts import differences
 from moundmart.operators.versions import current_rows
 from moundmart.plans.build import stored_book
@@ -26,7 +27,7 @@ LIVE_EVENTS = TableSpec("live_pitch_events", "raw", key=("id",))
 
 
 def upsert_deliveries(
-    deliveries: DataFrame, warehouse: Warehouse, table: str, every: str | None = None
+    table: str, deliveries: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> None:
     """Keep each id's row of the last export in the raw table, whenever that row arrives."""
     upsert = partial(keep_greatest, warehouse.table(raw_table(table)), order=["export_hour"])
@@ -49,7 +50,7 @@ def ingest_files(files: DataFrame, warehouse: Warehouse, every: str | None = Non
         keep_greatest(warehouse.table(raw_table(table)), own.select(*fields, *order), order)
 
     def apply_batch(batch: DataFrame) -> None:
-        items = file_items(batch, lower_case=False).persist()
+        items = file_items(spread(batch), lower_case=False).persist()
         try:
             run_together(
                 warehouse.spark,

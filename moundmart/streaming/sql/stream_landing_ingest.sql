@@ -1,5 +1,6 @@
 -- uses: landed_items
-SELECT table_name, item ->> 'id' AS id, item ->> 'owner' AS owner, item ->> 'updatedAt' AS updated_at,
+SELECT table_name, item ->> 'id' AS id, item ->> 'owner' AS owner,
+       item ->> 'updatedAt' AS updated_at,
        export_hour, file_id
 FROM landed_items
 WHERE table_name IN ('games', 'situations', 'pitches') AND json_type(item, '$.id') = 'VARCHAR'

@@ -6,5 +6,6 @@ WITH marked AS (
     FROM pitch_saves WHERE owner IS NOT NULL
 )
 SELECT owner, min(saved_at) AS first_save, max(saved_at) AS last_save, count(*) AS saves
-FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY owner ORDER BY saved_at) AS run FROM marked)
+FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY owner ORDER BY saved_at) AS run
+      FROM marked)
 GROUP BY owner, run

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from moundmart import expected
 from moundmart.sources.lookups import LOOKUPS
 from moundmart.sources.schemas import FILE_ARCHIVE, SOURCE_TABLES
+from moundmart.sources.warehouse import Warehouse
 
 TABLES = (*SOURCE_TABLES, FILE_ARCHIVE, *(lookup.name for lookup in LOOKUPS))
 
@@ -49,7 +51,7 @@ def _same(left: object, right: object) -> bool:
 
 def assert_same_table(result: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
     """The same columns and types, and the same rows in any order."""
-    result, wanted = (each.toArrow() if isinstance(each, DataFrame) else each for each in (result, wanted))
+    result, wanted = (t.toArrow() if isinstance(t, DataFrame) else t for t in (result, wanted))
     assert result.schema.names == wanted.schema.names
     assert result.schema.types == wanted.schema.types
     for row, wanted_row in zip(_sorted_rows(result), _sorted_rows(wanted)):
@@ -61,3 +63,17 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in a fixed order with nulls first."""
     rows = map(tuple, (result.selectExpr(*columns) if columns else result).collect())
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def layer_of(warehouse: Warehouse, name: str) -> str:
+    """The layer tag of a table or view in the catalog."""
+    tag = warehouse.spark.sql(f"SHOW TBLPROPERTIES {warehouse.qualified(name)} ('layer')")
+    return tag.first().value
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def md5(text: str) -> str:
+    return hashlib.md5(text.encode()).hexdigest()

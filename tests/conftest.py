@@ -1,14 +1,18 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
 
+from moundmart.catalogue import QUERIES
 from moundmart.session import get_session
 from moundmart.sources.landing import LandingZone
 from moundmart.sources.warehouse import Warehouse
 from tests import samples
+from tests.odd_rows import OddRows
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -19,14 +23,42 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
     }
     return get_session("local[*]", settings)
 
 
+@pytest.fixture(scope="session")
+def pool():
+    """Small Spark jobs mostly wait for their planning, so the tests run several at once."""
+    with ThreadPoolExecutor(6) as threads:
+        yield threads
+        threads.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session")
+def start(spark, pool):
+    """Start a query on a folder, at most once. The future gives an Arrow table."""
+
+    @cache
+    def submit(name: str, folder: str) -> Future:
+        return pool.submit(lambda: QUERIES[name](spark, folder).toArrow())
+
+    return submit
+
+
+@pytest.fixture(scope="session")
+def answer(start):
+    """A query's result on a folder, in pandas."""
+    return lambda name, folder: start(name, folder).result().to_pandas()
+
+
 @pytest.fixture(scope="session")
 def season() -> str:
     """A folder of realistic tables."""
@@ -35,7 +67,7 @@ def season() -> str:
 
 @pytest.fixture(scope="session")
 def odd_rows():
-    return samples.OddRows(seed=1).tables()
+    return OddRows(seed=1).tables()
 
 
 @pytest.fixture(scope="session")
@@ -67,9 +99,12 @@ def configure(spark):
 
     def change(settings: dict[str, str]) -> None:
         for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

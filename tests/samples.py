@@ -1,12 +1,10 @@
-"""Small tables for the tests. All names, addresses and corrupted files here are made up."""
+"""Small tables for the tests. All names and addresses here are made up."""
 
 from __future__ import annotations
 
-import json
-import random
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
-from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -18,9 +16,7 @@ from pyspark.sql.types import StructType
 from moundmart.functions.results import OUTCOMES
 from moundmart.sources.exports import TABLE_SCHEMAS
 from moundmart.sources.lookups import LOOKUPS
-from moundmart.sources.schemas import ACCOUNTS, FILE_ARCHIVE, GAMES, PITCHES, SITUATIONS
 
-NAN, INF = float("nan"), float("inf")
 TYPES = ["fastball", "sweeper", "hook"]
 ENDINGS = [code for codes in OUTCOMES.values() for code in codes]
 RESULTS = ["calledBall", "calledStrike", "missedSwing", "foulBall", *ENDINGS]
@@ -38,34 +34,39 @@ def saved(at: datetime) -> str:
 
 
 def game(id: str, at: float = 0, **fields) -> dict:
-    usual = {"owner": "ann", "firstAttackTeam": "Owls", "secondAttackTeam": "Elks", "date": "2024-08-01"}
-    return {"id": id, **usual, **fields, "export_hour": hour(at)}
+    teams = {"firstAttackTeam": "Owls", "secondAttackTeam": "Elks"}
+    return _item(id, at, {"owner": "ann", "date": "2024-08-01"} | teams | fields)
 
 
 def situation(id: str, game_id: str | None, at: float = 0, **fields) -> dict:
     players = {"pitcher": "Pat", "throw": "right", "batter": "Bo", "bat": "left"}
     state = {"topOrBottom": "top", "inning": 1.0, "outCounts": 0.0, "runner": "0"}
-    return {"id": id, "gameId": game_id, **players, **state, **fields, "export_hour": hour(at)}
+    return _item(id, at, {"gameId": game_id} | players | state | fields)
 
 
 def pitch(id: str, situation_id: str | None, at: float = 0, **fields) -> dict:
     thrown = {"breakingBall": "fastball", "pitchResult": "calledBall", "speed": "120"}
     count = {"strikes": 0.0, "balls": 0.0, "sequence": 1.0}
-    return {"id": id, "situationId": situation_id, **thrown, **count, **fields, "export_hour": hour(at)}
+    return _item(id, at, {"situationId": situation_id} | thrown | count | fields)
 
 
 def account(id: str, at: float = 0, **fields) -> dict:
     usual = {"owner": "ann", "username": "ann", "email": "ann@example.invalid"}
-    return {"id": id, **usual, **fields, "export_hour": hour(at)}
+    return _item(id, at, usual | fields)
+
+
+def _item(id: str, at: float, fields: dict) -> dict:
+    return {"id": id, **fields, "export_hour": hour(at)}
 
 
 def lookups() -> dict[str, Rows]:
     """The seven lookups; the first member of each is the no-data one."""
     halves = {"top": "▲, away", "bottom": '▼ "home"'}
+    innings = [(inning, halves[half], half) for inning, half in product(range(1, 10), halves)]
     members = {
-        "half_innings": [(0, "none", None), *((n, halves[h], h) for n in range(1, 10) for h in halves)],
+        "half_innings": [(0, "none", None), *innings],
         "out_states": [(outs,) for outs in range(-1, 4)],
-        "ball_counts": [(-1, -1), *((strikes, balls) for strikes in range(3) for balls in range(4))],
+        "ball_counts": [(-1, -1), *product(range(3), range(4))],
         "pitch_numbers": [(number,) for number in range(19)],
         "runner_states": [(code, f"bases {code:03b}") for code in (8, *range(8))],
         "pitch_types": [(code.title(), n, code) for n, code in enumerate(["unrecorded", *TYPES])],
@@ -81,12 +82,19 @@ def lookups() -> dict[str, Rows]:
     }
 
 
-def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name])))
+def arrow_table(schema: str, rows: Iterable[dict]) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema)))
+
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """Tuples as a frame that needs no Python worker to be read."""
+    names = StructType.fromDDL(schema).names
+    table = arrow_table(schema, (dict(zip(names, row)) for row in rows))
+    return spark.createDataFrame(table, schema)
 
-def frame(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
-    return spark.createDataFrame(arrow_table(name, rows), TABLE_SCHEMAS[name])
+
+def deliveries(spark: SparkSession, table: str, *rows: dict) -> DataFrame:
+    return spark.createDataFrame(arrow_table(TABLE_SCHEMAS[table], rows), TABLE_SCHEMAS[table])
 
 
 def deliver(folder: Path, tables: Mapping[str, Rows]) -> str:
@@ -94,139 +102,11 @@ def deliver(folder: Path, tables: Mapping[str, Rows]) -> str:
     for name, rows in tables.items():
         files = folder / f"{name}.parquet"
         files.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), files / f"{len(list(files.iterdir()))}.parquet")
+        number = len(list(files.iterdir()))
+        pq.write_table(arrow_table(TABLE_SCHEMAS[name], rows), files / f"{number}.parquet")
     return str(folder)
 
 
 def write_tables(folder: Path, **tables: Rows) -> str:
     """A complete folder of tables: the given ones, the lookups, and all others empty."""
     return deliver(folder, dict.fromkeys(TABLE_SCHEMAS, []) | lookups() | tables)
-
-
-class OddRows:
-    """Random exports over very few values, so that rare cases and their combinations are common."""
-
-    OWNERS = ["ann", "bob", "cy", "dee", "ann||Pat"]
-    NAMES = ["Pat", "Bo", "Kim Lee", "カイ ソラ"]
-    ODD_NAMES = [None, "", "?", "left", "right", "PAT ", "Ｐａｔ", "Pát", "ｶｲ　ｿﾗ", "Bo||left", " "]
-    ODD_NUMBERS = [None, NAN, INF, -INF, -1.0, -0.5, 2.9, 19.0, 2147483647.5, 2147483648.0, -2147483648.9]
-    ODD_TEXTS = [
-        *(None, "", " ", "n/a", "NaN", "Infinity", "0x10", "1d", "１２", "3\n", "\t3", "1 2", "."),
-        *(" 3 ", "+3", "3.", ".5", "-1.5", "1.2e2", "1E-2", "99999999999", "1e999", "-2147483648"),
-    ]
-    ODD_DAYS = [None, "", "2024/05/19", "2023-02-29", "2024-8-1", "2024-08-01 ", "2024-08-01T00:00", "2024"]
-    ODD_TIMES = [None, "", "2024-08-10T05:00:00Z", "2024-02-30T05:00:00.000Z", "2024-08-10T24:00:00.000Z", "zzz"]
-
-    def __init__(self, seed: int):
-        self.random = random.Random(seed)
-
-    def pick(self, usual: Iterable, odd: Iterable = (None,), odds: float = 0.08):
-        return self.random.choice(list(odd if self.random.random() < odds else usual))
-
-    def number(self, *limits: int) -> float | None:
-        return self.pick(map(float, range(*limits)), self.ODD_NUMBERS, 0.04)
-
-    def game(self) -> dict:
-        teams = (["Owls", "Elks"], [None, "", "left||Owls", "left"], 0.25)
-        return {
-            "firstAttackTeam": self.pick(*teams),
-            "secondAttackTeam": self.pick(*teams),
-            "date": self.pick(["2023-12-31", "2024-02-29", *(f"2024-08-0{n}" for n in (1, 2, 7, 8))], self.ODD_DAYS, 0.2),
-            "firstAttackMember": self.pick([[{"battingOrder": 1.0, "name": "Bo"}], [], None]),
-            "pk": "g#1",
-        }
-
-    def situation(self) -> dict:
-        hands = (["left", "right"], [None, None, "", "Right"], 0.2)
-        return {
-            "gameId": self.pick((f"g{n}" for n in range(16)), [None, ""]),
-            "pitcher": self.pick(self.NAMES[:2], self.ODD_NAMES, 0.3),
-            "throw": self.pick(*hands),
-            "batter": self.pick(self.NAMES, self.ODD_NAMES, 0.3),
-            "bat": self.pick(*hands),
-            "topOrBottom": self.pick(["top", "bottom"], [None, "", "Top"]),
-            "title": self.pick(["1st", "", None, 'say "hi",\\\r\n\t⚾😀 ~1~ ' * 3]),
-            "inning": self.number(1, 4),
-            "outCounts": self.number(3),
-            "runner": self.pick(["0", "1.0", "3", "7.0", "8"], self.ODD_TEXTS),
-            "firstAttackTeamScore": self.number(4),
-            "secondAttackTeamScore": self.number(4),
-            "detailsForNextBatter": self.pick([None, {"battingOrder": 2.0, "memo": "[1]"}]),
-        }
-
-    def pitch(self) -> dict:
-        target = self.pick([None, {"x": Decimal("1.10"), "y": None}, {"x": Decimal(0), "y": Decimal("-9999.99")}])
-        tags = self.pick([None, [], [None], ['"低め"', None, "", "a|b"]])
-        return {
-            "situationId": self.pick((f"s{n}" for n in range(170)), [None, "", "s0", "s0", "s0"], 0.2),
-            "breakingBall": self.pick(["fastball", *TYPES], [None, "", "hook ", "unrecorded", "a>b"]),
-            "pitchResult": self.pick(RESULTS, [None, "", "appFault", "FlyOut"]),
-            "strikes": self.number(3),
-            "balls": self.number(4),
-            "sequence": self.number(6),
-            "speed": self.pick(["118", "119.0", "120.9", "121"], self.ODD_TEXTS, 0.2),
-            "pitchXPosition": self.number(-70, 370),
-            "pitchYPosition": self.number(-70, 370),
-            "pitchInfo": self.pick([None, {"target": target, "tags": tags}]),
-        }
-
-    def account(self) -> dict:
-        return {
-            "username": self.pick([None, "", " ", "ace", "Ace"], [f"user{n}" for n in range(9)], 0.3),
-            "email": self.pick([None, ""], [" ", "a@example.invalid", "A@example.invalid", "ace"], 0.3),
-            "pk": "u#1",
-        }
-
-    def item(self, id: str, fields: dict, at: float) -> dict:
-        saved_at = saved(hour(at) - timedelta(minutes=self.random.choice([-10, 0, 30, 60, 61, 500])))
-        times = {"updatedAt": self.pick([saved_at], self.ODD_TIMES), "export_hour": hour(at)}
-        return {"id": id, "owner": self.pick(self.OWNERS), **fields, **times}
-
-    def deliveries(self, prefix: str, ids: int, fields, hours: list[int], most: int = 3) -> Rows:
-        """Each id in a few exports: changed, sent again, replayed in an old version, or repeated."""
-        rows = []
-        for number in range(ids):
-            sent = []
-            for at in sorted(set(self.random.choices(hours, k=self.random.randint(1, most)))):
-                row = self.pick([self.item(f"{prefix}{number}", fields(), at)], sent, 0.3 if sent else 0)
-                sent += [row | {"export_hour": hour(at)}] * self.pick([1], [2, 3])
-            rows += sent
-        self.random.shuffle(rows)
-        return rows
-
-    def landed_item(self, prefix: str, fields: dict) -> dict:
-        item = self.item(self.pick((f"{prefix}{n}" for n in range(8, 30)), [None, 7, True]), fields, 24)
-        item |= self.pick([{}], [{"appBuild": 1.5}, {"odd name.`": {"deep": [1]}}, {"Email": "b@example.invalid"}], 0.3)
-        sent = {}
-        for name, value in item.items():
-            if name == "export_hour" or self.random.random() < 0.1:
-                continue
-            if isinstance(value, float):
-                value = self.pick([value if abs(value) < INF else "NaN"], [*self.ODD_TEXTS, True, [1]], 0.2)
-            elif name in ("speed", "runner"):
-                value = self.pick([value], [3, 118.5, 99999999999.0, False, {"a": [1, "b"]}], 0.3)
-            sent[self.pick([name], [name.upper()], 0.05)] = value
-        return sent
-
-    def landed_files(self) -> Rows:
-        makers = {GAMES: self.game, SITUATIONS: self.situation, PITCHES: self.pitch, ACCOUNTS: self.account}
-        files = []
-        for file_id in self.random.sample(range(1000), 90):
-            table, at = self.random.choice(list(makers)), self.random.choice([24, 25, 26])
-            items = [self.landed_item(table[0], makers[table]()) for _ in range(self.random.randint(1, 6))]
-            body = json.dumps(items, indent=2, ensure_ascii=self.random.random() < 0.5, default=float)
-            spoiled = ["", " [ ]\n", body[:-9], body + " x", body + body, json.dumps(items[0], default=float), "[1]", "[null]"]
-            body = body[:-1] if (table, at) == (ACCOUNTS, 26) else self.pick([body], spoiled, 0.25)
-            path = f"{table}/{file_id}.json"
-            files.append({"file_id": file_id, "table_name": table, "export_hour": hour(at), "file_path": path, "body": body})
-        return files
-
-    def tables(self) -> dict[str, Rows]:
-        hours = [0, 0, 0, 1, 3, 6, 7, 9, 22, 23]
-        return {
-            GAMES: self.deliveries("g", 15, self.game, hours),
-            SITUATIONS: self.deliveries("s", 160, self.situation, hours),
-            PITCHES: self.deliveries("p", 700, self.pitch, hours),
-            ACCOUNTS: self.deliveries("a", 12, self.account, [*hours, 18], most=8),
-            FILE_ARCHIVE: self.landed_files(),
-        }
