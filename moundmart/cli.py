@@ -22,11 +22,13 @@ from moundmart.plans.refresh import refresh
 from moundmart.quality.checks import CheckReport, check_warehouse, relationship_checks
 from moundmart.session import get_session
 from moundmart.sources.exports import Exports
+from moundmart.sources.landed_files import stream_files
 from moundmart.sources.landing import LandingZone
 from moundmart.sources.lookups import Lookups
 from moundmart.sources.schemas import FILE_ARCHIVE, PLAY_TABLES, SOURCE_TABLES
 from moundmart.sources.warehouse import Warehouse
 from moundmart.star.fact import resolve
+from moundmart.streaming.raw import ingest_files
 
 
 def utc_time(text: str) -> datetime:
@@ -126,6 +128,16 @@ def follow(stream, source, warehouse, every=None) -> None:
     STREAMS[stream](source, warehouse, every)
 
 
+def follow_landing(landing, warehouse, every=None) -> None:
+    """Load the files of a landing zone into the raw tables as they arrive."""
+    ingest_files(stream_files(landing.spark, landing.root), warehouse, every)
+
+
+def superseded(warehouse) -> None:
+    """List the folders that no current row needs, for a retention job to remove."""
+    _print(*({"folder": folder} for folder in warehouse.superseded_folders()))
+
+
 def report(query, source, output=None) -> None:
     """Run one query on a folder of tables."""
     result = QUERIES[query](source.spark, source.folder)
@@ -142,8 +154,22 @@ def queries() -> None:
 
 
 COMMANDS: Sequence[Callable[..., bool | None]] = (
-    *(export_changes, backfill, restore, load, load_hours, load_newest, load_lookups),
-    *(build_star, refresh_mart, check, repair, follow, report, queries),
+    export_changes,
+    backfill,
+    restore,
+    load,
+    load_hours,
+    load_newest,
+    load_lookups,
+    build_star,
+    refresh_mart,
+    check,
+    repair,
+    follow,
+    follow_landing,
+    superseded,
+    report,
+    queries,
 )
 
 

@@ -75,7 +75,5 @@ def label_of_hour(hour: datetime) -> str:
 
 
 def hour_of_label(label: Column) -> Column:
-    """The timestamp behind an `hour_label`, or null."""
-    parts = r"^(?!0000)(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)"
-    written = F.regexp_replace(F.rpad(label, 21, "0"), parts, "$1-$2-$3 $4:$5:$6.")
-    return written.try_cast("timestamp_ntz")
+    """The timestamp behind an `hour_label`."""
+    return F.to_timestamp_ntz(F.rpad(label, 21, "0"), F.lit("yyyyMMdd_HHmmssSSSSSS"))

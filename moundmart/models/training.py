@@ -23,22 +23,23 @@ def held_out() -> Column:
 class PitchTypes:
     """The real pitch types, numbered from 0. They are the axes of the models' vectors."""
 
-    names: tuple[str, ...]
+    names: tuple[str | None, ...]
 
     @classmethod
     def of(cls, lookup: DataFrame) -> PitchTypes:
         real = lookup.where("is_missing = 'NO'").select("pitching_type_english_name")
         rows = real.take(MAX_PITCH_TYPES + 1)
-        if not 0 < len(rows) <= MAX_PITCH_TYPES:
-            raise ValueError(f"The pitch type lookup must list 1 to {MAX_PITCH_TYPES} types")
-        return cls(tuple(sorted({name for (name,) in rows})))
+        if len(rows) > MAX_PITCH_TYPES:
+            raise ValueError(f"The pitch type lookup lists more than {MAX_PITCH_TYPES} types")
+        # A vector needs an axis, so a lookup without types gets one that no code matches.
+        return cls(tuple(sorted({name for (name,) in rows})) or (None,))
 
     def __len__(self) -> int:
         return len(self.names)
 
     @cached_property
     def _codes(self) -> Column:
-        return F.lit(list(self.names))
+        return F.lit(list(self.names)).cast("array<string>")
 
     def number(self, code: str) -> Column:
         """The number of the type code in a column; null for any other text."""

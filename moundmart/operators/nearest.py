@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from moundmart.operators.joins import skew_join
 
 POINTS_PER_BLOCK = 256
+BLOCKS_PER_TASK = 500
 # The cells are laid out from a sample of this size, which also bounds the tree that tasks receive.
 SAMPLE_POINTS = 200_000
 SAMPLES_PER_CELL = 8
@@ -93,6 +94,10 @@ def nearest_neighbours(
         .agg(F.min("id").alias("site"), F.collect_list("id").alias("ids"))
     )
     cells, shares = _lay_out(points, block_points, sample_points)
+    # The search costs far more than its bytes suggest, so the number of tasks follows the blocks.
+    block_count = (len(cells.cuts) + 1) * shares
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(math.ceil(block_count / 4), cores), block_count // BLOCKS_PER_TASK)
 
     cell_of = F.pandas_udf(lambda vectors: pd.Series(cells.holding(np.stack(vectors))), "long")
     share = F.pmod(F.xxhash64("site"), F.lit(shares))
@@ -100,6 +105,7 @@ def nearest_neighbours(
     block = F.coalesce(cell_of("vector") * shares + share, F.lit(0))
     blocks = (
         sites.withColumn("block", block)
+        .repartition(tasks, "block")
         .groupBy("block")
         .agg(F.collect_list(F.struct("site", "vector", "ids")).alias("sites"))
         .select("block", "sites.site", "sites.vector", "sites.ids")
@@ -139,12 +145,13 @@ def _lay_out(points: DataFrame, block_points: int, sample_points: int) -> tuple[
 
 
 def _closest(seekers: np.ndarray, block, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per seeker, the ids and distances of the block's nearest points, nearest first."""
+    """Per seeker, the ids and distances of the block's nearest points, in any order."""
     ids = np.concatenate(block.ids)
     vectors = np.repeat(np.stack(block.vector), list(map(len, block.ids)), axis=0)
-    distances = np.linalg.norm(seekers[:, None] - vectors[None], axis=2)
-    order = np.argsort(distances, axis=1)[:, :wanted]
-    return ids[order], np.take_along_axis(distances, order, axis=1)
+    # The squared distance, less the seeker's own squared length, ranks the points just as well.
+    ranking = (vectors**2).sum(axis=1) - 2 * seekers @ vectors.T
+    chosen = np.argpartition(ranking, min(wanted, len(ids)) - 1, axis=1)[:, :wanted]
+    return ids[chosen], np.linalg.norm(vectors[chosen] - seekers[:, None], axis=2)
 
 
 def _plan_probes(
@@ -155,7 +162,7 @@ def _plan_probes(
         vectors = np.stack(block.vector)
         _, distances = _closest(vectors, block, wanted)
         enough = distances.shape[1] == wanted
-        radii = distances[:, -1] - slack if enough else np.full(len(vectors), np.inf)
+        radii = distances.max(axis=1) - slack if enough else np.full(len(vectors), np.inf)
         unsure = np.flatnonzero(radii > 0)
         targets = {
             cell * shares + share: unsure[visitors]

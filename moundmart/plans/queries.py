@@ -17,6 +17,7 @@ from moundmart.functions.times import hour_label, moment
 from moundmart.operators.cleaning import clean
 from moundmart.operators.frames import no_rows, union_named
 from moundmart.operators.history import open_versions
+from moundmart.operators.sizes import spread
 from moundmart.operators.versions import exported_between
 from moundmart.plans import build, export, fact_repair
 from moundmart.plans.hourly_load import LOAD_RECORD, export_hours, load_pending
@@ -27,7 +28,6 @@ from moundmart.quality.raw_profiles import filled_values
 from moundmart.session import run_each, run_together
 from moundmart.sources.exports import Exports
 from moundmart.sources.folders import materialize, temporary_scratch
-from moundmart.sources.landed_files import archived_files
 from moundmart.sources.landing import LandingZone
 from moundmart.sources.schemas import (
     ACCOUNTS,
@@ -165,7 +165,7 @@ def raw_upsert_keep_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the landed situation files field by field: what an item lacks keeps its value."""
     source, warehouse = Exports(spark, data_dir), Warehouse.scratch(spark)
     _store_current(warehouse, source, SITUATIONS)
-    files = archived_files(source.read(FILE_ARCHIVE).where(F.col("table_name") == SITUATIONS))
+    files = spread(source.read(FILE_ARCHIVE).where(F.col("table_name") == SITUATIONS))
     load_files(warehouse, SITUATIONS, files, keep_missing=True, strict=False)
     return _state_of_play(warehouse)
 

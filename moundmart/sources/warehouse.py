@@ -8,6 +8,7 @@ job that dies in mid-write leaves the table as it was. A table has one writer at
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,6 +103,14 @@ class Warehouse:
     def view(self, spec: TableSpec) -> DataFrame:
         return self.spark.table(self.qualified(spec.name))
 
+    def superseded_folders(self) -> Iterator[str]:
+        """The folders that no table's current rows need. Removing them is left to their owner."""
+        for table in matching_paths(self.spark, f"{self.root}/*"):
+            live = _live(_finished_loads(self.spark, table))
+            for folder in matching_paths(self.spark, f"{table}/{LOAD}=*"):
+                if live and Load.at(folder) < live[-1] and Load.at(folder) not in live:
+                    yield folder
+
 
 class StoredTable:
     """One table of a `Warehouse`.
@@ -117,9 +126,9 @@ class StoredTable:
         self._warehouse = warehouse
         self._spark = warehouse.spark
         self._catalog_name = warehouse.qualified(f"{spec.name}_loads")
-        self._loads = self._list(f"{LOAD}=*/_SUCCESS")
+        self._loads = _finished_loads(self._spark, self.path)
         if self._loads:
-            self._publish(self._spark.read.parquet(self._folder(self._live()[0])).schema)
+            self._publish(self._spark.read.parquet(self._folder(_live(self._loads)[0])).schema)
 
     @property
     def exists(self) -> bool:
@@ -141,7 +150,7 @@ class StoredTable:
 
         A large table is thinned out as it is scanned, so joining it to a batch does not shuffle it.
         """
-        live = self._live(through)
+        live = _live(self._loads, through)
         if not live:
             return None
         written = self._spark.sql(self._rows_of(live))
@@ -189,23 +198,9 @@ class StoredTable:
         rows = self.read()
         self.overwrite(rows.coalesce(estimated_bytes(rows) // SCAN_SPLIT_BYTES + 1))
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that the current rows do not need. Removing them is left to their owner."""
-        live = set(self._live())
-        return [self._folder(load) for load in self._list(f"{LOAD}=*") if load not in live]
-
     def _folder(self, load: Load) -> str:
         return f"{self.path}/{LOAD}={load.label}"
 
-    def _list(self, pattern: str) -> list[Load]:
-        return sorted(map(Load.at, matching_paths(self._spark, f"{self.path}/{pattern}")))
-
-    def _live(self, through: int | None = None) -> list[Load]:
-        """The last full load, and the loads after it."""
-        loads = [load for load in self._loads if through is None or load.number <= through]
-        start = max((at for at, load in enumerate(loads) if load.mode == FULL), default=0)
-        return loads[start:]
-
     def _rows_of(self, loads: list[Load], mode: str = "%") -> str:
         """A query for the rows of consecutive loads, or of those among them with one mode."""
         first, last = (loads[0].label, loads[-1].label) if loads else ("", "")
@@ -213,7 +208,7 @@ class StoredTable:
         return f"SELECT * FROM {self._catalog_name} WHERE {wanted}"
 
     def _compaction_is_due(self) -> bool:
-        live = self._live()
+        live = _live(self._loads)
         if _merges(live) < COMPACT_AFTER_LOADS:
             return False
         merged = estimated_bytes(self._spark.sql(self._rows_of(live, MERGE)))
@@ -226,7 +221,9 @@ class StoredTable:
                 f"but the table has {_types(self.schema)}"
             )
         # A write that never finished keeps its folder and its number; nothing reads it.
-        load = Load(max((load.number for load in self._list(f"{LOAD}=*")), default=0) + 1, mode)
+        load = Load(self.last_load + 1, mode)
+        while any(matching_paths(self._spark, self._folder(Load(load.number, "*")))):
+            load = Load(load.number + 1, mode)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(load))
         self._loads.append(load)
@@ -253,7 +250,7 @@ class StoredTable:
 
     def _view_query(self) -> str:
         """The rows of the live loads that no later upsert has replaced or deleted."""
-        live = self._live()
+        live = _live(self._loads)
         columns = ", ".join(map(identifier, self.schema.names))
         query = f"SELECT {columns} FROM ({self._rows_of(live)}) AS written"
         if not _merges(live):
@@ -267,6 +264,17 @@ class StoredTable:
         return f"{same_key} AND written.{LOAD} < later.{LOAD}"
 
 
+def _finished_loads(spark: SparkSession, path: str) -> list[Load]:
+    return sorted(map(Load.at, matching_paths(spark, f"{path}/{LOAD}=*/_SUCCESS")))
+
+
+def _live(loads: list[Load], through: int | None = None) -> list[Load]:
+    """The last full load, and the loads after it."""
+    loads = [load for load in loads if through is None or load.number <= through]
+    start = max((at for at, load in enumerate(loads) if load.mode == FULL), default=0)
+    return loads[start:]
+
+
 def _merges(loads: list[Load]) -> int:
     return sum(load.mode == MERGE for load in loads)
 

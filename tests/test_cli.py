@@ -59,13 +59,18 @@ def test_refresh(run):
     assert tests[-1] == {"event_rows": 1, "mart_rows": 1, "ratio": 1.0, "passed": True}
 
 
-def test_export_restore_and_load(run):
+def test_export_restore_and_load(spark, run, tmp_path):
     places = "--source {}/source --landing {}/landing"
     (landed,) = run(f"export-changes {places} --hour 2024-08-10T01 --tables games pitches")
     assert landed == {"games": False, "pitches": True}
     (folders,) = run(f"restore {places}")
     (batch,) = run("load --warehouse {}/w --table games --path " + folders["games"])
     assert (batch["hour"], batch["items"], batch["action"]) == (str(hour(24)), 1, "create")
+    assert run("superseded --warehouse {}/w") == []
+
+    run("follow-landing --landing {}/landing --warehouse {}/streamed")
+    for table, row in {"games": ("h", hour(24)), "pitches": ("p", hour(1))}.items():
+        assert rows_of(spark.table(f"{tmp_path.name}.raw_{table}"), "id", "export_hour") == [row]
 
 
 def test_hourly_loads_streams_and_reports(spark, run, tmp_path):

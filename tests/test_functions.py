@@ -60,7 +60,7 @@ def test_hour_labels_go_there_and_back(check):
     labels = {datetime(2024, 3, 10): "20240310_00", datetime(2024, 3, 10, 2, 30): "20240310_023"}
     check(times.hour_label("value"), labels, "timestamp_ntz")
     hours = {label: hour for hour, label in labels.items()}
-    check(times.hour_of_label(F.col("value")), hours | {"": None})
+    check(times.hour_of_label(F.col("value")), hours | {None: None})
     assert {hour: times.label_of_hour(hour) for hour in labels} == labels
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql.types import StructType
 
 from moundmart.operators.cleaning import clean
 from moundmart.operators.versions import exported_between
@@ -69,6 +70,12 @@ def test_user_tables_are_replaced_unless_the_export_is_corrupt(warehouse, land):
     assert rows == [("", "b"), (sha256("a@example.invalid"), "a")]
 
 
+def test_a_declared_email_is_blank_even_if_no_account_has_one(warehouse, land):
+    schema = StructType.fromDDL("id string, email string, loaded_hour timestamp_ntz")
+    load_path(warehouse, "users", land(4, "a.json", [{"id": "a"}]), schema=schema)
+    assert rows_of(warehouse.read(raw_table("users"))) == [("a", "", hour(4))]
+
+
 def test_missing_fields_can_keep_their_value(warehouse, land):
     first = [{"id": "a", "bat": "left", "runs": 1}, {"id": "a", "runs": 2, "title": "t"}]
     load_path(warehouse, "turns", land(0, "a.json", first), keep_missing=True)

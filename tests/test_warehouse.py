@@ -54,7 +54,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(warehouse, scores):
     with pytest.raises(Exception, match="disk full"):
         table.overwrite(table.read().withColumn("runs", F.raise_error("disk full").cast("int")))
     # A write can also die after it has put some of its files in place.
-    unfinished = local(table.path) / f"{tables.LOAD}={tables.Load(7, tables.APPEND).label}"
+    unfinished = local(table.path) / f"{tables.LOAD}={tables.Load(3, tables.APPEND).label}"
     writer = scores(("z", 9)).write
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     writer.parquet(str(unfinished))
@@ -62,7 +62,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(warehouse, scores):
     restarted = warehouse.reopened().table(SCORES)
     restarted.append(scores(("b", 2)))
     assert rows_of(restarted.read()) == [("a", 1), ("b", 2)]
-    assert unfinished in map(local, restarted.superseded_folders())
+    assert unfinished in map(local, warehouse.superseded_folders())
 
 
 def test_only_an_overwrite_may_change_the_columns(warehouse, scores):
@@ -82,7 +82,7 @@ def test_many_merges_are_compacted(warehouse, scores, monkeypatch):
     table = warehouse.table(SCORES)
     for runs in range(3):
         table.merge(scores(("a", runs), (f"b{runs}", runs)))
-    assert len(table.read().inputFiles()) < 3 == len(table.superseded_folders())
+    assert len(table.read().inputFiles()) < 3 == len(list(warehouse.superseded_folders()))
     assert rows_of(table.read()) == [("a", 2), ("b0", 0), ("b1", 1), ("b2", 2)]
 
 
