@@ -24,7 +24,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for module in (jobs, star, quality, reports, models, streams)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if not name.startswith("_")
-    and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }
 
 # A stream is given its source, its warehouse and the interval between batches, if it has one.

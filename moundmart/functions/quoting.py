@@ -9,5 +9,13 @@ def identifier(name: str) -> str:
 
 
 def literal(value: str) -> str:
-    """A string literal, for statements that take no parameters."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal, for statements that take no parameters.
+
+    The dollar sign is escaped too, or Spark would put a setting in the place of ${name}.
+    """
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", r"\u0024") + "'"
+
+
+def column_definition(name: str, kind: str) -> str:
+    """A column of a CREATE TABLE statement."""
+    return f"IDENTIFIER({literal(identifier(name))}) {kind}"

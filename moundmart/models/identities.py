@@ -17,7 +17,7 @@ HANDS = ("left", "right")
 # Two rosters are one club if, in any of several draws, the same few names come first in both.
 DRAWS = 12
 NAMES_PER_DRAW = 3
-# A spelling is a typo if it is long enough and a near one has this many times its pitches.
+# Shorter names are never typos. A slip counts if the other name has this many times its pitches.
 SHORTEST_TYPO = 5
 TYPO_RARITY = 3
 
@@ -107,24 +107,29 @@ def _roster_links(rows: DataFrame) -> DataFrame:
 
 
 def _typo_links(rows: DataFrame) -> DataFrame:
-    """A link from each rare spelling to the commonest one in its club that is one slip away.
+    """A link from each typo to the commonest spelling in its club that it can stand for.
 
+    A typo is another name cut short by its last character, or a far commoner name with one slip.
     Such names become equal when at most one character is left out of each, so only names with a
     common remainder meet. A typo gets one link, and therefore cannot join two real players.
     """
-    gaps = F.sequence(F.lit(1), F.length("name") + 1)
-    shortened = F.transform(gaps, lambda at: F.xxhash64(F.overlay("name", F.lit(""), at, 1)))
+    left_out, length, commonest = F.col("left_out"), F.length("name"), F.col("commonest")
     remainders = (
-        rows.where(F.length("name") >= SHORTEST_TYPO)
+        rows.where(length >= SHORTEST_TYPO)
         .groupBy("club", "name", "spelling")
         .agg(F.sum("pitches").alias("pitches"))
-        .withColumn("remainder", F.explode(F.array_distinct(shortened)))
+        .withColumn("left_out", F.explode(F.sequence(F.lit(1), length + 1)))
+        .withColumn("remainder", F.xxhash64(F.overlay("name", F.lit(""), left_out, 1)))
+        .withColumns({"lacks_last": left_out == length, "is_whole": left_out > length})
     )
-    alike = ["remainder", "club"]
-    anchors = remainders.groupBy(*alike).agg(F.max(F.struct("pitches", "spelling")).alias("anchor"))
-    is_rare = F.col("anchor.pitches") >= TYPO_RARITY * F.col("pitches")
-    typos = skew_join(remainders, anchors, alike, where=is_rare)
-    return typos.groupBy("spelling").agg(F.max("anchor")["spelling"]).toDF("node", "parent")
+    alike, usage = ["remainder", "club"], F.struct("pitches", "spelling")
+    anchors = remainders.groupBy(*alike).agg(
+        F.max(usage).alias("commonest"), F.max(F.when(F.col("lacks_last"), usage)).alias("longer")
+    )
+    by_slip = F.when(commonest["pitches"] >= TYPO_RARITY * F.col("pitches"), commonest)
+    meant = F.greatest(by_slip, F.when(F.col("is_whole"), F.col("longer")))
+    typos = skew_join(remainders, anchors, alike, where=meant.isNotNull())
+    return typos.groupBy("spelling").agg(F.max(meant)["spelling"]).toDF("node", "parent")
 
 
 def _commonest(rows: DataFrame, by: Sequence[str], value: Column, name: str) -> DataFrame:

@@ -30,7 +30,7 @@ def kept_fields(names: Iterable[str]) -> list[str]:
 
 
 def drop_unused(items: DataFrame) -> DataFrame:
-    return items.selectExpr(*map(identifier, kept_fields(items.columns)))
+    return items.drop(*set(items.columns).difference(kept_fields(items.columns)))
 
 
 def hash_emails(items: DataFrame) -> DataFrame:

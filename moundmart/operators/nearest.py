@@ -138,7 +138,7 @@ def _first(count: int, rows: DataFrame, group: str, *order: str) -> DataFrame:
 def _lay_out(points: DataFrame, block_points: int, sample_points: int) -> tuple[Cells, int]:
     """The cells, and into how many blocks each is dealt when the sample is too coarse for them."""
     step = max(math.ceil(points.count() / sample_points), 1)
-    sample = points.where(f"pmod(xxhash64(vector), {step}) = 0").select("vector").distinct()
+    sample = points.select("vector").sample(fraction=1 / step, seed=0).distinct()
     vectors = np.array(sorted(sample.toArrow()["vector"].to_pylist()))
     shares = math.ceil(SAMPLES_PER_CELL * step / block_points)
     return Cells.fit(vectors, shares * block_points / step), shares

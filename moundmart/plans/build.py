@@ -19,7 +19,7 @@ from moundmart.session import run_each, run_together
 from moundmart.sources.folders import materialize, temporary_scratch
 from moundmart.sources.lookups import LOOKUPS, Lookups
 from moundmart.sources.schemas import ACCOUNTS, ITEM_SCHEMAS, PLAY_TABLES
-from moundmart.sources.warehouse import Warehouse
+from moundmart.sources.warehouse import StoredTable, Warehouse
 from moundmart.star.dimensions import EVENT_DIMENSIONS, Dimension
 from moundmart.star.events import EVENTS, Scorebook, event_view_query
 from moundmart.star.fact import FACT, TURN_INPUTS, Dimensions, keyed_plays, stored_rows
@@ -65,32 +65,34 @@ def as_built(book: Scorebook, built_at: datetime) -> Scorebook:
 
 
 def extend_star(
-    warehouse: Warehouse, book: Scorebook, accounts: DataFrame, lookups: Lookups | None = None
+    warehouse: Warehouse,
+    book: Scorebook,
+    accounts: DataFrame,
+    lookups: Lookups | None = None,
+    series_from: datetime | None = None,
 ) -> None:
     """Extend the four growing dimensions, then append the pitches that the fact lacks.
 
-    `book` comes from `as_built`. Only the new pitches' turns are joined to the dimensions.
+    `book` is that of one build, from `as_built`. With `series_from` it is that of all hourly builds
+    from that hour on, and each pitch gets the owner version of its own hour.
     """
-    fact = warehouse.table(FACT)
-
-    def unstored() -> Scorebook:
-        if not fact.exists:
-            return book
-        stored = fact.read().selectExpr("pitching_id AS id")
-        pitches = materialize(new_rows(stored, book.pitches, "id"))
-        turns = matching(book.turns, pitches.select("situation_id"))
-        return replace(book, turns=turns, pitches=pitches)
 
     def extend(dimension: Dimension) -> None:
-        add_members(warehouse, dimension, dimension.members(book.turns))
+        members = dimension.members(book.turns)
+        if series_from:
+            members = dimension.first_arrivals(members, series_from)
+        add_members(warehouse, dimension, members)
 
-    additions, *_ = run_together(
-        warehouse.spark,
-        unstored,
-        partial(snapshot_owners, warehouse, accounts),
-        *(partial(extend, dimension) for dimension in EVENT_DIMENSIONS),
-    )
-    fact.append(stored_rows(keyed_plays(additions, stored_dimensions(warehouse, lookups))))
+    fact = warehouse.table(FACT)
+    with temporary_scratch():
+        additions, *_ = run_together(
+            warehouse.spark,
+            partial(_without_stored_pitches, fact, book),
+            partial(snapshot_owners, warehouse, accounts),
+            *(partial(extend, dimension) for dimension in EVENT_DIMENSIONS),
+        )
+        dimensions = stored_dimensions(warehouse, lookups, "built_at" if series_from else None)
+        fact.append(stored_rows(keyed_plays(additions, dimensions)))
 
 
 def snapshot_owners(warehouse: Warehouse, accounts: DataFrame) -> None:
@@ -135,6 +137,15 @@ def publish_views(warehouse: Warehouse) -> None:
     warehouse.publish_view(MART, mart_view_query(warehouse))
 
 
+def _without_stored_pitches(fact: StoredTable, book: Scorebook) -> Scorebook:
+    """The pitches that the fact lacks, and their turns. Only these are joined to the dimensions."""
+    stored = fact.candidates(book.pitches.selectExpr("id AS pitching_id"))
+    if stored is None:
+        return book
+    pitches = materialize(new_rows(stored.selectExpr("pitching_id AS id"), book.pitches, "id"))
+    return Scorebook(matching(book.turns, pitches.select("situation_id")), pitches)
+
+
 def _raw_rows(warehouse: Warehouse, table: str) -> DataFrame:
     """A raw table's rows. One that has had no export yet counts as empty."""
     raw = warehouse.table(raw_table(table))

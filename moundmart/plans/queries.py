@@ -1,13 +1,12 @@
 """Each batch job, run from a folder of tables into an empty scratch warehouse.
 
-A function returns what its job stored. The hours are those of one day of exports; the command
-line runs the same jobs for any hour against a lasting warehouse.
+A function returns what its job stored. Unless told otherwise it replays one day, with a build in
+the morning and one at night. The command line runs the same jobs against a lasting warehouse.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import replace
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +23,11 @@ from moundmart.plans.hourly_load import LOAD_RECORD, export_hours, load_pending
 from moundmart.plans.raw_load import LOADED_HOUR, load_files, load_path
 from moundmart.plans.raw_tables import raw_table, store_batch, store_newest
 from moundmart.plans.refresh import refresh
+from moundmart.plans.replay import Schedule, replay_dimension, replay_owners, replay_star
 from moundmart.quality.raw_profiles import filled_values
 from moundmart.session import run_each, run_together
 from moundmart.sources.exports import Exports
-from moundmart.sources.folders import materialize, temporary_scratch
+from moundmart.sources.folders import temporary_scratch
 from moundmart.sources.landing import LandingZone
 from moundmart.sources.schemas import (
     ACCOUNTS,
@@ -40,32 +40,24 @@ from moundmart.sources.schemas import (
 from moundmart.sources.warehouse import Warehouse
 from moundmart.star.dimensions import BATTERS, GAME_DAYS, PITCHERS, Dimension
 from moundmart.star.events import Scorebook
-from moundmart.star.fact import (
-    FACT,
-    KEYS,
-    PITCH_INPUTS,
-    Dimensions,
-    keyed_plays,
-    resolve,
-    stored_rows,
-)
+from moundmart.star.fact import FACT, KEYS, Dimensions, keyed_plays, resolve, stored_rows
 from moundmart.star.mart import MART
 from moundmart.star.owners import OWNERS, VERSION_COLUMNS
 
 MORNING_BUILD = datetime(2024, 8, 10, 6)
-INTERRUPTED_HOUR = datetime(2024, 8, 10, 7)
+INTERRUPTED_RUN = datetime(2024, 8, 10, 7)
 LAST_RUN = datetime(2024, 8, 10, 23)
 
-# Two builds of one day, each with the last export that it sees. None stands for all of them.
-TWO_BUILDS = {MORNING_BUILD: MORNING_BUILD, LAST_RUN: None}
+ONE_BUILD: Schedule = {LAST_RUN: None}
+TWO_BUILDS: Schedule = {MORNING_BUILD: MORNING_BUILD, LAST_RUN: None}
 
 
-def hourly_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_export(spark: SparkSession, data_dir: str, hour: datetime = LAST_RUN) -> DataFrame:
     """Export the last hour's changes and all accounts; list the items found in the files."""
     landing = LandingZone.scratch(spark)
-    landed = export.export_hour(Exports(spark, data_dir), landing, LAST_RUN, in_full=[ACCOUNTS])
+    landed = export.export_hour(Exports(spark, data_dir), landing, hour, in_full=[ACCOUNTS])
     listed = ("id", "export_hour", "owner", "updatedAt AS updated_at")
-    items = union_named({t: landing.read_hours(t, [LAST_RUN]).selectExpr(*listed) for t in landed})
+    items = union_named({t: landing.read_hours(t, [hour]).selectExpr(*listed) for t in landed})
     folder = F.concat_ws("/", "table_name", hour_label("export_hour"))
     return items.select("table_name", "id", folder.alias("folder"), "owner", "updated_at")
 
@@ -170,38 +162,41 @@ def raw_upsert_keep_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return _state_of_play(warehouse)
 
 
-def hourly_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_load_restart(
+    spark: SparkSession, data_dir: str, stop_in: datetime = INTERRUPTED_RUN
+) -> DataFrame:
     """Load all exports, stopping in mid-hour after the games and restarting; show the record."""
     warehouse = Warehouse.scratch(spark)
     exports = {table: clean(rows) for table, rows in Exports(spark, data_dir).tables().items()}
     hours = export_hours(exports)
-    load_pending(warehouse, exports, MORNING_BUILD, hours=hours)
-    load_pending(warehouse, exports, INTERRUPTED_HOUR, tables=[GAMES], hours=hours)
+    load_pending(warehouse, exports, stop_in - datetime.resolution, hours=hours)
+    load_pending(warehouse, exports, stop_in, tables=[GAMES], hours=hours)
     restarted = warehouse.reopened()
     load_pending(restarted, exports, hours=hours)
     return restarted.read(LOAD_RECORD).drop("last_load")
 
 
-def dim_pitcher(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The insert-only pitcher dimension after a morning and a night build."""
-    return _dimension_after_two_builds(Exports(spark, data_dir), PITCHERS)
+def dim_pitcher(spark: SparkSession, data_dir: str, builds: Schedule = TWO_BUILDS) -> DataFrame:
+    """The insert-only pitcher dimension after several builds."""
+    return _replayed_dimension(Exports(spark, data_dir), builds, PITCHERS)
 
 
-def dim_batter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The insert-only batter dimension after a morning and a night build."""
-    return _dimension_after_two_builds(Exports(spark, data_dir), BATTERS)
+def dim_batter(spark: SparkSession, data_dir: str, builds: Schedule = TWO_BUILDS) -> DataFrame:
+    """The insert-only batter dimension after several builds."""
+    return _replayed_dimension(Exports(spark, data_dir), builds, BATTERS)
 
 
-def dim_game_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The insert-only date dimension after a morning and a night build."""
-    return _dimension_after_two_builds(Exports(spark, data_dir), GAME_DAYS)
+def dim_game_day(spark: SparkSession, data_dir: str, builds: Schedule = TWO_BUILDS) -> DataFrame:
+    """The insert-only date dimension after several builds."""
+    return _replayed_dimension(Exports(spark, data_dir), builds, GAME_DAYS)
 
 
-def dim_owner_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type 2 history of owners, stored in the morning and continued at night."""
+def dim_owner_history(
+    spark: SparkSession, data_dir: str, builds: Schedule = TWO_BUILDS
+) -> DataFrame:
+    """The type 2 history of owners, stored by the first build and continued by the later ones."""
     warehouse = Warehouse.scratch(spark)
-    for accounts in _accounts_of_two_builds(Exports(spark, data_dir)):
-        build.snapshot_owners(warehouse, accounts)
+    replay_owners(Exports(spark, data_dir), warehouse, builds)
     return warehouse.read(OWNERS).select(*VERSION_COLUMNS, "is_missing")
 
 
@@ -213,16 +208,21 @@ def fact_pitching(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(FACT).drop("created_at", "created_by")
 
 
-def fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact after a morning and a night build; the second only adds the pitches it lacks."""
-    warehouse, _ = build_twice(Exports(spark, data_dir))
+def fact_incremental(
+    spark: SparkSession, data_dir: str, builds: Schedule = TWO_BUILDS
+) -> DataFrame:
+    """The fact after several builds, each of which only adds the pitches that it lacks."""
+    warehouse = Warehouse.scratch(spark)
+    replay_star(Exports(spark, data_dir), warehouse, builds)
     return warehouse.read(FACT).drop("created_by")
 
 
-def fact_late_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys of the twice-built fact after its null keys have been looked up again."""
-    source = Exports(spark, data_dir)
-    warehouse, book = build_twice(source)
+def fact_late_key_repair(
+    spark: SparkSession, data_dir: str, builds: Schedule = TWO_BUILDS
+) -> DataFrame:
+    """The keys of the fact after several builds, once its null keys have been looked up again."""
+    source, warehouse = Exports(spark, data_dir), Warehouse.scratch(spark)
+    book = replay_star(source, warehouse, builds)
     fresh = resolve(book, build.stored_dimensions(warehouse, source.lookups))
     repairs = fact_repair.fill_null_keys(warehouse, fresh)
     fact = warehouse.read(FACT).join(repairs, "pitching_id", "left").fillna({"repaired": 0})
@@ -230,10 +230,12 @@ def fact_late_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.select("pitching_id", *KEYS, "repaired", still_null)
 
 
-def fact_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The updates and deletes that carry later corrections into the twice-built fact."""
-    source = Exports(spark, data_dir)
-    warehouse, book = build_twice(source)
+def fact_corrections(
+    spark: SparkSession, data_dir: str, builds: Schedule = TWO_BUILDS
+) -> DataFrame:
+    """The updates and deletes that carry later corrections into the fact of several builds."""
+    source, warehouse = Exports(spark, data_dir), Warehouse.scratch(spark)
+    book = replay_star(source, warehouse, builds)
     rebuilt = Dimensions(source.lookups, open_versions(warehouse.read(OWNERS)))
     return fact_repair.apply_corrections(warehouse, resolve(book, rebuilt))
 
@@ -254,46 +256,9 @@ def hourly_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.view(MART)
 
 
-def build_once(source: Exports) -> Warehouse:
-    """All eleven dimensions and the fact after one build, straight from the exports."""
-    warehouse, accounts = Warehouse.scratch(source.spark), clean(source.read(ACCOUNTS))
-    book, _ = run_together(
-        source.spark,
-        lambda: build.as_built(Scorebook.of(source), LAST_RUN),
-        lambda: source.lookups.store(warehouse),
-    )
-    build.extend_star(warehouse, book, accounts, source.lookups)
-    return warehouse
-
-
-def build_twice(source: Exports) -> tuple[Warehouse, Scorebook]:
-    """Dimensions and fact after a morning and a night build, and the scorebook of the latter."""
-
-    def prepare(built_at: datetime) -> Scorebook:
-        book = Scorebook.of(source, TWO_BUILDS[built_at])
-        pitches = materialize(book.pitches.select("situation_id", *PITCH_INPUTS))
-        return build.as_built(replace(book, pitches=pitches), built_at)
-
-    warehouse, books = Warehouse.scratch(source.spark), run_each(source.spark, prepare, TWO_BUILDS)
-    for book, accounts in zip(books.values(), _accounts_of_two_builds(source)):
-        build.extend_star(warehouse, book, accounts, source.lookups)
-    return warehouse, books[LAST_RUN]
-
-
-def _accounts_of_two_builds(source: Exports) -> Iterator[DataFrame]:
-    accounts = clean(source.read(ACCOUNTS))
-    yield exported_between(accounts, None, MORNING_BUILD)
-    yield exported_between(accounts, MORNING_BUILD, None)
-
-
-def _dimension_after_two_builds(source: Exports, dimension: Dimension) -> DataFrame:
-    def members_at(built_at: datetime) -> DataFrame:
-        turns = Scorebook.of(source, TWO_BUILDS[built_at]).played_turns
-        return materialize(dimension.members(turns.withColumn("built_at", moment(built_at))))
-
+def _replayed_dimension(source: Exports, builds: Schedule, dimension: Dimension) -> DataFrame:
     warehouse = Warehouse.scratch(source.spark)
-    for members in run_each(source.spark, members_at, TWO_BUILDS).values():
-        build.add_members(warehouse, dimension, members)
+    replay_dimension(source, warehouse, builds, dimension)
     return warehouse.read(dimension.table).drop("created_by", "updated_by")
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from moundmart.operators.cleaning import align, clean
 from moundmart.operators.upserts import guarded_rows
-from moundmart.operators.versions import current_rows
 from moundmart.sources.folders import materialize
 from moundmart.sources.schemas import GAMES, PITCHES, PLAY_TABLES, SITUATIONS
 from moundmart.sources.warehouse import TableSpec, Warehouse
@@ -69,9 +68,9 @@ def affected_versions(
 ) -> dict[str, DataFrame]:
     """The stored and arriving rows needed to work out every event that the latter can change.
 
-    These are all versions of the pitches that arrive or lie under an arriving situation or game,
-    and of their parents. The raw tables are read as they stood after `loads`, and only for the ids
-    in question. Their rows get a null `export_hour` unless they have one.
+    These are the pitches that arrive, the stored ones under an arriving situation or game, and all
+    versions of their parents. The raw tables are read as they stood after `loads`, and only for the
+    ids in question. Their rows get a null `export_hour` unless they have one.
     """
     if not any(loads.values()):
         return {table: arriving[table] for table in PLAY_TABLES}
@@ -83,9 +82,7 @@ def affected_versions(
     games, situations, pitches = (arriving[table] for table in PLAY_TABLES)
     turns = situations.unionByName(stored(SITUATIONS, games.selectExpr("id AS gameId")))
     in_these_turns = stored(PITCHES, materialize(turns.selectExpr("id AS situationId")))
-    redelivered = stored(PITCHES, pitches.select("id"))
-    pitches = pitches.unionByName(current_rows(in_these_turns.unionByName(redelivered)))
-    pitches = materialize(pitches)
+    pitches = materialize(pitches.unionByName(in_these_turns))
     situations = situations.unionByName(stored(SITUATIONS, pitches.selectExpr("situationId AS id")))
     situations = materialize(situations)
     games = games.unionByName(stored(GAMES, situations.selectExpr("gameId AS id")))

@@ -5,25 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moundmart.operators.frames import union_named
-from moundmart.plans.queries import build_once, build_twice
+from moundmart.plans.queries import ONE_BUILD, TWO_BUILDS
+from moundmart.plans.replay import Schedule, replay_star
 from moundmart.quality import checks, landed_files, losses, raw_profiles, scoring
 from moundmart.sources.exports import Exports
 from moundmart.sources.schemas import FILE_ARCHIVE, PITCHES, PLAY_TABLES, SITUATIONS
+from moundmart.sources.warehouse import Warehouse
 from moundmart.star.events import INTEGER_FIELDS, Scorebook
 from moundmart.star.fact import Dimensions, resolve
 from moundmart.star.mart import turn_yields
 from moundmart.star.players import key_collisions
 
 
-def key_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight uniqueness and not-null tests on the stored tables after two builds."""
-    warehouse, _ = build_twice(Exports(spark, data_dir))
+def key_tests(spark: SparkSession, data_dir: str, builds: Schedule = TWO_BUILDS) -> DataFrame:
+    """The eight uniqueness and not-null tests on the stored tables after several builds."""
+    warehouse = Warehouse.scratch(spark)
+    replay_star(Exports(spark, data_dir), warehouse, builds)
     return checks.stored_key_checks(warehouse)
 
 
-def relationship_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def relationship_tests(
+    spark: SparkSession, data_dir: str, builds: Schedule = ONE_BUILD
+) -> DataFrame:
     """For each of the stored fact's eleven keys, the rows that find no member or several."""
-    return checks.relationship_checks(build_once(Exports(spark, data_dir)))
+    source, warehouse = Exports(spark, data_dir), Warehouse.scratch(spark)
+    source.lookups.store(warehouse)
+    replay_star(source, warehouse, builds)
+    return checks.relationship_checks(warehouse)
 
 
 def completeness_test(spark: SparkSession, data_dir: str) -> DataFrame:

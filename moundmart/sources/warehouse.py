@@ -15,19 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moundmart.functions.quoting import identifier, literal
+from moundmart.functions.quoting import column_definition, identifier, literal
 from moundmart.operators.joins import matching, possibly_matching
 from moundmart.operators.sizes import SCAN_SPLIT_BYTES, estimated_bytes
 from moundmart.operators.upserts import DELETED
 from moundmart.sources.folders import absolute, matching_paths, scratch_folder
 
 LOAD = "stored_load"
+RESERVED_COLUMNS = (LOAD, DELETED)
 FULL, APPEND, MERGE = "full", "append", "merge"
 
 # Upserts are folded into a new full load once there are this many of them and they have reached
-# this share of the table's size, which keeps the rewriting proportional to the data loaded.
+# this share of the table's size, which keeps the rewriting proportional to the data loaded. Very
+# many upserts are folded in however small they are, because every reader has to list them.
 COMPACT_AFTER_LOADS = 24
 COMPACT_AT_SHARE = 0.2
+ALWAYS_COMPACT_AFTER_LOADS = 2_000
 
 # A table of more bytes than this is filtered by the keys of a batch before it is joined to it.
 LARGE_TABLE_BYTES = 1 << 30
@@ -211,6 +214,8 @@ class StoredTable:
         live = _live(self._loads)
         if _merges(live) < COMPACT_AFTER_LOADS:
             return False
+        if _merges(live) >= ALWAYS_COMPACT_AFTER_LOADS:
+            return True
         merged = estimated_bytes(self._spark.sql(self._rows_of(live, MERGE)))
         return merged >= COMPACT_AT_SHARE * estimated_bytes(self._spark.sql(self._rows_of(live)))
 
@@ -234,7 +239,7 @@ class StoredTable:
         unlisted = self._loads[-1:]
         if self.schema is None or _types(schema) != _types(self.schema):
             unlisted = self._loads
-            columns = [f"{identifier(name)} {kind}" for name, kind in _types(schema).items()]
+            columns = [column_definition(name, kind) for name, kind in _types(schema).items()]
             # The table is external: dropping it only drops its catalog entry.
             self._spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name}")
             self._spark.sql(
@@ -251,8 +256,7 @@ class StoredTable:
     def _view_query(self) -> str:
         """The rows of the live loads that no later upsert has replaced or deleted."""
         live = _live(self._loads)
-        columns = ", ".join(map(identifier, self.schema.names))
-        query = f"SELECT {columns} FROM ({self._rows_of(live)}) AS written"
+        query = f"SELECT * EXCEPT ({DELETED}, {LOAD}) FROM ({self._rows_of(live)}) AS written"
         if not _merges(live):
             return query
         return f"""{query}

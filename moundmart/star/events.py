@@ -146,29 +146,29 @@ class Scorebook:
 
     The two are kept apart so that a job can do its work on turns, or add up pitches, before it
     joins them. `turns` are the situations that have a game. `pitches` all name a situation, which
-    need not exist. `deliveries` has a `situationId` for at least every pitch and is cheap to scan;
-    it only serves to find the turns of more than `block_rows` pitches.
+    need not exist. `delivered` may be a superset of the pitches that is cheaper to compute; it only
+    serves to find the turns of more than `block_rows` pitches.
     """
 
     turns: DataFrame
     pitches: DataFrame
-    deliveries: DataFrame
+    delivered: DataFrame | None = None
     block_rows: int = ROWS_PER_BLOCK
 
     @classmethod
     def from_tables(cls, tables: Mapping[str, DataFrame]) -> Scorebook:
         """The scorebook of games, situations and pitches with one row per id."""
         games, situations, pitches = (typed(table, tables[table]) for table in PLAY_TABLES)
-        pitches = pitches.where("situation_id IS NOT NULL")
         turns = with_players(skew_join(situations, games, ["game_id"]))
-        return cls(turns, pitches, pitches.selectExpr("situation_id AS situationId"))
+        return cls(turns, pitches.where("situation_id IS NOT NULL"))
 
     @classmethod
     def of(cls, exports: Exports, through: datetime | None = None) -> Scorebook:
         """The scorebook after all exports, or after those up to an hour."""
         deliveries = {table: exports.read(table, through) for table in PLAY_TABLES}
         book = cls.from_tables({table: current_rows(rows) for table, rows in deliveries.items()})
-        return replace(book, deliveries=deliveries[PITCHES])
+        delivered = deliveries[PITCHES].withColumnRenamed("situationId", "situation_id")
+        return replace(book, delivered=delivered)
 
     def in_turns(self, rows: DataFrame) -> DataFrame:
         """Add the turn to rows with a `situation_id`; those without one are left out."""
@@ -192,5 +192,5 @@ class Scorebook:
     @cached_property
     def pitch_order(self) -> OrderedGroups:
         """Each turn's pitches in the order thrown."""
-        turns = self.deliveries.selectExpr("situationId AS situation_id")
-        return OrderedGroups.measure(turns, "situation_id", PITCH_ORDER, self.block_rows)
+        rows = self.pitches if self.delivered is None else self.delivered
+        return OrderedGroups.measure(rows, "situation_id", PITCH_ORDER, self.block_rows)

@@ -85,6 +85,9 @@ def join_events(
         if not events.exists:
             events.overwrite(stored_book(warehouse).events)
             return
+        # A pitch that comes late has lost to the stored one, so the stored one stands in for it.
+        raw_pitches = warehouse.table(raw_table(PITCHES))
+        arriving[PITCHES] = raw_pitches.matching(arriving[PITCHES].select("id"))
         versions = affected_versions(warehouse, last_loads(warehouse), arriving)
         book = Scorebook.from_tables({t: current_rows(rows) for t, rows in versions.items()})
         stale = events.matching(versions[PITCHES].select("id"))

@@ -13,11 +13,12 @@ from pyspark.sql.types import StructType
 from moundmart.operators.cleaning import clean
 from moundmart.operators.versions import exported_between
 from moundmart.plans.hourly_load import LOAD_RECORD, load_pending
-from moundmart.plans.raw_load import load_path, rejects_table
+from moundmart.plans.raw_load import load_files, load_path, rejects_table
 from moundmart.plans.raw_tables import raw_table, store_newest
 from moundmart.sources.exports import Exports
-from moundmart.sources.landing import CorruptBatchError
-from moundmart.sources.schemas import SITUATIONS, SOURCE_TABLES
+from moundmart.sources.landing import CorruptBatchError, LandingZone
+from moundmart.sources.schemas import FILE_ARCHIVE, SITUATIONS, SOURCE_TABLES
+from moundmart.sources.warehouse import RESERVED_COLUMNS, Warehouse
 from tests.comparing import assert_same_table, expected_table, layer_of, rows_of, sha256
 from tests.faults import Stopped, stopping_at
 from tests.samples import hour
@@ -86,12 +87,23 @@ def test_missing_fields_can_keep_their_value(warehouse, land):
 
 
 def test_a_loose_file_can_have_fields_of_any_name(warehouse, tmp_path):
-    item = {"id": "a", "a.b `c`": "1", "row": "2", "position": "3", "export_hour": "4"}
-    (tmp_path / "loose.json").write_text(json.dumps([item]))
+    item = {"id": "a", "a.b `c`": "1", "row": "2", "export_hour": "3", "": "4", "${env:HOME}": "5"}
+    (tmp_path / "loose.json").write_text(json.dumps([item | dict.fromkeys(RESERVED_COLUMNS, True)]))
     assert load_path(warehouse, "odd", str(tmp_path / "loose.json"))[0].hour is None
     assert warehouse.read(raw_table("odd")).first().asDict() == item
 
 
+def test_restored_files_keep_their_order_on_another_file_system(spark, odd, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./data", tmp_path.as_uri())
+    landing = LandingZone(spark, "viewfs://lake/data/landing")
+    warehouse = Warehouse(spark, "viewfs://lake/data/warehouse", "lake")
+    archive = Exports(spark, odd).read(FILE_ARCHIVE).where("table_name = 'pitches'")
+    landing.restore(archive)
+    load_path(warehouse, "restored", landing.table_folders()["pitches"], strict=False)
+    load_files(warehouse, "archived", archive, strict=False)
+    assert_same_table(*(warehouse.read(raw_table(name)) for name in ("restored", "archived")))
+
+
 def test_the_recency_guard_gives_the_same_for_overlapping_batches(spark, warehouse, odd):
     situations = Exports(spark, odd).read(SITUATIONS)
     for after, through in [(None, hour(3)), (hour(1), hour(9)), (None, None)]:

@@ -45,8 +45,10 @@ def test_a_long_turn_is_cut_into_blocks_without_changing_any_report(spark, pool,
         assert_same_table(result, expected_table(name, odd))
 
 
-def test_a_hot_key_is_split_even_between_two_aggregations(spark, configure, plan_of):
+@pytest.mark.parametrize(("join", "hashed"), [("SortMergeJoin", "0"), ("ShuffledHashJoin", "64m")])
+def test_a_hot_key_is_split_even_between_two_aggregations(spark, configure, plan_of, join, hashed):
     small_partitions = {
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": hashed,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.shuffle.partitions": "32",
@@ -58,7 +60,7 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, configure, plan
     totals = joined.groupBy("key").agg(F.max("payload"), F.max("count").alias("size"))
     totals = totals.where("size > 1")
     assert [row.size for row in totals.collect()] == [10_000]
-    assert "SortMergeJoin(skew=true)" in plan_of(totals)
+    assert f"{join}(skew=true)" in plan_of(totals)
 
 
 def test_copies_of_an_id_are_removed_before_the_shuffle(spark, season, plan_of):

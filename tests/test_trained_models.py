@@ -183,6 +183,7 @@ def test_one_person_is_found_behind_several_rows_but_namesakes_stay_apart(spark)
     rows += [
         ("Ada Birch", "ann", "ＡＤＡ  birch", None, "Owls", 5),
         ("Cy Dunmore", "ann", "Cy Dunmroe", "left", "Owls", 2),
+        ("Eli Fenn", "ann", "Eli Fen", "left", "Owls", 99),
         ("Ivy Joss", "bob", "Ivy Joss", "Right", "OWLS", 9),
         ("Ivy Joss", "bob", "Ivy Joss", None, "", 1),
         ("namesake", "cy", "Ada Birch", "left", "Elks", 50),
