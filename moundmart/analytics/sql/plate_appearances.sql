@@ -10,7 +10,7 @@ SELECT situation_id, game_id, owner, date, pitcher_key, batter_key, count(*) AS
                 THEN 'strikeout'
             WHEN last_result IN ('sacBunt', 'sacFly') THEN 'sacrifice'
             WHEN last_result IN ('groundOut', 'flyOut', 'twinKilling', 'reachedOnError',
-                    'choicePlay')
+                                 'choicePlay')
                 THEN 'in_play'
             ELSE 'open' END AS outcome
 FROM plays GROUP BY situation_id, game_id, owner, date, pitcher_key, batter_key

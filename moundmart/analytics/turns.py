@@ -45,8 +45,16 @@ def turns_with_paths(book: Scorebook) -> DataFrame:
     )
     turns = book.in_turns(book.pitch_order.reduce(single_pitches, in_order))
     return turns.select(
-        *("situation_id", "game_id", "owner", "date", "pitcher_key", "batter_key"),
-        *("pitches", "type_path", "last_result", outcome("last_result").alias("outcome")),
+        "situation_id",
+        "game_id",
+        "owner",
+        "date",
+        "pitcher_key",
+        "batter_key",
+        "pitches",
+        "type_path",
+        "last_result",
+        outcome("last_result").alias("outcome"),
     )
 
 

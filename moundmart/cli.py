@@ -46,9 +46,10 @@ OPTIONS = {
     "since": {"type": utc_time, "help": "cutoff for changes, if not one hour before the run"},
     "through": {"type": utc_time, "help": "the last hour to run, if not all that are pending"},
     "table": {"help": "name of a source table"},
-    "tables": {"nargs": "+", "choices": SOURCE_TABLES, "help": "source tables, if not all"},
-    "in_full": {"nargs": "+", "choices": SOURCE_TABLES, "help": "tables to export whole"},
+    "tables": {"nargs": "+", "help": "source tables, if not the usual ones"},
+    "in_full": {"nargs": "+", "help": "tables to export whole"},
     "path": {"help": "a landed file, or a folder of them"},
+    "columns": {"help": "for a new table, such as 'id string, inning double'; else all as text"},
     "keep_missing": {"action": "store_true", "help": "a field that an item lacks keeps its value"},
     "lookups": {"help": "folder with the seven lookups as CSV files"},
     "corrections": {"action": "store_true", "help": "also update and delete corrected pitches"},
@@ -75,9 +76,11 @@ def restore(source, landing) -> None:
     _print(landing.table_folders())
 
 
-def load(warehouse, table, path, keep_missing=False) -> None:
+def load(warehouse, table, path, columns=None, keep_missing=False) -> None:
     """Load landed JSON files of any schema into a raw table."""
-    _print(*map(asdict, load_path(warehouse, table, path, keep_missing=keep_missing)))
+    schema = StructType.fromDDL(columns) if columns else None
+    batches = load_path(warehouse, table, path, schema=schema, keep_missing=keep_missing)
+    _print(*map(asdict, batches))
 
 
 def load_hours(source, warehouse, through=None, tables=None) -> None:
@@ -102,9 +105,9 @@ def build_star(warehouse, hour, lookups=None) -> bool:
     return _verdict(build.build_warehouse(warehouse, hour, lookups))
 
 
-def refresh_mart(source, landing, warehouse, through=None) -> bool:
+def refresh_mart(source, landing, warehouse, through=None, lookups=None) -> bool:
     """Run the hourly flow for all pending hours: land, load, build and test."""
-    return _verdict(refresh(source, landing, warehouse, through))
+    return _verdict(refresh(source, landing, warehouse, through, lookups))
 
 
 def check(warehouse) -> bool:
@@ -117,7 +120,8 @@ def check(warehouse) -> bool:
 
 def repair(warehouse, corrections=False) -> None:
     """Fill the fact's null keys from what the last build knows."""
-    fresh = resolve(build.stored_book(warehouse), build.stored_dimensions(warehouse))
+    book = build.stored_book(warehouse)
+    fresh = resolve(book, build.stored_dimensions(warehouse, book))
     _print({"repaired": fact_repair.fill_null_keys(warehouse, fresh).count()})
     if corrections:
         _print({"corrected": fact_repair.apply_corrections(warehouse, fresh).count()})

@@ -34,12 +34,17 @@ def estimate_speeds(book: Scorebook) -> DataFrame:
     usual = F.lit(cells.select(evidence / pitches).first()[0]).cast("double")
 
     cells = cells.withColumn("unexplained", unexplained - usual)
-    estimates = examples.withColumn("log_speed", usual)
+    effects = {}
     for factor, weight in FACTORS.items():
-        effects = cells.groupBy(factor).agg((evidence / (pitches + weight)).alias("effect"))
-        cells = skew_join(cells, effects, [factor], null_safe=[factor])
+        effects[factor] = cells.groupBy(factor).agg((evidence / (pitches + weight)).alias("effect"))
+        cells = skew_join(cells, effects[factor], [factor], null_safe=[factor])
         cells = cells.withColumn("unexplained", unexplained - effect).drop("effect")
-        estimates = skew_join(estimates, effects, [factor], "left", null_safe=[factor])
+
+    # The pitchers come first: theirs is the only join that needs a shuffle, and by the time that is
+    # done Spark knows the other two to be small.
+    estimates = examples.withColumn("log_speed", usual)
+    for factor in ("pitcher_key", "breaking_ball", "inning"):
+        estimates = skew_join(estimates, effects[factor], [factor], "left", null_safe=[factor])
         log_speed = F.col("log_speed") + F.zeroifnull(effect)
         estimates = estimates.withColumn("log_speed", log_speed).drop("effect")
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from moundmart.functions.results import CALLED_BALLS, CALLED_STRIKES, PAD_SIZE
 from moundmart.models.training import held_out
-from moundmart.operators.joins import skew_join
 from moundmart.sources.folders import materialize
 from moundmart.star.events import Scorebook
 
@@ -41,7 +40,9 @@ def strike_chances(book: Scorebook) -> DataFrame:
     overall = training.select(F.avg(F.col("is_strike").cast("int"))).scalar()
     strikes = F.zeroifnull("strikes") + OVERALL_WEIGHT * overall
     chance = strikes / (F.zeroifnull("calls") + OVERALL_WEIGHT)
-    return skew_join(calls, _smoothed_counts(training), ["x", "y"], "left").select(
+    # The grid has some 5,000 cells, whatever the data.
+    zone = F.broadcast(_smoothed_counts(training))
+    return calls.join(zone, ["x", "y"], "left").select(
         "pitching_id", "held_out", "is_strike", chance.alias("strike_chance")
     )
 

@@ -33,7 +33,7 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> D
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every `node` that is not the least of its component, that least node as `parent`."""
     while True:
-        edges = materialize(edges.mapInPandas(_contract, edges.schema).distinct())
+        edges = materialize(edges.mapInPandas(_stars_per_batch, edges.schema).distinct())
         if _only_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))
@@ -62,7 +62,7 @@ def _only_stars(edges: DataFrame) -> bool:
     return roles.where("roles > 1").isEmpty()
 
 
-def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _stars_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Turn each Arrow batch of edges into stars, which saves steps and keeps what is connected."""
     for batch in batches:
         nodes, ends = np.unique(batch.to_numpy().ravel(), return_inverse=True)

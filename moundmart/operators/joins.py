@@ -13,6 +13,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moundmart.functions.times import moment
+
 # A Bloom filter has at most this many 64-bit words, which bounds its broadcast.
 FILTER_WORDS = 1 << 22
 
@@ -52,8 +54,13 @@ def possibly_matching(rows: DataFrame, keys: DataFrame, words: int = FILTER_WORD
     """All rows that are `matching` and a few others, found without shuffling `rows`.
 
     The keys are folded into a Bloom filter, a table of at most `words` rows however many keys
-    there are. More keys only let more of the other rows through.
+    there are. More keys only let more of the other rows through. Where a key column is a time, the
+    scan also skips the files that end before the earliest one.
     """
+    for name, kind in keys.dtypes:
+        if kind == "timestamp_ntz":
+            earliest = keys.select(F.min(name)).first()[0]
+            rows = rows.where(F.isnull(name) | (F.col(name) >= moment(earliest)))
     digest = F.xxhash64(*keys.columns)
     word = F.pmod(F.shiftright(digest, 6), F.lit(words))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))

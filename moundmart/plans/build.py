@@ -91,7 +91,8 @@ def extend_star(
             partial(snapshot_owners, warehouse, accounts),
             *(partial(extend, dimension) for dimension in EVENT_DIMENSIONS),
         )
-        dimensions = stored_dimensions(warehouse, lookups, "built_at" if series_from else None)
+        owners_as_of = "built_at" if series_from else None
+        dimensions = stored_dimensions(warehouse, additions, lookups, owners_as_of)
         fact.append(stored_rows(keyed_plays(additions, dimensions)))
 
 
@@ -104,7 +105,7 @@ def snapshot_owners(warehouse: Warehouse, accounts: DataFrame) -> None:
 def add_members(warehouse: Warehouse, dimension: Dimension, members: DataFrame) -> None:
     """Create a dimension from its members, or append those whose key it lacks."""
     table = warehouse.table(dimension.table)
-    table.append(new_rows(table.read() if table.exists else None, members, dimension.key))
+    table.append(new_rows(table.candidates(members.select(dimension.key)), members, dimension.key))
 
 
 def stored_book(warehouse: Warehouse) -> Scorebook:
@@ -113,14 +114,26 @@ def stored_book(warehouse: Warehouse) -> Scorebook:
 
 
 def stored_dimensions(
-    warehouse: Warehouse, lookups: Lookups | None = None, owners_as_of: str | None = None
+    warehouse: Warehouse,
+    book: Scorebook,
+    lookups: Lookups | None = None,
+    owners_as_of: str | None = None,
 ) -> Dimensions:
-    """All eleven dimensions as they stand. Lookups that are at hand are not read again."""
-    history = warehouse.read(OWNERS)
+    """The eleven dimensions as they stand, of large ones only what a scorebook may need.
+
+    Lookups that are at hand are not read again.
+    """
+
+    def members(dimension: Dimension) -> DataFrame:
+        return warehouse.table(dimension.table).candidates(book.turns.select(dimension.key_of_turn))
+
+    if not warehouse.table(OWNERS).exists:
+        raise LookupError(f"No star has been built in {warehouse.root}")
+    history = warehouse.table(OWNERS).candidates(book.turns.selectExpr("owner AS owner_id"))
     return Dimensions(
         lookups or Lookups.from_warehouse(warehouse),
         history if owners_as_of else open_versions(history),
-        {dimension: warehouse.read(dimension.table) for dimension in EVENT_DIMENSIONS},
+        {dimension: members(dimension) for dimension in EVENT_DIMENSIONS},
         owners_as_of,
     )
 

@@ -223,7 +223,7 @@ def fact_late_key_repair(
     """The keys of the fact after several builds, once its null keys have been looked up again."""
     source, warehouse = Exports(spark, data_dir), Warehouse.scratch(spark)
     book = replay_star(source, warehouse, builds)
-    fresh = resolve(book, build.stored_dimensions(warehouse, source.lookups))
+    fresh = resolve(book, build.stored_dimensions(warehouse, book, source.lookups))
     repairs = fact_repair.fill_null_keys(warehouse, fresh)
     fact = warehouse.read(FACT).join(repairs, "pitching_id", "left").fillna({"repaired": 0})
     still_null = fact_repair.null_keys().alias("still_null")

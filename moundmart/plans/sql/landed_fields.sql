@@ -6,8 +6,8 @@ WITH fields AS (
     FROM landed_items, json_each(item) f
     QUALIFY row_number() OVER (PARTITION BY file_id, place, lower(f.key) ORDER BY f.id DESC) = 1
 ), identified AS (
-    SELECT *, max(spelling) FILTER (name = 'id' AND kind = 'VARCHAR') OVER (PARTITION BY arrival)
-           AS id
+    SELECT *,
+        max(spelling) FILTER (name = 'id' AND kind = 'VARCHAR') OVER (PARTITION BY arrival) AS id
     FROM fields
 )
 SELECT *, arrival = max(arrival) OVER (PARTITION BY table_name, id) AS is_last,

@@ -6,8 +6,8 @@ WITH deliveries AS (
     SELECT *, TRY_CAST(left(updatedAt, 23) AS TIMESTAMP) AS parsed,
            CASE WHEN strftime(parsed, '%Y-%m-%dT%H:%M:%S.%gZ') = updatedAt THEN parsed END
                AS saved_at,
-           coalesce(updatedAt, '') < strftime(export_hour - INTERVAL 1 HOUR,
-                   '%Y-%m-%dT%H:%M:%S.%gZ')
+           coalesce(updatedAt, '')
+               < strftime(export_hour - INTERVAL 1 HOUR, '%Y-%m-%dT%H:%M:%S.%gZ')
                AS is_missed,
            row_number() OVER (PARTITION BY table_name, id ORDER BY export_hour) = 1 AS is_new
     FROM deliveries

@@ -13,8 +13,8 @@ WITH tested(model, column_name) AS (
            unnest([count(DISTINCT value) FILTER (holders > 1), count(holders) - count(value)])
                AS failures
     FROM tested
-    LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY model, value) AS holders
-          FROM held) USING (model)
+    LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY model, value) AS holders FROM held)
+        USING (model)
     GROUP BY model, column_name
 )
 SELECT *, failures = 0 AS passed FROM results

@@ -1,7 +1,7 @@
 -- uses: landed_items
 WITH ids AS (
-    SELECT file_id, place, CASE WHEN json_type(item, '$.id') = 'VARCHAR' THEN item ->> 'id' END
-           AS id
+    SELECT file_id, place,
+           CASE WHEN json_type(item, '$.id') = 'VARCHAR' THEN item ->> 'id' END AS id
     FROM landed_items
 )
 SELECT file_id, table_name, export_hour,

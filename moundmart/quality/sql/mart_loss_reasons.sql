@@ -4,8 +4,8 @@ WITH cells AS (
     UNPIVOT (is_null FOR name IN (COLUMNS('_key$')))
 ), reasons AS (
     SELECT pitching_id,
-           coalesce(string_agg(name, ',' ORDER BY name) FILTER (is_null AND name <> 'count_key'),
-                   '')
+           coalesce(string_agg(name, ',' ORDER BY name)
+                    FILTER (is_null AND name <> 'count_key'), '')
                AS missing_keys
     FROM cells GROUP BY pitching_id
 )

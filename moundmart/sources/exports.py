@@ -34,7 +34,9 @@ class Exports:
 
     def read(self, table: str, through: datetime | None = None) -> DataFrame:
         """Every row of a table, or those exported up to and including an hour."""
-        reader = self.spark.read.schema(TABLE_SCHEMAS[table])
+        reader = self.spark.read
+        if table in TABLE_SCHEMAS:
+            reader = reader.schema(TABLE_SCHEMAS[table])
         return exported_between(reader.parquet(f"{self.folder}/{table}.parquet"), None, through)
 
     def tables(self, names: Iterable[str] = SOURCE_TABLES) -> dict[str, DataFrame]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +75,7 @@ class Warehouse:
         self.root = absolute(spark, root)
         self.database = database
         self._tables: dict[str, StoredTable] = {}
+        self._opening: dict[str, Lock] = {}
         location = literal(self.root)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {location}")
 
@@ -90,8 +92,9 @@ class Warehouse:
         return f"{identifier(self.database)}.{identifier(name)}"
 
     def table(self, spec: TableSpec) -> StoredTable:
-        if spec.name not in self._tables:
-            self._tables.setdefault(spec.name, StoredTable(self, spec))
+        with self._opening.setdefault(spec.name, Lock()):
+            if spec.name not in self._tables:
+                self._tables[spec.name] = StoredTable(self, spec)
         return self._tables[spec.name]
 
     def read(self, spec: TableSpec) -> DataFrame:
@@ -131,7 +134,8 @@ class StoredTable:
         self._catalog_name = warehouse.qualified(f"{spec.name}_loads")
         self._loads = _finished_loads(self._spark, self.path)
         if self._loads:
-            self._publish(self._spark.read.parquet(self._folder(_live(self._loads)[0])).schema)
+            self.schema = self._spark.read.parquet(self._folder(_live(self._loads)[0])).schema
+            self._publish(self._loads, is_declared=self._is_declared())
 
     @property
     def exists(self) -> bool:
@@ -232,24 +236,35 @@ class StoredTable:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(load))
         self._loads.append(load)
-        self._publish(rows.schema if mode == FULL else self.schema)
-
-    def _publish(self, schema: StructType) -> None:
-        """Enter the newest load in the catalog, and the table too if its columns are new."""
-        unlisted = self._loads[-1:]
-        if self.schema is None or _types(schema) != _types(self.schema):
-            unlisted = self._loads
-            columns = [column_definition(name, kind) for name, kind in _types(schema).items()]
+        if self.schema is not None and _types(rows.schema) == _types(self.schema):
+            self._publish([load], is_declared=True)
+        else:
+            self.schema = rows.schema
+            self._publish(self._loads, is_declared=False)
+
+    def _is_declared(self) -> bool:
+        """Whether the catalog already has this folder's table, with its present columns."""
+        catalog, name = self._spark.catalog, self._catalog_name
+        return (
+            catalog.tableExists(name)
+            and catalog.getTable(name).description == self.path
+            and _types(self._spark.table(name).schema) == _types(self.schema)
+        )
+
+    def _publish(self, loads: list[Load], is_declared: bool) -> None:
+        """Enter loads in the catalog, and point the view at the current rows."""
+        if not is_declared:
+            columns = [column_definition(name, kind) for name, kind in _types(self.schema).items()]
             # The table is external: dropping it only drops its catalog entry.
             self._spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name}")
             self._spark.sql(
                 f"""CREATE TABLE {self._catalog_name}
                         ({", ".join(columns)}, {DELETED} boolean, {LOAD} string)
-                    USING parquet PARTITIONED BY ({LOAD}) LOCATION {literal(self.path)}
+                    USING parquet PARTITIONED BY ({LOAD})
+                    LOCATION {literal(self.path)} COMMENT {literal(self.path)}
                     TBLPROPERTIES ('layer' = {literal(self.spec.layer)})"""
             )
-        self.schema = schema
-        partitions = " ".join(f"PARTITION ({LOAD} = '{load.label}')" for load in unlisted)
+        partitions = " ".join(f"PARTITION ({LOAD} = '{load.label}')" for load in loads)
         self._spark.sql(f"ALTER TABLE {self._catalog_name} ADD IF NOT EXISTS {partitions}")
         self._warehouse.publish_view(self.spec, self._view_query())
 
@@ -284,4 +299,5 @@ def _merges(loads: list[Load]) -> int:
 
 
 def _types(schema: StructType) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in schema if field.name != DELETED}
+    own = (field for field in schema if field.name not in RESERVED_COLUMNS)
+    return {field.name: field.dataType.simpleString() for field in own}

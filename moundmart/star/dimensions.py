@@ -57,12 +57,16 @@ class Dimension:
     def turn_columns(self) -> list[str]:
         return list(self.identity.values())
 
+    @property
+    def key_of_turn(self) -> Column:
+        return self.key_rule(*self.turn_columns).alias(self.key)
+
     def members(self, turns: DataFrame) -> DataFrame:
         """The members that occur in the turns, each created at its turns' least `built_at`."""
         built_at = F.col("built_at")
         seen = turns.groupBy(*self.turn_columns).agg(F.min(built_at).alias("built_at"))
         return seen.select(
-            self.key_rule(*self.turn_columns).alias(self.key),
+            self.key_of_turn,
             *(F.col(in_turn).alias(name) for name, in_turn in self.identity.items()),
             *(rule(*self.turn_columns).alias(name) for name, rule in self.derived.items()),
             *audit_columns(built_at, built_at),
@@ -98,7 +102,7 @@ class Dimension:
         """
         if members is None:
             identified = all_filled(name for name in self.turn_columns if name not in optional)
-            return turns.withColumn(self.key, F.when(identified, self.key_rule(*self.turn_columns)))
+            return turns.withColumn(self.key, F.when(identified, self.key_of_turn))
         members = members.select(self.key, *self.identity).toDF(self.key, *self.turn_columns)
         return skew_join(turns.drop(self.key), members, self.turn_columns, "left", optional)
 

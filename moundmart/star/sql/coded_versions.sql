@@ -7,8 +7,8 @@ SELECT *,
      WHERE h.inning = e.inning AND top_bottom_english = e.top_or_bottom) AS inning_key,
     (SELECT min(count_key) FROM ball_counts c
      WHERE c.strikes = e.strikes AND c.balls = e.balls) AS count_key,
-    (SELECT min(out_count_key)
-    FROM out_states o WHERE o.out_counts = e.out_counts) AS out_count_key,
+    (SELECT min(out_count_key) FROM out_states o
+     WHERE o.out_counts = e.out_counts) AS out_count_key,
     (SELECT min(runner_key) FROM runner_states WHERE runner_code = e.runner) AS runner_key,
     (SELECT min(pitching_result_key) FROM pitch_results
      WHERE result_english_name = e.pitch_result) AS pitching_result_key,

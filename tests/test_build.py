@@ -68,7 +68,8 @@ def own_fact(built, warehouse):
     """A warehouse with a copy of the built fact, and the events resolved anew."""
     original, _ = built
     warehouse.table(FACT).overwrite(original.read(FACT))
-    return warehouse, resolve(build.stored_book(original), build.stored_dimensions(original))
+    book = build.stored_book(original)
+    return warehouse, resolve(book, build.stored_dimensions(original, book))
 
 
 def test_the_mart_shows_the_pitches_that_have_all_ten_keys(built):

@@ -20,7 +20,7 @@ from moundmart.streaming.raw import LIVE_EVENTS, REJECTED_FILES
 from moundmart.streaming.totals import SHARES, TOTALS
 from tests.comparing import assert_same_table, expected_rows, expected_table, rows_of
 from tests.faults import stopping_at
-from tests.samples import deliver
+from tests.samples import deliver, hour, pitch, saved
 
 PARTS = 3
 
@@ -59,6 +59,22 @@ def warehouses(spark, pool, odd_rows, tmp_path_factory):
         yield {name: pool.submit(follow, name, tmp_path_factory.mktemp(name)) for name in STREAMS}
 
 
+def test_a_drained_stream_writes_nothing_when_started_again(spark, warehouse, odd):
+    for _ in range(2):
+        STREAMS["pitches"](Exports(spark, odd), warehouse.reopened(), None)
+    assert warehouse.table(raw_table(PITCHES)).last_load == 1
+
+
+def test_a_late_save_joins_two_sessions(spark, warehouse, tmp_path):
+    def sessions_after(*minutes: float) -> list[tuple]:
+        saves = [pitch("p", "s", owner="ann", updatedAt=saved(hour(at / 60))) for at in minutes]
+        STREAMS["sessions"](Exports(spark, deliver(tmp_path, {PITCHES: saves})), warehouse, None)
+        return rows_of(warehouse.read(SESSIONS), "first_save", "saves")
+
+    assert sessions_after(0, 60, 91) == [(hour(0), 1), (hour(1), 1), (hour(91 / 60), 1)]
+    assert sessions_after(30, 0) == [(hour(0), 3), (hour(91 / 60), 1)]
+
+
 @pytest.mark.parametrize(
     ("stream", "table", "statement"),
     [
