@@ -11,6 +11,7 @@ from dataclasses import asdict
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from moundmart.catalogue import QUERIES, STREAMS
 from moundmart.operators.cleaning import clean
@@ -27,7 +28,6 @@ from moundmart.sources.landing import LandingZone
 from moundmart.sources.lookups import Lookups
 from moundmart.sources.schemas import FILE_ARCHIVE, PLAY_TABLES, SOURCE_TABLES
 from moundmart.sources.warehouse import Warehouse
-from moundmart.star.fact import resolve
 from moundmart.streaming.raw import ingest_files
 
 
@@ -121,10 +121,10 @@ def check(warehouse) -> bool:
 def repair(warehouse, corrections=False) -> None:
     """Fill the fact's null keys from what the last build knows."""
     book = build.stored_book(warehouse)
-    fresh = resolve(book, build.stored_dimensions(warehouse, book))
-    _print({"repaired": fact_repair.fill_null_keys(warehouse, fresh).count()})
+    dimensions = build.stored_dimensions(warehouse, book)
+    _print({"repaired": fact_repair.fill_null_keys(warehouse, book, dimensions).count()})
     if corrections:
-        _print({"corrected": fact_repair.apply_corrections(warehouse, fresh).count()})
+        _print({"corrected": fact_repair.apply_corrections(warehouse, book, dimensions).count()})
 
 
 def follow(stream, source, warehouse, every=None) -> None:

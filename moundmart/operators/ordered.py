@@ -17,6 +17,8 @@ from moundmart.operators.joins import skew_join
 from moundmart.sources.folders import materialize
 
 ROWS_PER_BLOCK = 50_000
+# Beyond this many blocks they grow instead, which keeps their edges few enough for one task.
+MAX_BLOCKS = 20_000
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,8 @@ class OrderedGroups:
         large_rows = large.select(F.sum("count")).first()[0]
         if not large_rows:
             return cls(group, order)
-        return cls(group, order, materialize(large.select(group)), large_rows // block_rows + 1)
+        blocks = min(large_rows // block_rows + 1, MAX_BLOCKS)
+        return cls(group, order, materialize(large.select(group)), blocks)
 
     def with_neighbours(self, rows: DataFrame, **neighbours: tuple[str, int]) -> DataFrame:
         """Add values given as (column, offset): -1 is the row before, 1 the row after."""

@@ -6,6 +6,8 @@ reach the fact by itself. These jobs carry such changes over. They write only th
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from moundmart.functions.lists import count_where, names_where
 from moundmart.operators.upserts import DELETED
 from moundmart.sources.folders import materialize
 from moundmart.sources.warehouse import Warehouse
-from moundmart.star.fact import FACT, KEYS, MEASURES
+from moundmart.star.events import Scorebook
+from moundmart.star.fact import FACT, KEYS, MEASURES, Dimensions, keyed_plays, resolve
 
 # owner_key is left out: it records who the owner was when the pitch was loaded.
 CORRECTED = [name for name in KEYS + MEASURES if name != "owner_key"]
@@ -24,44 +27,48 @@ def null_keys() -> Column:
     return count_where(map(F.isnull, KEYS))
 
 
-def fill_null_keys(warehouse: Warehouse, fresh: DataFrame) -> DataFrame:
-    """Give null keys the value that they have in `fresh`, the events resolved anew.
+def fill_null_keys(warehouse: Warehouse, book: Scorebook, dimensions: Dimensions) -> DataFrame:
+    """Resolve the pitches that have a null key anew, and fill those keys.
 
     Returns the repaired pitches, each with the number of its keys that were `repaired`.
     """
     fact, nulls = warehouse.table(FACT), null_keys()
-    incomplete = fact.read().withColumn("null_before", nulls).where("null_before > 0")
+    stored = fact.read()
+    incomplete = stored.where(nulls > 0).select(
+        F.col("pitching_id").alias("id"), F.struct("*").alias("stored"), nulls.alias("null_before")
+    )
+    resolved = keyed_plays(replace(book, pitches=book.pitches.join(incomplete, "id")), dimensions)
+    columns = (
+        f"coalesce(stored.{name}, {name}) AS {name}" if name in KEYS else f"stored.{name}"
+        for name in stored.columns
+    )
     repairs = materialize(
-        _beside(incomplete, fresh, "inner")
-        .withColumns({key: F.coalesce(key, f"fresh.{key}") for key in KEYS})
+        resolved.selectExpr(*columns, "null_before")
         .withColumn("repaired", F.col("null_before") - nulls)
         .where("repaired > 0")
-        .drop("fresh", "null_before")
     )
-    fact.merge(repairs.drop("repaired"))
+    fact.merge(repairs.select(stored.columns))
     return repairs.select("pitching_id", "repaired")
 
 
-def apply_corrections(warehouse: Warehouse, fresh: DataFrame) -> DataFrame:
-    """Update the rows that differ from `fresh`, and delete those that are no longer an event.
+def apply_corrections(warehouse: Warehouse, book: Scorebook, dimensions: Dimensions) -> DataFrame:
+    """Update the rows that would now be resolved otherwise, and delete those without an event.
 
     Returns one row per change: its action, the columns concerned, and the speed before and after.
     """
     fact, gone = warehouse.table(FACT), F.isnull("fresh")
+    fresh = resolve(book, dimensions).select("pitching_id", F.struct(*CORRECTED).alias("fresh"))
     corrected = {name: F.col(f"fresh.{name}") for name in CORRECTED}
     differing = names_where({name: ~F.equal_null(name, new) for name, new in corrected.items()})
     report = {"changed_columns": F.when(gone, "").otherwise(differing), "old_speed": F.col("speed")}
     changes = materialize(
-        _beside(fact.read(), fresh, "left")
+        fact.read()
+        .join(fresh, "pitching_id", "left")
+        .where(~F.equal_null("fresh", F.struct(*CORRECTED)))
         .withColumns({**corrected, **report, DELETED: gone})
-        .where(f"{DELETED} OR changed_columns <> ''")
         .drop("fresh")
     )
     fact.merge(changes.drop(*report))
     return changes.selectExpr(
         "pitching_id", f"IF({DELETED}, 'delete', 'update') AS action", *report, "speed AS new_speed"
     )
-
-
-def _beside(stored: DataFrame, fresh: DataFrame, how: str) -> DataFrame:
-    return stored.join(fresh.selectExpr("pitching_id", "struct(*) AS fresh"), "pitching_id", how)

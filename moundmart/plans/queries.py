@@ -40,7 +40,7 @@ from moundmart.sources.schemas import (
 from moundmart.sources.warehouse import Warehouse
 from moundmart.star.dimensions import BATTERS, GAME_DAYS, PITCHERS, Dimension
 from moundmart.star.events import Scorebook
-from moundmart.star.fact import FACT, KEYS, Dimensions, keyed_plays, resolve, stored_rows
+from moundmart.star.fact import FACT, KEYS, Dimensions, keyed_plays, stored_rows
 from moundmart.star.mart import MART
 from moundmart.star.owners import OWNERS, VERSION_COLUMNS
 
@@ -223,8 +223,8 @@ def fact_late_key_repair(
     """The keys of the fact after several builds, once its null keys have been looked up again."""
     source, warehouse = Exports(spark, data_dir), Warehouse.scratch(spark)
     book = replay_star(source, warehouse, builds)
-    fresh = resolve(book, build.stored_dimensions(warehouse, book, source.lookups))
-    repairs = fact_repair.fill_null_keys(warehouse, fresh)
+    dimensions = build.stored_dimensions(warehouse, book, source.lookups)
+    repairs = fact_repair.fill_null_keys(warehouse, book, dimensions)
     fact = warehouse.read(FACT).join(repairs, "pitching_id", "left").fillna({"repaired": 0})
     still_null = fact_repair.null_keys().alias("still_null")
     return fact.select("pitching_id", *KEYS, "repaired", still_null)
@@ -237,7 +237,7 @@ def fact_corrections(
     source, warehouse = Exports(spark, data_dir), Warehouse.scratch(spark)
     book = replay_star(source, warehouse, builds)
     rebuilt = Dimensions(source.lookups, open_versions(warehouse.read(OWNERS)))
-    return fact_repair.apply_corrections(warehouse, resolve(book, rebuilt))
+    return fact_repair.apply_corrections(warehouse, book, rebuilt)
 
 
 def mart_build(spark: SparkSession, data_dir: str) -> DataFrame:

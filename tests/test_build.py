@@ -14,7 +14,7 @@ from moundmart.sources.lookups import PITCH_TYPES
 from moundmart.sources.warehouse import Warehouse
 from moundmart.star.dimensions import GAME_DAYS, PITCHERS
 from moundmart.star.events import EVENTS
-from moundmart.star.fact import FACT, resolve
+from moundmart.star.fact import FACT
 from moundmart.star.mart import MART
 from moundmart.star.owners import OWNERS
 from tests.comparing import assert_same_table, layer_of, md5, rows_of, sha256
@@ -65,11 +65,11 @@ def built(spark, empty):
 
 @pytest.fixture
 def own_fact(built, warehouse):
-    """A warehouse with a copy of the built fact, and the events resolved anew."""
+    """A warehouse with a copy of the built fact, and what to resolve its pitches with."""
     original, _ = built
     warehouse.table(FACT).overwrite(original.read(FACT))
     book = build.stored_book(original)
-    return warehouse, resolve(book, build.stored_dimensions(original, book))
+    return warehouse, book, build.stored_dimensions(original, book)
 
 
 def test_the_mart_shows_the_pitches_that_have_all_ten_keys(built):
@@ -116,24 +116,24 @@ def test_every_layer_is_tagged_and_the_event_view_follows_the_raw_tables(built):
 
 
 def test_a_repair_fills_null_keys_once_and_nothing_else(own_fact):
-    warehouse, fresh = own_fact
+    warehouse, book, dimensions = own_fact
     others = ("pitching_id", "speed", "created_at", "IF(title = 'plain', owner_key, NULL)")
     before = rows_of(warehouse.read(FACT), *others)
-    repaired = rows_of(fact_repair.fill_null_keys(warehouse, fresh))
+    repaired = rows_of(fact_repair.fill_null_keys(warehouse, book, dimensions))
     assert repaired == [("no account", 1), ("untyped", 1)]
-    assert fact_repair.fill_null_keys(warehouse, fresh).isEmpty()
+    assert fact_repair.fill_null_keys(warehouse, book, dimensions).isEmpty()
     assert rows_of(warehouse.read(FACT), *others) == before
 
 
 def test_corrections_are_applied_once_and_keep_the_owner_version(own_fact):
-    warehouse, fresh = own_fact
+    warehouse, book, dimensions = own_fact
     kept = ("pitching_id", "owner_key", "created_at")
     before = rows_of(warehouse.read(FACT).where("pitching_id <> 'no bat'"), *kept)
-    assert rows_of(fact_repair.apply_corrections(warehouse, fresh)) == [
+    assert rows_of(fact_repair.apply_corrections(warehouse, book, dimensions)) == [
         ("no bat", "delete", "", 120, None),
         ("untyped", "update", "pitching_type_key,speed", 120, 99),
     ]
-    assert fact_repair.apply_corrections(warehouse, fresh).isEmpty()
+    assert fact_repair.apply_corrections(warehouse, book, dimensions).isEmpty()
     assert rows_of(warehouse.read(FACT), *kept) == before
 
 
