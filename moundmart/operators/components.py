@@ -7,6 +7,7 @@ with the logarithm of a component's size, not with the length of its chains.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from moundmart.operators.joins import skew_join
 from moundmart.sources.folders import materialize
 
+EDGES_PER_TASK = 500_000
+
 
 def links_by_shared(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
     """Edges that connect all nodes with equal `shared` values: one from each to the least."""
@@ -30,13 +33,16 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> D
     return skew_join(rows, roots, [node], "left").withColumn(name, F.coalesce(name, node))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = EDGES_PER_TASK) -> DataFrame:
     """For every `node` that is not the least of its component, that least node as `parent`."""
+    shortcut = partial(_stars_per_chunk, chunk_edges=task_edges)
     while True:
-        edges = materialize(edges.mapInPandas(_stars_per_batch, edges.schema).distinct())
+        edges = materialize(edges.mapInPandas(shortcut, edges.schema).distinct())
         if _only_stars(edges):
             return edges
-        edges = _small_star(_large_star(edges))
+        # Neither step adds edges.
+        tasks = edges.count() // task_edges + 1
+        edges = _small_star(_large_star(edges)).repartition(tasks, "node", "parent")
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
@@ -62,16 +68,26 @@ def _only_stars(edges: DataFrame) -> bool:
     return roles.where("roles > 1").isEmpty()
 
 
-def _stars_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Turn each Arrow batch of edges into stars, which saves steps and keeps what is connected."""
+def _stars_per_chunk(batches: Iterator[pd.DataFrame], chunk_edges: int) -> Iterator[pd.DataFrame]:
+    """Turn bounded chunks of edges into stars, which saves steps and keeps what is connected."""
+    chunk: list[pd.DataFrame] = []
     for batch in batches:
-        nodes, ends = np.unique(batch.to_numpy().ravel(), return_inverse=True)
-        left, right = ends[::2], ends[1::2]
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            pairs = np.sort([root[left], root[right]], axis=0)
-            np.minimum.at(root, pairs[1], pairs[0])
-            while (root != root[root]).any():
-                root = root[root]
-        children = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pd.DataFrame({"node": nodes[children], "parent": nodes[root[children]]})
+        chunk.append(batch)
+        if sum(map(len, chunk)) >= chunk_edges:
+            yield _stars(pd.concat(chunk))
+            chunk = []
+    if chunk:
+        yield _stars(pd.concat(chunk))
+
+
+def _stars(edges: pd.DataFrame) -> pd.DataFrame:
+    ends, nodes = pd.factorize(edges.to_numpy().ravel(), sort=True)
+    left, right = ends[::2], ends[1::2]
+    root = np.arange(len(nodes))
+    while (root[left] != root[right]).any():
+        lesser, greater = np.sort([root[left], root[right]], axis=0)
+        np.minimum.at(root, greater, lesser)
+        while (root != root[root]).any():
+            root = root[root]
+    children = np.flatnonzero(root != np.arange(len(nodes)))
+    return pd.DataFrame({"node": nodes[children], "parent": nodes[root[children]]})

@@ -1,13 +1,13 @@
 """Each point's nearest other points, with a guaranteed bound on the error.
 
-Space is cut into cells that hold a few hundred points each. A point is first compared with its own
-cell, which gives a radius within which its neighbours must lie, and then only with the cells that
-this radius reaches. Equal points are searched once, so copies add no work.
+Space is cut into regions, which Spark deals out to tasks, and a task cuts its region into cells of
+a few hundred points. A point is first compared with its own cell, which gives a radius within which
+its neighbours must lie, and then only with the cells that this radius reaches, in whatever region.
+Equal points are searched once, so copies add no work and cannot crowd a region.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moundmart.operators.joins import skew_join
+from moundmart.sources.folders import materialize
 
-POINTS_PER_BLOCK = 256
-BLOCKS_PER_TASK = 500
-# The cells are laid out from a sample of this size, which also bounds the tree that tasks receive.
+POINTS_PER_CELL = 256
+POINTS_PER_REGION = 8_000
+# The regions are laid out from a sample of this size, which also bounds the tree that tasks get.
+# For more than some 200 million points they grow instead, so that each rests on enough samples.
 SAMPLE_POINTS = 200_000
-SAMPLES_PER_CELL = 8
+SAMPLES_PER_REGION = 8
 
 
 @dataclass(frozen=True)
@@ -65,19 +67,76 @@ class Cells:
                 if going.any():
                     walks.append((side, visitors[going], side_gaps[going]))
 
-    def holding(self, points: np.ndarray) -> np.ndarray:
-        """The cell that each point lies in."""
-        cells = np.empty(len(points), dtype="int64")
-        for cell, members in self.reached(points, np.zeros(len(points))):
-            cells[members] = cell
-        return cells
+    def members(self, points: np.ndarray) -> dict[int, np.ndarray]:
+        """Each cell with the points that lie in it."""
+        return dict(self.reached(points, np.zeros(len(points))))
+
+
+@dataclass(frozen=True)
+class Search:
+    """The work inside tasks. A *site* is a distinct `vector`, with the `ids` of points there."""
+
+    regions: Cells
+    wanted: int
+    slack: float
+    cell_points: int
+
+    def region_of(self, vectors: pd.Series) -> pd.Series:
+        found = np.empty(len(vectors), dtype="int64")
+        for region, members in self.regions.members(np.stack(vectors)).items():
+            found[members] = region
+        return pd.Series(found)
+
+    def plan(self, sites: pd.DataFrame) -> pd.DataFrame:
+        """Send a region's sites, with their `radius`, to each region that they must look into."""
+        sites, vectors, cells = self._cut(sites)
+        radii = np.full(len(sites), np.inf)
+        for members in cells.members(vectors).values():
+            _, distances = self._closest(vectors[members], vectors[members], sites["ids"][members])
+            if distances.shape[1] == self.wanted:
+                radii[members] = distances.max(axis=1) - self.slack
+        seekers = sites[["site", "vector"]].assign(radius=radii)
+        visits = self.regions.reached(vectors, radii)
+        return pd.concat(seekers.iloc[some].assign(region=region) for region, some in visits)
+
+    def probe(self, seekers: pd.DataFrame, sites: pd.DataFrame) -> pd.DataFrame:
+        """For each seeker, the nearest points in the cells of one region that it reaches."""
+        sites, vectors, cells = self._cut(sites)
+        members, origins, found = cells.members(vectors), np.stack(seekers["vector"]), []
+        for cell, some in cells.reached(origins, seekers["radius"].to_numpy()):
+            there = members[cell]
+            ids, distances = self._closest(origins[some], vectors[there], sites["ids"][there])
+            found.append((np.repeat(some, ids.shape[1]), ids.ravel(), distances.ravel()))
+        seeker, neighbour, distance = map(np.concatenate, zip(*found))
+        site = seekers["site"].to_numpy()[seeker]
+        rows = pd.DataFrame({"site": site, "neighbour": neighbour, "distance": distance})
+        return rows.sort_values("distance").groupby("site").head(self.wanted)
+
+    def _cut(self, sites: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, Cells]:
+        """The sites are put in order first, so that both steps cut a region in the same way."""
+        sites = sites.sort_values("site", ignore_index=True)
+        vectors = np.stack(sites["vector"])
+        return sites, vectors, Cells.fit(vectors, self.cell_points)
+
+    def _closest(
+        self, origins: np.ndarray, vectors: np.ndarray, ids: pd.Series
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per origin, the ids and distances of a cell's nearest points, in any order."""
+        vectors = np.repeat(vectors, list(map(len, ids)), axis=0)
+        # The squared distance, less the origin's own squared length, ranks the points just as well.
+        ranking = (vectors**2).sum(axis=1) - 2 * origins @ vectors.T
+        kept = min(self.wanted, len(vectors))
+        chosen = np.argpartition(ranking, kept - 1, axis=1)[:, :kept]
+        distances = np.linalg.norm(vectors[chosen] - origins[:, None], axis=2)
+        return np.concatenate(ids.to_numpy())[chosen], distances
 
 
 def nearest_neighbours(
     points: DataFrame,
     count: int,
     slack: float = 0.0,
-    block_points: int = POINTS_PER_BLOCK,
+    region_points: int = POINTS_PER_REGION,
+    cell_points: int = POINTS_PER_CELL,
     sample_points: int = SAMPLE_POINTS,
 ) -> DataFrame:
     """`count` neighbours for each of the points (id string, vector array<double>).
@@ -86,43 +145,33 @@ def nearest_neighbours(
     point's true last neighbour by more than `slack`; without slack the result is exact.
     `points` is read more than once, so it should be materialized.
     """
+    # A point finds itself too. No answer needs more than this many of the points of one site.
     wanted = count + 1
-    # A site is a distinct vector. No answer needs more than `wanted` of the points that lie there.
-    sites = (
+    search = Search(_lay_out(points, region_points, sample_points), wanted, slack, cell_points)
+    sites = materialize(
         _first(wanted, points, "vector", "id")
         .groupBy("vector")
         .agg(F.min("id").alias("site"), F.collect_list("id").alias("ids"))
+        .withColumn("region", F.pandas_udf(lambda rows: search.region_of(rows), "long")("vector"))
     )
-    cells, shares = _lay_out(points, block_points, sample_points)
-    # The search costs far more than its bytes suggest, so the number of tasks follows the blocks.
-    block_count = (len(cells.cuts) + 1) * shares
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(block_count / 4), cores), block_count // BLOCKS_PER_TASK)
-
-    cell_of = F.pandas_udf(lambda vectors: pd.Series(cells.holding(np.stack(vectors))), "long")
-    share = F.pmod(F.xxhash64("site"), F.lit(shares))
-    # A key that cannot be null keeps the join from adding a filter that would find each cell twice.
-    block = F.coalesce(cell_of("vector") * shares + share, F.lit(0))
-    blocks = (
-        sites.withColumn("block", block)
-        .repartition(tasks, "block")
-        .groupBy("block")
-        .agg(F.collect_list(F.struct("site", "vector", "ids")).alias("sites"))
-        .select("block", "sites.site", "sites.vector", "sites.ids")
-    )
-    probes = blocks.mapInPandas(
-        lambda batches: _plan_probes(batches, cells, shares, wanted, slack),
-        "block long, seekers array<string>, seeker_vectors array<array<double>>",
+    seekers = sites.groupBy("region").applyInPandas(
+        lambda rows: search.plan(rows),
+        "site string, vector array<double>, radius double, region long",
     )
-    found = skew_join(probes, blocks.drop("site"), ["block"]).mapInPandas(
-        lambda batches: _probe(batches, wanted), "site string, neighbour string, distance double"
+    found = (
+        seekers.groupBy("region")
+        .cogroup(sites.groupBy("region"))
+        .applyInPandas(
+            lambda visitors, rows: search.probe(visitors, rows),
+            "site string, neighbour string, distance double",
+        )
     )
     lists = (
         _first(wanted, found, "site", "distance", "neighbour")
         .groupBy("site")
         .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))).alias("nearest"))
     )
-    answers = skew_join(points, lists.join(sites.drop("ids"), "site"), ["vector"])
+    answers = skew_join(points, lists.join(sites.select("site", "vector"), "site"), ["vector"])
     others = F.slice(F.filter("nearest", lambda each: each["neighbour"] != F.col("id")), 1, count)
     return answers.select("id", F.posexplode(others)).selectExpr(
         "id", "pos + 1 AS place", "col.neighbour", "col.distance"
@@ -135,47 +184,8 @@ def _first(count: int, rows: DataFrame, group: str, *order: str) -> DataFrame:
     return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
 
 
-def _lay_out(points: DataFrame, block_points: int, sample_points: int) -> tuple[Cells, int]:
-    """The cells, and into how many blocks each is dealt when the sample is too coarse for them."""
-    step = max(math.ceil(points.count() / sample_points), 1)
-    sample = points.select("vector").sample(fraction=1 / step, seed=0).distinct()
-    vectors = np.array(sorted(sample.toArrow()["vector"].to_pylist()))
-    shares = math.ceil(SAMPLES_PER_CELL * step / block_points)
-    return Cells.fit(vectors, shares * block_points / step), shares
-
-
-def _closest(seekers: np.ndarray, block, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per seeker, the ids and distances of the block's nearest points, in any order."""
-    ids = np.concatenate(block.ids)
-    vectors = np.repeat(np.stack(block.vector), list(map(len, block.ids)), axis=0)
-    # The squared distance, less the seeker's own squared length, ranks the points just as well.
-    ranking = (vectors**2).sum(axis=1) - 2 * seekers @ vectors.T
-    chosen = np.argpartition(ranking, min(wanted, len(ids)) - 1, axis=1)[:, :wanted]
-    return ids[chosen], np.linalg.norm(vectors[chosen] - seekers[:, None], axis=2)
-
-
-def _plan_probes(
-    batches: Iterator[pd.DataFrame], cells: Cells, shares: int, wanted: int, slack: float
-) -> Iterator[pd.DataFrame]:
-    """For each block, which of its sites have to look into which blocks."""
-    for block in (block for batch in batches for block in batch.itertuples()):
-        vectors = np.stack(block.vector)
-        _, distances = _closest(vectors, block, wanted)
-        enough = distances.shape[1] == wanted
-        radii = distances.max(axis=1) - slack if enough else np.full(len(vectors), np.inf)
-        unsure = np.flatnonzero(radii > 0)
-        targets = {
-            cell * shares + share: unsure[visitors]
-            for cell, visitors in cells.reached(vectors[unsure], radii[unsure])
-            for share in range(shares if len(visitors) else 0)
-        }
-        targets[block.block] = np.arange(len(vectors))
-        probes = [(at, block.site[chosen], list(vectors[chosen])) for at, chosen in targets.items()]
-        yield pd.DataFrame(probes, columns=["block", "seekers", "seeker_vectors"])
-
-
-def _probe(batches: Iterator[pd.DataFrame], wanted: int) -> Iterator[pd.DataFrame]:
-    for probe in (probe for batch in batches for probe in batch.itertuples()):
-        ids, distances = _closest(np.stack(probe.seeker_vectors), probe, wanted)
-        sites = np.repeat(probe.seekers, ids.shape[1])
-        yield pd.DataFrame({"site": sites, "neighbour": ids.ravel(), "distance": distances.ravel()})
+def _lay_out(points: DataFrame, region_points: int, sample_points: int) -> Cells:
+    share = min(sample_points / max(points.count(), 1), 1.0)
+    sample = points.select("vector").sample(fraction=share, seed=0).toArrow()["vector"]
+    vectors = np.unique(sample.to_pylist(), axis=0)
+    return Cells.fit(vectors, max(region_points * share, SAMPLES_PER_REGION))

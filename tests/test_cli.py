@@ -5,12 +5,13 @@ from __future__ import annotations
 import csv
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from moundmart.catalogue import QUERIES
-from moundmart.cli import main, utc_time
+from moundmart.cli import COMMANDS, main, utc_time
 from tests import samples
 from tests.comparing import rows_of
 from tests.samples import account, game, hour, pitch, saved, situation
@@ -92,3 +93,9 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 def test_times_with_an_offset_are_moved_to_utc():
     assert utc_time("2024-08-10T09:00+09:00") == utc_time("2024-08-10") == datetime(2024, 8, 10)
+
+
+def test_the_readme_names_every_command_and_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    commands = [command.__name__.replace("_", "-") for command in COMMANDS]
+    assert [name for name in (*commands, *QUERIES) if f"`{name}`" not in readme] == []

@@ -128,14 +128,15 @@ def test_neighbours_are_found_across_blocks(spark, block_rows):
     assert rows_of(groups.with_neighbours(rows, before=("n", -2), after=("n", 1))) == wanted
 
 
-def test_long_chains_are_connected_across_batches(spark, configure):
+@pytest.mark.parametrize("task_edges", [7, 1_000])
+def test_long_chains_are_connected_across_batches(spark, configure, task_edges):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     nodes = random.Random(4).sample(range(1_000), 120)
     chains = [nodes[:80], nodes[80:118], nodes[118:]]
     links = [(max(pair), min(pair)) for chain in chains for pair in zip(chain, chain[1:])]
     edges = frame(spark, "node int, parent int", sorted(links)).coalesce(2)
     wanted = sorted((node, min(chain)) for chain in chains for node in chain if node != min(chain))
-    assert rows_of(connected_components(edges)) == wanted
+    assert rows_of(connected_components(edges, task_edges)) == wanted
 
 
 @pytest.mark.parametrize(("slack", "sample_points"), [(0, 1_000), (0.05, 60)])
@@ -144,7 +145,8 @@ def test_nearest_neighbours_are_within_the_slack(spark, slack, sample_points):
     vectors = np.concatenate([spread, np.repeat(spread[:1], 100, axis=0), spread[1:4]])
     points = [(str(n), list(vector)) for n, vector in enumerate(vectors)]
     points = frame(spark, "id string, vector array<double>", points)
-    found = nearest_neighbours(points, 5, slack, block_points=16, sample_points=sample_points)
+    sizes = {"region_points": 50, "cell_points": 8, "sample_points": sample_points}
+    found = nearest_neighbours(points, 5, slack, **sizes)
     distances = np.linalg.norm(vectors[:, None] - vectors[None], axis=2)
 
     rows = rows_of(found, "int(id)", "place", "int(neighbour)", "distance")
