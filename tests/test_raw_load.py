@@ -87,7 +87,8 @@ def test_missing_fields_can_keep_their_value(warehouse, land):
 
 
 def test_a_loose_file_can_have_fields_of_any_name(warehouse, tmp_path):
-    item = {"id": "a", "a.b `c`": "1", "row": "2", "export_hour": "3", "": "4", "${env:HOME}": "5"}
+    names = ["id", "a.b `c`", "row", "position", "export_hour", "", "${system:user.home}"]
+    item = {name: str(number) for number, name in enumerate(names)}
     (tmp_path / "loose.json").write_text(json.dumps([item | dict.fromkeys(RESERVED_COLUMNS, True)]))
     assert load_path(warehouse, "odd", str(tmp_path / "loose.json"))[0].hour is None
     assert warehouse.read(raw_table("odd")).first().asDict() == item
