@@ -37,12 +37,12 @@ def connected_components(edges: DataFrame, task_edges: int = EDGES_PER_TASK) ->
     """For every `node` that is not the least of its component, that least node as `parent`."""
     shortcut = partial(_stars_per_chunk, chunk_edges=task_edges)
     while True:
-        edges = materialize(edges.mapInPandas(shortcut, edges.schema).distinct())
+        edges = materialize(edges.distinct())
+        chunks = edges.coalesce(edges.count() // task_edges + 1)
+        edges = materialize(chunks.mapInPandas(shortcut, edges.schema).distinct())
         if _only_stars(edges):
             return edges
-        # Neither step adds edges.
-        tasks = edges.count() // task_edges + 1
-        edges = _small_star(_large_star(edges)).repartition(tasks, "node", "parent")
+        edges = _small_star(_large_star(edges))
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:

@@ -1,12 +1,18 @@
-"""How large a frame is, and how many tasks it deserves."""
+"""How large a frame is, and what follows from that: its tasks, and whether it is broadcast."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# Below the first size a task is not worth starting. Above the second a scan splits by itself.
+from moundmart.sources.folders import materialize
+
+# Below the first size a task is not worth starting. The second is the usual share of one task.
 LEAST_TASK_BYTES = 512 << 10
 SCAN_SPLIT_BYTES = 128 << 20
+# A join side is broadcast only within both bounds, since compression can hide many rows.
+BROADCAST_FILE_BYTES = 16 << 20
+BROADCAST_ROWS = 1_000_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -16,6 +22,22 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a scan too small to occupy every core, before work that is costly per row."""
-    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    spark = rows.sparkSession
+    size, cores = estimated_bytes(rows), spark.sparkContext.defaultParallelism
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     tasks = min(cores, size // LEAST_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * SCAN_SPLIT_BYTES else rows
+    return rows.repartition(tasks) if tasks > 1 and size < cores * split_bytes else rows
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark stored rows for a broadcast if they are few. Otherwise a join shuffles them."""
+    is_small = estimated_bytes(stored) <= BROADCAST_FILE_BYTES and stored.count() <= BROADCAST_ROWS
+    return F.broadcast(stored) if is_small else stored
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Store one side of a join, so that its true size decides whether it is broadcast.
+
+    Adaptive execution learns the size too late: by then it is already shuffling the other side.
+    """
+    return broadcast_if_small(materialize(rows))
