@@ -23,9 +23,14 @@ PLAIN_WORDS = (
     " localhost enabled required configuration administrator internationalization application"
     " summer dragon garden window market password secret token key größer français"
 ).split()
-ASSIGNMENTS = ('{} = "{}"', "{}={}", "{}: {}", '"{}": "{}",', "{}='{}'", "--{} {}", "?{}={}&page=2")
-# Sentences and headers that give a credential away, with a slot for it.
-PHRASES = ("Authorization: Bearer {}", "the password is {}", "db://admin:{}@localhost/main")
+ASSIGNMENTS = (
+    *('{} = "{}"', "{}={}", "{}: {}", '"{}": "{}",', "{}='{}'"),
+    *("--{} {}", "?{}={}&page=2", "the {} is {}"),
+)
+# A header and an address that give a credential away, with a slot for it.
+PHRASES = ("Authorization: Bearer {}", "db://admin:{}@localhost/main")
+# Places in source code where a harmless name or value stands.
+CODE = ("x = self.{}(y)", "return {}", "('{}', 1)", "def {}(x):", "import {}", '["{}"]', "({})")
 # Published prefixes of access tokens, with the usual length of what follows.
 PREFIXES = {"ghp_": 36, "glpat-": 20, "xoxb-": 40, "sk-": 48, "sk_live_": 24, "AIza": 35, "npm_": 36}
 
@@ -40,7 +45,7 @@ def planted(backgrounds: Sequence[Example], count: int, seed: int = 0) -> Iterat
             text, spans = backgrounds[number % len(backgrounds)]
         else:
             text, spans = " ".join(random.choices(PLAIN_WORDS, k=random.randrange(12))), []
-        is_secret = random.random() < 0.5
+        is_secret = random.random() < 0.4
         form, value = _credential(random) if is_secret else _look_alike(random)
         gaps = [0] if spans else [0, *(at + 1 for at, sign in enumerate(text) if sign == " ")]
         at, added = random.choice(gaps), form.format(value) + random.choice(" \n")
@@ -53,6 +58,11 @@ def _drawn(random: Random, alphabet: str, length: int) -> str:
     return "".join(random.choices(alphabet, k=length))
 
 
+def _numbered_word(random: Random) -> str:
+    word = random.choice((str, str.title))(random.choice([w for w in PLAIN_WORDS if len(w) > 4]))
+    return word + _drawn(random, string.digits, random.randint(1, 4))
+
+
 def _assignment(random: Random, names: Sequence[str]) -> str:
     name = random.choice((str, str.upper))(random.choice(names))
     return random.choice(ASSIGNMENTS).format(name, "{}")
@@ -69,11 +79,7 @@ def _credential(random: Random) -> tuple[str, str]:
         _drawn(random, "0123456789abcdef", random.choice((32, 40, 64))),
     ]
     # These are secrets only because of what stands before them.
-    modest = [
-        _drawn(random, _MIXED, random.randint(8, 19)),
-        random.choice((str, str.title))(random.choice(PLAIN_WORDS[11:]))
-        + _drawn(random, string.digits, random.randint(1, 4)),
-    ]
+    modest = [_drawn(random, _MIXED, random.randint(8, 19)), _numbered_word(random)]
     named = random.choice([_assignment(random, SECRET_NAMES)] * 6 + list(PHRASES))
     if random.random() < 0.4:
         return named, random.choice(modest)
@@ -85,7 +91,8 @@ def _look_alike(random: Random) -> tuple[str, str]:
     number = _drawn(random, string.digits, random.randint(1, 19))
     harmless = [
         words[0],
-        words[0] + number[:3],
+        *[_numbered_word(random)] * 4,
+        words[0] + number[:2] + words[1],
         number,
         f"{number[:4]}-{number[-2:]}-{number[:2]}T{number[-2:]}",
         "".join(words),
@@ -96,4 +103,5 @@ def _look_alike(random: Random) -> tuple[str, str]:
     ]
     if random.random() < 0.1:
         return _assignment(random, SECRET_NAMES), random.choice(("null", "None", "true", "***"))
-    return random.choice(("{}", _assignment(random, PLAIN_NAMES))), random.choice(harmless)
+    forms = "{}", random.choice(CODE), _assignment(random, PLAIN_NAMES)
+    return random.choice(forms), random.choice(harmless)

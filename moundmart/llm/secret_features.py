@@ -83,7 +83,9 @@ class Tokens:
         words = np.flatnonzero(kinds != MARK)
         words_before = np.cumsum(kinds != MARK) - (kinds != MARK)
         previous, earlier = (tail[words][words_before - back] for back in (1, 2))
-        yield from (previous, earlier, previous + _HASH_FACTOR * np.roll(tail, 1))
+        yield from (previous, earlier, earlier + _HASH_FACTOR * previous)
+        yield from (word + _HASH_FACTOR * np.roll(tail, 1) for word in (previous, earlier))
+        yield from (word + _HASH_FACTOR * (kinds & DIGIT) for word in (previous, earlier))
         yield 16 * self._text_kinds(kinds, head)[self.owners] + size
 
     def _affixes(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
