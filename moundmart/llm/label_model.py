@@ -32,7 +32,7 @@ class LabelModel:
 
     @classmethod
     def fit(
-        cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, passes: int = 30
+        cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, passes: int = 100
     ) -> LabelModel:
         """Fit on vote patterns with their `counts` and their `labels`, which are NaN if unknown.
 
@@ -42,7 +42,7 @@ class LabelModel:
         is_known = ~np.isnan(labels)
         known, unknown = counts[is_known].sum(), counts[~is_known].sum()
         weights = np.where(is_known | (known == 0), 1, min(1, known / max(unknown, 1))) * counts
-        beliefs = 1 - 0.98 * 0.4 ** (votes == TOXIC).sum(axis=1)
+        beliefs = _first_guess(votes, counts)
         for _ in range(passes):
             beliefs = np.where(is_known, labels, beliefs)
             model = cls._most_likely(votes, np.stack([1 - beliefs, beliefs]) * weights)
@@ -77,6 +77,13 @@ class LabelModel:
         return cls(prior, parents, _shares(tables), accuracies, dependence)
 
 
+def _first_guess(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Toxic are the patterns whose votes lean that way clearly more than the corpus's do."""
+    shares, leaning = counts / max(counts.sum(), 1), votes.sum(axis=1)
+    excess = leaning - shares @ leaning
+    return np.where(excess > np.sqrt(shares @ excess**2) / 2, 0.99, 0.01)
+
+
 def _shares(counts: np.ndarray) -> np.ndarray:
     return counts / counts.sum(axis=-1, keepdims=True)
 
