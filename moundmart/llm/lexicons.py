@@ -19,6 +19,7 @@ from moundmart.llm.batches import split_words, text_slices
 STEM_LETTERS = (3, 4, 5, 6, 7)
 # A document speaks for a stem with at most this many different words.
 WORDS_PER_STEM = 3
+NAMED_PER_TEXT = 3
 CANDIDATE_TERMS = 20_000
 MIN_PRECISION = 0.6
 
@@ -27,20 +28,22 @@ _OTHER_PUNCTUATION = "‘’‚“”„«»‹›¡¿…–—、。，！？ 
 
 
 def term_hits(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the term's number, for each different word of a text and each term it has."""
+    """For each different word of a text that has terms: its row, and a row of term numbers.
+
+    The first number is that of the word itself, the others those of its stems; -1 stands for none.
+    """
     rows, places, vocabulary = _words(texts)
     found = [pc.index_in(form, terms).fill_null(-1).to_numpy() for form in _forms(vocabulary)]
     found = np.column_stack(found)
     is_hit = (found >= 0).any(axis=1)[places]
     rows, places, _ = _distinct(rows[is_hit], places[is_hit])
-    word, form = np.nonzero(found[places] >= 0)
-    return rows[word], found[places[word], form]
+    return rows, found[places]
 
 
 def learn_terms(labelled: DataFrame, most: int) -> list[str]:
     """At most `most` terms that mark the texts whose `label` is 1, the most useful first.
 
-    A copied toxic text makes all its rare words look toxic. So each toxic text names only its two
+    A copied toxic text makes all its rare words look toxic. So each toxic text names only its few
     strongest words and stems, and a term counts by how many texts name it.
     """
     prior = labelled.select(F.avg("label")).first()[0]
@@ -54,20 +57,24 @@ def learn_terms(labelled: DataFrame, most: int) -> list[str]:
     strong = counts.where((toxic >= 2) & (precision >= max(MIN_PRECISION, (1 + prior) / 2)))
     ranked = strong.orderBy(strength.desc(), "term").limit(CANDIDATE_TERMS)
     candidates = [row.term for row in ranked.collect()]
-    hits = _hits(labelled.where("label = 1"), candidates).distinct()
+    hits = _hits(labelled.where("label = 1"), candidates)
     strongest = Window.partitionBy("doc_id", F.col("term").endswith("*")).orderBy("rank")
-    named = hits.withColumn("place", F.row_number().over(strongest)).where("place <= 2")
+    placed = hits.withColumn("place", F.row_number().over(strongest))
+    named = placed.where(F.col("place") <= NAMED_PER_TEXT).select("doc_id", "term").distinct()
     useful = named.groupBy("term").count().where("count >= 2").orderBy(F.desc("count"), "term")
     return [row.term for row in useful.limit(most).collect()]
 
 
 def _hits(docs: DataFrame, candidates: Sequence[str]) -> DataFrame:
+    """The candidates that are a word of a text, or the strongest stem of one."""
     terms = pa.array(candidates, pa.string())
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            rows, ranks = term_hits(batch["text"], terms)
-            ids = batch["doc_id"].take(rows)
+            rows, found = term_hits(batch["text"], terms)
+            best = np.minimum.reduceat(np.where(found < 0, len(terms), found), [0, 1], axis=1)
+            words, forms = np.nonzero(best < len(terms))
+            ids, ranks = batch["doc_id"].take(rows[words]), best[words, forms]
             yield pa.record_batch({"doc_id": ids, "rank": ranks, "term": terms.take(ranks)})
 
     return docs.mapInArrow(find, "doc_id long, rank int, term string")

@@ -50,6 +50,7 @@ class Panel:
             "learned_stems": LexiconVoter(stems, 2, CLEAN),
             "best_words": LexiconVoter(words[: len(words) // 4]),
             "best_stems": LexiconVoter(stems[: len(stems) // 4]),
+            "several_of_all": LexiconVoter([*built_in, *learned], 2, CLEAN),
             "many_of_all": LexiconVoter([*built_in, *learned], 3, CLEAN),
         }
         self.names = [*self._lexicons, *PATTERNS]
@@ -60,10 +61,10 @@ class Panel:
     def poll(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The votes by text and voter, and the rows and numbers of the terms that were found."""
         rows, terms = term_hits(texts, self.terms)
-        votes = []
+        is_hit, votes = terms >= 0, []
         for voter, is_member in zip(self._lexicons.values(), self._members):
-            hits = np.bincount(rows[is_member[terms]], minlength=len(texts))
+            hits = np.bincount(rows[(is_hit & is_member[terms]).any(axis=1)], minlength=len(texts))
             votes.append(np.select([hits >= voter.least, hits > 0], [TOXIC, ABSTAIN], voter.silence))
         for pattern in PATTERNS.values():
             votes.append(np.where(pc.match_substring_regex(texts, pattern), TOXIC, ABSTAIN))
-        return np.column_stack(votes), rows, terms
+        return np.column_stack(votes), np.repeat(rows, is_hit.sum(axis=1)), terms[is_hit]
