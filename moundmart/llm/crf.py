@@ -80,7 +80,8 @@ def fit(
         marginals, expected_steps = _forward_backward(scores, transitions)
         errors = np.eye(3)[tags] - marginals[is_token]
         by_value = (np.bincount(slots, np.tile(errors[:, tag], len(features))) for tag in TAGS[1:])
-        gradient = np.concatenate([seen_steps - expected_steps.ravel(), *by_value]) - l2 * parameters
+        gradient = np.concatenate([seen_steps - expected_steps.ravel(), *by_value])
+        gradient -= l2 * parameters
         squares = squares + gradient**2
         parameters += 0.7 * gradient / np.sqrt(squares)
     table = np.zeros((2, len(features) << VALUE_BITS), np.float32)

@@ -24,7 +24,9 @@ from moundmart.sources.folders import materialize
 MATCH, MISMATCH, GAP = 2, -1, -1
 # A seed that the corpus holds once weighs 1, and the most common one this much.
 LEAST_SEED_WEIGHT = 0.3
+# A passage is aligned if its seeds weigh this much, or are this share of the item's seeds.
 PASSAGE_WEIGHT = 1.5
+PASSAGE_SEED_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,8 @@ class Decontamination:
         once = votes.groupBy(*place, "offset", "weight").agg(
             F.min("origin").alias("low"), F.max("origin").alias("high")
         )
-        is_enough = (F.sum("weight") >= PASSAGE_WEIGHT - 1e-9) | (4 * F.count("*") >= F.col("seeds"))
+        share = F.count("*") / F.col("seeds")
+        is_enough = (F.sum("weight") >= PASSAGE_WEIGHT - 1e-9) | (share >= PASSAGE_SEED_SHARE)
         margin = F.ceil(F.col("length") / 2)
         bands = once.groupBy(*place).agg(
             is_enough.alias("is_enough"),

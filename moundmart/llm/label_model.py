@@ -65,7 +65,8 @@ class LabelModel:
         pairs = pairs.reshape(2, len(voters), 3, len(voters), 3).transpose(0, 1, 3, 2, 4) + 1e-9
         totals = pairs.sum(axis=(3, 4), keepdims=True)
         independent = pairs.sum(axis=3, keepdims=True) * pairs.sum(axis=4, keepdims=True) / totals
-        dependence = (pairs * np.log(pairs / independent)).sum(axis=(0, 3, 4)) / totals[:, 0, 0].sum()
+        joint = pairs / totals.sum(axis=0)
+        dependence = (joint * np.log(pairs / independent)).sum(axis=(0, 3, 4))
         parents = _spanning_tree(dependence)
         singles = pairs[:, voters, voters].sum(axis=3).transpose(1, 0, 2)
         alone = _shares(singles + SMOOTHING * _shares(singles.sum(axis=1, keepdims=True)))

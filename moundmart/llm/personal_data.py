@@ -113,7 +113,8 @@ class Sanitiser:
         holders = only(docs, held).withColumn("wording", F.xxhash64("text"))
         beside = materialize(self._terms(holders, "doc_id", "wording"))
         often = beside.groupBy("term").count().where(F.col("count") >= self.min_documents)
-        anywhere = skew_join(self._terms(docs), measured(often.select("term")), ["term"], "left_semi")
+        candidates = measured(often.select("term"))
+        anywhere = skew_join(self._terms(docs), candidates, ["term"], "left_semi")
         counts = measured(anywhere.groupBy("term").agg(F.count("*").alias("term_documents")))
 
         def discloses(shared: Column) -> Column:
@@ -122,8 +123,8 @@ class Sanitiser:
 
         # A term that is more common than the entity cannot disclose it, and is never paired.
         possible = discloses(F.col("entity_documents"))
-        counted = skew_join(beside, counts, ["term"])
-        pairs = materialize(skew_join(counted, broadcast_if_small(held), ["doc_id"], where=possible))
+        counted, held = skew_join(beside, counts, ["term"]), broadcast_if_small(held)
+        pairs = materialize(skew_join(counted, held, ["doc_id"], where=possible))
         is_attested = (F.count("*") >= self.min_documents) & (F.min("wording") < F.max("wording"))
         verdicts = pairs.groupBy("entity", "term", "term_documents").agg(
             (is_attested & discloses(F.count("*"))).alias("discloses")

@@ -89,9 +89,9 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents in cost-balanced sequences of 4,096 tokens."""
-    return pack_documents(read_table(spark, data_dir), SharedTokenizer(spark)).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+    pieces = pack_documents(read_table(spark, data_dir), SharedTokenizer(spark))
+    origin = "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"
+    return pieces.selectExpr(*origin, "sequence_id", "offset")
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

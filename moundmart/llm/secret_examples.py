@@ -32,7 +32,15 @@ PHRASES = ("Authorization: Bearer {}", "db://admin:{}@localhost/main")
 # Places in source code where a harmless name or value stands.
 CODE = ("x = self.{}(y)", "return {}", "('{}', 1)", "def {}(x):", "import {}", '["{}"]', "({})")
 # Published prefixes of access tokens, with the usual length of what follows.
-PREFIXES = {"ghp_": 36, "glpat-": 20, "xoxb-": 40, "sk-": 48, "sk_live_": 24, "AIza": 35, "npm_": 36}
+PREFIXES = {
+    "ghp_": 36,
+    "glpat-": 20,
+    "xoxb-": 40,
+    "sk-": 48,
+    "sk_live_": 24,
+    "AIza": 35,
+    "npm_": 36,
+}
 
 _MIXED = string.ascii_letters + string.digits
 

@@ -33,7 +33,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     kept = rows.where(is_whole | F.col("text").rlike(r"\S"))
-    return kept.select(F.when(is_whole, F.col("original")).otherwise(row).alias("row")).select("row.*")
+    row = F.when(is_whole, F.col("original")).otherwise(row)
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -105,7 +105,7 @@ def _polled(docs: DataFrame, panel: Panel) -> DataFrame:
         for batch in text_slices(batches):
             votes, features = _evidence(panel, batch["text"])
             packed = [row.tobytes() for row in votes.astype(np.uint8)]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "votes": packed, "features": features})
+            yield pa.record_batch(dict(doc_id=batch["doc_id"], votes=packed, features=features))
 
     return docs.mapInArrow(poll, "doc_id long, votes binary, features array<int>")
 

@@ -14,7 +14,7 @@ from moundmart.llm.lexicons import term_hits
 
 # Abusive English words by theme; `*` marks a stem. Other languages are learned from labels.
 LEXICONS = {
-    "stupidity": "idiot* moron* stupid* imbecil* dumb dumbass cretin* fool fools dimwit clown clowns",
+    "stupidity": "idiot* moron* stupid* imbecil* dumb dumbass cretin* fool fools dimwit clown*",
     "contempt": "loser losers scum scumbag trash garbage worthless pathetic useless lowlife jerk",
     "disgust": "disgust* filth* vile revolting repulsive creep freak vermin ugly",
     "obscenity": "fuck* shit shitty bullshit asshole* bastard* bitch* crap piss",
@@ -64,7 +64,8 @@ class Panel:
         is_hit, votes = terms >= 0, []
         for voter, is_member in zip(self._lexicons.values(), self._members):
             hits = np.bincount(rows[(is_hit & is_member[terms]).any(axis=1)], minlength=len(texts))
-            votes.append(np.select([hits >= voter.least, hits > 0], [TOXIC, ABSTAIN], voter.silence))
+            undecided = np.where(hits > 0, ABSTAIN, voter.silence)
+            votes.append(np.where(hits >= voter.least, TOXIC, undecided))
         for pattern in PATTERNS.values():
             votes.append(np.where(pc.match_substring_regex(texts, pattern), TOXIC, ABSTAIN))
         return np.column_stack(votes), np.repeat(rows, is_hit.sum(axis=1)), terms[is_hit]

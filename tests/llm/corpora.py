@@ -36,7 +36,7 @@ ODD_TEXTS = [None, "", " \t\n", "one", "tie tie", "tie tie", "😀 ＡＢ İ",
 
 
 def corpus(spark: SparkSession, texts: Sequence[str | None]) -> DataFrame:
-    """The texts under their positions as ids, with repeated rows, a null id and clashing columns."""
+    """The texts, numbered from 0, with repeated rows, a null id and clashing columns."""
     rows = list(enumerate(texts))
     if rows:
         rows += [rows[0], (len(texts) - 1, None), (None, "a row without an id")]

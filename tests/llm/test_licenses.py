@@ -9,9 +9,9 @@ from tests.samples import frame
 
 
 def test_every_wording_is_found_and_nothing_else(spark):
-    grant = WORDINGS["MIT"][-1]
+    grant, numbered = WORDINGS["MIT"][-1], enumerate(wordings())
     cases = [
-        *((f"{prose(n, n)} {text} {prose(-n)}", [name]) for n, (name, text) in enumerate(wordings())),
+        *((f"{prose(n, n)} {text} {prose(-n)}", [name]) for n, (name, text) in numbered),
         (edited(grant, 1, 2).upper().replace(" ", "\n * "), ["MIT"]),
         (f"All rights reserved. {WORDINGS['BSD'][0]}", ["BSD", "Proprietary"]),
         ("Licensed under CC BY-NC 4.0. " * 3, ["CC-BY-NC-4.0"]),
@@ -41,7 +41,8 @@ def test_the_bands_lose_no_template_that_a_text_contains(spark):
     ]
     given = [*templates.items(), *templates.items(), ("short", "two words"), (None, None)]
     found = scan_licenses(corpus(spark, texts), frame(spark, "license string, text string", given))
+    shingled = {name: shingles(text) for name, text in templates.items()}
     for text, row in zip(texts, by_id(found).values(), strict=True):
-        shares = {n: len(shingles(t) & shingles(text)) / len(shingles(t)) for n, t in templates.items()}
+        shares = {name: len(own & shingles(text)) / len(own) for name, own in shingled.items()}
         wanted = {name: share for name, share in shares.items() if share >= 0.8}
         assert {match["license"]: match["containment"] for match in row["matches"]} == wanted

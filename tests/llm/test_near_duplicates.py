@@ -46,7 +46,7 @@ def test_merged_sketches_are_the_sketch_of_the_union():
 
 @pytest.mark.parametrize(("shared", "own", "other"), [(750, 125, 125), (300, 0, 700), (0, 50, 90)])
 def test_the_estimate_maximises_the_joint_likelihood(shared, own, other):
-    sets = [np.append(hashes(0, shared), hashes(n + 1, size)) for n, size in enumerate((own, other))]
+    sets = [np.append(hashes(0, shared), hashes(*rest)) for rest in ((1, own), (2, other))]
     first, second = set_sketch.sketch(sets, 2000)
     (found,) = set_sketch.similarity(first, len(sets[0]), second[None], np.array([len(sets[1])]))
     assert found == pytest.approx(shared / (shared + own + other), abs=0.03)
@@ -123,7 +123,8 @@ def test_embedding_groups_equal_those_of_all_pairs(spark):
     centres = random.normal(size=(40, 32))
     cloud = centres[0] + random.normal(size=(80, 32)) * np.linspace(0.01, 0.45, 80)[:, None]
     usable = np.concatenate([centres, cloud, cloud[:3], centres[1:3], 3 * centres[2:4]])
-    lonely = [None, [], [0.0] * 32, [0.0] * 32, [1.0], *([1.0, x] for x in (None, np.nan, np.inf) * 2)]
+    lonely = [None, [], [0.0] * 32, [0.0] * 32, [1.0]]
+    lonely += [[1.0, value] for value in (None, np.nan, np.inf) * 2]
     vectors = [*usable.tolist(), *lonely]
     vectors[len(usable) - 1] = (1e200 * usable[-1]).tolist()
     rows = [*enumerate(vectors), (0, vectors[0]), (None, vectors[1])]

@@ -63,7 +63,8 @@ def test_token_files_have_stripes_indexes_and_bloom_filters(spark, tmp_path, con
     footer = reader.rows().readStripeFooter(reader.getStripes()[0])
     streams = {(stream.getColumn(), stream.getKind().name()) for stream in footer.getStreamsList()}
     assert {(1, "ROW_INDEX"), (1, "BLOOM_FILTER_UTF8")} <= streams
-    assert {column.getKind().name() for column in list(footer.getColumnsList())[1:]} == {"DIRECT_V2"}
+    _, *encodings = (column.getKind().name() for column in footer.getColumnsList())
+    assert set(encodings) == {"DIRECT_V2"}
 
     stored = spark.read.orc(file)
     assert stored.selectExpr("spark_partition_id()").distinct().count() > 1

@@ -34,7 +34,7 @@ def test_accuracies_and_a_copying_voter_are_found_without_labels():
 def test_an_unknown_language_is_learned_from_a_few_labels(spark):
     random, insults = Random(2), [f"grok{ending}" for ending in SYLLABLES]
     truth = [id % 6 == 0 for id in range(600)]
-    texts = [" ".join([prose(id), *random.sample(insults, 3 * bad)]) for id, bad in enumerate(truth)]
+    texts = [" ".join([prose(id), *random.sample(insults, 3 * truth[id])]) for id in range(600)]
     texts += [*ODD_TEXTS, f"{ODD_TEXTS[-1]} «GROKBA», grokke!"]
     truth += [False] * len(ODD_TEXTS) + [True]
     labels = [(id, int(truth[id])) for id in range(150)] + [(0, 0), (200, None), (None, 1), (-1, 1)]
