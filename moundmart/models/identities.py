@@ -15,8 +15,10 @@ from moundmart.star.players import PLAYER
 
 HANDS = ("left", "right")
 # Two rosters are one club if, in any of several draws, the same few names come first in both.
+# Under the same team name, fewer names will do.
 DRAWS = 12
 NAMES_PER_DRAW = 3
+NAMES_WITH_TEAM = 2
 # Shorter names are never typos. A slip counts if the other name has this many times its pitches.
 SHORTEST_TYPO = 5
 TYPO_RARITY = 3
@@ -37,15 +39,17 @@ def resolve_players(players: DataFrame) -> DataFrame:
 
     A name alone merges nobody, since namesakes are common. Rosters, one scorer's players under
     one team name, are first grouped into clubs; a person is then a name within a club, give or
-    take case, width, spacing and one slip of the finger. Rows without a real name stay apart.
+    take case, width, spacing and one slip of the finger. Rows without a real name stay apart, and
+    so do namesakes who throw with different hands for different scorers.
     """
     rows = materialize(_with_rosters(materialize(_with_plain_names(players))))
     rows = with_component(rows, "roster", _roster_links(rows), "club")
     spelling = F.when(F.isnull("name"), _digest("role", *PLAYER)).otherwise(_digest("club", "name"))
     rows = materialize(rows.withColumn("spelling", spelling))
-    rows = with_component(rows, "spelling", _typo_links(rows), "person_id")
-
+    rows = materialize(with_component(rows, "spelling", _typo_links(rows), "namesakes"))
     known_hand = F.when(F.lower("hand").isin(*HANDS), F.lower("hand"))
+    rows = materialize(_split_by_arm(rows, F.when(F.col("role") == "pitcher", known_hand)))
+
     names = _commonest(rows, ["person_id"], F.col("player_name"), "person_name")
     hands = _commonest(rows, ["person_id", "role"], known_hand, "person_hand")
     rows = skew_join(rows, names, ["person_id"], "left")
@@ -84,26 +88,39 @@ def _with_rosters(rows: DataFrame) -> DataFrame:
     )
 
 
+def _split_by_arm(rows: DataFrame, throwing_hand: Column) -> DataFrame:
+    """Add `person_id`. A scorer who never noted a throwing hand is taken to mean the usual one."""
+    scored = _commonest(rows, ["namesakes", "owner"], throwing_hand, "arm")
+    usual = _commonest(rows, ["namesakes"], throwing_hand, "usual_arm")
+    rows = skew_join(rows, scored, ["namesakes", "owner"], "left", null_safe=["owner"])
+    rows = skew_join(rows, usual, ["namesakes"], "left")
+    rows = rows.withColumn("arm", F.coalesce("arm", "usual_arm"))
+    return rows.withColumn("person_id", _digest("namesakes", "arm"))
+
+
 def _roster_links(rows: DataFrame) -> DataFrame:
-    """Links between rosters with the same team name and a player in common, or with many players.
+    """Links between rosters that have several players in common, found by min-hashing.
 
-    The second kind finds renamed teams by min-hashing: the more of their names two rosters share,
-    the likelier a draw picks the same ones from both.
+    The greater the share of their names that two rosters have in common, the likelier a draw picks
+    the same ones from both. One common name never links them, and a few among many hardly ever do.
     """
     entries = rows.select("roster", "team_name", "name").dropna().distinct()
     in_draw = Window.partitionBy("roster", "draw").orderBy("lot")
-    by_players = (
+    picks = (
         entries.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(DRAWS))))
         .withColumn("lot", F.xxhash64("draw", "name"))
         .withColumn("pick", F.row_number().over(in_draw))
         .where(F.col("pick") <= NAMES_PER_DRAW)
-        .groupBy("roster", "draw")
-        .agg(F.sort_array(F.collect_list("name")).alias("names"))
-        .where(F.size("names") == NAMES_PER_DRAW)
-        .drop("draw")
+        .groupBy("roster", "team_name", "draw")
+        .agg(F.sort_array(F.collect_list(F.struct("pick", "name")))["name"].alias("picked"))
     )
-    by_team = entries.select("roster", F.array("team_name", "name").alias("names"))
-    return links_by_shared(by_players.unionByName(by_team), "roster", ["names"])
+
+    def first(count: int, team: Column) -> DataFrame:
+        names = F.sort_array(F.slice("picked", 1, count)).alias("names")
+        return picks.where(F.size("picked") >= count).select("roster", team.alias("team"), names)
+
+    renamed, named = first(NAMES_PER_DRAW, F.lit("")), first(NAMES_WITH_TEAM, F.col("team_name"))
+    return links_by_shared(renamed.unionByName(named), "roster", ["names", "team"])
 
 
 def _typo_links(rows: DataFrame) -> DataFrame:

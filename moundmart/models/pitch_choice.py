@@ -8,6 +8,7 @@ applied to Arrow batches, all types at once.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,18 +24,24 @@ from moundmart.star.events import PITCH_ORDER, Scorebook
 # How many pitches the league's mix, and the guess that a circumstance changes nothing, weigh.
 LEAGUE_WEIGHT = 1
 NO_EFFECT_WEIGHT = 20
-# The variance of log speed within one pitcher and type, and between pitchers.
-THROW_VARIANCE = 0.025**2
-ARM_VARIANCE = 0.07**2
 # Speeds follow Student's t with this many degrees of freedom, so one odd reading decides nothing.
 SPEED_FREEDOM = 7
-# The variance of a location within one type.
-LOCATION_VARIANCE = 60**2
+# The share of a normal distribution's standard deviation that its median absolute value makes up.
+MEDIAN_DEVIATION = 0.6745
+LEAST_VARIANCE = 1e-6
 
 # From a batch of pitches to the odds of each type, one row per pitch.
 Odds = Callable[[pd.DataFrame], np.ndarray]
 
 
+class Variances(NamedTuple):
+    """Of log speed within one pitcher and type, of that between pitchers, and of a location."""
+
+    throw: float
+    arm: float
+    location: float
+
+
 def predict_next_pitch(book: Scorebook, types: PitchTypes) -> DataFrame:
     """For each typed pitch, the likeliest type given pitcher, count, hands and the pitch before."""
     pitches = book.pitches.withColumn("type", types.number("breaking_ball"))
@@ -66,13 +73,27 @@ def recognise_pitch_types(book: Scorebook, types: PitchTypes) -> DataFrame:
     plays = book.in_turns(book.pitches.withColumn("type", types.number("breaking_ball")))
     examples = _examples(plays, circumstances | measures)
     league = _league_figures(examples, types, measures)
-    extra_pace = F.col("pace") - F.lit(league["pace"].to_numpy())[F.col("type")]
-    evidence = F.count("pace") + THROW_VARIANCE / ARM_VARIANCE
-    arm, doubt = F.sum(extra_pace) / evidence, THROW_VARIANCE / evidence
+    extra = {name: F.col(name) - F.lit(league[name].to_numpy())[F.col("type")] for name in measures}
+    variances = _variances(_training(examples).withColumns(extra))
+    evidence = F.count("pace") + variances.throw / variances.arm
+    arm, doubt = F.sum(extra["pace"]) / evidence, variances.throw / evidence
     examples, choice_odds = _fit_choice(
         examples, types, league, circumstances, arm.alias("arm"), doubt.alias("doubt")
     )
-    return _verdicts(examples, types, lambda batch: choice_odds(batch) * _likelihood(batch, league))
+    return _verdicts(
+        examples, types, lambda batch: choice_odds(batch) * _likelihood(batch, league, variances)
+    )
+
+
+def _variances(residuals: DataFrame) -> Variances:
+    """Estimates from the measures less their type's mean, by medians, which odd readings spare."""
+    pitchers = residuals.groupBy("pitcher_key").agg(
+        F.variance("pace").alias("throw"),
+        ((F.avg("pace") / MEDIAN_DEVIATION) ** 2).alias("arm"),
+        F.expr("avg((side * side + height * height) / 2) AS location"),
+    )
+    medians = pitchers.select(*(F.percentile_approx(name, 0.5) for name in Variances._fields))
+    return Variances(*(max(median or 1.0, LEAST_VARIANCE) for median in medians.first()))
 
 
 def _circumstances() -> dict[str, Column]:
@@ -158,17 +179,18 @@ def _lifts(
     return tables
 
 
-def _likelihood(batch: pd.DataFrame, league: pd.DataFrame) -> np.ndarray:
+def _likelihood(batch: pd.DataFrame, league: pd.DataFrame, variances: Variances) -> np.ndarray:
     """How well each type explains a pitch's measures. A missing measure favours no type."""
 
     def squared_gap(values: pd.Series, measure: str) -> np.ndarray:
         return np.nan_to_num(np.subtract.outer(values.to_numpy(), league[measure].to_numpy())) ** 2
 
     pace = squared_gap(batch["pace"] - batch["arm"].fillna(0), "pace")
-    pace_variance = THROW_VARIANCE + batch[["doubt"]].fillna(ARM_VARIANCE).to_numpy()
+    pace_variance = variances.throw + batch[["doubt"]].fillna(variances.arm).to_numpy()
     location = squared_gap(batch["side"], "side") + squared_gap(batch["height"], "height")
     of_speed = (1 + pace / (SPEED_FREEDOM * pace_variance)) ** (-(SPEED_FREEDOM + 1) / 2)
-    return of_speed * np.exp(-location / (2 * LOCATION_VARIANCE))
+    nearest = location.min(axis=1, keepdims=True)
+    return of_speed * np.exp((nearest - location) / (2 * variances.location))
 
 
 def _verdicts(examples: DataFrame, types: PitchTypes, odds: Odds) -> DataFrame:

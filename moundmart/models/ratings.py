@@ -2,97 +2,32 @@
 
 See Hunter, "MM algorithms for generalized Bradley-Terry models" (2004). Every player is also given
 one win and one loss against an opponent rated 1, which keeps all ratings positive and finite.
-
-A player's key holds the owner, so an owner's players only meet each other. Nearly every owner can
-therefore be rated inside one task, after a single shuffle. Owners who are too large for that, or
-who share a key with another owner, are rated by joins, one pass per update.
 """
 
 from __future__ import annotations
 
-from typing import TypeVar
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundmart.analytics.turns import finished_turns
-from moundmart.operators.joins import matching, skew_join
-from moundmart.session import run_together
+from moundmart.operators.joins import skew_join
 from moundmart.sources.folders import materialize
 from moundmart.star.events import Scorebook
 
 ROLES = ("batter", "pitcher")
-MATCHUPS_PER_TASK = 200_000
 
-_RATINGS_SCHEMA = "role string, player_key string, turns bigint, wins bigint, rating double"
 _BOTH_SIDES = """stack(2, 'batter', batter_key, on_base, 'pitcher', pitcher_key, met - on_base)
                  AS (role, player_key, won)"""
 
-Values = TypeVar("Values", Column, np.ndarray)
 
-
-def rate_players(
-    book: Scorebook, updates: int = 10, task_matchups: int = MATCHUPS_PER_TASK
-) -> DataFrame:
+def rate_players(book: Scorebook, updates: int = 10) -> DataFrame:
     """Each player's turns, wins and rating. A batter wins a turn by a hit or a free base."""
     on_base = F.col("outcome").isin("hit", "free_base")
     matchups = materialize(
         finished_turns(book)
-        .groupBy("owner", "batter_key", "pitcher_key")
+        .groupBy("batter_key", "pitcher_key")
         .agg(F.count("*").alias("met"), F.count_if(on_base).alias("on_base"))
     )
-    unwieldy, total = run_together(
-        matchups.sparkSession,
-        lambda: materialize(_unwieldy_owners(matchups, task_matchups)),
-        matchups.count,
-    )
-    bundles = max(total // task_matchups, matchups.sparkSession.sparkContext.defaultParallelism)
-    ratings = (
-        skew_join(matchups, unwieldy, ["owner"], "left_anti", null_safe=["owner"])
-        .withColumn("bundle", F.pmod(F.xxhash64("owner"), F.lit(bundles)))
-        .groupBy("bundle")
-        .applyInPandas(lambda bundle: _rate_in_task(bundle, updates), _RATINGS_SCHEMA)
-    )
-    if unwieldy.isEmpty():
-        return ratings
-    return ratings.unionByName(_rate_by_joins(materialize(matching(matchups, unwieldy)), updates))
-
-
-def _next_rating(rating: Values, wins: Values, exposure: Values) -> Values:
-    """`exposure` adds up, over the player's turns, one over the sum of both present ratings."""
-    return (wins + 1) / (2 / (rating + 1) + exposure)
-
-
-def _unwieldy_owners(matchups: DataFrame, task_matchups: int) -> DataFrame:
-    large = matchups.groupBy("owner").count().where(F.col("count") > task_matchups)
-    sharing = (
-        matchups.selectExpr("owner", _BOTH_SIDES)
-        .drop("won")
-        .distinct()
-        .withColumn("owners", F.count("*").over(Window.partitionBy("role", "player_key")))
-        .where("owners > 1")
-    )
-    return large.select("owner").unionByName(sharing.select("owner"))
-
-
-def _rate_in_task(matchups: pd.DataFrame, updates: int) -> pd.DataFrame:
-    met, on_base = matchups["met"].to_numpy(), matchups["on_base"].to_numpy()
-    sides = pd.concat(
-        matchups.assign(role=role, player_key=matchups[f"{role}_key"], turns=met, wins=won)
-        for role, won in zip(ROLES, (on_base, met - on_base))
-    )
-    by_player = sides.groupby(["role", "player_key"], as_index=False, sort=False)
-    players, place = by_player[["turns", "wins"]].sum(), by_player.ngroup().to_numpy()
-    ratings, wins = np.ones(len(players)), players["wins"].to_numpy()
-    for _ in range(updates):
-        exposure = met / ratings[place].reshape(len(ROLES), -1).sum(axis=0)
-        ratings = _next_rating(ratings, wins, np.bincount(place, np.tile(exposure, len(ROLES))))
-    return players.assign(rating=ratings)
-
-
-def _rate_by_joins(matchups: DataFrame, updates: int) -> DataFrame:
     rated = matchups.withColumns({f"{role}_rating": F.lit(1.0) for role in ROLES})
     present = F.expr("max(IF(role = 'batter', batter_rating, pitcher_rating))")
     exposure = F.expr("sum(met / (batter_rating + pitcher_rating))")
@@ -101,7 +36,7 @@ def _rate_by_joins(matchups: DataFrame, updates: int) -> DataFrame:
         ratings = materialize(
             rated.selectExpr("*", _BOTH_SIDES)
             .groupBy("role", "player_key")
-            .agg(turns, wins, _next_rating(present, wins, exposure))
+            .agg(turns, wins, (wins + 1) / (2 / (present + 1) + exposure))
             .toDF("role", "player_key", "turns", "wins", "rating")
         )
         rated = matchups

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from moundmart.star.events import Scorebook
 
-# The pitch type lookup is read into the application, so its size is checked.
-MAX_PITCH_TYPES = 500
-
 
 def held_out() -> Column:
     """Whole turns are kept out of training, about three in sixteen, to measure the models on."""
@@ -28,11 +25,9 @@ class PitchTypes:
     @classmethod
     def of(cls, lookup: DataFrame) -> PitchTypes:
         real = lookup.where("is_missing = 'NO'").select("pitching_type_english_name")
-        rows = real.take(MAX_PITCH_TYPES + 1)
-        if len(rows) > MAX_PITCH_TYPES:
-            raise ValueError(f"The pitch type lookup lists more than {MAX_PITCH_TYPES} types")
+        rows = real.dropna().distinct().collect()
         # A vector needs an axis, so a lookup without types gets one that no code matches.
-        return cls(tuple(sorted({name for (name,) in rows})) or (None,))
+        return cls(tuple(sorted(name for (name,) in rows)) or (None,))
 
     def __len__(self) -> int:
         return len(self.names)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moundmart.operators.joins import skew_join
@@ -21,10 +21,8 @@ from moundmart.sources.folders import materialize
 
 POINTS_PER_CELL = 256
 POINTS_PER_REGION = 8_000
-# The regions are laid out from a sample of this size, which also bounds the tree that tasks get.
-# For more than some 200 million points they grow instead, so that each rests on enough samples.
-SAMPLE_POINTS = 200_000
-SAMPLES_PER_REGION = 8
+# A region that more points look into is searched by several tasks.
+VISITORS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -34,9 +32,9 @@ class Cells:
     cuts: dict[int, tuple[int, float, int]]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, capacity: float) -> Cells:
-        """Halve the sample along its widest axis until no part has more than `capacity` points."""
-        cuts, parts = {}, [(0, sample)]
+    def fit(cls, vectors: np.ndarray, capacity: float) -> Cells:
+        """Halve the vectors along their widest axis until no part has more than `capacity`."""
+        cuts, parts = {}, [(0, vectors)]
         while parts:
             node, points = parts.pop()
             if len(points) <= capacity:
@@ -71,6 +69,18 @@ class Cells:
         """Each cell with the points that lie in it."""
         return dict(self.reached(points, np.zeros(len(points))))
 
+    def cell_of(self, vector: str) -> Column:
+        """The cell in which each vector of a column lies."""
+
+        @F.pandas_udf("long")
+        def locate(vectors: pd.Series) -> pd.Series:
+            found = np.empty(len(vectors), dtype="int64")
+            for cell, members in self.members(np.stack(vectors)).items():
+                found[members] = cell
+            return pd.Series(found)
+
+        return locate(vector) if self.cuts else F.lit(0).cast("long")
+
 
 @dataclass(frozen=True)
 class Search:
@@ -81,12 +91,6 @@ class Search:
     slack: float
     cell_points: int
 
-    def region_of(self, vectors: pd.Series) -> pd.Series:
-        found = np.empty(len(vectors), dtype="int64")
-        for region, members in self.regions.members(np.stack(vectors)).items():
-            found[members] = region
-        return pd.Series(found)
-
     def plan(self, sites: pd.DataFrame) -> pd.DataFrame:
         """Send a region's sites, with their `radius`, to each region that they must look into."""
         sites, vectors, cells = self._cut(sites)
@@ -137,7 +141,7 @@ def nearest_neighbours(
     slack: float = 0.0,
     region_points: int = POINTS_PER_REGION,
     cell_points: int = POINTS_PER_CELL,
-    sample_points: int = SAMPLE_POINTS,
+    task_visitors: int = VISITORS_PER_TASK,
 ) -> DataFrame:
     """`count` neighbours for each of the points (id string, vector array<double>).
 
@@ -147,20 +151,26 @@ def nearest_neighbours(
     """
     # A point finds itself too. No answer needs more than this many of the points of one site.
     wanted = count + 1
-    search = Search(_lay_out(points, region_points, sample_points), wanted, slack, cell_points)
     sites = materialize(
         _first(wanted, points, "vector", "id")
         .groupBy("vector")
         .agg(F.min("id").alias("site"), F.collect_list("id").alias("ids"))
-        .withColumn("region", F.pandas_udf(lambda rows: search.region_of(rows), "long")("vector"))
     )
-    seekers = sites.groupBy("region").applyInPandas(
-        lambda rows: search.plan(rows),
-        "site string, vector array<double>, radius double, region long",
+    search = Search(_lay_out(sites, region_points), wanted, slack, cell_points)
+    sites = sites.withColumn("region", search.regions.cell_of("vector"))
+    seekers = materialize(
+        sites.groupBy("region").applyInPandas(
+            lambda rows: search.plan(rows),
+            "site string, vector array<double>, radius double, region long",
+        )
     )
+    shares = seekers.groupBy("region").agg(F.ceil(F.count("*") / task_visitors).alias("shares"))
+    seekers, hosts = (skew_join(rows, shares, ["region"]) for rows in (seekers, sites))
+    seekers = seekers.withColumn("share", F.expr("pmod(xxhash64(site), shares)"))
+    hosts = materialize(hosts.withColumn("share", F.expr("explode(sequence(0, shares - 1))")))
     found = (
-        seekers.groupBy("region")
-        .cogroup(sites.groupBy("region"))
+        seekers.groupBy("region", "share")
+        .cogroup(hosts.groupBy("region", "share"))
         .applyInPandas(
             lambda visitors, rows: search.probe(visitors, rows),
             "site string, neighbour string, distance double",
@@ -184,8 +194,24 @@ def _first(count: int, rows: DataFrame, group: str, *order: str) -> DataFrame:
     return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
 
 
-def _lay_out(points: DataFrame, region_points: int, sample_points: int) -> Cells:
-    share = min(sample_points / max(points.count(), 1), 1.0)
-    sample = points.select("vector").sample(fraction=share, seed=0).toArrow()["vector"]
-    vectors = np.unique(sample.to_pylist(), axis=0)
-    return Cells.fit(vectors, max(region_points * share, SAMPLES_PER_REGION))
+def _lay_out(sites: DataFrame, region_points: int) -> Cells:
+    """Cut regions at the mean of their widest axis, a level per pass, until all are small enough.
+
+    Only the cuts leave the cluster, about one for each region.
+    """
+    cuts: dict[int, tuple[int, float, int]] = {}
+    while True:
+        placed = sites.withColumn("region", Cells(dict(cuts)).cell_of("vector"))
+        values = placed.selectExpr("region", "posexplode(vector) AS (axis, value)")
+        axes = values.groupBy("region", "axis").agg(
+            F.count("*").alias("sites"),
+            F.expr("IF(min(value) < max(value), var_pop(value), NULL) AS spread"),
+            # Rounding must not put all sites on one side of the mean.
+            F.expr("greatest(min(value), IF(avg(value) < max(value), avg(value), NULL)) AS level"),
+        )
+        crowded = axes.where((F.col("sites") > region_points) & F.isnotnull("spread"))
+        widest = crowded.groupBy("region").agg(F.max(F.struct("spread", "axis", "level"))).collect()
+        if not widest:
+            return Cells(cuts)
+        for region, (_, axis, level) in sorted(widest):
+            cuts[region] = (axis, level, 2 * len(cuts) + 1)

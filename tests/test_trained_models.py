@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -163,7 +164,7 @@ def test_ratings(request, answer, tables):
     assert_rated_turn_by_turn(answer("matchup_ratings", folder), folder, updates=10)
 
 
-def test_large_owners_and_owners_who_share_a_key_are_rated_alike(spark, odd_rows, tmp_path):
+def test_a_key_that_two_owners_share_is_one_player(spark, odd_rows, tmp_path):
     # Two owners have a pitcher with the key of "x||y||Pat||right||Elks".
     sharing = {
         "games": [game("x1", owner="x"), game("x2", owner="x||y")],
@@ -171,7 +172,7 @@ def test_large_owners_and_owners_who_share_a_key_are_rated_alike(spark, odd_rows
         "pitches": [pitch(id, id, pitchResult="flyOut") for id in ("x1", "x2")],
     }
     folder = write_tables(tmp_path, **{t: odd_rows[t] + rows for t, rows in sharing.items()})
-    ratings = rate_players(Scorebook.of(Exports(spark, folder)), updates=3, task_matchups=20)
+    ratings = rate_players(Scorebook.of(Exports(spark, folder)), updates=3)
     assert_rated_turn_by_turn(ratings.toArrow().to_pandas(), folder, updates=3)
 
 
@@ -202,3 +203,29 @@ def test_one_person_is_found_behind_several_rows_but_namesakes_stay_apart(spark)
     usual = found.groupby("player_key")[["person_name", "person_hand"]].first()
     assert tuple(usual.loc["Cy Dunmore"]) == ("Cy Dunmore", "left")
     assert tuple(usual.loc["Ivy Joss"]) == ("Ivy Joss", "right")
+
+
+def test_generated_players_are_resolved_precisely_and_completely(spark):
+    # The names are made up. All clubs are called Tigers, and each has its own Ken Sato.
+    dice, rows = Random(7), []
+    for club in range(12):
+        names = ["".join(dice.choices("abdefghiklmnoprstu", k=10)) for _ in range(11)]
+        for scorer, team in enumerate(["Tigers", "TIGERS", f"Tigers {club}"]):
+            for name in ["Ken Sato", *dice.sample(names, 10)]:
+                rows.append((f"{club} {name}", f"{club}/{scorer}", name, "right", team, 40))
+                if dice.random() < 0.2:
+                    rows.append((f"{club} {name}", f"{club}/{scorer}", name[1:], None, team, 2))
+    mates = [row for row in rows if row[1] == "0/0" and not row[0].endswith("Sato")]
+    rows += [(person, "guest", *rest) for person, _, *rest in mates]
+    rows.append(("left-handed namesake", "guest", "Ken Sato", "left", "Tigers", 40))
+    schema = """role string, player_key string, owner string, player_name string, hand string,
+                team string, pitches long"""
+    players = frame(spark, schema, [("pitcher", *row) for row in rows]).coalesce(1)
+    found = resolve_players(players).toArrow().to_pandas()
+
+    def pairs(*same: str) -> int:
+        sizes = found.groupby(list(same)).size()
+        return (sizes * (sizes - 1)).sum()
+
+    right = pairs("player_key", "person_id")
+    assert right == pairs("person_id") and right >= 0.95 * pairs("player_key")
