@@ -18,7 +18,7 @@ def turns_with_outcomes(book: Scorebook) -> DataFrame:
         F.count("*").alias("pitches"),
         F.max_by("pitch_result", F.struct(*PITCH_ORDER)).alias("last_result"),
     )
-    return book.in_turns(endings.withColumn("outcome", outcome("last_result")))
+    return book.with_turn(endings.withColumn("outcome", outcome("last_result")))
 
 
 def finished_turns(book: Scorebook) -> DataFrame:
@@ -43,7 +43,7 @@ def turns_with_paths(book: Scorebook) -> DataFrame:
         "coalesce(breaking_ball, '?') AS type_path",
         "pitch_result AS last_result",
     )
-    turns = book.in_turns(book.pitch_order.reduce(single_pitches, in_order))
+    turns = book.with_turn(book.pitch_order.reduce(single_pitches, in_order))
     return turns.select(
         "situation_id",
         "game_id",

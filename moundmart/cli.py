@@ -15,11 +15,11 @@ from pyspark.sql.types import StructType
 
 from moundmart.catalogue import QUERIES, STREAMS
 from moundmart.operators.cleaning import clean
-from moundmart.plans import build, export, fact_repair
+from moundmart.plans import build, export, fact_repair, upkeep
 from moundmart.plans.hourly_load import load_pending
 from moundmart.plans.raw_load import load_path
 from moundmart.plans.raw_tables import store_newest
-from moundmart.plans.refresh import refresh
+from moundmart.plans.refresh import last_runs, refresh, refresh_from_landing
 from moundmart.quality.checks import CheckReport, check_warehouse, relationship_checks
 from moundmart.session import get_session
 from moundmart.sources.exports import Exports
@@ -49,7 +49,9 @@ OPTIONS = {
     "tables": {"nargs": "+", "help": "source tables, if not the usual ones"},
     "in_full": {"nargs": "+", "help": "tables to export whole"},
     "path": {"help": "a landed file, or a folder of them"},
-    "columns": {"help": "for a new table, such as 'id string, inning double'; else all as text"},
+    "columns": {"help": "for a new table, such as 'id string, inning double'; else as found"},
+    "as_text": {"action": "store_true", "help": "give a new table text columns only"},
+    "owners": {"help": "Parquet table with the column `owner`"},
     "keep_missing": {"action": "store_true", "help": "a field that an item lacks keeps its value"},
     "lookups": {"help": "folder with the seven lookups as CSV files"},
     "corrections": {"action": "store_true", "help": "also update and delete corrected pitches"},
@@ -76,11 +78,11 @@ def restore(source, landing) -> None:
     _print(landing.table_folders())
 
 
-def load(warehouse, table, path, columns=None, keep_missing=False) -> None:
+def load(warehouse, table, path, columns=None, keep_missing=False, as_text=False) -> None:
     """Load landed JSON files of any schema into a raw table."""
     schema = StructType.fromDDL(columns) if columns else None
-    batches = load_path(warehouse, table, path, schema=schema, keep_missing=keep_missing)
-    _print(*map(asdict, batches))
+    options = {"schema": schema, "keep_missing": keep_missing, "typed": not as_text}
+    _print(*map(asdict, load_path(warehouse, table, path, **options)))
 
 
 def load_hours(source, warehouse, through=None, tables=None) -> None:
@@ -110,6 +112,24 @@ def refresh_mart(source, landing, warehouse, through=None, lookups=None) -> bool
     return _verdict(refresh(source, landing, warehouse, through, lookups))
 
 
+def refresh_landed(landing, warehouse, through=None, lookups=None) -> bool:
+    """Run the hourly flow on the files that another producer has landed."""
+    checks = refresh_from_landing(landing, warehouse, through, lookups)
+    _print(*({"unbuilt_hour": hour} for hour in last_runs(warehouse)[0].unbuilt))
+    return _verdict(checks)
+
+
+def compact(warehouse) -> None:
+    """Fold what the builds have appended to the fact and the dimensions into full-sized files."""
+    upkeep.compact_star(warehouse)
+
+
+def erase(warehouse, owners) -> None:
+    """Erase scorers with all that they scored, and list the old folders that are left to remove."""
+    left = upkeep.erase_owners(warehouse, warehouse.spark.read.parquet(owners))
+    _print(*({"folder": folder} for folder in left))
+
+
 def check(warehouse) -> bool:
     """Run the key, completeness and relationship tests on a built warehouse."""
     build.publish_views(warehouse)
@@ -167,6 +187,9 @@ COMMANDS: Sequence[Callable[..., bool | None]] = (
     load_lookups,
     build_star,
     refresh_mart,
+    refresh_landed,
+    compact,
+    erase,
     check,
     repair,
     follow,

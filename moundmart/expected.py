@@ -1,7 +1,8 @@
 """What each query must return, stated independently in DuckDB SQL.
 
 Every package keeps its statements in `sql/<name>.sql`. A statement may read another one by its
-name, and lists those it reads in a line `-- uses: first, second`.
+name, and lists those it reads in a line `-- uses: first, second`. An entry `table=statement` puts
+that statement in the place of a source table for all that follow.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ def statement(name: str) -> str:
         sql = _FILES[part].read_text(encoding="utf-8")
         for line in re.findall(r"^-- uses: (.+)$", sql, re.MULTILINE):
             for used in line.split(", "):
-                add(used)
+                table, _, stand_in = used.partition("=")
+                add(stand_in or table)
+                parts.setdefault(table, f"FROM {stand_in}")
         parts.setdefault(part, sql)
 
     add(name)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType
+from pyspark.sql.types import DataType, IntegralType, NumericType
 
 # Plain ASCII decimals. Spark's own cast would also accept "NaN", "1d" and hexadecimal floats.
 DECIMAL_TEXT = r"^ *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *+\z"
@@ -23,7 +23,11 @@ def convert(value: Column, stored_as: DataType, wanted: DataType) -> Column:
     if stored_as == wanted:
         return value
     if isinstance(wanted, NumericType) and not isinstance(stored_as, NumericType):
-        value = to_double(value, stored_as)
+        number = to_double(value, stored_as).try_cast(wanted)
+        if not isinstance(wanted, IntegralType):
+            return number
+        # A double cannot hold every 64-bit integer.
+        return F.when(value.rlike(r"^-?\d+\z"), value.try_cast(wanted)).otherwise(number)
     return value.try_cast(wanted)
 
 

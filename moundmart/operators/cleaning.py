@@ -22,6 +22,8 @@ UNUSED_FIELDS = (
 )
 EMAIL = "email"
 
+_FLOATS = ("float", "double")
+
 
 def kept_fields(names: Iterable[str]) -> list[str]:
     """The names that are not unused fields, in any letter case."""
@@ -82,3 +84,10 @@ def decimals_to_doubles(items: DataFrame) -> DataFrame:
         if with_doubles(field.dataType) != field.dataType
     }
     return items.withColumns(casts)
+
+
+def finite_numbers(items: DataFrame) -> DataFrame:
+    """The items with null for infinities and NaN in their own floating-point fields."""
+    floats = {name: F.col(identifier(name)) for name, kind in items.dtypes if kind in _FLOATS}
+    finite = {name: F.when(F.abs(value) < float("inf"), value) for name, value in floats.items()}
+    return items.withColumns(finite)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import asdict
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -16,6 +19,13 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(row.alias("row")).select("row.*").limit(0)
 
 
+def from_records(spark: SparkSession, records: Iterable, schema: str) -> DataFrame:
+    """A few dataclass objects as a frame with one partition."""
+    columns = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist(list(map(asdict, records)), to_arrow_schema(columns))
+    return spark.createDataFrame(table, columns).coalesce(1)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)
@@ -26,6 +36,14 @@ def union_named(frames: Mapping[str, DataFrame], column: str = "table_name") ->
     return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items())
 
 
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two frames have the same columns, and each row equally often."""
+    if one.dtypes != other.dtypes:
+        return False
+    signed = one.withColumn("sign", F.lit(1)).unionByName(other.withColumn("sign", F.lit(-1)))
+    return signed.groupBy(one.columns).agg(F.sum("sign").alias("gap")).where("gap <> 0").isEmpty()
+
+
 def stacked(rows: Iterable[Mapping[str, Column]]) -> Column:
     """A generator that turns one row into several, each given as its columns by name."""
     structs = (F.struct(*(value.alias(name) for name, value in row.items())) for row in rows)

@@ -14,9 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundmart.functions.times import moment
-
-# A Bloom filter has at most this many 64-bit words, which bounds its broadcast.
-FILTER_WORDS = 1 << 22
+from moundmart.operators.sizes import measured
 
 
 def _hidden(key: str) -> str:
@@ -50,20 +48,14 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return skew_join(rows, keys.distinct(), keys.columns, "left_semi", null_safe=keys.columns)
 
 
-def possibly_matching(rows: DataFrame, keys: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
-    """All rows that are `matching` and a few others, found without shuffling `rows`.
+def thinned(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """`matching` for a large table, which is filtered as it is scanned if the keys are few.
 
-    The keys are folded into a Bloom filter, a table of at most `words` rows however many keys
-    there are. More keys only let more of the other rows through. Where a key column is a time, the
-    scan also skips the files that end before the earliest one.
+    Where a key column is a time, the scan also skips the files that end before the earliest one.
     """
+    keys = measured(keys.distinct())
     for name, kind in keys.dtypes:
         if kind == "timestamp_ntz":
             earliest = keys.select(F.min(name)).first()[0]
             rows = rows.where(F.isnull(name) | (F.col(name) >= moment(earliest)))
-    digest = F.xxhash64(*keys.columns)
-    word = F.pmod(F.shiftright(digest, 6), F.lit(words))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
-    bloom = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bit).alias("filter_bits"))
-    is_set = (word == F.col("filter_word")) & (bit.bitwiseAND(F.col("filter_bits")) != 0)
-    return rows.join(F.broadcast(bloom), is_set, "left_semi")
+    return skew_join(rows, keys, keys.columns, "left_semi", null_safe=keys.columns)

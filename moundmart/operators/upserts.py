@@ -93,7 +93,7 @@ def patched_rows(stored: DataFrame | None, patches: DataFrame, key: str) -> Data
 def differences(stale: DataFrame | None, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
     """The upserts and deletes that turn the rows `stale` into the rows `fresh`."""
     if stale is None:
-        return fresh
+        return fresh.withColumn(DELETED, F.lit(False))
     row = F.struct(*map(identifier, fresh.columns))
     old, new = F.col("stale"), F.col("fresh")
     same_key = [old[name].eqNullSafe(new[name]) for name in key]

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from moundmart.functions.times import moment
 from moundmart.operators.joins import skew_join
-from moundmart.sources.folders import materialize
 
 
 def earliest(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -58,8 +57,13 @@ def exported_between(
 def changed_since(deliveries: DataFrame, cutoff: datetime) -> DataFrame:
     """The `current_rows` that were saved at or after the cutoff, compared as the text they are.
 
-    The ids with any such save are found first, so that only their versions are ranked.
+    Whole rows are read only where the cutoff holds. One of them can still be replaced by an older
+    version that is delivered later, so ids and hours alone are read for those.
     """
     recent = F.col("updatedAt") >= cutoff.isoformat(timespec="milliseconds") + "Z"
-    ids = materialize(deliveries.where(recent).select("id").distinct())
-    return current_rows(skew_join(deliveries, ids, ["id"], "left_semi")).where(recent)
+    changed = deliveries.where(recent)
+    first_hour = changed.select(F.min("export_hour")).first()[0] or datetime.max
+    replays = exported_between(deliveries, first_hour, None).where(~recent.eqNullSafe(True))
+    replays = replays.groupBy("id").agg(F.max("export_hour")).toDF("replayed_id", "replayed_in")
+    is_replaced = F.expr("replayed_id = id AND replayed_in > export_hour")
+    return current_rows(changed).join(replays, is_replaced, "left_anti")

@@ -23,7 +23,7 @@ from moundmart.sources.warehouse import StoredTable, Warehouse
 from moundmart.star.dimensions import EVENT_DIMENSIONS, Dimension
 from moundmart.star.events import EVENTS, Scorebook, event_view_query
 from moundmart.star.fact import FACT, TURN_INPUTS, Dimensions, keyed_plays, stored_rows
-from moundmart.star.mart import MART, mart_view_query
+from moundmart.star.mart import MART, mart_query
 from moundmart.star.owners import OWNERS, owner_changes
 
 STAR_TABLES = (FACT, OWNERS, *(dimension.table for dimension in (*EVENT_DIMENSIONS, *LOOKUPS)))
@@ -41,7 +41,7 @@ def build_warehouse(
     replay `accounts`, a series of cleaned exports. Failed tests are reported and remove nothing.
     """
     if accounts is None:
-        accounts = _raw_rows(warehouse, ACCOUNTS).withColumn("export_hour", moment(built_at))
+        accounts = raw_rows(warehouse, ACCOUNTS).withColumn("export_hour", moment(built_at))
 
     def extend() -> None:
         extend_star(warehouse, as_built(stored_book(warehouse), built_at), accounts, lookups)
@@ -110,7 +110,7 @@ def add_members(warehouse: Warehouse, dimension: Dimension, members: DataFrame)
 
 def stored_book(warehouse: Warehouse) -> Scorebook:
     """The scorebook of the raw tables."""
-    return Scorebook.from_tables({table: _raw_rows(warehouse, table) for table in PLAY_TABLES})
+    return Scorebook.from_tables({table: raw_rows(warehouse, table) for table in PLAY_TABLES})
 
 
 def stored_dimensions(
@@ -147,7 +147,7 @@ def publish_views(warehouse: Warehouse) -> None:
         if (raw := warehouse.table(raw_table(table))).exists
     }
     warehouse.publish_view(EVENTS, event_view_query(raw_tables))
-    warehouse.publish_view(MART, mart_view_query(warehouse))
+    warehouse.publish_view(MART, mart_query(warehouse))
 
 
 def _without_stored_pitches(fact: StoredTable, book: Scorebook) -> Scorebook:
@@ -159,7 +159,7 @@ def _without_stored_pitches(fact: StoredTable, book: Scorebook) -> Scorebook:
     return Scorebook(matching(book.turns, pitches.select("situation_id")), pitches)
 
 
-def _raw_rows(warehouse: Warehouse, table: str) -> DataFrame:
+def raw_rows(warehouse: Warehouse, table: str) -> DataFrame:
     """A raw table's rows. One that has had no export yet counts as empty."""
     raw = warehouse.table(raw_table(table))
     return raw.read() if raw.exists else no_rows(warehouse.spark, ITEM_SCHEMAS[table])

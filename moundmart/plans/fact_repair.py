@@ -68,7 +68,7 @@ def apply_corrections(warehouse: Warehouse, book: Scorebook, dimensions: Dimensi
         .withColumns({**corrected, **report, DELETED: gone})
         .drop("fresh")
     )
-    fact.merge(changes.drop(*report))
+    fact.apply(changes.drop(*report))
     return changes.selectExpr(
         "pitching_id", f"IF({DELETED}, 'delete', 'update') AS action", *report, "speed AS new_speed"
     )

@@ -16,18 +16,19 @@ from moundmart.functions.times import hour_label, moment
 from moundmart.operators.cleaning import clean
 from moundmart.operators.frames import no_rows, union_named
 from moundmart.operators.history import open_versions
+from moundmart.operators.joins import skew_join
 from moundmart.operators.sizes import spread
 from moundmart.operators.versions import exported_between
-from moundmart.plans import build, export, fact_repair
-from moundmart.plans.hourly_load import LOAD_RECORD, export_hours, load_pending
+from moundmart.plans import build, export, fact_repair, upkeep
+from moundmart.plans.hourly_load import count_deliveries, load_pending, recorded_batches
 from moundmart.plans.raw_load import LOADED_HOUR, load_files, load_path
 from moundmart.plans.raw_tables import raw_table, store_batch, store_newest
-from moundmart.plans.refresh import refresh
+from moundmart.plans.refresh import refresh, refresh_from_landing
 from moundmart.plans.replay import Schedule, replay_dimension, replay_owners, replay_star
-from moundmart.quality.raw_profiles import filled_values
+from moundmart.quality.raw_profiles import column_summary
 from moundmart.session import run_each, run_together
 from moundmart.sources.exports import Exports
-from moundmart.sources.folders import temporary_scratch
+from moundmart.sources.folders import materialize, temporary_scratch
 from moundmart.sources.landing import LandingZone
 from moundmart.sources.schemas import (
     ACCOUNTS,
@@ -36,16 +37,18 @@ from moundmart.sources.schemas import (
     PITCHES,
     PLAY_TABLES,
     SITUATIONS,
+    SOURCE_TABLES,
 )
 from moundmart.sources.warehouse import Warehouse
 from moundmart.star.dimensions import BATTERS, GAME_DAYS, PITCHERS, Dimension
-from moundmart.star.events import Scorebook
+from moundmart.star.events import EVENTS, Scorebook
 from moundmart.star.fact import FACT, KEYS, Dimensions, keyed_plays, stored_rows
-from moundmart.star.mart import MART
+from moundmart.star.mart import MART, mart_of
 from moundmart.star.owners import OWNERS, VERSION_COLUMNS
 
 MORNING_BUILD = datetime(2024, 8, 10, 6)
 INTERRUPTED_RUN = datetime(2024, 8, 10, 7)
+NOON = datetime(2024, 8, 10, 12)
 LAST_RUN = datetime(2024, 8, 10, 23)
 
 ONE_BUILD: Schedule = {LAST_RUN: None}
@@ -105,11 +108,27 @@ def full_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_load_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed files from nothing; count the values in each column of the raw tables."""
     warehouse = Warehouse.scratch(spark)
-    folders = _restore_files(Exports(spark, data_dir))
+    folders = _restored(Exports(spark, data_dir)).table_folders()
     run_each(spark, lambda t: load_path(warehouse, t, folders[t], strict=False), folders)
-    if tables := _raw_tables(warehouse, folders):
-        return union_named({table: filled_values(rows) for table, rows in tables.items()})
-    return no_rows(spark, "table_name string, column_name string, table_rows bigint, filled bigint")
+    return _column_summaries(warehouse, folders).drop("column_type", "min_value", "max_value")
+
+
+def raw_load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create raw tables with the types found in an export, merge landed files; profile them."""
+    source, warehouse = Exports(spark, data_dir), Warehouse.scratch(spark)
+    landing = LandingZone.scratch(spark)
+    landed, folders = run_together(
+        spark,
+        lambda: export.export_hour(source, landing, LAST_RUN, in_full=SOURCE_TABLES),
+        lambda: _restored(source, *PLAY_TABLES).table_folders(),
+    )
+
+    def load(table: str) -> None:
+        for path in filter(None, (landing.folder(table, LAST_RUN), folders.get(table))):
+            load_path(warehouse, table, path, strict=False, typed=True)
+
+    run_each(spark, load, filter(landed.get, SOURCE_TABLES))
+    return _column_summaries(warehouse, SOURCE_TABLES)
 
 
 def raw_load_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,14 +136,14 @@ def raw_load_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     source, warehouse = Exports(spark, data_dir), Warehouse.scratch(spark)
     folders, _ = run_together(
         spark,
-        lambda: _restore_files(source, PITCHES),
+        lambda: _restored(source, PITCHES).table_folders(),
         lambda: _store_current(warehouse, source, PITCHES),
     )
     pitches = warehouse.table(raw_table(PITCHES))
     before, start = pitches.read(), pitches.last_load
     for table, folder in folders.items():
         load_path(warehouse, table, folder, strict=False)
-    landed = pitches.keys_written_after(start)
+    landed = pitches.written_after(start).select("id").distinct()
     known = before.join(landed, "id", "left_semi").selectExpr("id", "'updated' AS origin")
     origins = landed.join(known, "id", "left").fillna({"origin": "inserted"})
     return pitches.read().join(origins, "id", "left").fillna({"origin": "kept"})
@@ -136,7 +155,7 @@ def raw_load_users(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = clean(source.current(ACCOUNTS).withColumnRenamed("export_hour", LOADED_HOUR))
     folders, _ = run_together(
         spark,
-        lambda: _restore_files(source, ACCOUNTS),
+        lambda: _restored(source, ACCOUNTS).table_folders(),
         lambda: store_batch(warehouse, ACCOUNTS, accounts),
     )
     for table, folder in folders.items():
@@ -168,12 +187,12 @@ def hourly_load_restart(
     """Load all exports, stopping in mid-hour after the games and restarting; show the record."""
     warehouse = Warehouse.scratch(spark)
     exports = {table: clean(rows) for table, rows in Exports(spark, data_dir).tables().items()}
-    hours = export_hours(exports)
-    load_pending(warehouse, exports, stop_in - datetime.resolution, hours=hours)
-    load_pending(warehouse, exports, stop_in, tables=[GAMES], hours=hours)
+    deliveries = count_deliveries(exports)
+    load_pending(warehouse, exports, stop_in - datetime.resolution, deliveries=deliveries)
+    load_pending(warehouse, exports, stop_in, tables=[GAMES], deliveries=deliveries)
     restarted = warehouse.reopened()
-    load_pending(restarted, exports, hours=hours)
-    return restarted.read(LOAD_RECORD).drop("last_load")
+    load_pending(restarted, exports, deliveries=deliveries)
+    return recorded_batches(restarted)
 
 
 def dim_pitcher(spark: SparkSession, data_dir: str, builds: Schedule = TWO_BUILDS) -> DataFrame:
@@ -242,10 +261,7 @@ def fact_corrections(
 
 def mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the raw tables, build and test the whole star once, and read the mart view."""
-    source, warehouse = Exports(spark, data_dir), Warehouse.scratch(spark)
-    run_each(spark, lambda table: _store_current(warehouse, source, table), PLAY_TABLES)
-    build.build_warehouse(warehouse, LAST_RUN, source.lookups, clean(source.read(ACCOUNTS)))
-    return warehouse.view(MART)
+    return _built_once(Exports(spark, data_dir)).view(MART)
 
 
 def hourly_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,17 +272,93 @@ def hourly_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.view(MART)
 
 
+def landing_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill, run the hourly flow over landed files; read the mart with each row's build."""
+    source, warehouse = Exports(spark, data_dir), Warehouse.scratch(spark)
+    with temporary_scratch():
+        landing, _ = run_together(
+            spark,
+            lambda: _restored(source, *SOURCE_TABLES),
+            lambda: export.backfill(source, LandingZone.scratch(spark), warehouse, LAST_RUN),
+        )
+        refresh_from_landing(landing, warehouse, lookups=source.lookups)
+    return mart_of(warehouse, warehouse.read(FACT), "pitching_id", "created_at AS built_hour")
+
+
+def warehouse_compaction(
+    spark: SparkSession, data_dir: str, first_at: datetime = NOON
+) -> DataFrame:
+    """Run the hourly flow with two compactions; sum up the fact by month of play and build."""
+    source, warehouse = Exports(spark, data_dir), Warehouse.scratch(spark)
+    with temporary_scratch():
+        landing = LandingZone.scratch(spark)
+        for through in (first_at, None):
+            refresh(source, landing, warehouse, through)
+            upkeep.compact_star(warehouse)
+    fact, group = warehouse.view(FACT), ["game_month", "created_at"]
+    stored = fact.groupBy(group).agg(
+        F.count("*").alias("fact_rows"),
+        F.min("pitching_id").alias("least_id"),
+        F.max("pitching_id").alias("greatest_id"),
+    )
+    shown = mart_of(warehouse, fact, *group).groupBy(group).count()
+    return stored.join(shown, group, "left").selectExpr(
+        "nullif(game_month, 0) AS game_month",
+        "created_at AS built_hour",
+        "fact_rows",
+        "coalesce(count, 0) AS mart_rows",
+        "least_id",
+        "greatest_id",
+    )
+
+
+def owner_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the scorers whose accounts are gone; count each owner's rows before and after."""
+    source = Exports(spark, data_dir)
+    warehouse = _built_once(source)
+    scorers = materialize(warehouse.view(EVENTS).selectExpr("id AS pitching_id", "owner"))
+
+    def rows_by_owner(name: str) -> DataFrame:
+        tables = {
+            **_raw_tables(warehouse, PLAY_TABLES),
+            **{players.name: warehouse.read(players.table) for players in (PITCHERS, BATTERS)},
+            OWNERS.name: warehouse.read(OWNERS).withColumnRenamed("owner_id", "owner"),
+            FACT.name: warehouse.read(FACT).join(scorers, "pitching_id"),
+        }
+        owned = union_named({table: rows.select("owner") for table, rows in tables.items()})
+        return owned.groupBy("table_name", "owner").agg(F.count("*").alias(name))
+
+    before = materialize(rows_by_owner("rows_before"))
+    upkeep.erase_owners(warehouse, upkeep.departed_owners(source.read(ACCOUNTS)))
+    after = rows_by_owner("rows_after")
+    both = skew_join(before, after, ["table_name", "owner"], "left", null_safe=["owner"])
+    return both.fillna({"rows_after": 0})
+
+
 def _replayed_dimension(source: Exports, builds: Schedule, dimension: Dimension) -> DataFrame:
     warehouse = Warehouse.scratch(source.spark)
     replay_dimension(source, warehouse, builds, dimension)
     return warehouse.read(dimension.table).drop("created_by", "updated_by")
 
 
-def _restore_files(source: Exports, table: str | None = None) -> dict[str, str]:
-    """Land the archived files, or those of one table, and return each table's folder."""
+def _restored(source: Exports, *tables: str) -> LandingZone:
+    """A new landing zone with the archived files, or with those of some tables."""
     archive, landing = source.read(FILE_ARCHIVE), LandingZone.scratch(source.spark)
-    landing.restore(archive.where(F.col("table_name") == table) if table else archive)
-    return landing.table_folders()
+    landing.restore(archive.where(F.col("table_name").isin(*tables)) if tables else archive)
+    return landing
+
+
+def _column_summaries(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
+    if stored := _raw_tables(warehouse, tables):
+        return union_named({table: column_summary(rows) for table, rows in stored.items()})
+    return union_named({"": column_summary(no_rows(warehouse.spark, "id string"))}).limit(0)
+
+
+def _built_once(source: Exports) -> Warehouse:
+    warehouse = Warehouse.scratch(source.spark)
+    run_each(source.spark, lambda table: _store_current(warehouse, source, table), PLAY_TABLES)
+    build.build_warehouse(warehouse, LAST_RUN, source.lookups, clean(source.read(ACCOUNTS)))
+    return warehouse
 
 
 def _store_current(warehouse: Warehouse, source: Exports, table: str) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moundmart.functions.json_items import KINDS, item_ids, item_kinds
+from moundmart.functions.json_items import KINDS, kind_of, last_field, text_of, with_items
 from moundmart.operators.joins import skew_join
 from moundmart.operators.sizes import spread
 from moundmart.sources.folders import materialize
@@ -19,18 +19,19 @@ def file_report(files: DataFrame) -> DataFrame:
 
     Everything is counted within the file's row, so nothing is grouped.
     """
-    parsed = spread(files).withColumn("ids", item_ids("body"))
+    text_ids = F.transform("items", lambda item: text_of(last_field(item, "id")))
+    parsed = with_items(spread(files)).withColumn("ids", text_ids)
     ids = F.coalesce("ids", F.array())
-    text_ids = F.array_compact(ids)
+    given = F.array_compact(ids)
     counts = {
         "item_count": F.size(ids),
-        "without_id": F.size(ids) - F.size(text_ids),
-        "repeated_ids": F.size(text_ids) - F.size(F.array_distinct(text_ids)),
+        "without_id": F.size(ids) - F.size(given),
+        "repeated_ids": F.size(given) - F.size(F.array_distinct(given)),
     }
     return (
         parsed.withColumn("status", file_status("ids"))
         .withColumns({name: count.cast("long") for name, count in counts.items()})
-        .drop("body", "ids")
+        .drop("items", "ids")
     )
 
 
@@ -63,9 +64,12 @@ def schema_drift(files: DataFrame) -> DataFrame:
 
 def _field_counts(files: DataFrame) -> DataFrame:
     """In how many items each field is `present`, and as what. A null name counts the items."""
-    items = spread(files).select(*BATCH, F.explode(item_kinds("body")).alias("kinds"))
-    entries = F.array_append(F.map_entries("kinds"), F.lit(None))
-    fields = items.select(*BATCH, F.inline(entries).alias("field_name", "kind"))
+    items = with_items(spread(files)).select(*BATCH, F.explode("items").alias("item"))
+    items = items.withColumn("item", F.reverse("item")).withColumn("names", F.col("item.name"))
+    last = F.filter("item", lambda field, at: F.array_position("names", field["name"]) == at + 1)
+    fields = items.select(*BATCH, F.explode(F.array_append(last, F.lit(None))).alias("field"))
+    field = F.col("field")
+    fields = fields.withColumns({"field_name": field["name"], "kind": kind_of(field)})
     return fields.groupBy(*BATCH, "field_name").agg(
         F.count("*").alias("present"),
         *(F.count_if(F.col("kind") == kind).alias(f"{kind}_values") for kind in KINDS),

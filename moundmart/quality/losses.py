@@ -12,13 +12,14 @@ from moundmart.functions.times import year_and_month
 from moundmart.operators.frames import stacked, union_named
 from moundmart.operators.joins import skew_join
 from moundmart.operators.versions import distinct_deliveries
-from moundmart.quality.checks import completeness
+from moundmart.quality.checks import completeness, row_counts
 from moundmart.session import run_together
 from moundmart.sources.folders import materialize
 from moundmart.sources.lookups import LOOKUPS, PITCH_LOOKUPS, TURN_LOOKUPS, Lookup, Lookups
 from moundmart.sources.schemas import GAMES, PITCHES, SITUATIONS
 from moundmart.star.events import Scorebook
-from moundmart.star.mart import MART_KEYS
+from moundmart.star.fact import Dimensions
+from moundmart.star.mart import MART_KEYS, fresh_mart, settled
 from moundmart.star.timeline import events_by_hour
 
 
@@ -120,21 +121,18 @@ def loss_reasons(fact: DataFrame) -> DataFrame:
     return reasons.select("missing_keys", "pitches", share.alias("share"), "example_id")
 
 
-def overall_completeness(yields: DataFrame) -> DataFrame:
-    """The completeness test in one row, from `turn_yields`."""
-    return completeness(
-        yields.selectExpr(
-            "coalesce(sum(pitches), 0) AS event_rows", "coalesce(sum(mart_rows), 0) AS mart_rows"
-        )
-    )
+def overall_completeness(book: Scorebook, dimensions: Dimensions) -> DataFrame:
+    """The completeness test of a first build in one row: its events, and its mart's rows."""
+    book = settled(book)
+    return completeness(row_counts(book.plays, fresh_mart(book, dimensions)))
 
 
-def owner_completeness(yields: DataFrame) -> DataFrame:
-    """The completeness test per owner and month of play, from `turn_yields`."""
-    return completeness(
-        yields.groupBy("owner", year_and_month("date").alias("game_month")).agg(
-            F.sum("pitches").alias("event_rows"),
-            F.sum("mart_rows").alias("mart_rows"),
-            F.sum(F.col("pitches") - F.col("kept")).alias("lost_events"),
-        )
-    )
+def owner_completeness(book: Scorebook, dimensions: Dimensions) -> DataFrame:
+    """The completeness test per owner and month of play, with the events that give no mart row."""
+    book, month = settled(book), year_and_month("date").alias("game_month")
+    events = book.played_turns.groupBy("owner", month).agg(F.sum("pitches").alias("event_rows"))
+    mart = fresh_mart(book, dimensions, "owner", "id").groupBy("owner", month)
+    mart = mart.agg(F.count("*").alias("mart_rows"), F.count_distinct("id").alias("kept"))
+    group = ["owner", "game_month"]
+    counts = skew_join(events, mart, group, "left", group).fillna(0, ["mart_rows", "kept"])
+    return completeness(counts.selectExpr("* EXCEPT (kept)", "event_rows - kept AS lost_events"))

@@ -13,7 +13,6 @@ from moundmart.sources.schemas import FILE_ARCHIVE, PITCHES, PLAY_TABLES, SITUAT
 from moundmart.sources.warehouse import Warehouse
 from moundmart.star.events import INTEGER_FIELDS, Scorebook
 from moundmart.star.fact import Dimensions, resolve
-from moundmart.star.mart import turn_yields
 from moundmart.star.players import key_collisions
 
 
@@ -37,13 +36,13 @@ def relationship_tests(
 def completeness_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the mart keeps at least 80% of the pitch events."""
     source = Exports(spark, data_dir)
-    return losses.overall_completeness(turn_yields(Scorebook.of(source), Dimensions.of(source)))
+    return losses.overall_completeness(Scorebook.of(source), Dimensions.of(source))
 
 
 def completeness_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completeness test per owner and month, which shows owners who lose everything."""
     source = Exports(spark, data_dir)
-    return losses.owner_completeness(turn_yields(Scorebook.of(source), Dimensions.of(source)))
+    return losses.owner_completeness(Scorebook.of(source), Dimensions.of(source))
 
 
 def mart_loss_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +114,7 @@ def pitch_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pitches that were saved again under another id, and the id to keep."""
-    return scoring.pitches_saved_twice(Scorebook.of(Exports(spark, data_dir)))
+    return scoring.pitches_saved_twice(Exports(spark, data_dir).current(PITCHES))
 
 
 def surrogate_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moundmart.functions.names import plain_name
 from moundmart.operators.joins import skew_join
+from moundmart.sources.folders import materialize
 from moundmart.star.events import PITCH_ORDER, Scorebook
 from moundmart.star.players import players
 
@@ -42,12 +43,14 @@ def disordered_turns(book: Scorebook) -> DataFrame:
     )
 
 
-def pitches_saved_twice(book: Scorebook) -> DataFrame:
+def pitches_saved_twice(current: DataFrame) -> DataFrame:
     """Numbered pitches that equal another one of their turn in all but id and save time.
 
-    Each of them counts again in every report. `kept_id` is the least id among the copies.
+    The fields are compared as the app sent them. Each copy counts again in every report. `kept_id`
+    is the least id among the copies.
     """
-    pitches = book.pitches.where("sequence >= 1").drop("updated_at")
+    numbered = current.where("situationId IS NOT NULL AND TRY_CAST(sequence AS INT) >= 1")
+    pitches = materialize(numbered.drop("updatedAt", "export_hour"))
     content = pitches.drop("id").columns
     repeated = (
         pitches.groupBy(*content)
@@ -55,7 +58,8 @@ def pitches_saved_twice(book: Scorebook) -> DataFrame:
         .where("copies > 1")
     )
     copies = skew_join(pitches, repeated, content, null_safe=content).where("id <> kept_id")
-    return copies.selectExpr("id AS pitching_id", "situation_id", "sequence", "kept_id", "copies")
+    place = "situationId AS situation_id", "int(sequence) AS sequence"
+    return copies.selectExpr("id AS pitching_id", *place, "kept_id", "copies")
 
 
 def name_variants(book: Scorebook) -> DataFrame:

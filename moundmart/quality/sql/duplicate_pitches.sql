@@ -1,8 +1,8 @@
--- uses: typed_pitches
-SELECT id AS pitching_id, situation_id, sequence,
+-- uses: current_pitches
+SELECT id AS pitching_id, situationId AS situation_id, trunc(p.sequence)::INT AS sequence,
        min(id) OVER same_pitch AS kept_id, count(*) OVER same_pitch AS copies
-FROM typed_pitches
-WHERE is_current AND situation_id IS NOT NULL AND sequence >= 1
-WINDOW same_pitch AS (PARTITION BY situation_id, sequence, strikes, balls, breaking_ball,
-                                   pitch_result, speed, pitch_x_position, pitch_y_position)
+FROM current_pitches p
+WHERE situationId IS NOT NULL AND TRY_CAST(trunc(p.sequence) AS INT) >= 1
+WINDOW same_pitch AS (PARTITION BY situationId, owner, p.sequence, strikes, balls, breakingBall,
+                                   pitchResult, speed, pitchXPosition, pitchYPosition, pitchInfo)
 QUALIFY id <> kept_id

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,9 @@ TABLE_SCHEMAS = {
     **{lookup.name: lookup.schema for lookup in LOOKUPS},
 }
 
+# What tells a file from all others, and from an earlier one of the same name.
+FILE_IDENTITY = [f"_metadata.file_{detail}" for detail in ("path", "size", "modification_time")]
+
 
 class Exports:
     """The tables `<folder>/<name>.parquet`, each a single file or a folder of files."""
@@ -39,6 +43,19 @@ class Exports:
             reader = reader.schema(TABLE_SCHEMAS[table])
         return exported_between(reader.parquet(f"{self.folder}/{table}.parquet"), None, through)
 
+    def files(self, table: str) -> DataFrame:
+        """The `FILE_IDENTITY` of each of a table's files. None of them is opened."""
+        listed = self.spark.read.load(f"{self.folder}/{table}.parquet", "binaryFile")
+        return listed.select(FILE_IDENTITY)
+
+    def read_files(self, table: str, addresses: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's `files`."""
+        reader, paths = self.spark.read.schema(TABLE_SCHEMAS[table]), list(map(unquote, addresses))
+        # Below the table's own folder, further folders may be named for a column's values.
+        if any(f"/{table}.parquet/" in path for path in paths):
+            reader = reader.option("basePath", f"{self.folder}/{table}.parquet")
+        return reader.parquet(*paths)
+
     def tables(self, names: Iterable[str] = SOURCE_TABLES) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in names}
 

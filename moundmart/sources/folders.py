@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,15 +33,36 @@ def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+class OwnFolders:
+    """The folders that this run has made, which are the only ones that it may remove."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def make(self, path: str) -> str:
+        file_system, location = _locate(self._spark, path)
+        if file_system.exists(location):
+            raise FileExistsError(path)
+        file_system.mkdirs(location)
+        self._made.add(path)
+        return path
+
+    def remove_if_own(self, path: str) -> None:
+        if path in self._made:
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, True)
+            self._made.remove(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="moundmart-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession) -> str:

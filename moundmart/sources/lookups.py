@@ -9,6 +9,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moundmart.operators.frames import same_rows
 from moundmart.operators.joins import skew_join
 from moundmart.operators.sizes import estimated_bytes
 from moundmart.session import run_each
@@ -175,10 +176,12 @@ class Lookups:
         return cls(warehouse.spark, lambda each: warehouse.read(each.table))
 
     def store(self, warehouse: Warehouse) -> None:
-        """Replace the stored lookup tables."""
+        """Replace those stored lookup tables that differ."""
 
         def replace(lookup: Lookup) -> None:
-            warehouse.table(lookup.table).overwrite(self.read(lookup))
+            table, rows = warehouse.table(lookup.table), self.read(lookup)
+            if not table.exists or not same_rows(table.read(), rows):
+                table.overwrite(rows)
 
         run_each(self._spark, replace, LOOKUPS)
 

@@ -7,6 +7,7 @@ job that dies in mid-write leaves the table as it was. A table has one writer at
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,33 +18,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moundmart.functions.quoting import column_definition, identifier, literal
-from moundmart.operators.joins import matching, possibly_matching
+from moundmart.operators.joins import matching, thinned
 from moundmart.operators.sizes import SCAN_SPLIT_BYTES, estimated_bytes
 from moundmart.operators.upserts import DELETED
-from moundmart.sources.folders import absolute, matching_paths, scratch_folder
+from moundmart.sources.folders import OwnFolders, absolute, matching_paths, scratch_folder
 
 LOAD = "stored_load"
 RESERVED_COLUMNS = (LOAD, DELETED)
-FULL, APPEND, MERGE = "full", "append", "merge"
+FULL, APPEND, MERGE, COMPACT = "full", "append", "merge", "compact"
 
-# Upserts are folded into a new full load once there are this many of them and they have reached
-# this share of the table's size, which keeps the rewriting proportional to the data loaded. Very
-# many upserts are folded in however small they are, because every reader has to list them.
+# Appends and upserts are folded into one load once there are this many of them and they have
+# reached this share of the table's size, which keeps the rewriting proportional to the data loaded.
+# Very many are folded in however small they are, because every reader has to list them.
 COMPACT_AFTER_LOADS = 24
 COMPACT_AT_SHARE = 0.2
 ALWAYS_COMPACT_AFTER_LOADS = 2_000
 
 # A table of more bytes than this is filtered by the keys of a batch before it is joined to it.
-LARGE_TABLE_BYTES = 1 << 30
+LARGE_TABLE_BYTES = 64 << 20
+
+# In the files, a column that is named like a reserved one has one more underscore.
+_LOOKS_RESERVED = re.compile(f"({'|'.join(RESERVED_COLUMNS)})_*", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its layer tag and, if it takes upserts, the columns that identify a row."""
+    """A table's name, its layer tag and, if it takes upserts, the columns that identify a row.
+
+    `partition` names an integer and gives the SQL that derives it, never null, from a row. Each
+    load then has a folder per value, and a filter on that column of the view reads only those.
+    """
 
     name: str
     layer: str
     key: tuple[str, ...] = ()
+    partition: tuple[str, str] | None = None
 
 
 @dataclass(frozen=True, order=True)
@@ -132,10 +141,14 @@ class StoredTable:
         self._warehouse = warehouse
         self._spark = warehouse.spark
         self._catalog_name = warehouse.qualified(f"{spec.name}_loads")
+        self._partitions = [spec.partition[0]] if spec.partition else []
+        self._own_folders = OwnFolders(self._spark)
+        self._in_catalog: set[Load] = set()
         self._loads = _finished_loads(self._spark, self.path)
         if self._loads:
-            self.schema = self._spark.read.parquet(self._folder(_live(self._loads)[0])).schema
-            self._publish(self._loads, is_declared=self._is_declared())
+            stored = self._spark.read.parquet(self._folder(_live(self._loads)[0]))
+            self.schema = self._own_columns(stored).schema
+            self._publish(is_declared=self._is_declared())
 
     @property
     def exists(self) -> bool:
@@ -150,10 +163,10 @@ class StoredTable:
         """The current rows."""
         if not self.exists:
             raise LookupError(f"Table {self.spec.name} has not been created in {self.path}")
-        return self._warehouse.view(self.spec)
+        return self._warehouse.view(self.spec).drop(*self._partitions)
 
-    def candidates(self, keys: DataFrame, through: int | None = None) -> DataFrame | None:
-        """The rows that agree with a row of `keys`, and perhaps others; None without a table.
+    def candidates(self, keys: DataFrame | None, through: int | None = None) -> DataFrame | None:
+        """At least the rows that agree with a row of `keys`, or all rows; None without a table.
 
         A large table is thinned out as it is scanned, so joining it to a batch does not shuffle it.
         """
@@ -161,86 +174,114 @@ class StoredTable:
         if not live:
             return None
         written = self._spark.sql(self._rows_of(live))
-        if estimated_bytes(written) > LARGE_TABLE_BYTES:
-            written = possibly_matching(written, keys)
+        if keys is not None and estimated_bytes(written) > LARGE_TABLE_BYTES:
+            written = thinned(written, keys)
         if _merges(live):
             later = self._spark.sql(self._rows_of(live, MERGE)).alias("later")
             written = written.alias("written").join(later, F.expr(self._is_replaced()), "left_anti")
-        return written.where(f"{DELETED} IS NOT TRUE").drop(DELETED, LOAD)
+        return self._own_columns(written.where(f"{DELETED} IS NOT TRUE"))
 
     def matching(self, keys: DataFrame, through: int | None = None) -> DataFrame | None:
         """Exactly the rows that agree with a row of `keys`; None without a table."""
         rows = self.candidates(keys, through)
         return None if rows is None else matching(rows, keys)
 
-    def keys_written_after(self, load: int) -> DataFrame:
-        """The distinct keys of the rows that the writes after a load have touched."""
-        later = [each for each in self._loads if each.number > load]
-        return self._spark.sql(self._rows_of(later)).select(*self.spec.key).distinct()
+    def written_after(self, load: int) -> DataFrame:
+        """The rows that the writes after a load were given. Compactions bring no rows."""
+        later = self._spark.sql(self._rows_of([each for each in self._loads if each.number > load]))
+        return self._own_columns(later.where(f"{LOAD} NOT LIKE '%-{COMPACT}'"))
+
+    def only_grew_after(self, load: int) -> bool:
+        """Whether every row that the table had after a load is still there, unchanged."""
+        return all(each.mode in (APPEND, COMPACT) for each in self._loads if each.number > load)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Create the table, or replace its rows and columns."""
-        self._write(rows.drop(DELETED), FULL)
+        self._write(_escaped(rows), FULL)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows; the first ones create the table."""
-        self._write(rows, APPEND if self.exists else FULL)
+        self._add(_escaped(rows), APPEND)
 
     def merge(self, rows: DataFrame) -> None:
-        """Replace or add whole rows by key, given at most one row per key.
+        """Replace or add whole rows by key, given at most one row per key."""
+        self._add(_escaped(rows), MERGE)
 
-        A row whose optional `DELETED` column is true takes its key out of the table.
-        """
-        if not self.spec.key:
-            raise ValueError(f"Table {self.spec.name} has no key to merge on")
+    def apply(self, changes: DataFrame) -> None:
+        """As `merge`, but a row whose `DELETED` column is true takes its key out of the table."""
         if not self.exists:
-            self.overwrite(rows.where(f"NOT {DELETED}") if DELETED in rows.columns else rows)
+            self.merge(changes.where(f"NOT {DELETED}").drop(DELETED))
             return
-        self._write(rows, MERGE)
-        if self._compaction_is_due():
-            self.compact()
+        names = (name if name == DELETED else _stored_name(name) for name in changes.columns)
+        self._add(changes.toDF(*names), MERGE)
 
     def compact(self) -> None:
-        """Rewrite the current rows as one load of full-sized files, with no upserts to resolve."""
-        rows = self.read()
-        self.overwrite(rows.coalesce(estimated_bytes(rows) // SCAN_SPLIT_BYTES + 1))
+        """Rewrite the current rows as one load of full-sized files, unless they are already."""
+        if [load.mode for load in _live(self._loads)] not in ([], [COMPACT]):
+            rows = _escaped(self.read())
+            files = estimated_bytes(rows) // SCAN_SPLIT_BYTES + 1
+            self._write(rows if self._partitions else rows.coalesce(files), COMPACT)
+
+    def discard_own_superseded(self) -> None:
+        """Remove the loads that this very object wrote and that no current row needs."""
+        for load in set(self._loads).difference(_live(self._loads)):
+            self._own_folders.remove_if_own(self._folder(load))
+        self._loads = _finished_loads(self._spark, self.path)
+        self._publish(is_declared=False)
 
     def _folder(self, load: Load) -> str:
         return f"{self.path}/{LOAD}={load.label}"
 
+    def _own_columns(self, stored: DataFrame) -> DataFrame:
+        rows = stored.drop(*RESERVED_COLUMNS, *self._partitions)
+        return rows.toDF(*map(_own_name, rows.columns))
+
     def _rows_of(self, loads: list[Load], mode: str = "%") -> str:
         """A query for the rows of consecutive loads, or of those among them with one mode."""
+        self._enter(loads)
         first, last = (loads[0].label, loads[-1].label) if loads else ("", "")
         wanted = f"{LOAD} BETWEEN '{first}' AND '{last}' AND {LOAD} LIKE '%-{mode}'"
         return f"SELECT * FROM {self._catalog_name} WHERE {wanted}"
 
+    def _add(self, stored: DataFrame, mode: str) -> None:
+        if mode == MERGE and not self.spec.key:
+            raise ValueError(f"Table {self.spec.name} has no key to merge on")
+        self._write(stored, mode if self.exists else FULL)
+        if self._compaction_is_due():
+            self.compact()
+
     def _compaction_is_due(self) -> bool:
-        live = _live(self._loads)
-        if _merges(live) < COMPACT_AFTER_LOADS:
-            return False
-        if _merges(live) >= ALWAYS_COMPACT_AFTER_LOADS:
-            return True
-        merged = estimated_bytes(self._spark.sql(self._rows_of(live, MERGE)))
-        return merged >= COMPACT_AT_SHARE * estimated_bytes(self._spark.sql(self._rows_of(live)))
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        if mode != FULL and _types(rows.schema) != _types(self.schema):
+        base, *added = _live(self._loads)
+        if not COMPACT_AFTER_LOADS <= len(added) < ALWAYS_COMPACT_AFTER_LOADS:
+            return len(added) >= ALWAYS_COMPACT_AFTER_LOADS
+        parts = (self._spark.sql(self._rows_of(loads)) for loads in ([base], added))
+        old, new = map(estimated_bytes, parts)
+        return new >= COMPACT_AT_SHARE * (old + new)
+
+    def _write(self, stored: DataFrame, mode: str) -> None:
+        schema = self._own_columns(stored).schema
+        is_same = self.schema is not None and _types(schema) == _types(self.schema)
+        if mode != FULL and not is_same:
             raise ValueError(
-                f"Rows for {self.spec.name} have the columns {_types(rows.schema)}, "
+                f"Rows for {self.spec.name} have the columns {_types(schema)}, "
                 f"but the table has {_types(self.schema)}"
             )
         # A write that never finished keeps its folder and its number; nothing reads it.
         load = Load(self.last_load + 1, mode)
         while any(matching_paths(self._spark, self._folder(Load(load.number, "*")))):
             load = Load(load.number + 1, mode)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(load))
+        folder = self._own_folders.make(self._folder(load))
+        if self.spec.partition:
+            name, rule = self.spec.partition
+            if mode in (FULL, COMPACT):
+                # Without rows a partitioned write leaves no file to tell the columns.
+                stored.limit(0).write.parquet(f"{folder}/{name}=0")
+            stored = stored.withColumn(name, F.expr(rule)).hint("rebalance", name)
+        writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(folder, mode="append", partitionBy=self._partitions)
         self._loads.append(load)
-        if self.schema is not None and _types(rows.schema) == _types(self.schema):
-            self._publish([load], is_declared=True)
-        else:
-            self.schema = rows.schema
-            self._publish(self._loads, is_declared=False)
+        self.schema = self.schema if is_same else schema
+        self._publish(is_declared=is_same)
 
     def _is_declared(self) -> bool:
         """Whether the catalog already has this folder's table, with its present columns."""
@@ -248,35 +289,54 @@ class StoredTable:
         return (
             catalog.tableExists(name)
             and catalog.getTable(name).description == self.path
-            and _types(self._spark.table(name).schema) == _types(self.schema)
+            and _types(self._own_columns(self._spark.table(name)).schema) == _types(self.schema)
         )
 
-    def _publish(self, loads: list[Load], is_declared: bool) -> None:
-        """Enter loads in the catalog, and point the view at the current rows."""
+    def _publish(self, is_declared: bool) -> None:
+        """Declare the table if need be, and point the view at the current rows."""
         if not is_declared:
-            columns = [column_definition(name, kind) for name, kind in _types(self.schema).items()]
+            columns = {_stored_name(name): kind for name, kind in _types(self.schema).items()}
+            columns |= {DELETED: "boolean", LOAD: "string"}
+            columns |= dict.fromkeys(self._partitions, "int")
             # The table is external: dropping it only drops its catalog entry.
             self._spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name}")
             self._spark.sql(
                 f"""CREATE TABLE {self._catalog_name}
-                        ({", ".join(columns)}, {DELETED} boolean, {LOAD} string)
-                    USING parquet PARTITIONED BY ({LOAD})
+                        ({", ".join(column_definition(*column) for column in columns.items())})
+                    USING parquet PARTITIONED BY ({", ".join([LOAD, *self._partitions])})
                     LOCATION {literal(self.path)} COMMENT {literal(self.path)}
                     TBLPROPERTIES ('layer' = {literal(self.spec.layer)})"""
             )
-        partitions = " ".join(f"PARTITION ({LOAD} = '{load.label}')" for load in loads)
-        self._spark.sql(f"ALTER TABLE {self._catalog_name} ADD IF NOT EXISTS {partitions}")
+            self._in_catalog = set()
         self._warehouse.publish_view(self.spec, self._view_query())
 
+    def _enter(self, loads: list[Load]) -> None:
+        """Add the folders of loads to the catalog when they are first needed."""
+        places = []
+        for load in set(loads) - self._in_catalog:
+            place = f"{LOAD} = '{load.label}'"
+            if self._partitions:
+                folders = matching_paths(self._spark, f"{self._folder(load)}/*=*")
+                places += [f"{place}, {folder.rpartition('/')[2]}" for folder in folders]
+            else:
+                places.append(place)
+        if places:
+            partitions = " ".join(f"PARTITION ({place})" for place in places)
+            self._spark.sql(f"ALTER TABLE {self._catalog_name} ADD IF NOT EXISTS {partitions}")
+        self._in_catalog.update(loads)
+
     def _view_query(self) -> str:
         """The rows of the live loads that no later upsert has replaced or deleted."""
         live = _live(self._loads)
-        query = f"SELECT * EXCEPT ({DELETED}, {LOAD}) FROM ({self._rows_of(live)}) AS written"
+        escaped = [name for name in self.schema.names if _stored_name(name) != name]
+        hidden = ", ".join([*RESERVED_COLUMNS, *(identifier(f"{name}_") for name in escaped)])
+        restored = "".join(f", {identifier(name + '_')} AS {identifier(name)}" for name in escaped)
+        query = f"SELECT * EXCEPT ({hidden}){restored} FROM ({self._rows_of(live)}) AS written"
         if not _merges(live):
             return query
         return f"""{query}
             LEFT ANTI JOIN ({self._rows_of(live, MERGE)}) AS later ON {self._is_replaced()}
-            WHERE {DELETED} IS NOT TRUE"""
+            WHERE written.{DELETED} IS NOT TRUE"""
 
     def _is_replaced(self) -> str:
         same_key = " AND ".join(f"written.{name} <=> later.{name}" for name in self.spec.key)
@@ -288,9 +348,9 @@ def _finished_loads(spark: SparkSession, path: str) -> list[Load]:
 
 
 def _live(loads: list[Load], through: int | None = None) -> list[Load]:
-    """The last full load, and the loads after it."""
+    """The last load that holds the whole table, and the loads after it."""
     loads = [load for load in loads if through is None or load.number <= through]
-    start = max((at for at, load in enumerate(loads) if load.mode == FULL), default=0)
+    start = max((at for at, load in enumerate(loads) if load.mode in (FULL, COMPACT)), default=0)
     return loads[start:]
 
 
@@ -298,6 +358,17 @@ def _merges(loads: list[Load]) -> int:
     return sum(load.mode == MERGE for load in loads)
 
 
+def _stored_name(name: str) -> str:
+    return f"{name}_" if _LOOKS_RESERVED.fullmatch(name) else name
+
+
+def _own_name(stored_name: str) -> str:
+    return stored_name[:-1] if _LOOKS_RESERVED.fullmatch(stored_name) else stored_name
+
+
+def _escaped(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*map(_stored_name, rows.columns))
+
+
 def _types(schema: StructType) -> dict[str, str]:
-    own = (field for field in schema if field.name not in RESERVED_COLUMNS)
-    return {field.name: field.dataType.simpleString() for field in own}
+    return {field.name: field.dataType.simpleString() for field in schema}

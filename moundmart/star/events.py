@@ -174,6 +174,10 @@ class Scorebook:
         """Add the turn to rows with a `situation_id`; those without one are left out."""
         return skew_join(rows, self.turns, ["situation_id"])
 
+    def with_turn(self, summaries: DataFrame) -> DataFrame:
+        """`in_turns` for one row per turn. No key is hot then, so the rows stay where they are."""
+        return summaries.join(self.turns, "situation_id")
+
     @cached_property
     def plays(self) -> DataFrame:
         """The events together with their game, situation and player keys."""
@@ -187,7 +191,7 @@ class Scorebook:
     def played_turns(self) -> DataFrame:
         """The turns that are part of an event, with their number of `pitches`."""
         counts = self.pitches.groupBy("situation_id").agg(F.count("*").alias("pitches"))
-        return self.in_turns(counts)
+        return self.with_turn(counts)
 
     @cached_property
     def pitch_order(self) -> OrderedGroups:

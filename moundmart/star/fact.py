@@ -24,7 +24,9 @@ from moundmart.star.dimensions import AUTHOR, EVENT_DIMENSIONS, OPTIONAL_HANDS,
 from moundmart.star.events import Scorebook
 from moundmart.star.owners import current_owners
 
-FACT = TableSpec("fact_pitching", "staging", key=("pitching_id",))
+# The fact is laid out by the month of play, yyyyMM, which is 0 for a pitch without a game day.
+GAME_MONTH = ("game_month", "int(coalesce(game_day_key DIV 100, 0))")
+FACT = TableSpec("fact_pitching", "staging", key=("pitching_id",), partition=GAME_MONTH)
 
 # The fact's columns after pitching_id, in the order that its readers rely on.
 KEYS = """

@@ -6,18 +6,21 @@ share a key each give a row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundmart.functions.lists import all_filled
 from moundmart.functions.times import month_of, year_of
 from moundmart.operators.joins import skew_join
+from moundmart.session import run_together
 from moundmart.sources.folders import materialize
 from moundmart.sources.lookups import LOOKUPS, PITCH_LOOKUPS
 from moundmart.sources.warehouse import TableSpec, Warehouse
 from moundmart.star.dimensions import PLAYER_DIMENSIONS
 from moundmart.star.events import Scorebook
-from moundmart.star.fact import FACT, TURN_INPUTS, Dimensions
+from moundmart.star.fact import FACT, GAME_MONTH, PITCH_INPUTS, TURN_INPUTS, Dimensions
 from moundmart.star.owners import OWNERS
 from moundmart.star.players import PLAYER, key_collisions
 
@@ -37,7 +40,7 @@ STAR = {
     "dim_owner": ("owner_key", "owner_id", "email"),
     "dim_pitcher": ("pitcher_key", "pitcher_name", "throw", "pitcher_team"),
     "dim_batter": ("batter_key", "batter_name", "bat", "batter_team"),
-    "dim_game_day": ("game_day_key", "date", "year", "month"),
+    "dim_game_day": ("game_day_key", "date"),
     "half_innings": ("inning_key", "inning", "top_bottom"),
     "out_states": ("out_count_key", "out_counts"),
     "pitch_numbers": ("pitching_number_key", "pitching_number"),
@@ -51,23 +54,45 @@ _PITCH_LOOKUPS = [lookup for lookup in PITCH_LOOKUPS if lookup.key in MART_KEYS]
 _PITCH_KEYS = [lookup.key for lookup in _PITCH_LOOKUPS]
 _TURN_KEYS = [key for key in MART_KEYS if key not in _PITCH_KEYS]
 
+# Taken from the fact's own layout, so that a filter on them reads only the months concerned.
+_CALENDAR = {"year": "int(game_month DIV 100)", "month": "game_month % 100"}
+
 
-def mart_view_query(warehouse: Warehouse) -> str:
-    """The star join over the stored tables."""
+def mart_query(warehouse: Warehouse, fact: str | None = None, extra: Sequence[str] = ()) -> str:
+    """The star join over the stored tables, with `extra` columns of the fact."""
     joins = (
         f"JOIN (SELECT {'DISTINCT' if name == OWNERS.name else 'ALL'} {', '.join(columns)} "
         f"FROM {warehouse.qualified(name)}) USING ({columns[0]})"
         for name, columns in STAR.items()
     )
-    fact = warehouse.qualified(FACT.name)
-    return f"SELECT {', '.join(MART_COLUMNS)} FROM {fact} {' '.join(joins)}"
+    shown = (f"{_CALENDAR.get(name, name)} AS {name}" for name in MART_COLUMNS)
+    columns = ", ".join([*shown, *extra])
+    return f"SELECT {columns} FROM {fact or warehouse.qualified(FACT.name)} {' '.join(joins)}"
+
+
+def mart_of(warehouse: Warehouse, fact_rows: DataFrame, *extra: str) -> DataFrame:
+    """The rows that some stored fact rows give in the mart."""
+    name, rule = GAME_MONTH
+    fact = fact_rows.withColumn(name, F.expr(rule))
+    return warehouse.spark.sql(mart_query(warehouse, "{fact}", extra), fact=fact)
+
+
+def settled(book: Scorebook) -> Scorebook:
+    """The scorebook written down once, with just the columns that the mart is made from."""
+    turns, pitches = run_together(
+        book.turns.sparkSession,
+        lambda: materialize(book.turns.select("situation_id", *TURN_INPUTS)),
+        lambda: materialize(book.pitches.select("situation_id", *PITCH_INPUTS)),
+    )
+    return Scorebook(turns, pitches)
 
 
-def fresh_mart(book: Scorebook, dimensions: Dimensions) -> DataFrame:
+def fresh_mart(book: Scorebook, dimensions: Dimensions, *extra: str) -> DataFrame:
     """The mart that a first build would give, for reports that have no warehouse to read.
 
     A turn already holds its day's and its players' columns, so it need not travel to those
-    dimensions and back. Only the few players who share a key are joined.
+    dimensions and back. Only the few players who share a key are joined. Finding them reads the
+    scorebook a second time, so it should be `settled`.
     """
     turns = dimensions.with_turn_keys(book.turns).where(all_filled(_TURN_KEYS))
     turns = turns.withColumns({"year": year_of("date"), "month": month_of("date")})
@@ -78,34 +103,8 @@ def fresh_mart(book: Scorebook, dimensions: Dimensions) -> DataFrame:
     rows = skew_join(pitches.where(all_filled(_PITCH_KEYS)), turns, ["situation_id"])
     sources = {own: in_event for lookup in LOOKUPS for own, in_event in lookup.codes.items()}
     sources["owner_id"] = "owner"
-    return rows.selectExpr(*(f"{sources.get(name, name)} AS {name}" for name in MART_COLUMNS))
-
-
-def turn_yields(book: Scorebook, dimensions: Dimensions) -> DataFrame:
-    """What each played turn gives to the mart of a first build, without building it.
-
-    Besides its owner and date, a turn has its `pitches`, those of them that are `kept`, and the
-    `mart_rows` that these become.
-    """
-    counts = (
-        dimensions.lookups.with_keys(book.pitches, _PITCH_LOOKUPS)
-        .groupBy("situation_id")
-        .agg(F.count("*").alias("pitches"), F.count_if(all_filled(_PITCH_KEYS)).alias("coded"))
-    )
-    played = materialize(book.in_turns(counts).select(*TURN_INPUTS, "pitches", "coded"))
-    sharing = materialize(key_collisions(played).select("role", "player_key", "players").distinct())
-    turns = dimensions.with_turn_keys(played)
-    for role, dimension in PLAYER_DIMENSIONS.items():
-        holders = sharing.where(F.col("role") == role).drop("role").toDF(dimension.key, f"{role}s")
-        turns = skew_join(turns, holders, [dimension.key], "left")
-    kept = F.when(all_filled(_TURN_KEYS), F.col("coded")).otherwise(0)
-    return turns.withColumn("kept", kept).selectExpr(
-        "owner",
-        "date",
-        "pitches",
-        "kept",
-        "kept * coalesce(pitchers, 1) * coalesce(batters, 1) AS mart_rows",
-    )
+    columns = (f"{sources.get(name, name)} AS {name}" for name in MART_COLUMNS)
+    return rows.selectExpr(*columns, *extra)
 
 
 def _with_key_holders(turns: DataFrame, sharing: DataFrame, role: str) -> DataFrame:

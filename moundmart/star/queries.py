@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moundmart.sources.exports import Exports
 from moundmart.star.events import Scorebook
 from moundmart.star.fact import Dimensions, owners_when_saved, resolve_with_defaults
-from moundmart.star.mart import fresh_mart
+from moundmart.star.mart import fresh_mart, settled
 from moundmart.star.owners import owner_history
 
 
@@ -31,4 +31,4 @@ def fact_owner_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24-column pitching mart of a first build, without a warehouse."""
     source = Exports(spark, data_dir)
-    return fresh_mart(Scorebook.of(source), Dimensions.of(source))
+    return fresh_mart(settled(Scorebook.of(source)), Dimensions.of(source))

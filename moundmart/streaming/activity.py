@@ -8,8 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moundmart.functions.times import period_start, save_time
-from moundmart.sources.warehouse import TableSpec, Warehouse
+from moundmart.functions.times import moment, period_start, save_time
+from moundmart.operators.joins import skew_join
+from moundmart.operators.sizes import broadcast_if_small
+from moundmart.operators.upserts import differences
+from moundmart.sources.folders import materialize
+from moundmart.sources.warehouse import StoredTable, TableSpec, Warehouse
 from moundmart.streaming.runner import keep_greatest, recompute, run_stream
 
 SAVE = ("id", "owner", "saved_at")
@@ -22,6 +26,7 @@ SLOTS = TableSpec("scoring_slots", "staging", key=("owner", "slot"))
 SESSIONS = TableSpec("scoring_sessions", "mart", key=("owner", "first_save"))
 
 SESSION_GAP_MINUTES = 30
+_GAP = f"INTERVAL {SESSION_GAP_MINUTES} MINUTES"
 
 
 def count_activity(pitches: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
@@ -45,21 +50,38 @@ def track_sessions(pitches: DataFrame, warehouse: Warehouse, every: str | None =
     """Keep `SESSIONS`: each owner's runs of saves that are at most 30 minutes apart.
 
     Saves within one half hour of the clock always share a session, so they are counted per such
-    slot first. Sessions are then strung together from an owner's slots, of which even the busiest
-    owner has no more than the calendar does.
+    slot first. Sessions are strung together from slots, of which even the busiest owner has no more
+    than the calendar does. A later batch strings only the sessions next to its own slots anew.
     """
 
     def apply_batch(arriving: DataFrame) -> None:
         saves, slots = warehouse.table(SESSION_SAVES), warehouse.table(SLOTS)
         keep_greatest(saves, arriving, ["slot"])
         recompute(slots, saves, arriving.select(*SLOTS.key), _slots_of)
-        recompute(warehouse.table(SESSIONS), slots, arriving.select("owner"), _sessions_of)
+        _restring(warehouse.table(SESSIONS), slots, arriving.select(*SLOTS.key))
 
     slot = period_start("saved_at", SESSION_GAP_MINUTES).alias("slot")
     stream = _timed(pitches).where("owner IS NOT NULL").select(*SAVE, slot)
     run_stream(stream, warehouse, "track_sessions", apply_batch, every)
 
 
+def _restring(sessions: StoredTable, slots: StoredTable, touched: DataFrame) -> None:
+    """Rebuild the sessions that a save in one of the touched slots can extend or join."""
+    if not sessions.exists:
+        sessions.overwrite(_sessions_of(slots.read()))
+        return
+    touched = materialize(touched.distinct())
+    earliest = moment(touched.select(F.min("slot")).first()[0])
+    recent = sessions.read().where(F.col("last_save") >= earliest - F.expr(_GAP))
+    is_near = F.expr(f"last_save >= slot - {_GAP} AND first_save <= slot + 2 * {_GAP}")
+    near = skew_join(recent, broadcast_if_small(touched), ["owner"], "left_semi", where=is_near)
+    stale = materialize(near)
+    spans = stale.withColumn("slot", period_start("first_save", SESSION_GAP_MINUTES))
+    covered = spans.selectExpr("owner", f"explode(sequence(slot, last_save, {_GAP})) AS slot")
+    fresh = _sessions_of(slots.matching(covered.unionByName(touched)))
+    sessions.apply(differences(stale, fresh, SESSIONS.key))
+
+
 def _timed(pitches: DataFrame) -> DataFrame:
     return pitches.withColumn("saved_at", save_time("updatedAt")).where("saved_at IS NOT NULL")
 
@@ -84,7 +106,7 @@ def _sessions_of(slots: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("owner").orderBy("slot")
     gap = F.col("first_save") - F.lag("last_save").over(in_time)
     return (
-        slots.withColumn("after_pause", gap > F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES"))
+        slots.withColumn("after_pause", gap > F.expr(_GAP))
         .withColumn("session", F.count_if("after_pause").over(in_time))
         .groupBy("owner", "session")
         .agg(

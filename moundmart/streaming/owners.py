@@ -35,7 +35,7 @@ def track_owners(accounts: DataFrame, warehouse: Warehouse, every: str | None =
         stale = history.matching(owners).where(F.isnull("valid_to") | (F.col("valid_to") >= since))
         replayed = seen.matching(owners).where(valid_from >= since).drop("id")
         in_force = stale.where(valid_from < since).select(replayed.columns)
-        history.merge(differences(stale, _history_of(replayed.unionByName(in_force)), OWNERS.key))
+        history.apply(differences(stale, _history_of(replayed.unionByName(in_force)), OWNERS.key))
 
     run_stream(sightings(clean(accounts)), warehouse, "track_owners", apply_batch, every)
 

@@ -16,6 +16,7 @@ from moundmart.operators.versions import current_rows
 from moundmart.plans.build import stored_book
 from moundmart.plans.raw_tables import affected_versions, last_loads, raw_table
 from moundmart.session import run_each, run_together
+from moundmart.sources.folders import materialize
 from moundmart.sources.landed_files import field_value, file_items, rejected_files
 from moundmart.sources.schemas import ITEM_SCHEMAS, PITCHES, PLAY_TABLES
 from moundmart.sources.warehouse import TableSpec, Warehouse
@@ -50,15 +51,12 @@ def ingest_files(files: DataFrame, warehouse: Warehouse, every: str | None = Non
         keep_greatest(warehouse.table(raw_table(table)), own.select(*fields, *order), order)
 
     def apply_batch(batch: DataFrame) -> None:
-        items = file_items(spread(batch), lower_case=False).persist()
-        try:
-            run_together(
-                warehouse.spark,
-                lambda: warehouse.table(REJECTED_FILES).merge(rejected_files(items)),
-                *(partial(load, table, items) for table in PLAY_TABLES),
-            )
-        finally:
-            items.unpersist()
+        items = materialize(file_items(spread(batch), lower_case=False))
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.table(REJECTED_FILES).merge(rejected_files(items)),
+            *(partial(load, table, items) for table in PLAY_TABLES),
+        )
 
     wanted = files.where(F.col("table_name").isin(*PLAY_TABLES))
     run_stream(wanted, warehouse, "ingest_files", apply_batch, every)
@@ -91,7 +89,7 @@ def join_events(
         versions = affected_versions(warehouse, last_loads(warehouse), arriving)
         book = Scorebook.from_tables({t: current_rows(rows) for t, rows in versions.items()})
         stale = events.matching(versions[PITCHES].select("id"))
-        events.merge(differences(stale, book.events, LIVE_EVENTS.key))
+        events.apply(differences(stale, book.events, LIVE_EVENTS.key))
 
     # One stream carries all three, each row in a struct that is named after its table.
     tagged = (clean(deliveries[t]).select(F.struct("*").alias(t)) for t in PLAY_TABLES)

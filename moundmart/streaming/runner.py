@@ -59,4 +59,4 @@ def recompute(
         return
     groups = materialize(groups.distinct())
     fresh = summarise(details.matching(groups))
-    summary.merge(differences(summary.matching(groups), fresh, summary.spec.key))
+    summary.apply(differences(summary.matching(groups), fresh, summary.spec.key))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moundmart.operators.joins import skew_join
+from moundmart.operators.joins import skew_join, thinned
 from moundmart.operators.upserts import differences, newer_rows
 from moundmart.sources.folders import materialize
 from moundmart.sources.schemas import PITCHES, SITUATIONS
@@ -33,17 +33,16 @@ def total_pitches(
     def apply_batch(batch: DataFrame) -> None:
         shares, totals = warehouse.table(SHARES), warehouse.table(TOTALS)
         newer = newer_rows(shares.candidates(batch.select("id")), batch, ["id"], ["export_hour"])
-        accepted = skew_join(newer, outings, ["situation_id"], "left").drop("situation_id")
         if not totals.exists:
-            shares.merge(accepted)
+            shares.merge(_with_outings(newer, outings))
             totals.overwrite(_totals_of(shares.read()))
             return
-        accepted = materialize(accepted)
+        accepted = materialize(_with_outings(newer, thinned(outings, batch.select("situation_id"))))
         moved = accepted.unionByName(shares.matching(accepted.select("id"))).where("counts")
         touched = materialize(moved.select(*OUTING).distinct())
         others = shares.matching(touched).join(accepted, "id", "left_anti")
         fresh = _totals_of(accepted.unionByName(others))
-        totals.merge(differences(totals.matching(touched), fresh, OUTING))
+        totals.apply(differences(totals.matching(touched), fresh, OUTING))
         shares.merge(accepted)
 
     stream = typed(PITCHES, pitches, "export_hour")
@@ -51,6 +50,10 @@ def total_pitches(
     run_stream(stream, warehouse, "total_pitches", apply_batch, every)
 
 
+def _with_outings(pitches: DataFrame, outings: DataFrame) -> DataFrame:
+    return skew_join(pitches, outings, ["situation_id"], "left").drop("situation_id")
+
+
 def _totals_of(shares: DataFrame) -> DataFrame:
     by_outing = shares.where("counts").groupBy(*OUTING)
     return by_outing.agg(

@@ -17,5 +17,5 @@ def stopping_at(warehouse: Warehouse, spec: TableSpec) -> Warehouse:
 
     doomed = warehouse.reopened()
     table = doomed.table(spec)
-    table.overwrite = table.append = table.merge = stop
+    table.overwrite = table.append = table.merge = table.apply = stop
     return doomed

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from moundmart.functions import times
-from moundmart.functions.json_items import item_fields, item_ids, item_kinds
+from moundmart.functions.json_items import kind_of, last_field, text_of, with_items
+from moundmart.functions.json_scanner import scan_items
 from moundmart.functions.keys import email_hash, surrogate_key
 from moundmart.functions.names import plain_name
 from moundmart.functions.numbers import integer_sql
@@ -92,21 +96,54 @@ def test_quoted_names_and_values_survive_sql(spark):
     assert row.asDict() == {awkward: awkward}
 
 
-def test_only_one_whole_array_of_objects_is_readable(check):
+def per_item(spark, bodies, describe) -> dict:
+    files = frame(spark, "body string", [(body,) for body in bodies]).coalesce(1)
+    rows = with_items(files, spell_all_but=["pk"]).select(F.transform("items", describe)).collect()
+    return dict(zip(bodies, (row[0] for row in rows)))
+
+
+def test_only_one_whole_array_of_objects_is_readable(spark):
     # These bodies are corrupted on purpose.
     corrupt = ["", '{"id": "a"}', '[{"id": "a"}, {"id"', "[{}] x", "[{}][{}]", "[{}, 1]", "[null]"]
     corrupt += ['[{"id": NaN}]', "[{},]", "[{'id': 'a'}]", "[" * 200_000]
+    corrupt += ['[{}],[{"end":""}]]', '[{"n": 01}]', '[{"id": "a\tb"}]', "null", '[""]', "[[]]"]
     readable = {
         " [ ]\n": [],
         '[{"id": "a"}, {"id": 7}, {"ID": "b"}, {"id": "c", "id": "d"}]': ["a", None, None, "d"],
         r'[{"id": "😀 \ud83d \\ud83d"}]': ["😀 � \\ud83d"],
     }
-    check(item_ids("value"), readable | dict.fromkeys(corrupt))
-
-
-def test_fields_keep_their_spelling(check):
-    body = '[{"ID": "a", "n": 1.50, "E": 1, "e": 1E2, "deep": {"x": [true, "é"]}, "PK": 1}]'
-    fields = {"id": "a", "n": "1.50", "e": "1E2", "deep": '{"x":[true,"é"]}'}
-    check(item_fields("value", ["pk"], lower_case=True), {body: [("a", fields)]})
-    kinds = {"a": "null", "b": "text", "B": "number", "c": "other"}
-    check(item_kinds("value"), {'[{"a": null, "b": "1", "B": 1, "c": false}]': [kinds]})
+    cases = readable | dict.fromkeys(corrupt)
+    assert per_item(spark, cases, lambda item: text_of(last_field(item, "id"))) == cases
+
+
+def test_fields_keep_their_spelling_at_any_depth(spark):
+    values = ["1.50", "1E2", "-0", "true", '{"k": [1, 2.50,\n "é"]}', "[" * 5_000 + "]" * 5_000]
+    cases = {f'[{{"a b": " x\\"y", "n" : {value} }}]': [[' x"y', value]] for value in values}
+    assert per_item(spark, cases, lambda item: item["value"]) == cases
+    kinds = {'[{"a": null, "b": "1", "B": 1, "c": false}]': [["null", "text", "number", "other"]]}
+    assert per_item(spark, kinds, lambda item: F.transform(item, kind_of)) == kinds
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(
+    st.recursive(
+        st.none() | st.booleans() | st.integers() | st.text(max_size=3),
+        lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=2), inner),
+        max_leaves=6,
+    ),
+    st.integers(0, 40),
+    st.sampled_from(["", *'[]{},:" 1']),
+)
+def test_the_scanner_agrees_with_the_standard_library(value, at, sign):
+    whole = json.dumps([{"a": value}, {}])
+    for body in (whole, whole[:at] + sign + whole[at + 1 :]):
+        try:
+            wanted = json.loads(body)
+        except ValueError:
+            wanted = None
+        if not isinstance(wanted, list) or not all(isinstance(item, dict) for item in wanted):
+            assert scan_items(body) is None
+        elif "\\ud" not in body:
+            items = scan_items(body)
+            found = [{n: json.loads(v) if token else v for n, token, v in item} for item in items]
+            assert found == wanted

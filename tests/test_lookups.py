@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import csv
 from datetime import datetime
 
 import pytest
 
 from moundmart.sources import lookups as module
-from moundmart.sources.lookups import HALF_INNINGS, PITCH_TYPES, Lookups, read_lookup_csv
+from moundmart.sources.lookups import HALF_INNINGS, LOOKUPS, PITCH_TYPES, Lookups, read_lookup_csv
 from tests import samples
-from tests.comparing import rows_of
+from tests.comparing import layer_of, rows_of
 
 AUDIT = "2024-01-02T03:04:05.678901,me,2024-01-02 03:04:05,me"
 
@@ -49,3 +50,18 @@ def test_a_code_listed_twice_doubles_no_event(spark, monkeypatch, broadcast_byte
     events = samples.frame(spark, "breaking_ball string", [("hook",), ("Hook",), (None,)])
     keyed = rows_of(lookups.with_keys(events, [PITCH_TYPES]))
     assert keyed == [(None, None, None), ("Hook", None, None), ("hook", 3, "Earlier")]
+
+
+def test_all_seven_lookups_are_loaded_and_only_changed_ones_rewritten(spark, warehouse, tmp_path):
+    members = samples.lookups()
+    for label in ("first", "second"):
+        members[PITCH_TYPES.name][1]["pitching_type_name"] = label
+        for name, rows in members.items():
+            with open(tmp_path / f"{name}.csv", "w", encoding="utf-8", newline="") as file:
+                csv.writer(file).writerows([rows[0].keys(), *(row.values() for row in rows[1:])])
+        Lookups.from_csv(spark, str(tmp_path)).store(warehouse)
+    for lookup in LOOKUPS:
+        table = warehouse.table(lookup.table)
+        assert rows_of(table.read()) == [tuple(row.values()) for row in members[lookup.name][1:]]
+        assert table.last_load == 1 + (lookup is PITCH_TYPES)
+        assert layer_of(warehouse, lookup.name) == "staging"

@@ -15,7 +15,7 @@ from moundmart.operators import upserts
 from moundmart.operators.cleaning import align, clean, decimals_to_doubles
 from moundmart.operators.components import connected_components
 from moundmart.operators.history import join_as_of, version_changes
-from moundmart.operators.joins import matching, possibly_matching, skew_join
+from moundmart.operators.joins import matching, skew_join, thinned
 from moundmart.operators.medians import with_median
 from moundmart.operators.nearest import nearest_neighbours
 from moundmart.operators.ordered import OrderedGroups
@@ -64,12 +64,13 @@ def test_null_matches_null_only_where_asked(spark):
     assert rows_of(joined) == [(None, "y", None), ("x", None, 1), ("x", "y", 1)]
 
 
-def test_the_bloom_filter_loses_no_match_and_drops_most_others(spark):
+@pytest.mark.parametrize("broadcast_rows", [1_000, 10])
+def test_thinning_keeps_exactly_the_matches(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("moundmart.operators.sizes.BROADCAST_ROWS", broadcast_rows)
     rows = spark.range(5_000).selectExpr("nullif(id, 0) AS id")
     keys = rows.where("id IS NULL OR id < 100")
-    passed = set(rows_of(possibly_matching(rows, keys, words=32)))
-    assert passed >= set(rows_of(matching(rows, keys))) == {(None,), *zip(range(1, 100))}
-    assert len(passed) < 500
+    wanted = [(None,), *zip(range(1, 100))]
+    assert rows_of(thinned(rows, keys)) == rows_of(matching(rows, keys)) == wanted
 
 
 def test_a_stored_null_key_blocks_no_insert(spark):
@@ -139,13 +140,13 @@ def test_long_chains_are_connected_across_batches(spark, configure, task_edges):
     assert rows_of(connected_components(edges, task_edges)) == wanted
 
 
-@pytest.mark.parametrize(("slack", "sample_points"), [(0, 1_000), (0.05, 60)])
-def test_nearest_neighbours_are_within_the_slack(spark, slack, sample_points):
+@pytest.mark.parametrize(("slack", "task_visitors"), [(0, 1_000), (0.05, 20)])
+def test_nearest_neighbours_are_within_the_slack(spark, slack, task_visitors):
     spread = np.random.default_rng(5).dirichlet([0.5] * 4, 200)
     vectors = np.concatenate([spread, np.repeat(spread[:1], 100, axis=0), spread[1:4]])
     points = [(str(n), list(vector)) for n, vector in enumerate(vectors)]
     points = frame(spark, "id string, vector array<double>", points)
-    sizes = {"region_points": 50, "cell_points": 8, "sample_points": sample_points}
+    sizes = {"region_points": 50, "cell_points": 8, "task_visitors": task_visitors}
     found = nearest_neighbours(points, 5, slack, **sizes)
     distances = np.linalg.norm(vectors[:, None] - vectors[None], axis=2)
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from moundmart.operators.cleaning import clean
 from moundmart.operators.versions import exported_between
-from moundmart.plans.hourly_load import LOAD_RECORD, load_pending
+from moundmart.plans.hourly_load import LOAD_RECORD, load_pending, recorded_batches
 from moundmart.plans.raw_load import load_files, load_path, rejects_table
 from moundmart.plans.raw_tables import raw_table, store_newest
 from moundmart.sources.exports import Exports
@@ -88,12 +88,47 @@ def test_missing_fields_can_keep_their_value(warehouse, land):
 
 def test_a_loose_file_can_have_fields_of_any_name(warehouse, tmp_path):
     names = ["id", "a.b `c`", "row", "position", "export_hour", "", "${system:user.home}"]
+    names += [*RESERVED_COLUMNS, "stored_load_"]
     item = {name: str(number) for number, name in enumerate(names)}
-    (tmp_path / "loose.json").write_text(json.dumps([item | dict.fromkeys(RESERVED_COLUMNS, True)]))
+    (tmp_path / "loose.json").write_text(json.dumps([item]))
     assert load_path(warehouse, "odd", str(tmp_path / "loose.json"))[0].hour is None
     assert warehouse.read(raw_table("odd")).first().asDict() == item
 
 
+def test_nested_values_load_whole_and_as_spelled(warehouse, land):
+    deep = '{"k": ' * 2_000 + "1" + "}" * 2_000
+    body = f'[{{"id": "a", "note": {{"k": [1, 2.50]}}}}, {{"id": "b", "note": {deep}}}]'
+    load_path(warehouse, "notes", land(0, "a.json", body))
+    assert rows_of(warehouse.read(raw_table("notes"))) == [("a", '{"k": [1, 2.50]}'), ("b", deep)]
+
+
+def test_a_zero_byte_file_is_reported_and_fails_a_batch_of_its_own(warehouse, land):
+    with pytest.raises(CorruptBatchError):
+        load_path(warehouse, "games", land(0, "failed upload.json", ""))
+    (batch,) = load_path(warehouse, "games", land(0, "good one.json", [{"id": "a"}]))
+    assert (batch.hour, batch.items, batch.corrupt_files) == (hour(0), 1, 1)
+    assert rows_of(warehouse.read(rejects_table("games")), "status") == [("corrupt",)]
+
+
+def test_a_first_load_can_find_the_types_that_later_ones_keep(warehouse, land):
+    first = [
+        {"id": "a", "Runs": 2**62 + 1, "speed": 1, "won": True, "code": "7", "mixed": 1},
+        {"id": "b", "Runs": "", "speed": 2.5, "won": None, "code": "8", "mixed": "x", "no": None},
+    ]
+    later = [{"id": "c", "RUNS": "3", "speed": "fast", "won": False, "code": 9.0, "new": 1}]
+    for at, items in enumerate((first, later)):
+        load_path(warehouse, "games", land(at, "a.json", items), typed=True)
+    rows = warehouse.read(raw_table("games"))
+    assert rows.schema.simpleString() == (
+        "struct<code:string,id:string,mixed:string,no:string,Runs:bigint,speed:double,won:boolean>"
+    )
+    assert rows_of(rows) == [
+        ("7", "a", "1", None, 2**62 + 1, 1.0, True),
+        ("8", "b", "x", None, None, 2.5, None),
+        ("9.0", "c", None, None, 3, None, False),
+    ]
+
+
 def test_restored_files_keep_their_order_on_another_file_system(spark, odd, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./data", tmp_path.as_uri())
     landing = LandingZone(spark, "viewfs://lake/data/landing")
@@ -122,8 +157,22 @@ def test_a_load_stopped_before_its_record_counts_every_batch_once(spark, warehou
         load_pending(warehouse.reopened(), exports, through)
     assert load_pending(warehouse.reopened(), exports) == []
 
-    record = warehouse.read(LOAD_RECORD).drop("last_load")
+    record = recorded_batches(warehouse)
     assert_same_table(record, expected_table("hourly_load_restart", odd))
     for table in SOURCE_TABLES:
         current = clean(source.current(table)).drop("export_hour")
         assert_same_table(warehouse.read(raw_table(table)), current)
+
+
+def test_exports_that_come_after_their_hour_are_loaded_and_revert_nothing(spark, warehouse, odd):
+    source = Exports(spark, odd)
+    exports = {table: clean(rows) for table, rows in source.tables().items()}
+    missing = {"pitches": "hour(export_hour) = 7", "games": "hour(export_hour) = 9 AND id < 'g5'"}
+    in_time = exports | {t: exports[t].where(f"NOT ({rule})") for t, rule in missing.items()}
+    for arrived, through in ((in_time, hour(3)), (in_time, hour(22)), (exports, None)):
+        load_pending(warehouse.reopened(), arrived, through)
+
+    assert_same_table(recorded_batches(warehouse), expected_table("hourly_load_restart", odd))
+    for table in missing:
+        current = clean(source.current(table)).drop("export_hour")
+        assert_same_table(warehouse.read(raw_table(table)), current)

@@ -10,7 +10,9 @@ import pytest
 
 from moundmart.analytics.sketches import PERCENTILES
 from moundmart.functions.results import OUTCOMES
-from tests.comparing import expected_rows
+from moundmart.quality.scoring import pitches_saved_twice
+from tests.comparing import expected_rows, rows_of
+from tests.samples import deliveries, pitch
 
 
 @pytest.fixture(scope="module", params=["odd", "season"])
@@ -109,3 +111,15 @@ def test_outcome_odds_are_the_limit_of_a_long_walk(report, plays):
     assert len(rows) == len(wanted) > 0
     for row in rows:
         assert row[3:] == pytest.approx(wanted[*row[:3]], abs=1e-9)
+
+
+def test_only_pitches_equal_in_every_field_are_copies(spark):
+    pitches = [
+        pitch("a", "s", speed="118.1", owner="ann", updatedAt="early"),
+        pitch("b", "s", 1, speed="118.1", owner="ann", updatedAt="late"),
+        pitch("faster", "s", speed="118.9", owner="ann"),
+        pitch("of bob", "s", speed="118.1", owner="bob"),
+        *(pitch(id, "s", sequence=None) for id in ("unnumbered", "too")),
+    ]
+    copies = pitches_saved_twice(deliveries(spark, "pitches", *pitches))
+    assert rows_of(copies) == [("b", "s", 1, "a", 2)]

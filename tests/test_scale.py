@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundmart.analytics import sequences, turns
-from moundmart.operators.joins import skew_join
+from moundmart.operators.joins import skew_join, thinned
+from moundmart.operators.versions import changed_since
 from moundmart.quality import scoring
 from moundmart.sources.exports import Exports
 from moundmart.sources.lookups import LOOKUPS
-from moundmart.sources.schemas import PITCHES
+from moundmart.sources.schemas import PITCHES, SITUATIONS
 from moundmart.star.events import Scorebook
 from moundmart.star.fact import Dimensions, resolve
+from moundmart.star.queries import mart_star
 from tests.comparing import assert_same_table, expected_table
 from tests.samples import hour
 
@@ -87,3 +89,27 @@ def test_scans_get_their_filters_and_only_the_columns_in_use(spark, season, plan
     read = {*re.findall(r"[<,](\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan)))}
     assert read == {"id", "export_hour", "situationId", "gameId", "date"}
     assert plan.count("LessThanOrEqual(export_hour,") == 3
+
+
+def test_the_cutoff_reaches_the_only_wide_scan_of_an_export(spark, season, configure, plan_of):
+    configure(NO_BROADCAST)
+    plan = plan_of(changed_since(Exports(spark, season).read(PITCHES), hour(22)), "formatted")
+    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: (.*)", plan)
+    (wide,) = (filters for filters, columns in scans if columns.count(":") > 3)
+    assert len(scans) == 2 and "GreaterThanOrEqual(updatedAt,2024-08-10T22" in wide
+
+
+def test_a_small_batch_does_not_shuffle_the_table_it_looks_into(spark, season, configure, plan_of):
+    configure(NO_BROADCAST)
+    situations = Exports(spark, season).read(SITUATIONS)
+    assert "Exchange hash" not in plan_of(thinned(situations, situations.select("id").limit(5)))
+
+
+def test_a_mart_report_does_not_work_out_the_current_pitches_again(spark, season, plan_of):
+    assert "situationId" not in plan_of(mart_star(spark, season), "formatted")
+
+
+def test_counts_per_turn_are_joined_where_they_were_added_up(spark, season, configure, plan_of):
+    configure(NO_BROADCAST)
+    plan = plan_of(Scorebook.of(Exports(spark, season)).played_turns)
+    assert len(re.findall(r"Exchange hashpartitioning\(\w*situation_id", plan)) == 2

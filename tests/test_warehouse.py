@@ -33,7 +33,7 @@ def test_merges_replace_add_and_delete_without_touching_files(warehouse, scores)
     first_read = table.read()
     files = {file: file.stat().st_mtime for file in local(table.path).rglob("*.parquet")}
     table.merge(scores(("a", None), ("d", 5), (None, 6)))
-    table.merge(scores(("b", 2), ("d", 7)).withColumn(DELETED, F.col("id") == "b"))
+    table.apply(scores(("b", 2), ("d", 7)).withColumn(DELETED, F.col("id") == "b"))
 
     assert rows_of(table.read()) == [(None, 6), ("a", None), ("c", 3), ("d", 7)]
     assert rows_of(first_read) == [(None, 4), ("a", 1), ("b", 2), ("c", 3)]
@@ -86,6 +86,29 @@ def test_many_merges_are_compacted(warehouse, scores, monkeypatch):
     assert rows_of(table.read()) == [("a", 2), ("b0", 0), ("b1", 1), ("b2", 2)]
 
 
+def test_many_appends_are_compacted_and_not_counted_again(warehouse, scores, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER_LOADS", 2)
+    table = warehouse.table(TableSpec("by_half", "raw", partition=("half", "runs % 2")))
+    table.append(scores())
+    assert warehouse.reopened().read(table.spec).columns == ["id", "runs"]
+    for runs in (0, 2):
+        table.append(scores(("a", runs), ("b", runs + 1)))
+    assert len(list(local(table.path).glob("*compact/half=1/*.parquet"))) == 1
+    wanted = [("a", 0), ("a", 2), ("b", 1), ("b", 3)]
+    assert rows_of(warehouse.reopened().read(table.spec)) == wanted
+    assert rows_of(table.written_after(1)) == wanted and table.only_grew_after(1)
+
+
+def test_only_loads_of_the_same_run_are_discarded(warehouse, scores):
+    warehouse.table(SCORES).overwrite(scores(("a", 1)))
+    later = warehouse.reopened().table(SCORES)
+    for runs in (2, 3):
+        later.overwrite(scores(("a", runs)))
+    later.discard_own_superseded()
+    assert [tables.Load.at(folder).number for folder in warehouse.superseded_folders()] == [1]
+    assert rows_of(later.read()) == [("a", 3)]
+
+
 def test_a_large_table_is_searched_for_current_rows_only(warehouse, scores, monkeypatch):
     monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
     table = warehouse.table(SCORES)
