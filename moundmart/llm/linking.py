@@ -6,8 +6,9 @@ of bounded size, and a task compares one block, or a tile of two, and returns a
 1. Every block is linked by itself. Some members also visit a second block, which connects a large
    set of near copies in linear time.
 2. Members outside their group's largest component are compared with all blocks of the group.
+   Where they are many, a sieve first takes out those that provably have no partner.
 
-So every pair of a group is either compared or already connected.
+So every pair of a group is compared, already connected or ruled out.
 """
 
 from __future__ import annotations
@@ -32,10 +33,14 @@ BLOCK_ROWS = 256
 ROWS_PER_BATCH = 4096
 # One member in so many visits a second block.
 VISITOR_ODDS = 8
+# With more blocks of unconnected members than this, sieving a group is cheaper than its tiles.
+CROWDED_BLOCKS = 16
 
 # Given a tile, a linker returns a test of one row against an array of other rows.
 Test = Callable[[int, np.ndarray], np.ndarray]
 Linker = Callable[[pa.RecordBatch], Test]
+# Given some nodes, a sieve returns those that cannot be linked with any of the others.
+Sieve = Callable[[DataFrame], DataFrame]
 
 
 def shared_buckets(keys: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -50,7 +55,9 @@ def shared_buckets(keys: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     return skew_join(keys, measured(blocks), ["bucket"]).withColumnRenamed("bucket", "group")
 
 
-def link_groups(members: DataFrame, items: DataFrame, linker: Linker) -> DataFrame:
+def link_groups(
+    members: DataFrame, items: DataFrame, linker: Linker, sieve: Sieve | None = None
+) -> DataFrame:
     """For each `node` that is connected to a lesser one, the least of those as `parent`.
 
     `members` has `group`, `node` and the number of `blocks` that the group needs. `items` has
@@ -65,7 +72,8 @@ def link_groups(members: DataFrame, items: DataFrame, linker: Linker) -> DataFra
     split = members.where("blocks > 1")
     if split.isEmpty():
         return roots
-    rest = materialize(pair_tiles(_settle_majority(with_root(split, roots, "label"))))
+    split = _settle_majority(with_root(split, roots, "label"))
+    rest = materialize(pair_tiles(_sieved(split, sieve) if sieve else split))
     return roots if rest.isEmpty() else connected_components(roots.unionByName(edges(rest)))
 
 
@@ -85,12 +93,13 @@ def pair_tiles(members: DataFrame) -> DataFrame:
     """Deal members to tiles so that any two of a group meet, unless both are `settled`.
 
     Adds `tile`, the member's `block`, and `diagonal`, which marks the tile of a block with itself.
+    A member for which `settled` is null meets nobody.
     """
-    open_share = F.avg((~F.col("settled")).cast("int"))
     layout = members.groupBy("group").agg(
-        F.ceil(F.max("blocks") * open_share).alias("open_blocks"),
-        F.ceil(F.max("blocks") * (1 - open_share)).alias("settled_blocks"),
+        _blocks_where(~F.col("settled")).alias("open_blocks"),
+        _blocks_where(F.col("settled")).alias("settled_blocks"),
     )
+    members = members.where(F.isnotnull("settled"))
     opened, settled = F.col("open_blocks"), F.col("settled_blocks")
     block = F.when(F.col("settled"), opened + _draw("block", settled))
     blocks = skew_join(members, layout.where(opened > 0), ["group"]).withColumn(
@@ -159,6 +168,24 @@ def _settle_majority(members: DataFrame) -> DataFrame:
     return marked.withColumn("settled", F.col("label") == F.col("common")).drop("common")
 
 
+def _blocks_where(condition: Column) -> Column:
+    """An aggregate: the blocks that some of a group's members fill."""
+    return F.ceil(F.max("blocks") * F.count_if(condition) / F.count("*"))
+
+
+def _sieved(members: DataFrame, sieve: Sieve) -> DataFrame:
+    """Set `settled` to null for the members of crowded groups that the sieve takes out."""
+    groups = members.groupBy("group").agg(_blocks_where(~F.col("settled")).alias("open"))
+    crowded = materialize(groups.where(F.col("open") > CROWDED_BLOCKS).select("group"))
+    if crowded.isEmpty():
+        return members
+    crowd, rest = (skew_join(members, crowded, ["group"], how) for how in ("semi", "anti"))
+    loners = materialize(sieve(crowd.select("node"))).withColumn("is_loner", F.lit(True))
+    crowd = skew_join(crowd, loners, ["node"], "left")
+    crowd = crowd.withColumn("settled", F.when(F.isnull("is_loner"), F.col("settled")))
+    return rest.unionByName(crowd.drop("is_loner"))
+
+
 def _forest(tile: pa.RecordBatch, linker: Linker) -> dict[str, np.ndarray]:
     """Edges between the labels of a tile. Rows that are already connected are not compared."""
     labels = tile["label"].to_numpy()

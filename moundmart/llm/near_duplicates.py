@@ -3,6 +3,9 @@
 Documents with equal shingle sets are folded into one. The rest are banded by their SetSketch
 registers. Within a bucket, the likelihood estimate joins plausible partners into candidate groups;
 only those groups' texts are shuffled, to confirm every link on the full sets.
+
+A passage that very many documents share fills buckets with documents that are not alike. Those
+with too many shingles of their own to reach the threshold are sieved out before any comparison.
 """
 
 from __future__ import annotations
@@ -59,21 +62,21 @@ class NearDuplicates:
         sketches = materialize(docs.mapInArrow(sketch, schema))
         sets = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles", "registers")
         sets = materialize(sets.agg(F.min("doc_id").alias("node")))
-        roots = self._confirmed(self._candidates(sets), docs)
+        roots = self._confirmed(self._candidates(sets, docs), docs)
         named = linking.with_root(sets.select("digest", "node"), roots, "component_id")
         rows = skew_join(sketches.drop("registers"), named, ["digest"], "left")
         rows = rows.withColumn("component_id", F.coalesce("component_id", "doc_id"))
         kept = F.col("doc_id") == F.col("component_id")
         return rows.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
-    def _candidates(self, sets: DataFrame) -> DataFrame:
+    def _candidates(self, sets: DataFrame, docs: DataFrame) -> DataFrame:
         width = self.band_registers * set_sketch.REGISTER.itemsize
         bands = sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(self.bands - 1))))
         values = F.substring("registers", F.col("band") * width + 1, width)
         keys = bands.select(F.xxhash64("band", values).alias("bucket"), "node")
         buckets = linking.shared_buckets(keys, self.block_rows)
-        plausible = partial(_plausible, percent=self.percent)
-        roots = linking.link_groups(buckets, sets.drop("digest"), plausible)
+        plausible, sieve = partial(_plausible, percent=self.percent), partial(self._loners, docs)
+        roots = linking.link_groups(buckets, sets.drop("digest"), plausible, sieve)
         return linking.component_members(roots)
 
     def _confirmed(self, candidates: DataFrame, docs: DataFrame) -> DataFrame:
@@ -84,7 +87,27 @@ class NearDuplicates:
         blocks = wanted.groupBy("group").agg(F.ceil(F.sum(F.least(load, F.lit(0.5)))))
         members = skew_join(wanted.drop("text"), blocks.toDF("group", "blocks"), ["group"])
         similar = partial(_similar, shingle_words=self.shingle_words, percent=self.percent)
-        return linking.link_groups(members, wanted.drop("group"), similar)
+        sieve = partial(self._loners, docs)
+        return linking.link_groups(members, wanted.drop("group"), similar, sieve)
+
+    def _loners(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+        """The nodes of whose shingles too few occur in any of the others."""
+        each = partial(_each_shingle, shingle_words=self.shingle_words)
+        rows = only(docs, nodes.toDF("doc_id")).mapInArrow(each, "node long, size long, hash long")
+        holders = rows.groupBy("hash").agg(F.count("*"), F.min("node"), F.min("size"))
+        own = holders.toDF("hash", "holders", "node", "size").where("holders = 1")
+        too_few = 100 * (F.col("size") - F.col("count")) < self.percent * F.col("size")
+        return own.groupBy("node", "size").count().where(too_few).select("node")
+
+
+def _each_shingle(
+    batches: Iterator[pa.RecordBatch], shingle_words: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        sets = shingle_sets(batch["text"], shingle_words)
+        sizes = [len(shingles) for shingles in sets]
+        nodes, hashes = np.repeat(batch["doc_id"], sizes), np.concatenate(sets).view(np.int64)
+        yield pa.record_batch({"node": nodes, "size": np.repeat(sizes, sizes), "hash": hashes})
 
 
 def _sketches(
