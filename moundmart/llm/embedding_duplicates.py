@@ -2,7 +2,7 @@
 
 Equal vectors are folded into one. Lattice hashing brings candidates together, and links are
 verified by their cosine in double precision. Links are then counted within each component, where
-vectors so close to its first one that they must all be linked need no comparison.
+vectors so close to its centre that they must all be linked need no comparison.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +30,13 @@ VECTORS_PER_STEP = 4096
 
 @dataclass(frozen=True)
 class EmbeddingDuplicates:
-    """Links vectors whose cosine is `threshold` or more. A lower one needs a coarser `hashing`."""
+    """Links vectors whose cosine is `threshold` or more.
+
+    The `hashing` is sized for the table unless it is given. A lower threshold needs a coarser one.
+    """
 
     threshold: float = 0.95
-    hashing: LatticeHash = LatticeHash()
+    hashing: LatticeHash | None = None
     block_rows: int = linking.BLOCK_ROWS
 
     def components(self, embeddings: DataFrame) -> DataFrame:
@@ -46,7 +51,8 @@ class EmbeddingDuplicates:
         rows = one_per_id(rows, "vec_id", "vector")
         equal = rows.where(_has_direction("vector")).groupBy("vector")
         points = materialize(equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-        keys = points.mapInArrow(partial(_keys, hashing=self.hashing), "bucket long, node long")
+        hashing = self.hashing or LatticeHash.sized_for(points.count())
+        keys = points.mapInArrow(partial(_keys, hashing=hashing), "bucket long, node long")
         buckets = linking.shared_buckets(materialize(keys), self.block_rows)
         close = partial(_close, threshold=self.threshold)
         roots = linking.link_groups(buckets, points.drop("copies"), close)
@@ -62,7 +68,10 @@ class EmbeddingDuplicates:
     def _link_counts(self, points: DataFrame, roots: DataFrame) -> DataFrame:
         """For each `node` of a component, the `links` to rows that hold another vector."""
         members = linking.component_members(roots).join(points, "node")
-        centres = points.selectExpr("node AS group", "vector AS centre")
+        mean = vector_to_array(Summarizer.mean(array_to_vector("vector")))
+        centres = members.groupBy("group").agg(mean.alias("centre"))
+        # A mean's last digits depend on the order of the rows, so it is fixed before it is used.
+        centres = materialize(centres)
         # Two vectors within half the threshold's angle of the centre are linked with each other.
         settled = _cosine("vector", "centre") > math.cos(math.acos(self.threshold) / 2) + 1e-9
         members = skew_join(members, centres, ["group"]).withColumn("settled", settled)

@@ -7,6 +7,7 @@ for Lattice Quantizers and Codes" (1982).
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from itertools import product
 
@@ -17,6 +18,9 @@ NEIGHBOURS = np.array(
     [step for step in product((-1, 0, 1), repeat=8) if step.count(0) == 6]
     + [step for step in product((-0.5, 0.5), repeat=8) if sum(step) % 2 == 0]
 )
+# The default settings suit this many vectors. One more lattice needs so many times the tables.
+VECTORS_PER_DEFAULT = 500_000
+TABLES_PER_LATTICE = 2.3
 
 
 def nearest_point(points: np.ndarray) -> np.ndarray:
@@ -42,8 +46,7 @@ class LatticeHash:
     `scale` is the spread of a projected coordinate in lattice units. Besides its own cell, a vector
     probes the nearest neighbouring cell in the `probes` lattices where it is closest to a wall.
     With the defaults, vectors at cosine 0.95 meet in over 99.9% of cases, and unrelated ones about
-    once in 100,000. One more lattice makes chance meetings 300 times rarer and needs 2.3 times the
-    tables.
+    once in 100,000.
     """
 
     tables: int = 24
@@ -52,6 +55,15 @@ class LatticeHash:
     scale: float = 0.5
     seed: int = 0
 
+    @classmethod
+    def sized_for(cls, vectors: int) -> LatticeHash:
+        """Settings with the defaults' recall under which a vector meets only a few by chance.
+
+        Each further lattice makes chance meetings over a hundred times rarer.
+        """
+        more = max(math.ceil(math.log(max(vectors, 1) / VECTORS_PER_DEFAULT, 100)), 0)
+        return cls(math.ceil(cls.tables * TABLES_PER_LATTICE**more), cls.lattices + more)
+
     def buckets(self, units: np.ndarray) -> np.ndarray:
         """The keys of all cells that each unit vector visits. Other lengths get other keys."""
         return np.hstack([self._table_keys(units, table) for table in range(self.tables)])

@@ -75,7 +75,9 @@ def test_no_link_is_lost_in_a_group_of_many_blocks(spark):
     assert found == [(node, node - node % 20) for node in range(60) if node % 20]
 
 
-def test_text_groups_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("crowded_blocks", [linking.CROWDED_BLOCKS, 0])
+def test_text_groups_equal_those_of_all_pairs(spark, monkeypatch, crowded_blocks):
+    monkeypatch.setattr(linking, "CROWDED_BLOCKS", crowded_blocks)
     base, passage, chain = prose("base", 200), prose("passage", 70), [prose("chain", 150)]
     for step in range(6):
         chain.append(edited(chain[-1], step, 3))
@@ -95,6 +97,22 @@ def test_text_groups_equal_those_of_all_pairs(spark):
     assert [found[id]["kept"] for id in (6, 8, 10)] == [False, False, True]
 
 
+def test_a_passage_in_every_document_does_not_cost_all_pairs(spark, monkeypatch):
+    texts = [f"{prose('passage', 100)} {prose(number, 50)}" for number in range(3000)]
+    texts.append(edited(texts[0], 0, 2))
+    dealt, pair_tiles = [], linking.pair_tiles
+
+    def counting(members):
+        dealt.append(pair_tiles(members).count())
+        return pair_tiles(members)
+
+    monkeypatch.setattr(linking, "pair_tiles", counting)
+    monkeypatch.setattr(linking, "CROWDED_BLOCKS", 1)
+    groups = NearDuplicates(block_rows=8).components(corpus(spark, texts))
+    assert rows_of(groups.where("NOT kept"), "doc_id", "component_id") == [(3000, 0)]
+    assert dealt and sum(dealt) < len(texts)
+
+
 def test_no_neighbouring_lattice_point_is_nearer():
     points = np.random.default_rng(3).normal(0, 3, (2000, 8))
     cells = nearest_point(points)
@@ -103,13 +121,13 @@ def test_no_neighbouring_lattice_point_is_nearer():
     assert ((points - cells) @ NEIGHBOURS.T).max() <= 1
 
 
-@pytest.mark.parametrize("length", [5, 64, 768])
-def test_vectors_at_the_threshold_nearly_always_share_a_cell(length):
+@pytest.mark.parametrize(("length", "vectors"), [(5, 0), (64, 1000), (768, 1000), (64, 10**9)])
+def test_vectors_at_the_threshold_nearly_always_share_a_cell(length, vectors):
     def units(rows: np.ndarray) -> np.ndarray:
         return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
     def meeting(others: np.ndarray) -> float:
-        keys = (LatticeHash().buckets(rows) for rows in (first, others))
+        keys = (LatticeHash.sized_for(vectors).buckets(rows) for rows in (first, others))
         return np.mean([np.isin(own, other).any() for own, other in zip(*keys)])
 
     first, noise = map(units, np.random.default_rng(4).normal(size=(2, 1000, length)))
