@@ -2,15 +2,21 @@
 
 Toxic documents go, then repeated runs of lines, near duplicates and documents that hold benchmark
 items. What is left is tokenized and packed.
+
+    spark-submit corpus_pipeline.py FOLDER_OF_TABLES NEW_OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from moundmart.llm import stages
+from moundmart.llm.packing import to_sequences
 from moundmart.llm.tables import read_table
-from moundmart.sources.folders import materialize
+from moundmart.session import get_session
+from moundmart.sources.folders import scratch_folder, temporary_scratch
 
 STAGES = [
     ("toxicity", stages.drop_toxic),
@@ -23,7 +29,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each one's result is stored as Parquet for the next."""
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, folder = read_table(spark, sf_dir), scratch_folder(spark)
+    for name, stage in STAGES:
+        with temporary_scratch():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="a new folder for the padded sequences")
+    given = parser.parse_args()
+    to_sequences(run(get_session(), given.tables)).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
