@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundmart.functions.times import moment
-from moundmart.operators.sizes import measured
+from moundmart.operators.sizes import broadcast_if_small
+from moundmart.sources.folders import materialize
 
 
 def _hidden(key: str) -> str:
@@ -53,9 +54,10 @@ def thinned(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     Where a key column is a time, the scan also skips the files that end before the earliest one.
     """
-    keys = measured(keys.distinct())
+    keys = materialize(keys.distinct())
     for name, kind in keys.dtypes:
         if kind == "timestamp_ntz":
             earliest = keys.select(F.min(name)).first()[0]
             rows = rows.where(F.isnull(name) | (F.col(name) >= moment(earliest)))
-    return skew_join(rows, keys, keys.columns, "left_semi", null_safe=keys.columns)
+    on = keys.columns
+    return skew_join(rows, broadcast_if_small(keys), on, "left_semi", null_safe=on)
