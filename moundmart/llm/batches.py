@@ -26,6 +26,13 @@ def text_slices(
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
         for start, end in equal_runs(ends // size):
             yield batch[start:end]
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and would each keep their peak size."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:

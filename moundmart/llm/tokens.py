@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from moundmart.llm.batches import row_offsets, split_words
+from moundmart.llm.batches import release_memory, row_offsets, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
@@ -42,6 +42,7 @@ class SharedTokenizer:
         if "encoder" not in state:
             state["encoder"] = Encoder(state["definition"])
         offsets, ids = state["encoder"].encode(texts)
+        release_memory()
         ended = np.insert(ids, offsets[1:], self._end_id)
         return pa.ListArray.from_arrays(offsets + np.arange(len(offsets), dtype=np.int32), ended)
 
