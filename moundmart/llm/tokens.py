@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from pathlib import Path
 
 import numpy as np
@@ -20,8 +21,10 @@ CACHED_WORDS = 1_000_000
 WORDS_PER_CALL = 500
 
 _IDS = pa.list_(pa.int32())
-_SEPARATOR = "\x01"
-_PROBE = " It's 42,  naïve\n\tWORDS (and) more... "
+_SEPARATOR = "7"
+_PROBE = " It's 42,  naïve\n\tWORDS (and) more... why? a.b; c!"
+_CLOSING_MARKS = bytes(chr(byte) in ".,;:!?" for byte in range(256))
+_IS_LETTER = np.array([chr(byte) in string.ascii_letters for byte in range(256)])
 
 
 class SharedTokenizer:
@@ -48,7 +51,11 @@ class SharedTokenizer:
 
 
 class Encoder:
-    """Encodes batches of texts. If the tokenizer drops white space, each word is encoded once."""
+    """Encodes batches of texts, each distinct word only once if the tokenizer allows it.
+
+    That takes a tokenizer which drops white space, and cuts at digits and between letters and
+    marks. A probe tells; any other tokenizer is given whole texts.
+    """
 
     def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
         # Spark already runs a task on every core.
@@ -56,18 +63,19 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._each([_PROBE]).flatten() == self._each(_PROBE.split()).flatten()
         self._separator = self._each([_SEPARATOR]).flatten().to_numpy()
         self._cached_words = cached_words
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
         self._uses = np.zeros(0, np.int32)
+        probe = _marks_set_off(pa.array([_PROBE]))[0].as_py().split()
+        self._by_word = self._together(probe).flatten() == self._each([_PROBE]).flatten()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Where each text's ids start (and the last one's end), and all ids."""
         if not self._by_word:
             whole = self._each(texts.to_pylist())
             return whole.offsets.to_numpy(), whole.flatten().to_numpy()
-        rows, places, vocabulary = split_words(texts.cast(pa.string()))
+        rows, places, vocabulary = split_words(_marks_set_off(texts.cast(pa.string())))
         by_word = self._vocabulary_ids(vocabulary).take(places)
         offsets = by_word.offsets.to_numpy()[row_offsets(rows, len(texts))]
         return offsets, by_word.flatten().to_numpy()
@@ -78,7 +86,7 @@ class Encoder:
 
     def _together(self, words: list[str]) -> pa.ListArray:
         """As `_each`, but in one call, which is twice as fast. A separator marks the word ends."""
-        ids = self._each([f" {_SEPARATOR} ".join([*words, ""])]).flatten().to_numpy()
+        ids = self._each([_SEPARATOR.join([*words, ""])]).flatten().to_numpy()
         ends = np.flatnonzero(np.isin(ids, self._separator))
         if len(ends) != len(words):
             return self._each(words)
@@ -94,6 +102,8 @@ class Encoder:
         slots[found[known]] = known
         self._uses[known] += 1
         new = np.flatnonzero(slots < 0)
+        # Words that hold the separator need calls of their own, so they are put next to each other.
+        new = new[np.argsort(pc.match_substring(vocabulary.take(new), _SEPARATOR), kind="stable")]
         slots[new] = len(self._words) + np.arange(len(new))
         self._learn(vocabulary.take(new))
         return self._ids.take(slots)
@@ -109,3 +119,16 @@ class Encoder:
         kept = np.argsort(-self._uses, kind="stable")[: self._cached_words * 2 // 3]
         self._words, self._ids = self._words.take(kept), self._ids.take(kept)
         self._uses = self._uses[kept] // 2
+
+
+def _marks_set_off(texts: pa.StringArray) -> pa.StringArray:
+    """The texts with a space between a letter and a closing mark, which leaves fewer words."""
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    data = data[offsets[0] : offsets[-1]].to_pybytes()
+    signs = np.frombuffer(data, np.uint8)
+    marks = np.flatnonzero(np.frombuffer(data.translate(_CLOSING_MARKS), bool))
+    marks = marks[_IS_LETTER[signs[marks - 1]]]
+    offsets = (offsets - offsets[0] + np.searchsorted(marks, offsets - offsets[0])).astype(np.int32)
+    spaced = np.insert(signs, marks, ord(" "))
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(spaced))

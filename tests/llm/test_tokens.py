@@ -19,7 +19,7 @@ from moundmart.llm.tokens import DEFAULT_TOKENIZER, Encoder, SharedTokenizer, To
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose
 
 TEXTS = [*(prose(number, 3 * number) for number in range(60)), *ODD_TEXTS]
-AWKWARD = [" ", "\n", "\x01", "\x1c", "\x85", "́", "e", "Σ", "'s", "<|endoftext|>", "7", "!"]
+AWKWARD = [" ", "\n", "\x01", "\x1c", "\x85", "́", "e", "Σ", "'s", "<|endoftext|>", "7", "!", "."]
 
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
