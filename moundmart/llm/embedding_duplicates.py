@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from moundmart.llm import linking
 from moundmart.llm.corpus import one_per_id
 from moundmart.llm.lattice import LatticeHash
-from moundmart.operators.joins import skew_join
+from moundmart.operators.joins import skew_join, thinned
+from moundmart.operators.sizes import measured
 from moundmart.sources.folders import materialize
 
 VECTORS_PER_STEP = 4096
@@ -53,21 +54,26 @@ class EmbeddingDuplicates:
         points = materialize(equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
         hashing = self.hashing or LatticeHash.sized_for(points.count())
         keys = points.mapInArrow(partial(_keys, hashing=hashing), "bucket long, node long")
-        buckets = linking.shared_buckets(materialize(keys), self.block_rows)
+        buckets = materialize(linking.shared_buckets(materialize(keys), self.block_rows))
+        near = materialize(thinned(points, buckets.select("node")))
         close = partial(_close, threshold=self.threshold)
-        roots = linking.link_groups(buckets, points.drop("copies"), close)
-        counted = points.join(self._link_counts(points, roots), "node", "left")
-        rows = skew_join(rows, linking.with_root(counted, roots, "root"), ["vector"], "left")
+        roots = linking.link_groups(buckets, near.drop("copies"), close)
+        linked = linking.with_root(self._link_counts(near, roots), roots, "root")
+        rows = skew_join(rows, measured(points.where("copies > 1")), ["vector"], "left")
+        rows = rows.selectExpr("vec_id", "coalesce(node, vec_id) AS node", "copies")
+        rows = skew_join(rows, linked, ["node"], "left")
         return rows.selectExpr(
             "vec_id",
             "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
-            "coalesce(root, vec_id) AS component_id",
-            "coalesce(root, vec_id) = vec_id AS kept",
+            "coalesce(root, node) AS component_id",
+            "coalesce(root, node) = vec_id AS kept",
         )
 
     def _link_counts(self, points: DataFrame, roots: DataFrame) -> DataFrame:
         """For each `node` of a component, the `links` to rows that hold another vector."""
-        members = linking.component_members(roots).join(points, "node")
+        members = linking.component_members(roots)
+        members = materialize(thinned(points, members.select("node")).join(members, "node"))
+        points = members.drop("group")
         mean = vector_to_array(Summarizer.mean(array_to_vector("vector")))
         centres = members.groupBy("group").agg(mean.alias("centre"))
         # A mean's last digits depend on the order of the rows, so it is fixed before it is used.
