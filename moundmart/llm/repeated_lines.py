@@ -5,9 +5,10 @@ differ widely in length, so grams and windows are measured in words. A line's gr
 the fewest lines from there on that hold `gram_words` words. The least gram of every window is a
 fingerprint, and the window is so wide that any repeated run of `run_words` words shares one.
 
-Each fingerprint is joined with its first occurrence only, and the match is extended in both
-directions. A fingerprint carries the hashes of the lines as far as the next one can be, so the
-extensions of a long run add up to all of it, and no join needs a whole document.
+Each fingerprint is joined with its first occurrence, a common one with the first in like
+surroundings, and the match is extended in both directions. A fingerprint carries the hashes of the
+lines as far as the next one can be, so the extensions of a long run add up to all of it, and no
+join needs a whole document or all pairs of occurrences.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from moundmart.sources.folders import materialize
 RUN_WORDS = 20
 GRAM_WORDS = 12
 
+_LINE = ("hash", "words", "line", "start")
 _SIDES = ("above", "below")
 
 
@@ -39,12 +41,13 @@ def repeated_runs(
         raise ValueError("gram_words must lie between 1 and run_words")
     prints = materialize(_fingerprints(_lines(texts(docs)), run_words, gram_words))
     place = F.struct("doc_id", "line")
-    repeats = prints.groupBy("gram").count().where("count > 1").select("gram")
-    prints = skew_join(prints, measured(repeats), ["gram"], "left_semi")
+    repeats = measured(prints.groupBy("gram").count().where("count > 1"))
+    keys = F.when(F.col("count") > 2, _surroundings(run_words)).otherwise(F.array("gram"))
+    prints = skew_join(prints, repeats, ["gram"]).withColumn("key", F.explode(keys))
     hashes = (F.col(side)["hash"].alias(side) for side in _SIDES)
     context = F.struct(place.alias("place"), *hashes)
-    firsts = prints.groupBy("gram").agg(F.min_by(context, place).alias("first"))
-    matches = skew_join(prints, firsts, ["gram"]).where(place > F.col("first.place"))
+    firsts = prints.groupBy("key").agg(F.min_by(context, place).alias("first"))
+    matches = skew_join(prints, firsts, ["key"]).where(place > F.col("first.place"))
     reach = {side: _agreeing(F.col(side), F.col(f"first.{side}")) for side in _SIDES}
     extended = matches.withColumns(reach)
     sizes = F.concat("above.words", "below.words")
@@ -95,7 +98,7 @@ def _fingerprints(lines: DataFrame, run_words: int, gram_words: int) -> DataFram
     lines = lines.withColumn("end", F.sum("words").over(document.orderBy("line")))
     lines = lines.withColumn("start", F.col("end") - F.col("words"))
     by_start, by_end = document.orderBy("start"), document.orderBy("end")
-    gram_lines, entry = by_start.rangeBetween(0, gram_words - 1), F.struct("hash", "words", "line")
+    gram_lines, entry = by_start.rangeBetween(0, gram_words - 1), F.struct(*_LINE)
     is_whole = F.sum("words").over(gram_lines) >= gram_words
     upward = F.reverse(F.collect_list(entry).over(by_end.rangeBetween(1 - run_words, 0)))
     lines = lines.withColumn("upward", upward).withColumns(
@@ -115,7 +118,22 @@ def _fingerprints(lines: DataFrame, run_words: int, gram_words: int) -> DataFram
     # No window over a line has a minimum above the line's gram, so the greatest one tells.
     is_chosen = F.col("gram") == F.max("least").over(by_start.rangeBetween(-width, 0))
     chosen = lines.withColumn("is_chosen", is_chosen).where("is_chosen")
-    return chosen.select("gram", "doc_id", "line", "words", *_SIDES)
+    return chosen.select("gram", "doc_id", *_LINE, *_SIDES)
+
+
+def _surroundings(run_words: int) -> Column:
+    """A hash of each shortest run around a fingerprint that starts or ends at a nearby line."""
+    own, start = F.array(F.struct(*_LINE)), F.col("start")
+    nearby = F.concat(F.reverse("above"), own, "below")
+
+    def run_from(edge: Column, downward: bool) -> Column:
+        first_word = edge.start if downward else edge.start + edge.words - run_words
+        low, high = F.least(first_word, start), F.greatest(first_word + run_words - 1, start)
+        run = F.filter(nearby, lambda line: (line.start + line.words > low) & (line.start <= high))
+        return F.xxhash64("gram", run["hash"], start - run[0].start)
+
+    starting = F.transform(F.concat(own, "above"), lambda edge: run_from(edge, True))
+    return F.array_union(starting, F.transform("below", lambda edge: run_from(edge, False)))
 
 
 def _agreeing(lines: Column, hashes: Column) -> Column:

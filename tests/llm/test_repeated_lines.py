@@ -60,5 +60,8 @@ def test_winnowing_finds_all_that_a_full_search_finds(spark, run_words, gram_wor
         "\n".join(f"{random.choice(passages)}\n{prose((id, part, 'own'), 6)}" for part in range(3))
         for id in range(60)
     ]
+    # A few lines in ever new orders: a fingerprint's first occurrence is seldom the best match.
+    common = lines("common", 1, 2, 5, 9, 13, 14, 25, 45).split("\n")
+    texts += ["\n".join(random.choices(common, k=12)) for _ in range(150)]
     found = by_id(remove_repeated_runs(corpus(spark, texts), run_words, gram_words))
     assert [row["text"] for row in found.values()] == without_repeats(texts, run_words) != texts
