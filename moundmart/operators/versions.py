@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moundmart.functions.times import moment
-from moundmart.operators.joins import skew_join
 
 
 def earliest(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
