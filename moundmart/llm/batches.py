@@ -3,14 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark sends texts to Python a slice at a time.
+
+    Its usual batches of 10,000 texts take memory outside the heap, which an executor then keeps.
+    """
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, str(SLICE_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
 
 def equal_runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     """The start and end of each run of equal values."""
@@ -23,8 +41,8 @@ def text_slices(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about `size` bytes of `text`, which bounds a task's memory."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        for start, end in equal_runs(ends // size):
+        lengths = pc.binary_length(batch["text"]).to_numpy()
+        for start, end in equal_runs((np.cumsum(lengths, dtype=np.int64) - lengths) // size):
             yield batch[start:end]
         release_memory()
 

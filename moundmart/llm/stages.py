@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moundmart.llm.batches import small_batches
 from moundmart.llm.corpus import one_per_id, without
 from moundmart.llm.decontamination import Decontamination
 from moundmart.llm.near_duplicates import NearDuplicates
@@ -21,8 +22,9 @@ from moundmart.llm.toxicity import train_toxicity
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that are at least as likely toxic as not."""
-    scores = train_toxicity(docs, training_labels(spark, data_dir)).score(docs)
-    return without(one_per_id(docs), scores.where("score >= 0.5"))
+    with small_batches(spark):
+        scores = train_toxicity(docs, training_labels(spark, data_dir)).score(docs)
+        return without(one_per_id(docs), scores.where("score >= 0.5"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,7 +41,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates."""
-    return without(one_per_id(docs), NearDuplicates().components(docs).where("NOT kept"))
+    with small_batches(spark):
+        return without(one_per_id(docs), NearDuplicates().components(docs).where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
