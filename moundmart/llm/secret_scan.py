@@ -46,7 +46,7 @@ def train_tagger(docs: DataFrame, excerpts: int = TRAINING_EXCERPTS) -> crf.Crf:
     room = F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(1))
     excerpt = F.substr("text", F.pmod(F.hash("doc_id"), room) + 1, F.lit(EXCERPT_CHARACTERS))
     whole_words = F.regexp_replace(excerpt, r"^\S*\s|\s\S*$", "")
-    sample = bounded_sample(texts(docs), excerpts).select("doc_id", whole_words)
+    sample = bounded_sample(texts(docs).select("doc_id", whole_words), excerpts)
     backgrounds = [
         (text, [match.span(1) for _, match in _matches(text)])
         for _, text in sorted(sample.collect())
