@@ -19,7 +19,7 @@ from moundmart.llm.repeated_lines import remove_repeated_runs
 from moundmart.llm.tables import is_held_out, read_table, training_labels
 from moundmart.llm.token_files import read_token_files, write_token_files
 from moundmart.llm.tokens import SharedTokenizer
-from moundmart.llm.toxicity import train_toxicity
+from moundmart.llm.toxicity import score_toxicity
 from moundmart.sources.folders import scratch_folder
 
 
@@ -101,8 +101,7 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, from a model that has not seen the held-out labels."""
-    docs = read_table(spark, data_dir)
-    scores = train_toxicity(docs, training_labels(spark, data_dir)).score(docs)
+    scores = score_toxicity(read_table(spark, data_dir), training_labels(spark, data_dir))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 

@@ -17,13 +17,13 @@ from moundmart.llm.packing import pack_documents
 from moundmart.llm.repeated_lines import remove_repeated_runs
 from moundmart.llm.tables import read_table, training_labels
 from moundmart.llm.tokens import SharedTokenizer
-from moundmart.llm.toxicity import train_toxicity
+from moundmart.llm.toxicity import score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that are at least as likely toxic as not."""
     with small_batches(spark):
-        scores = train_toxicity(docs, training_labels(spark, data_dir)).score(docs)
+        scores = score_toxicity(docs, training_labels(spark, data_dir))
         return without(one_per_id(docs), scores.where("score >= 0.5"))
 
 

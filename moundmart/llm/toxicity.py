@@ -30,6 +30,8 @@ LEARNED_TERMS = 2000
 # The log-odds of toxicity before any document has been seen.
 PRIOR_LOG_ODDS = -2.0
 
+_SCORES = "doc_id long, score double"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -52,7 +54,7 @@ class ToxicityModel:
                 score = _probabilities(self.weights, features)
                 yield pa.record_batch({"doc_id": batch["doc_id"], "score": score})
 
-        return texts(docs).mapInArrow(scores, "doc_id long, score double")
+        return texts(docs).mapInArrow(scores, _SCORES)
 
 
 def train_toxicity(
@@ -67,6 +69,32 @@ def train_toxicity(
     the classifier is fitted on at most `classifier_rows` of them. A null label is no label, and of
     conflicting ones the toxic one holds.
     """
+    return _fit(*_poll_corpus(docs, labels, labelled_rows), classifier_rows)
+
+
+def score_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    labelled_rows: int = LABELLED_ROWS,
+    classifier_rows: int = CLASSIFIER_ROWS,
+) -> DataFrame:
+    """The same as `train_toxicity(docs, labels).score(docs)`, at about half the cost.
+
+    Training has stored every document's features, so no text is searched a second time.
+    """
+    panel, polled = _poll_corpus(docs, labels, labelled_rows)
+    weights = _fit(panel, polled, classifier_rows).weights
+
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            score = _probabilities(weights, batch["features"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": score})
+
+    return polled.select("doc_id", "features").mapInArrow(scores, _SCORES)
+
+
+def _poll_corpus(docs: DataFrame, labels: DataFrame, labelled_rows: int) -> tuple[Panel, DataFrame]:
+    """The voters, and each document's stored `votes`, `features` and `label`, if it has one."""
     docs = texts(docs)
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("label"))
@@ -74,8 +102,10 @@ def train_toxicity(
     labelled = docs.join(known, "doc_id").groupBy("text")
     labelled = labelled.agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
     panel = Panel(learn_terms(materialize(labelled), LEARNED_TERMS))
+    return panel, materialize(_polled(docs, panel).join(known, "doc_id", "left"))
+
 
-    polled = materialize(_polled(docs, panel).join(known, "doc_id", "left"))
+def _fit(panel: Panel, polled: DataFrame, classifier_rows: int) -> ToxicityModel:
     # The patterns are bounded by the number of voters, whatever the size of the corpus.
     patterns = polled.groupBy("votes", "label").count().orderBy("votes", "label").toArrow()
     label_model = LabelModel.fit(*_votes_counts_labels(patterns, panel))

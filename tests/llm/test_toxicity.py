@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from moundmart.llm.label_model import ABSTAIN, CLEAN, TOXIC, LabelModel
-from moundmart.llm.toxicity import train_toxicity
+from moundmart.llm.toxicity import score_toxicity, train_toxicity
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, by_id, corpus, prose
 from tests.samples import frame
 
@@ -42,6 +42,7 @@ def test_an_unknown_language_is_learned_from_a_few_labels(spark):
     scores = by_id(train_toxicity(docs, frame(spark, LABELS, labels)).score(docs))
     assert [row["score"] >= 0.5 for row in scores.values()] == truth
     assert 0 < scores[600]["score"] == scores[601]["score"] < 0.1
+    assert by_id(score_toxicity(docs, frame(spark, LABELS, labels))) == scores
 
 
 def test_without_labels_the_built_in_voters_teach_the_classifier(spark):
