@@ -8,6 +8,7 @@ patterns, into which random credentials and look-alikes are planted.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 
@@ -22,7 +23,6 @@ from moundmart.llm.batches import text_slices
 from moundmart.llm.corpus import bounded_sample, texts
 from moundmart.llm.secret_examples import Example, planted
 from moundmart.llm.secret_features import Tokens
-from moundmart.llm.spans import placeholder, redact
 
 # Each kind's pattern, and the least length of its last group, which is the secret itself.
 PATTERNS = {
@@ -34,11 +34,16 @@ PATTERNS = {
     "hex": (r"([0-9a-f]{24,})", 24),
 }
 TAGGED = "tagged"
+PLACEHOLDER = "[SECRET]"
 TRAINING_EXCERPTS = 3000
 EXCERPT_CHARACTERS = 90
 TAGGING_SLICE_BYTES = 512 << 10
 
-_SPANS = pa.schema({"doc_id": "int64", "kind": "string", "start": "int64", "end": "int64"})
+# A span's start, end and kind.
+Span = tuple[int, int, str]
+
+_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string()}))
+_SCANNED = "doc_id long, text string, spans array<struct<start: long, end: long, kind: string>>"
 
 
 def train_tagger(docs: DataFrame, excerpts: int = TRAINING_EXCERPTS) -> crf.Crf:
@@ -73,7 +78,8 @@ def scan_secrets(docs: DataFrame, tagger: crf.Crf) -> DataFrame:
 
     All matches of the patterns are listed, also where they overlap, and the tagger's spans unless
     they lie within those. An empty or null text has none and comes back empty. A text's result does
-    not depend on other rows. A repeated id gives one row, a null id none.
+    not depend on other rows, so it is redacted as it is scanned, without a shuffle. A repeated id
+    gives one row, a null id none.
     """
     docs = texts(docs)
     parameters = docs.sparkSession.sparkContext.broadcast((tagger.weights, tagger.transitions))
@@ -81,12 +87,10 @@ def scan_secrets(docs: DataFrame, tagger: crf.Crf) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         field = crf.Crf(*parameters.value)
         for batch in text_slices(batches, TAGGING_SLICE_BYTES):
-            if found := [*_pattern_spans(batch["text"]), *tagged_spans(batch["text"], field)]:
-                rows, *columns = zip(*found)
-                yield pa.record_batch([batch["doc_id"].take(list(rows)), *columns], _SPANS)
+            text, spans = _scanned(batch["text"], field)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text": text, "spans": spans})
 
-    spans = docs.mapInArrow(scan, "doc_id long, kind string, start long, end long")
-    return redact(docs, spans.withColumn("replacement", placeholder(F.lit("secret"))), [TAGGED])
+    return docs.mapInArrow(scan, _SCANNED)
 
 
 def tagged_spans(batch: pa.Array, tagger: crf.Crf) -> Iterator[tuple[int, str, int, int]]:
@@ -106,6 +110,29 @@ def tagged_spans(batch: pa.Array, tagger: crf.Crf) -> Iterator[tuple[int, str, i
             yield row, TAGGED, *points[ends].tolist()
 
 
+def redact(text: str, spans: Sequence[Span]) -> tuple[str, list[Span]]:
+    """The text without the spans, and these in order, less the tagged ones that hide no more."""
+    pieces, listed, covered = [], [], 0
+    for start, end, kind in sorted(spans, key=lambda span: (span[0], -span[1], span[2] == TAGGED)):
+        if end > covered or kind != TAGGED:
+            listed.append((start, end, kind))
+        if end > covered:
+            pieces += [text[covered:start], PLACEHOLDER]
+            covered = end
+    return "".join([*pieces, text[covered:]]), sorted(listed)
+
+
+def _scanned(batch: pa.Array, tagger: crf.Crf) -> tuple[pa.Array, pa.Array]:
+    """The redacted texts and their spans. Only texts that hold a secret are rewritten."""
+    found = defaultdict(list)
+    for row, kind, start, end in (*_pattern_spans(batch), *tagged_spans(batch, tagger)):
+        found[row].append((start, end, kind))
+    rewritten, listed = [None] * len(batch), [[] for _ in range(len(batch))]
+    for row, spans in found.items():
+        rewritten[row], listed[row] = redact(batch[row].as_py(), spans)
+    return pc.coalesce(pa.array(rewritten, batch.type), batch), pa.array(listed, _SPANS)
+
+
 def _matches(text: str) -> Iterator[tuple[str, re.Match]]:
     for kind, (pattern, least) in PATTERNS.items():
         matches = re.finditer(pattern, text, re.ASCII)

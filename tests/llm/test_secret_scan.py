@@ -10,7 +10,7 @@ import pytest
 
 from moundmart.llm import crf
 from moundmart.llm.secret_examples import planted
-from moundmart.llm.secret_scan import scan_secrets, tagged_spans, train_tagger
+from moundmart.llm.secret_scan import redact, scan_secrets, tagged_spans, train_tagger
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose
 
 
@@ -70,3 +70,16 @@ def test_patterns_stay_and_the_tagger_adds_to_them(spark, tagger):
         assert [span["kind"] for span in row["spans"]] == kinds, text[:80]
         assert row["text"] == (redacted or text or "")
     assert [(span["start"], span["end"]) for span in found[0]["spans"]] == [(2, 43), (11, 43)]
+
+
+def test_overlapping_spans_leave_nothing_of_a_secret():
+    spans = [(2, 6, "assign"), (4, 6, "hex"), (2, 6, "tagged"), (5, 8, "tagged")]
+    listed = [(2, 6, "assign"), (4, 6, "hex"), (5, 8, "tagged")]
+    assert redact("0123456789", spans) == ("01[SECRET][SECRET]89", listed)
+
+
+def test_texts_are_redacted_without_a_shuffle(spark, tagger):
+    docs = spark.range(100).selectExpr("id AS doc_id", "md5(string(id)) AS text")
+    scanned = scan_secrets(docs, tagger)
+    assert {row.text for row in scanned.collect()} == {"[SECRET]"}
+    assert "Exchange" not in scanned._jdf.queryExecution().executedPlan().toString()
