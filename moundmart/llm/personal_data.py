@@ -32,6 +32,13 @@ PATTERNS = {
 }
 TERM_KINDS = ("generalised", "removed")
 
+# Every valid entity holds one of these; years, prices and other everyday numbers do not.
+_TELLTALES = (
+    r"@[A-Za-z0-9-]++\.[A-Za-z0-9-]",
+    r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]",
+    r"[0-9](?:[\x20-]?[0-9]){12}",
+    r"\+[0-9][\x20().0-9-]{8}",
+)
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _LETTER = WORD.removesuffix("+")
 
@@ -61,20 +68,32 @@ class Sanitiser:
         discloses it is generalised, or removed if the broader term discloses too. Documents without
         entities stay as they are; an empty or null text comes back empty. Entities of different
         kinds may overlap. A repeated id gives one row, a null id none. Only built-in functions run.
+
+        Terms are counted in all documents, but only texts that may hold an entity enter a join.
         """
         docs = texts(docs)
-        entities = materialize(self._entities(docs))
-        terms = self._term_spans(docs, materialize(self._disclosing(docs, entities)))
+        suspects = materialize(docs.where(self._is_suspect()))
+        entities = materialize(self._entities(suspects))
+        terms = self._term_spans(suspects, materialize(self._disclosing(docs, suspects, entities)))
         hidden = entities.drop("value").withColumn("replacement", placeholder("kind"))
-        return redact(docs, hidden.unionByName(terms), TERM_KINDS)
+        untouched = docs.where(~self._is_suspect()).withColumn("spans", F.array())
+        return redact(suspects, hidden.unionByName(terms), TERM_KINDS).unionByName(untouched)
+
+    def _protected_pattern(self) -> str:
+        names = "|".join(map(re.escape, sorted(self.protected, key=len, reverse=True)))
+        return f"(?iu)(?<!{_LETTER})(?:{names})(?!{_LETTER})"
+
+    def _is_suspect(self) -> Column:
+        """True for every text that holds an entity, and for few others."""
+        text = F.col("text")
+        has_telltale = text.rlike("[0-9@]") & text.rlike("|".join(_TELLTALES))
+        has_name = text.rlike(self._protected_pattern()) if self.protected else F.lit(False)
+        return has_telltale | has_name
 
     def _entities(self, docs: DataFrame) -> DataFrame:
         """The spans of entities, each with a `value` that ignores how it was written."""
-        found = pattern_matches(docs.where(F.col("text").rlike("[0-9@]")), PATTERNS)
-        if self.protected:
-            names = "|".join(map(re.escape, sorted(self.protected, key=len, reverse=True)))
-            pattern = f"(?iu)(?<!{_LETTER})(?:{names})(?!{_LETTER})"
-            found = found.unionByName(pattern_matches(docs, {"protected": pattern}))
+        names = {"protected": self._protected_pattern()} if self.protected else {}
+        found = pattern_matches(docs, PATTERNS | names)
         kind, digits = F.col("kind"), F.col("digits")
         is_valid = (
             F.when(kind == "ip", F.col("value").rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"))
@@ -107,10 +126,10 @@ class Sanitiser:
         chosen = enough.groupBy("entity_documents", "digest").agg(F.min("entity").alias("entity"))
         return skew_join(held, chosen.drop("digest"), ["entity"])
 
-    def _disclosing(self, docs: DataFrame, entities: DataFrame) -> DataFrame:
+    def _disclosing(self, docs: DataFrame, suspects: DataFrame, entities: DataFrame) -> DataFrame:
         """The `doc_id` and `term` of the terms that disclose one of the document's entities."""
         held = materialize(self._recurring(entities))
-        holders = only(docs, held).withColumn("wording", F.xxhash64("text"))
+        holders = only(suspects, held).withColumn("wording", F.xxhash64("text"))
         beside = materialize(self._terms(holders, "doc_id", "wording"))
         often = beside.groupBy("term").count().where(F.col("count") >= self.min_documents)
         candidates = measured(often.select("term"))

@@ -71,3 +71,12 @@ def test_only_terms_that_give_an_entity_away_are_hidden(spark):
         (13, 21, "removed"),
         (32, 44, "email"),
     ]
+
+
+def test_the_shortest_entity_of_each_kind_is_found_by_itself(spark, monkeypatch):
+    monkeypatch.setattr("moundmart.operators.sizes.BROADCAST_ROWS", -1)
+    shortest = {"a@b.c": "EMAIL", "1.2.3.4": "IP", "4222222222222": "CARD", "+123456789": "PHONE"}
+    near_misses = ["a@b", "1.2.3", "422222222222", "+12345678", "256.1.1.1", "in 2024, for 3.50"]
+    found = by_id(Sanitiser().sanitise(corpus(spark, [*shortest, *near_misses])))
+    hidden = [f"[{kind}]" for kind in shortest.values()]
+    assert [row["text"] for row in found.values()] == hidden + near_misses
