@@ -1,6 +1,6 @@
 """Finding test items in training documents, also where they were edited or reworded.
 
-Rare word n-grams of the items are seeds. Their hits in the corpus are weighed by how rare they are
+All word n-grams of the items are seeds. Their hits in the corpus are weighed by how rare they are
 there, and hits that put an item at about the same place of a document mark a passage. Only those
 passages reach Python, where Smith-Waterman alignment scores them against the item.
 """
@@ -33,14 +33,13 @@ PASSAGE_SEED_SHARE = 0.25
 class Decontamination:
     """Reports an item where a passage reaches `min_score` of a perfect copy's alignment score.
 
-    A part of a longer item counts too if it scores like `excerpt_words` words in a row. An n-gram
-    that more than `common_items` items share is no seed, unless an item has no rarer one.
+    A part of a longer item counts too if it scores like `excerpt_words` words in a row. A passage
+    that many items share is scored against each of them.
     """
 
     seed_words: int = 3
     min_score: float = 0.5
     excerpt_words: int = 13
-    common_items: int = 20
 
     def matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Each `doc_id` with its `matches`: `item_id`, `score`, `first_word` and `end_word`.
@@ -68,15 +67,11 @@ class Decontamination:
         return rows.withColumn("matches", F.coalesce("matches", F.array()))
 
     def _seeds(self, items: DataFrame) -> DataFrame:
-        """Each item's rare grams, with their first `offset` in it and its `length` in words."""
+        """Each item's grams, with their first `offset` in it and its `length` in words."""
         sized = items.withColumn("length", F.size("words"))
         grams = word_ngrams(sized, self.seed_words, "item", "length")
         grams = grams.groupBy("item", "length", "gram").agg(F.min("position").alias("offset"))
-        shared = skew_join(grams, grams.groupBy("gram").count(), ["gram"])
-        item = Window.partitionBy("item")
-        most = F.greatest(F.min("count").over(item), F.lit(self.common_items))
-        rare = shared.withColumn("is_rare", F.col("count") <= most).where("is_rare")
-        return rare.drop("is_rare", "count").withColumn("seeds", F.count("*").over(item))
+        return grams.withColumn("seeds", F.count("*").over(Window.partitionBy("item")))
 
     def _passages(self, docs: DataFrame, seeds: DataFrame) -> DataFrame:
         """The stretches (`first_word`, `size`) of documents where an item's seeds gather."""

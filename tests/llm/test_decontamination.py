@@ -57,3 +57,16 @@ def test_copies_are_found_and_clean_documents_left_alone(spark, monkeypatch, bro
     ]
     assert found[0]["matches"] == [{"item_id": 0, "score": 1.0, "first_word": 7, "end_word": 47}]
     assert found[3]["matches"][0]["score"] == (37 * MATCH + 5 * GAP) / (40 * MATCH)
+
+
+def test_a_passage_is_found_for_all_the_items_that_share_it(spark):
+    shared = prose("reading", 60)
+    items = [f"{shared} {prose(('asked', number), 4 + number % 3)}" for number in range(25)]
+    docs = [f"{prose(0, 7)} {shared} {prose(1)}", f"{shared} {prose(2, 5)}", items[4], prose(3)]
+    benchmark = frame(spark, "item_id long, text string", list(enumerate(items)))
+    found = by_id(Decontamination().matches(corpus(spark, docs), benchmark))
+    assert [len(row["matches"]) for row in found.values()] == [25, 25, 25, 0]
+    for text, row in zip(docs, found.values()):
+        for match in row["matches"]:
+            item = items[match["item_id"]].split()
+            assert match["score"] == textbook_score(item, text.split()) / (MATCH * len(item))
