@@ -1,8 +1,8 @@
 """Finding test items in training documents, also where they were edited or reworded.
 
-All word n-grams of the items are seeds. Their hits in the corpus are weighed by how rare they are
-there, and hits that put an item at about the same place of a document mark a passage. Only those
-passages reach Python, where Smith-Waterman alignment scores them against the item.
+All word n-grams of the items are seeds. Hits that put an item at about the same place of a document
+mark a passage, and one hit is enough. Smith-Waterman alignment in Python then scores each distinct
+passage against the item once, unless it holds too few of the item's words to reach the threshold.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundmart.llm.corpus import texts, valid_text, word_ngrams, words
@@ -22,11 +22,6 @@ from moundmart.operators.sizes import broadcast_if_small, measured
 from moundmart.sources.folders import materialize
 
 MATCH, MISMATCH, GAP = 2, -1, -1
-# A seed that the corpus holds once weighs 1, and the most common one this much.
-LEAST_SEED_WEIGHT = 0.3
-# A passage is aligned if its seeds weigh this much, or are this share of the item's seeds.
-PASSAGE_WEIGHT = 1.5
-PASSAGE_SEED_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -54,11 +49,8 @@ class Decontamination:
         items = materialize(items.withColumn("item", F.xxhash64("item_id", "words")))
         passages = _cut_out(docs, self._passages(docs, materialize(self._seeds(items))))
         wanted = items.select("item", "item_id", _hashed(F.col("words")).alias("wanted"))
-        pairs = skew_join(passages, broadcast_if_small(wanted), ["item"]).drop("item")
-        schema = pairs.select("doc_id", "item_id").schema
-        schema = schema.add("score", "double").add("first_word", "long").add("end_word", "long")
-        copies = partial(_copies, min_score=self.min_score, excerpt_words=self.excerpt_words)
-        aligned = pairs.mapInArrow(copies, schema).groupBy("doc_id", "item_id")
+        pairs = skew_join(passages, broadcast_if_small(wanted), ["item"]).where(self._can_match())
+        aligned = self._aligned(pairs).groupBy("doc_id", "item_id")
         match = F.struct("item_id", "score", "first_word", "end_word")
         rank = F.struct(-F.col("score"), "first_word", "end_word")
         best = aligned.agg(F.min_by(match, rank).alias("match"))
@@ -70,34 +62,41 @@ class Decontamination:
         """Each item's grams, with their first `offset` in it and its `length` in words."""
         sized = items.withColumn("length", F.size("words"))
         grams = word_ngrams(sized, self.seed_words, "item", "length")
-        grams = grams.groupBy("item", "length", "gram").agg(F.min("position").alias("offset"))
-        return grams.withColumn("seeds", F.count("*").over(Window.partitionBy("item")))
+        return grams.groupBy("item", "length", "gram").agg(F.min("position").alias("offset"))
 
     def _passages(self, docs: DataFrame, seeds: DataFrame) -> DataFrame:
         """The stretches (`first_word`, `size`) of documents where an item's seeds gather."""
         grams = word_ngrams(docs.withColumn("words", words("text")), self.seed_words, "doc_id")
         wanted = measured(seeds.select("gram").distinct())
-        hits = materialize(skew_join(grams, wanted, ["gram"], "left_semi"))
-        rarity = 1 - F.log(docs.count() + 2.0, F.count("*"))
-        weights = hits.groupBy("gram").agg(F.greatest(rarity, F.lit(LEAST_SEED_WEIGHT)))
-        weighed = measured(skew_join(seeds, weights.toDF("gram", "weight"), ["gram"]))
-        votes = skew_join(hits, weighed, ["gram"]).withColumn("origin", F.expr("position - offset"))
+        hits = skew_join(grams, wanted, ["gram"], "left_semi")
+        votes = skew_join(hits, broadcast_if_small(seeds), ["gram"])
+        votes = votes.withColumn("origin", F.expr("position - offset"))
         # Bands of diagonals overlap, so the hits of one copy share a band despite its edits.
         band = F.floor(F.col("origin") / F.col("length"))
         votes = votes.repartition("doc_id").withColumn("band", F.explode(F.array(band, band + 1)))
-        place = "doc_id", "item", "length", "seeds", "band"
-        once = votes.groupBy(*place, "offset", "weight").agg(
-            F.min("origin").alias("low"), F.max("origin").alias("high")
-        )
-        share = F.count("*") / F.col("seeds")
-        is_enough = (F.sum("weight") >= PASSAGE_WEIGHT - 1e-9) | (share >= PASSAGE_SEED_SHARE)
-        margin = F.ceil(F.col("length") / 2)
-        bands = once.groupBy(*place).agg(
-            is_enough.alias("is_enough"),
-            F.greatest(F.min("low") - margin, F.lit(0)).cast("int").alias("first_word"),
-            (F.max("high") - F.min("low") + F.col("length") + 2 * margin).cast("int").alias("size"),
+        low, high, margin = F.min("origin"), F.max("origin"), F.ceil(F.col("length") / 2)
+        bands = votes.groupBy("doc_id", "item", "length", "band").agg(
+            F.greatest(low - margin, F.lit(0)).cast("int").alias("first_word"),
+            (high - low + F.col("length") + 2 * margin).cast("int").alias("size"),
         )
-        return bands.where("is_enough").select("doc_id", "item", "first_word", "size")
+        return bands.select("doc_id", "item", "first_word", "size")
+
+    def _can_match(self) -> Column:
+        """False only if no alignment can count: a word that the passage lacks earns no points."""
+        shared = F.size(F.filter("wanted", lambda word: F.array_contains("passage", word)))
+        return (shared / F.size("wanted") >= self.min_score) | (shared >= self.excerpt_words)
+
+    def _aligned(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that match, with their `score` and place. Equal pairs are aligned once."""
+        # The size keeps apart pairs whose words differ only in where the item ends.
+        pair = F.xxhash64(F.size("wanted"), "wanted", "passage")
+        pairs = materialize(pairs.withColumn("pair", pair))
+        copies = partial(_copies, min_score=self.min_score, excerpt_words=self.excerpt_words)
+        distinct = pairs.select("pair", "wanted", "passage").distinct()
+        found = distinct.mapInArrow(copies, "pair long, score double, start long, end long")
+        first = F.col("first_word")
+        place = {"first_word": first + F.col("start"), "end_word": first + F.col("end")}
+        return skew_join(pairs, measured(found), ["pair"]).withColumns(place)
 
 
 def _copies(
@@ -108,14 +107,7 @@ def _copies(
         found = [align(item.values.to_numpy(), text.values.to_numpy()) for item, text in pairs]
         points, starts, ends = np.array(found, np.int64).reshape(-1, 3).T
         scores = points / (MATCH * batch["wanted"].value_lengths().to_numpy())
-        origins = batch["first_word"].to_numpy()
-        aligned = {
-            "doc_id": batch["doc_id"],
-            "item_id": batch["item_id"],
-            "score": scores,
-            "first_word": origins + starts,
-            "end_word": origins + ends,
-        }
+        aligned = {"pair": batch["pair"], "score": scores, "start": starts, "end": ends}
         is_copy = (scores >= min_score) | (points >= MATCH * excerpt_words)
         yield pa.record_batch(aligned).filter(is_copy)
 
@@ -149,10 +141,7 @@ def _cut_out(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """The passages with their words. Each document is split once, however many it has."""
     places = F.collect_set(F.struct("item", "first_word", "size")).alias("places")
     marked = docs.join(measured(passages.groupBy("doc_id").agg(places)), "doc_id")
-
-    def cut(place: Column) -> Column:
-        passage = _hashed(F.slice("words", place.first_word + 1, place["size"]))
-        return place.dropFields("size").withField("passage", passage)
-
-    worded = marked.withColumn("words", words("text"))
-    return worded.select("doc_id", F.inline(F.transform("places", cut)))
+    worded = marked.select("doc_id", "places", _hashed(words("text")).alias("words"))
+    placed = worded.select("doc_id", "words", F.inline("places"))
+    passage = F.slice("words", F.col("first_word") + 1, F.col("size"))
+    return placed.select("doc_id", "item", "first_word", passage.alias("passage"))

@@ -70,3 +70,23 @@ def test_a_passage_is_found_for_all_the_items_that_share_it(spark):
         for match in row["matches"]:
             item = items[match["item_id"]].split()
             assert match["score"] == textbook_score(item, text.split()) / (MATCH * len(item))
+
+
+@pytest.mark.parametrize(
+    ("replaced", "score"),
+    [((2, 6, 10, 14, 18), 0.625), ((3, 6, 9, 12, 15, 18), 0.55)],
+    ids=["four seeds left", "one seed left"],
+)
+def test_an_edited_item_is_found_however_often_it_is_copied(spark, replaced, score):
+    # The edits are made up for the test.
+    item = prose("short", 20)
+    copy = " ".join("other" if at in replaced else word for at, word in enumerate(item.split()))
+    starts = [number % 30 for number in range(300)]
+    docs = corpus(spark, [f"{'filler ' * start}{copy}" for start in starts])
+    benchmark = frame(spark, "item_id long, text string", [(0, item)])
+    found = by_id(Decontamination().matches(docs, benchmark))
+    assert sum(len(row["matches"]) for row in found.values()) == len(starts)
+    assert [row["matches"] for row in found.values()] == [
+        [{"item_id": 0, "score": score, "first_word": start, "end_word": start + 20}]
+        for start in starts
+    ]
