@@ -14,11 +14,10 @@ from moundmart.sources.folders import materialize
 from moundmart.star.players import PLAYER
 
 HANDS = ("left", "right")
-# Two rosters are one club if, in any of several draws, the same few names come first in both.
+# Two rosters are one club if they share so many names, and one in so many of the smaller roster's.
 # Under the same team name, fewer names will do.
-DRAWS = 12
-NAMES_PER_DRAW = 3
-NAMES_WITH_TEAM = 2
+SHARED_NAMES, ONE_IN = 3, 3
+NAMES_WITH_TEAM, ONE_IN_WITH_TEAM = 2, 4
 # Shorter names are never typos. A slip counts if the other name has this many times its pitches.
 SHORTEST_TYPO = 5
 TYPO_RARITY = 3
@@ -99,28 +98,46 @@ def _split_by_arm(rows: DataFrame, throwing_hand: Column) -> DataFrame:
 
 
 def _roster_links(rows: DataFrame) -> DataFrame:
-    """Links between rosters that have several players in common, found by min-hashing.
+    """Links that connect all rosters with enough players in common, by an exact count.
 
-    The greater the share of their names that two rosters have in common, the likelier a draw picks
-    the same ones from both. One common name never links them, and a few among many hardly ever do.
+    One common name never links two rosters, nor do a few among many in both. Equal rosters are
+    linked directly, and compared with the others as one `lineup`.
     """
-    entries = rows.select("roster", "team_name", "name").dropna().distinct()
-    in_draw = Window.partitionBy("roster", "draw").orderBy("lot")
-    picks = (
-        entries.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(DRAWS))))
-        .withColumn("lot", F.xxhash64("draw", "name"))
-        .withColumn("pick", F.row_number().over(in_draw))
-        .where(F.col("pick") <= NAMES_PER_DRAW)
-        .groupBy("roster", "team_name", "draw")
-        .agg(F.sort_array(F.collect_list(F.struct("pick", "name")))["name"].alias("picked"))
+    entries = rows.select("roster", "team_name", "name").dropna()
+    names = F.sort_array(F.collect_set("name")).alias("names")
+    rosters = entries.groupBy("roster", "team_name").agg(names)
+
+    def within(team: Column, least: int, one_in: int) -> DataFrame:
+        needed = F.greatest(F.ceil(F.size("names") / one_in), F.lit(least))
+        return rosters.select("roster", team.alias("team"), "names", needed.alias("needed"))
+
+    renamed = within(F.lit(""), SHARED_NAMES, ONE_IN)
+    named = within(F.col("team_name"), NAMES_WITH_TEAM, ONE_IN_WITH_TEAM)
+    linkable = renamed.unionByName(named).where("size(names) >= needed")
+    linkable = materialize(linkable.withColumn("lineup", _digest("team", "names")))
+    lineups = linkable.groupBy("lineup", "team", "names", "needed")
+    lineups = materialize(lineups.agg(F.min("roster").alias("roster")))
+    partners = lineups.selectExpr("lineup AS larger", "roster AS partner", "names AS theirs")
+    pairs = skew_join(skew_join(_candidates(lineups), lineups, ["lineup"]), partners, ["larger"])
+    links = pairs.where("size(array_intersect(names, theirs)) >= needed").selectExpr(
+        "greatest(roster, partner) AS node", "least(roster, partner) AS parent"
     )
+    return links.unionByName(links_by_shared(linkable, "roster", ["lineup"]))
 
-    def first(count: int, team: Column) -> DataFrame:
-        names = F.sort_array(F.slice("picked", 1, count)).alias("names")
-        return picks.where(F.size("picked") >= count).select("roster", team.alias("team"), names)
 
-    renamed, named = first(NAMES_PER_DRAW, F.lit("")), first(NAMES_WITH_TEAM, F.col("team_name"))
-    return links_by_shared(renamed.unionByName(named), "roster", ["names", "team"])
+def _candidates(lineups: DataFrame) -> DataFrame:
+    """Each `lineup` with every `larger` one of its `team` that holds one of its rarest names.
+
+    Only its `needed` - 1 commonest names are not looked up. Those alone are too few for a link.
+    """
+    place = F.struct(F.size("names").alias("size"), "lineup").alias("place")
+    entries = lineups.select(place, "team", "needed", F.explode("names").alias("name"))
+    counted = skew_join(entries, entries.groupBy("name", "team").count(), ["name", "team"])
+    rank = F.row_number().over(Window.partitionBy("place").orderBy(F.desc("count"), "name"))
+    rarest = counted.withColumn("rank", rank).where("rank >= needed AND count > 1")
+    holders = entries.selectExpr("name", "team", "place AS holder")
+    pairs = skew_join(rarest, holders, ["name", "team"], where=F.expr("place < holder"))
+    return pairs.selectExpr("place.lineup AS lineup", "holder.lineup AS larger").distinct()
 
 
 def _typo_links(rows: DataFrame) -> DataFrame:

@@ -229,3 +229,34 @@ def test_generated_players_are_resolved_precisely_and_completely(spark):
 
     right = pairs("player_key", "person_id")
     assert right == pairs("person_id") and right >= 0.95 * pairs("player_key")
+
+
+def test_rosters_are_linked_exactly_when_they_share_enough_names(spark):
+    # The names are made up. A case: both sizes, shared names, same team name, whether one club.
+    cases = [
+        (9, 30, 9, True, True),
+        (20, 20, 6, True, True),
+        (20, 20, 5, True, True),
+        (20, 20, 4, True, False),
+        (2, 40, 2, True, True),
+        (1, 1, 1, True, False),
+        (9, 30, 9, False, True),
+        (12, 30, 4, False, True),
+        (12, 30, 3, False, False),
+        (2, 2, 2, False, False),
+    ]
+    dice, rows, clubs = Random(3), [], 10
+    for case, (size, other_size, shared, same_team, _) in enumerate(cases):
+        for club in range(clubs):
+            names = ["".join(dice.choices("abdefghiklmnoprstu", k=10)) for _ in range(60)]
+            team = f"Owls {case} {club}"
+            other_team = team if same_team else f"Night {team}"
+            others = names[size - shared :][:other_size]
+            rows += [(case, "ann", name, "left", team, 9) for name in names[:size]]
+            rows += [(case, "bob", name, "left", other_team, 9) for name in others]
+    schema = """role string, player_key long, owner string, player_name string, hand string,
+                team string, pitches long"""
+    players = frame(spark, schema, [("batter", *row) for row in rows]).coalesce(1)
+    persons = resolve_players(players).toArrow().to_pandas().groupby("player_key").person_id
+    merged = (persons.size() - persons.nunique()).tolist()
+    assert merged == [clubs * shared * is_one for _, _, shared, _, is_one in cases]
