@@ -40,11 +40,14 @@ def term_hits(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]
     return rows, found[places]
 
 
-def learn_terms(labelled: DataFrame, most: int) -> list[str]:
+def learn_terms(
+    labelled: DataFrame, most: int, candidate_terms: int = CANDIDATE_TERMS
+) -> list[str]:
     """At most `most` terms that mark the texts whose `label` is 1, the most useful first.
 
     A copied toxic text makes all its rare words look toxic. So each toxic text names only its few
-    strongest words and stems, and a term counts by how many texts name it.
+    strongest words and stems, and a term counts by how many texts name it. Only the
+    `candidate_terms` strongest terms can be named.
     """
     prior = labelled.select(F.avg("label")).first()[0]
     if not prior or prior == 1:
@@ -55,7 +58,7 @@ def learn_terms(labelled: DataFrame, most: int) -> list[str]:
     precision = (toxic + prior) / (F.col("uses") + 1)
     strength = toxic * F.log(precision / prior) + clean * F.log((1 - precision) / (1 - prior))
     strong = counts.where((toxic >= 2) & (precision >= max(MIN_PRECISION, (1 + prior) / 2)))
-    ranked = strong.orderBy(strength.desc(), "term").limit(CANDIDATE_TERMS)
+    ranked = strong.orderBy(strength.desc(), "term").limit(candidate_terms)
     candidates = [row.term for row in ranked.collect()]
     hits = _hits(labelled.where("label = 1"), candidates)
     strongest = Window.partitionBy("doc_id", F.col("term").endswith("*")).orderBy("rank")

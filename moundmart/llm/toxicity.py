@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from moundmart.llm.batches import row_offsets, text_slices
 from moundmart.llm.corpus import bounded_sample, texts
 from moundmart.llm.label_model import VOTES, LabelModel
-from moundmart.llm.lexicons import WORDS_PER_STEM, learn_terms
+from moundmart.llm.lexicons import CANDIDATE_TERMS, WORDS_PER_STEM, learn_terms
 from moundmart.llm.toxicity_voters import Panel
 from moundmart.operators.sizes import broadcast_if_small
 from moundmart.sources.folders import materialize
@@ -62,14 +62,20 @@ def train_toxicity(
     labels: DataFrame,
     labelled_rows: int = LABELLED_ROWS,
     classifier_rows: int = CLASSIFIER_ROWS,
+    learned_terms: int = LEARNED_TERMS,
+    candidate_terms: int = CANDIDATE_TERMS,
 ) -> ToxicityModel:
     """Train on a corpus and on `labels` (`doc_id`, `toxic`), of which there may be none.
 
     At most `labelled_rows` labels are used. The label model counts the votes on all documents, and
     the classifier is fitted on at most `classifier_rows` of them. A null label is no label, and of
     conflicting ones the toxic one holds.
+
+    At most `learned_terms` terms are learned, out of the `candidate_terms` strongest. A term that
+    is neither learned nor built in has no weight.
     """
-    return _fit(*_poll_corpus(docs, labels, labelled_rows), classifier_rows)
+    panel, polled = _poll_corpus(docs, labels, labelled_rows, learned_terms, candidate_terms)
+    return _fit(panel, polled, classifier_rows)
 
 
 def score_toxicity(
@@ -77,12 +83,14 @@ def score_toxicity(
     labels: DataFrame,
     labelled_rows: int = LABELLED_ROWS,
     classifier_rows: int = CLASSIFIER_ROWS,
+    learned_terms: int = LEARNED_TERMS,
+    candidate_terms: int = CANDIDATE_TERMS,
 ) -> DataFrame:
     """The same as `train_toxicity(docs, labels).score(docs)`, at about half the cost.
 
     Training has stored every document's features, so no text is searched a second time.
     """
-    panel, polled = _poll_corpus(docs, labels, labelled_rows)
+    panel, polled = _poll_corpus(docs, labels, labelled_rows, learned_terms, candidate_terms)
     weights = _fit(panel, polled, classifier_rows).weights
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +101,9 @@ def score_toxicity(
     return polled.select("doc_id", "features").mapInArrow(scores, _SCORES)
 
 
-def _poll_corpus(docs: DataFrame, labels: DataFrame, labelled_rows: int) -> tuple[Panel, DataFrame]:
+def _poll_corpus(
+    docs: DataFrame, labels: DataFrame, labelled_rows: int, learned_terms: int, candidate_terms: int
+) -> tuple[Panel, DataFrame]:
     """The voters, and each document's stored `votes`, `features` and `label`, if it has one."""
     docs = texts(docs)
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
@@ -101,7 +111,7 @@ def _poll_corpus(docs: DataFrame, labels: DataFrame, labelled_rows: int) -> tupl
     known = broadcast_if_small(materialize(bounded_sample(known, labelled_rows)))
     labelled = docs.join(known, "doc_id").groupBy("text")
     labelled = labelled.agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
-    panel = Panel(learn_terms(materialize(labelled), LEARNED_TERMS))
+    panel = Panel(learn_terms(materialize(labelled), learned_terms, candidate_terms))
     return panel, materialize(_polled(docs, panel).join(known, "doc_id", "left"))
 
 

@@ -51,3 +51,14 @@ def test_without_labels_the_built_in_voters_teach_the_classifier(spark):
     docs = corpus(spark, texts)
     scores = by_id(train_toxicity(docs, frame(spark, LABELS, [])).score(docs))
     assert [id for id, row in scores.items() if row["score"] >= 0.5] == list(range(0, 200, 7))
+
+
+def test_the_caller_sets_both_bounds_of_the_vocabulary(spark):
+    # The insults are made up.
+    docs = corpus(spark, [f"{prose(id)} {'grokba zulfem' * (id % 4 == 0)}" for id in range(40)])
+    labels = frame(spark, LABELS, [(id, int(id % 4 == 0)) for id in range(40)])
+
+    def terms(**bounds: int) -> int:
+        return len(train_toxicity(docs, labels, **bounds).panel.terms)
+
+    assert terms(learned_terms=3) == terms(candidate_terms=1) + 2
