@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moundmart.operators import sieve
+from moundmart.operators import sieve, sizes
+from moundmart.operators.joins import sieved
 from moundmart.operators.versions import latest
 from moundmart.plans.raw_load import load_path
 from moundmart.plans.raw_tables import raw_table
@@ -66,3 +67,11 @@ def test_a_large_typed_load_keeps_types_and_last_items(warehouse, sieving, tmp_p
     rows = warehouse.read(raw_table("games"))
     assert [kind for _, kind in rows.dtypes] == ["bigint", "double", "string", "double"]
     assert {*map(tuple, rows.collect())} == {(2, None, "a", None), (None, None, "b", None)}
+
+
+def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_table(spark, sieving, monkeypatch):
+    monkeypatch.setattr(sizes, "BROADCAST_ROWS", 5)
+    rows = sieved(notes(spark, 1_000), notes(spark, 20).select("id"))
+    assert shuffled(rows, "note") == 0
+    found = {int(row.id) for row in rows.collect()}
+    assert found >= set(range(20)) and len(found) < 40
