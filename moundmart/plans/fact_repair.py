@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from moundmart.functions.lists import count_where, names_where
 from moundmart.operators.upserts import DELETED
-from moundmart.sources.folders import materialize
+from moundmart.sources.folders import set_aside
 from moundmart.sources.warehouse import Warehouse
 from moundmart.star.events import Scorebook
 from moundmart.star.fact import FACT, KEYS, MEASURES, Dimensions, keyed_plays, resolve
@@ -42,7 +42,7 @@ def fill_null_keys(warehouse: Warehouse, book: Scorebook, dimensions: Dimensions
         f"coalesce(stored.{name}, {name}) AS {name}" if name in KEYS else f"stored.{name}"
         for name in stored.columns
     )
-    repairs = materialize(
+    repairs = set_aside(
         resolved.selectExpr(*columns, "null_before")
         .withColumn("repaired", F.col("null_before") - nulls)
         .where("repaired > 0")
@@ -61,7 +61,7 @@ def apply_corrections(warehouse: Warehouse, book: Scorebook, dimensions: Dimensi
     corrected = {name: F.col(f"fresh.{name}") for name in CORRECTED}
     differing = names_where({name: ~F.equal_null(name, new) for name, new in corrected.items()})
     report = {"changed_columns": F.when(gone, "").otherwise(differing), "old_speed": F.col("speed")}
-    changes = materialize(
+    changes = set_aside(
         fact.read()
         .join(fresh, "pitching_id", "left")
         .where(~F.equal_null("fresh", F.struct(*CORRECTED)))

@@ -19,7 +19,7 @@ from moundmart.operators.versions import exported_between
 from moundmart.plans import build
 from moundmart.session import run_each
 from moundmart.sources.exports import Exports
-from moundmart.sources.folders import materialize, temporary_scratch
+from moundmart.sources.folders import set_aside, temporary_scratch
 from moundmart.sources.schemas import ACCOUNTS
 from moundmart.sources.warehouse import Warehouse
 from moundmart.star.dimensions import Dimension
@@ -35,7 +35,7 @@ def replay_star(source: Exports, warehouse: Warehouse, builds: Schedule) -> Scor
 
     def book_at(built_at: datetime) -> Scorebook:
         book = Scorebook.of(source, builds[built_at])
-        pitches = materialize(book.pitches.select("situation_id", *PITCH_INPUTS))
+        pitches = set_aside(book.pitches.select("situation_id", *PITCH_INPUTS))
         return build.as_built(replace(book, pitches=pitches), built_at)
 
     books = list(run_each(source.spark, book_at, builds).values())
@@ -51,7 +51,7 @@ def replay_dimension(
 
     def members_at(built_at: datetime) -> DataFrame:
         turns = Scorebook.of(source, builds[built_at]).played_turns
-        return materialize(dimension.members(turns.withColumn("built_at", moment(built_at))))
+        return set_aside(dimension.members(turns.withColumn("built_at", moment(built_at))))
 
     with temporary_scratch():
         for members in run_each(source.spark, members_at, builds).values():

@@ -13,7 +13,8 @@ from moundmart.operators.joins import sieved
 from moundmart.operators.versions import latest
 from moundmart.plans.raw_load import load_path
 from moundmart.plans.raw_tables import raw_table
-from moundmart.sources.folders import materialize
+from moundmart.sources.folders import materialize, set_aside
+from moundmart.sources.warehouse import TableSpec
 from tests.comparing import assert_same_table
 from tests.samples import frame
 
@@ -75,3 +76,11 @@ def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_table(spark, sievin
     assert shuffled(rows, "note") == 0
     found = {int(row.id) for row in rows.collect()}
     assert found >= set(range(20)) and len(found) < 40
+
+
+def test_hexadecimal_keys_are_stored_in_little_more_than_half_their_length(spark, warehouse):
+    keys = set_aside(notes(spark, 20_000).select("note"))
+    table = warehouse.table(TableSpec("keys", "staging"))
+    table.append(keys)
+    table.compact()
+    assert max(map(sizes.estimated_bytes, (keys, table.read()))) < 20_000 * 32 * 0.65
