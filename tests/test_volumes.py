@@ -8,15 +8,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moundmart.functions.times import moment
 from moundmart.operators import sieve, sizes
 from moundmart.operators.joins import sieved
 from moundmart.operators.versions import latest
+from moundmart.plans import feeds, refresh
 from moundmart.plans.raw_load import load_path
 from moundmart.plans.raw_tables import raw_table
 from moundmart.sources.folders import materialize, set_aside
 from moundmart.sources.warehouse import TableSpec
-from tests.comparing import assert_same_table
-from tests.samples import frame
+from tests.comparing import assert_same_table, rows_of
+from tests.samples import frame, hour
 
 
 @pytest.fixture
@@ -84,3 +86,24 @@ def test_hexadecimal_keys_are_stored_in_little_more_than_half_their_length(spark
     table.append(keys)
     table.compact()
     assert max(map(sizes.estimated_bytes, (keys, table.read()))) < 20_000 * 32 * 0.65
+
+
+def written_by(monkeypatch, module) -> list[DataFrame]:
+    """The frames that a module writes to scratch space from now on."""
+    frames = []
+
+    def write(rows: DataFrame) -> DataFrame:
+        frames.append(rows)
+        return set_aside(rows)
+
+    monkeypatch.setattr(module, "set_aside", write)
+    return frames
+
+
+def test_backfilled_rows_join_their_first_build_without_a_shuffle(spark, sieving, monkeypatch):
+    written = written_by(monkeypatch, refresh)
+    landed = notes(spark, 10, 1).withColumn("export_hour", moment(hour(1)))
+    arrival = feeds.Arrival(landed, [hour(1)])
+    seen = refresh._at_builds("games", arrival, notes(spark, 1_000), [hour(1)])
+    assert rows_of(seen.groupBy("version").count()) == [(0, 990), (1, 10)]
+    assert shuffled(written[-1], "note") < 40
