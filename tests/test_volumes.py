@@ -15,10 +15,12 @@ from moundmart.operators.versions import latest
 from moundmart.plans import feeds, refresh
 from moundmart.plans.raw_load import load_path
 from moundmart.plans.raw_tables import raw_table
+from moundmart.sources.exports import Exports
 from moundmart.sources.folders import materialize, set_aside
 from moundmart.sources.warehouse import TableSpec
+from moundmart.star import timeline
 from tests.comparing import assert_same_table, rows_of
-from tests.samples import frame, hour
+from tests.samples import frame, game, hour, write_tables
 
 
 @pytest.fixture
@@ -107,3 +109,22 @@ def test_backfilled_rows_join_their_first_build_without_a_shuffle(spark, sieving
     seen = refresh._at_builds("games", arrival, notes(spark, 1_000), [hour(1)])
     assert rows_of(seen.groupBy("version").count()) == [(0, 990), (1, 10)]
     assert shuffled(written[-1], "note") < 40
+
+
+@pytest.fixture
+def redelivered(spark, tmp_path) -> Exports:
+    """200 games, of which one comes twice in its export and one comes again later."""
+    games = [*(game(f"g{number}") for number in range(200)), game("g0"), game("g1", 1)]
+    return Exports(spark, write_tables(tmp_path, games=games))
+
+
+def test_the_hourly_flow_shuffles_only_redelivered_items_by_id(
+    redelivered, landing, warehouse, sieving, monkeypatch
+):
+    written = written_by(monkeypatch, feeds)
+    feed = feeds.ExportFeed(redelivered, landing, warehouse)
+    games = feed.fetch("games", list(feed.deliveries()["games"])).rows
+    spans = timeline._spans("games", games)
+    assert shuffled(written[-1], "owner") < 10 and shuffled(spans, "owner") < 10
+    assert spans.count() == 201
+    assert rows_of(spans.where("until IS NOT NULL"), "game_id", "until") == [("g1", hour(1))]
