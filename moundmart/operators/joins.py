@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundmart.functions.times import moment
-from moundmart.operators.sieve import hash_alike, key_filter, split
+from moundmart.operators.sieve import hash_alike, key_filter, split, split_by_keys
 from moundmart.operators.sizes import broadcast_if_small
 from moundmart.sources.folders import materialize
 
@@ -45,6 +45,21 @@ def skew_join(
     return joined.drop(*(f"other_{key}" for key in on)).withColumn(on[0], F.expr(_hidden(on[0])))
 
 
+def sparse_join(
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    null_safe: Collection[str] = (),
+) -> DataFrame:
+    """`skew_join` of stored sides where most `rows` have no partner. Those are not shuffled."""
+    near, apart = split_by_keys(rows, other.select(*on))
+    joined = skew_join(near, other, on, how, null_safe)
+    if how in ("left", "left_anti"):
+        return joined.unionByName(apart, allowMissingColumns=True)
+    return joined
+
+
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of `keys` in all of its columns; null matches null."""
     return skew_join(rows, keys.distinct(), keys.columns, "left_semi", null_safe=keys.columns)

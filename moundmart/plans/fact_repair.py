@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundmart.functions.lists import count_where, names_where
+from moundmart.operators.joins import sparse_join
+from moundmart.operators.sieve import split_by_keys
 from moundmart.operators.upserts import DELETED
 from moundmart.sources.folders import set_aside
 from moundmart.sources.warehouse import Warehouse
@@ -57,13 +59,13 @@ def apply_corrections(warehouse: Warehouse, book: Scorebook, dimensions: Dimensi
     Returns one row per change: its action, the columns concerned, and the speed before and after.
     """
     fact, gone = warehouse.table(FACT), F.isnull("fresh")
-    fresh = resolve(book, dimensions).select("pitching_id", F.struct(*CORRECTED).alias("fresh"))
+    stale, fresh = _unequal_rows(fact.read(), resolve(book, dimensions))
+    fresh = fresh.select("pitching_id", F.struct(*CORRECTED).alias("fresh"))
     corrected = {name: F.col(f"fresh.{name}") for name in CORRECTED}
     differing = names_where({name: ~F.equal_null(name, new) for name, new in corrected.items()})
     report = {"changed_columns": F.when(gone, "").otherwise(differing), "old_speed": F.col("speed")}
     changes = set_aside(
-        fact.read()
-        .join(fresh, "pitching_id", "left")
+        stale.join(fresh, "pitching_id", "left")
         .where(~F.equal_null("fresh", F.struct(*CORRECTED)))
         .withColumns({**corrected, **report, DELETED: gone})
         .drop("fresh")
@@ -72,3 +74,20 @@ def apply_corrections(warehouse: Warehouse, book: Scorebook, dimensions: Dimensi
     return changes.selectExpr(
         "pitching_id", f"IF({DELETED}, 'delete', 'update') AS action", *report, "speed AS new_speed"
     )
+
+
+def _unequal_rows(stored: DataFrame, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that equal no fresh one, and at least the fresh rows of the same pitches.
+
+    Equal rows are told by 128 bits of their SHA-256, so that they need not be shuffled.
+    """
+    compared = ["pitching_id", *CORRECTED]
+    fresh = set_aside(fresh.select(compared).where("pitching_id IS NOT NULL"))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*compared)), 256).substr(1, 32)).alias("digest")
+    id_hash = F.xxhash64("pitching_id")
+    stored, fresh = (rows.withColumn("id_hash", id_hash) for rows in (stored, fresh))
+    unequal = stored.select("id_hash", digest).join(fresh.select(digest), "digest", "left_anti")
+    unequal = set_aside(unequal.select("id_hash"))
+    fresh, _ = split_by_keys(fresh, unequal)
+    stale = sparse_join(stored, unequal, ["id_hash"], "left_semi")
+    return stale.drop("id_hash"), fresh.drop("id_hash")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from moundmart.functions.times import moment
 from moundmart.operators import sieve, sizes
-from moundmart.operators.joins import sieved
+from moundmart.operators.joins import sieved, skew_join, sparse_join
 from moundmart.operators.versions import latest
-from moundmart.plans import feeds, refresh
+from moundmart.plans import fact_repair, feeds, refresh
 from moundmart.plans.raw_load import load_path
 from moundmart.plans.raw_tables import raw_table
 from moundmart.sources.exports import Exports
@@ -128,3 +128,23 @@ def test_the_hourly_flow_shuffles_only_redelivered_items_by_id(
     assert shuffled(written[-1], "owner") < 10 and shuffled(spans, "owner") < 10
     assert spans.count() == 201
     assert rows_of(spans.where("until IS NOT NULL"), "game_id", "until") == [("g1", hour(1))]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_gives_the_rows_of_a_plain_one(spark, sieving, how):
+    rows = notes(spark, 1_000).withColumn("id", F.nullif("id", F.lit("3")))
+    other = frame(spark, "id string, mark int", [("1", 1), ("1", 2), (None, 3), ("x", 4)])
+    joined = sparse_join(rows, other, ["id"], how, null_safe=["id"])
+    assert shuffled(joined, "note") < 10
+    assert_same_table(joined, skew_join(rows, other, ["id"], how, null_safe=["id"]))
+
+
+def test_corrections_shuffle_only_the_stale_fact_rows(spark, sieving):
+    columns = (f"note AS {name}" for name in fact_repair.CORRECTED)
+    stored = notes(spark, 1_000).selectExpr("nullif(id, '2') AS pitching_id", *columns)
+    fresh = stored.where("NOT pitching_id <=> '0'")
+    fresh = fresh.withColumn("speed", F.expr("IF(pitching_id = '1', NULL, speed)"))
+    stale, fresh = fact_repair._unequal_rows(stored, fresh)
+    assert shuffled(stale, "title") < 10 and shuffled(fresh, "title") == 0
+    assert {row.pitching_id for row in stale.collect()} == {"0", "1", None}
+    assert "1" in {row.pitching_id for row in fresh.collect()}
