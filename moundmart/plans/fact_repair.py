@@ -6,8 +6,6 @@ reach the fact by itself. These jobs carry such changes over. They write only th
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +37,8 @@ def fill_null_keys(warehouse: Warehouse, book: Scorebook, dimensions: Dimensions
     incomplete = stored.where(nulls > 0).select(
         F.col("pitching_id").alias("id"), F.struct("*").alias("stored"), nulls.alias("null_before")
     )
-    resolved = keyed_plays(replace(book, pitches=book.pitches.join(incomplete, "id")), dimensions)
+    pitches = set_aside(sparse_join(book.pitches, incomplete, ["id"]))
+    resolved = keyed_plays(book.narrowed_to(pitches), dimensions)
     columns = (
         f"coalesce(stored.{name}, {name}) AS {name}" if name in KEYS else f"stored.{name}"
         for name in stored.columns

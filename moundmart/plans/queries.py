@@ -16,7 +16,7 @@ from moundmart.functions.times import hour_label, moment
 from moundmart.operators.cleaning import clean
 from moundmart.operators.frames import no_rows, union_named
 from moundmart.operators.history import open_versions
-from moundmart.operators.joins import skew_join
+from moundmart.operators.joins import skew_join, sparse_join
 from moundmart.operators.sizes import spread
 from moundmart.operators.versions import exported_between
 from moundmart.plans import build, export, fact_repair, upkeep
@@ -244,9 +244,9 @@ def fact_late_key_repair(
     book = replay_star(source, warehouse, builds)
     dimensions = build.stored_dimensions(warehouse, book, source.lookups)
     repairs = fact_repair.fill_null_keys(warehouse, book, dimensions)
-    fact = warehouse.read(FACT).join(repairs, "pitching_id", "left").fillna({"repaired": 0})
+    fact = sparse_join(warehouse.read(FACT), repairs, ["pitching_id"], "left")
     still_null = fact_repair.null_keys().alias("still_null")
-    return fact.select("pitching_id", *KEYS, "repaired", still_null)
+    return fact.select("pitching_id", *KEYS, "repaired", still_null).fillna({"repaired": 0})
 
 
 def fact_corrections(

@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from moundmart.functions.keys import surrogate_key
 from moundmart.functions.numbers import integer_sql
-from moundmart.operators.joins import skew_join
+from moundmart.operators.joins import sieved, skew_join
 from moundmart.operators.ordered import ROWS_PER_BLOCK, OrderedGroups
+from moundmart.operators.sieve import is_worth_sieving
 from moundmart.operators.versions import current_rows
 from moundmart.sources.exports import Exports
 from moundmart.sources.schemas import GAMES, PITCHES, PLAY_TABLES, SITUATIONS
@@ -170,6 +171,12 @@ class Scorebook:
         delivered = deliveries[PITCHES].withColumnRenamed("situationId", "situation_id")
         return replace(book, delivered=delivered)
 
+    def narrowed_to(self, pitches: DataFrame) -> Scorebook:
+        """The scorebook of some stored pitches, with at least their turns."""
+        if is_worth_sieving(self.turns):
+            return Scorebook(sieved(self.turns, pitches.select("situation_id")), pitches)
+        return Scorebook(self.turns, pitches)
+
     def in_turns(self, rows: DataFrame) -> DataFrame:
         """Add the turn to rows with a `situation_id`; those without one are left out."""
         return skew_join(rows, self.turns, ["situation_id"])

@@ -12,14 +12,15 @@ from moundmart.functions.times import moment
 from moundmart.operators import sieve, sizes
 from moundmart.operators.joins import sieved, skew_join, sparse_join
 from moundmart.operators.versions import latest
-from moundmart.plans import fact_repair, feeds, refresh
+from moundmart.plans import fact_repair, feeds, queries, refresh
 from moundmart.plans.raw_load import load_path
 from moundmart.plans.raw_tables import raw_table
 from moundmart.sources.exports import Exports
 from moundmart.sources.folders import materialize, set_aside
 from moundmart.sources.warehouse import TableSpec
 from moundmart.star import timeline
-from tests.comparing import assert_same_table, rows_of
+from moundmart.star.events import Scorebook
+from tests.comparing import assert_same_table, expected_table, rows_of
 from tests.samples import frame, game, hour, write_tables
 
 
@@ -148,3 +149,15 @@ def test_corrections_shuffle_only_the_stale_fact_rows(spark, sieving):
     assert shuffled(stale, "title") < 10 and shuffled(fresh, "title") == 0
     assert {row.pitching_id for row in stale.collect()} == {"0", "1", None}
     assert "1" in {row.pitching_id for row in fresh.collect()}
+
+
+def test_a_repair_of_a_large_fact_fills_the_same_keys(spark, odd, sieving):
+    repaired = queries.fact_late_key_repair(spark, odd)
+    assert_same_table(repaired, expected_table("fact_late_key_repair", odd))
+
+
+def test_a_few_pitches_are_joined_to_their_own_turns_only(spark, sieving):
+    turns = notes(spark, 1_000).withColumnRenamed("id", "situation_id")
+    pitches = notes(spark, 10).selectExpr("id AS situation_id")
+    plays = Scorebook(turns, pitches).narrowed_to(pitches).plays
+    assert shuffled(plays, "note") < 20 and len(plays.collect()) == 10
