@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from moundmart.functions.times import moment
 from moundmart.operators.frames import no_rows
 from moundmart.operators.history import open_versions
-from moundmart.operators.joins import matching
+from moundmart.operators.joins import sparse_join
 from moundmart.operators.upserts import new_rows
 from moundmart.plans.raw_tables import raw_table
 from moundmart.quality.checks import CheckReport, check_warehouse
@@ -58,9 +58,13 @@ def build_warehouse(
 def as_built(book: Scorebook, built_at: datetime) -> Scorebook:
     """The scorebook that a build works on: only its played turns, each with `built_at`.
 
-    They are written down once, since three dimensions and the fact read them.
+    They are written down once, since three dimensions and the fact read them. The few turns
+    without a pitch are found by their ids, so that the others are not shuffled.
     """
-    turns = set_aside(book.played_turns.select("situation_id", *TURN_INPUTS))
+    on = ["situation_id"]
+    turns = set_aside(book.turns.select(*on, *TURN_INPUTS))
+    unplayed = turns.select(on).join(book.pitches.select(on).distinct(), on, "left_anti")
+    turns = set_aside(sparse_join(turns, set_aside(unplayed), on, "left_anti", null_safe=on))
     return replace(book, turns=turns.withColumn("built_at", moment(built_at)))
 
 
@@ -156,7 +160,7 @@ def _without_stored_pitches(fact: StoredTable, book: Scorebook) -> Scorebook:
     if stored is None:
         return book
     pitches = set_aside(new_rows(stored.selectExpr("pitching_id AS id"), book.pitches, "id"))
-    return Scorebook(matching(book.turns, pitches.select("situation_id")), pitches)
+    return book.narrowed_to(pitches)
 
 
 def raw_rows(warehouse: Warehouse, table: str) -> DataFrame:

@@ -12,7 +12,7 @@ from moundmart.functions.times import moment
 from moundmart.operators import sieve, sizes
 from moundmart.operators.joins import sieved, skew_join, sparse_join
 from moundmart.operators.versions import latest
-from moundmart.plans import fact_repair, feeds, queries, refresh
+from moundmart.plans import build, fact_repair, feeds, queries, refresh
 from moundmart.plans.raw_load import load_path
 from moundmart.plans.raw_tables import raw_table
 from moundmart.sources.exports import Exports
@@ -20,6 +20,7 @@ from moundmart.sources.folders import materialize, set_aside
 from moundmart.sources.warehouse import TableSpec
 from moundmart.star import timeline
 from moundmart.star.events import Scorebook
+from moundmart.star.fact import TURN_INPUTS
 from tests.comparing import assert_same_table, expected_table, rows_of
 from tests.samples import frame, game, hour, write_tables
 
@@ -161,3 +162,13 @@ def test_a_few_pitches_are_joined_to_their_own_turns_only(spark, sieving):
     pitches = notes(spark, 10).selectExpr("id AS situation_id")
     plays = Scorebook(turns, pitches).narrowed_to(pitches).plays
     assert shuffled(plays, "note") < 20 and len(plays.collect()) == 10
+
+
+def test_a_build_finds_its_played_turns_without_shuffling_them(spark, sieving, monkeypatch):
+    written = written_by(monkeypatch, build)
+    columns = (f"note AS {name}" for name in TURN_INPUTS)
+    turns = notes(spark, 1_000).selectExpr("nullif(id, '999') AS situation_id", *columns)
+    pitches = notes(spark, 990).selectExpr("id AS situation_id")
+    played = build.as_built(Scorebook(turns, pitches), hour(1)).turns
+    assert rows_of(played, "situation_id") == rows_of(pitches)
+    assert sum(shuffled(rows, "title") for rows in written) < 20
