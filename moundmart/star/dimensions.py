@@ -13,6 +13,7 @@ from moundmart.functions.keys import surrogate_key
 from moundmart.functions.lists import all_filled
 from moundmart.functions.times import day_key, moment, month_of, year_of
 from moundmart.operators.joins import skew_join
+from moundmart.operators.sizes import measured
 from moundmart.sources.warehouse import TableSpec
 from moundmart.star.events import IDENTITIES
 
@@ -106,6 +107,23 @@ class Dimension:
         members = members.select(self.key, *self.identity).toDF(self.key, *self.turn_columns)
         return skew_join(turns.drop(self.key), members, self.turn_columns, "left", optional)
 
+    def with_key_by_member(
+        self, turns: DataFrame, members: DataFrame, optional: Collection[str] = OPTIONAL_HANDS
+    ) -> DataFrame:
+        """`with_key` for many stored turns: each distinct member is looked up, and not each turn.
+
+        Nearly all are stored under the key that their columns give. Only the others, such as a
+        player whose key was already taken, are joined to the turns.
+        """
+        seen = self.with_key(turns.select(self.turn_columns).distinct(), None, optional)
+        found = self.with_key(seen.withColumnRenamed(self.key, "own_key"), members, optional)
+        others = found.where(~F.equal_null("own_key", self.key))
+        others = measured(others.select(*self.turn_columns, F.struct(self.key).alias("found")))
+        turns = self.with_key(turns, None, optional)
+        turns = skew_join(turns, others, self.turn_columns, "left", optional)
+        key = F.when(F.isnull("found"), F.col(self.key)).otherwise(F.col("found")[self.key])
+        return turns.withColumn(self.key, key).drop("found")
+
 
 def _player_dimension(role: str) -> Dimension:
     owner, name, hand, team = IDENTITIES[role]

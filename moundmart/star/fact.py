@@ -17,6 +17,7 @@ from moundmart.functions.lists import count_where
 from moundmart.functions.times import moment, save_time
 from moundmart.operators.history import join_as_of
 from moundmart.operators.joins import skew_join
+from moundmart.operators.sieve import is_worth_sieving
 from moundmart.sources.exports import Exports
 from moundmart.sources.lookups import LOOKUPS, NO_DATA_KEY, PITCH_LOOKUPS, TURN_LOOKUPS, Lookups
 from moundmart.sources.warehouse import TableSpec
@@ -68,8 +69,10 @@ class Dimensions:
         self, turns: DataFrame, optional_hands: Collection[str] = OPTIONAL_HANDS
     ) -> DataFrame:
         """Add the seven keys that a turn decides, with the owner's email hash and the labels."""
+        by_member = self.members if self.members and is_worth_sieving(turns) else ()
         for dimension in EVENT_DIMENSIONS:
-            turns = dimension.with_key(turns, self.members.get(dimension), optional_hands)
+            add_key = dimension.with_key_by_member if dimension in by_member else dimension.with_key
+            turns = add_key(turns, self.members.get(dimension), optional_hands)
         version = ["owner_id AS owner", "owner_key", "email"]
         if self.owners_as_of:
             history = self.owners.selectExpr(*version, "valid_from", "valid_to")

@@ -19,6 +19,7 @@ from moundmart.sources.exports import Exports
 from moundmart.sources.folders import materialize, set_aside
 from moundmart.sources.warehouse import TableSpec
 from moundmart.star import timeline
+from moundmart.star.dimensions import PITCHERS
 from moundmart.star.events import Scorebook
 from moundmart.star.fact import TURN_INPUTS
 from tests.comparing import assert_same_table, expected_table, rows_of
@@ -172,3 +173,16 @@ def test_a_build_finds_its_played_turns_without_shuffling_them(spark, sieving, m
     played = build.as_built(Scorebook(turns, pitches), hour(1)).turns
     assert rows_of(played, "situation_id") == rows_of(pitches)
     assert sum(shuffled(rows, "title") for rows in written) < 20
+
+
+def test_turns_get_their_stored_keys_without_being_shuffled(spark, sieving):
+    # The first two pitchers share a key, and only the first is stored.
+    pitchers = [("o", "Pat", None, "left||A"), ("o", "Pat", "left", "A"), ("o", None, "left", "A")]
+    schema = ", ".join(f"{name} string" for name in PITCHERS.turn_columns)
+    turns = frame(spark, schema, pitchers * 3).withColumn("built_at", moment(hour(1)))
+    turns = materialize(turns.withColumn("title", F.lit("final")))
+    members = PITCHERS.members(turns.where("throw IS NULL OR pitcher IS NULL"))
+    keyed = PITCHERS.with_key_by_member(turns, members)
+    assert shuffled(keyed, "title") == 0
+    assert keyed.where("pitcher_key IS NOT NULL").count() == 3
+    assert_same_table(keyed, PITCHERS.with_key(turns, members))
