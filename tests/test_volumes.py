@@ -12,7 +12,7 @@ from moundmart.functions.times import moment
 from moundmart.operators import sieve, sizes
 from moundmart.operators.joins import sieved, skew_join, sparse_join
 from moundmart.operators.versions import latest
-from moundmart.plans import build, fact_repair, feeds, queries, refresh
+from moundmart.plans import build, fact_repair, feeds, queries, refresh, upkeep
 from moundmart.plans.raw_load import load_path
 from moundmart.plans.raw_tables import raw_table
 from moundmart.sources.exports import Exports
@@ -186,3 +186,9 @@ def test_turns_get_their_stored_keys_without_being_shuffled(spark, sieving):
     assert shuffled(keyed, "title") == 0
     assert keyed.where("pitcher_key IS NOT NULL").count() == 3
     assert_same_table(keyed, PITCHERS.with_key(turns, members))
+
+
+def test_an_erasure_does_not_shuffle_the_rows_that_stay(spark, sieving):
+    kept = upkeep._naming(notes(spark, 1_000), "id", notes(spark, 10).select("id"), "left_anti")
+    assert shuffled(kept, "note") < 20
+    assert sorted(int(row.id) for row in kept.collect()) == list(range(10, 1_000))
