@@ -282,7 +282,10 @@ class StoredTable:
             if mode in (FULL, COMPACT):
                 # Without rows a partitioned write leaves no file to tell the columns.
                 stored.limit(0).write.parquet(f"{folder}/{name}=0")
-            stored = stored.withColumn(name, F.expr(rule)).hint("rebalance", name)
+            stored = stored.withColumn(name, F.expr(rule))
+            # A load is written by the tasks that hold it; compaction gathers its files.
+            if mode == COMPACT:
+                stored = stored.hint("rebalance", name)
         writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, "append", partitionBy=self._partitions, compression=PARQUET_CODEC)
         self._loads.append(load)

@@ -16,7 +16,7 @@ from moundmart.plans import build, fact_repair, feeds, queries, refresh, upkeep
 from moundmart.plans.raw_load import load_path
 from moundmart.plans.raw_tables import raw_table
 from moundmart.sources.exports import Exports
-from moundmart.sources.folders import materialize, set_aside
+from moundmart.sources.folders import matching_paths, materialize, set_aside
 from moundmart.sources.warehouse import TableSpec
 from moundmart.star import timeline
 from moundmart.star.dimensions import PITCHERS
@@ -192,3 +192,12 @@ def test_an_erasure_does_not_shuffle_the_rows_that_stay(spark, sieving):
     kept = upkeep._naming(notes(spark, 1_000), "id", notes(spark, 10).select("id"), "left_anti")
     assert shuffled(kept, "note") < 20
     assert sorted(int(row.id) for row in kept.collect()) == list(range(10, 1_000))
+
+
+def test_only_a_compaction_shuffles_rows_to_their_partition(spark, warehouse):
+    table = warehouse.table(TableSpec("halves", "staging", partition=("half", "int(id % 2)")))
+    table.append(spark.range(90, numPartitions=3))
+    assert len(list(matching_paths(spark, f"{table.path}/*full/half=1/*.parquet"))) == 3
+    table.compact()
+    assert len(list(matching_paths(spark, f"{table.path}/*compact/half=1/*.parquet"))) == 1
+    assert table.read().count() == 90
