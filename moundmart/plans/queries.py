@@ -144,9 +144,9 @@ def raw_load_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     for table, folder in folders.items():
         load_path(warehouse, table, folder, strict=False)
     landed = pitches.written_after(start).select("id").distinct()
-    known = before.join(landed, "id", "left_semi").selectExpr("id", "'updated' AS origin")
-    origins = landed.join(known, "id", "left").fillna({"origin": "inserted"})
-    return pitches.read().join(origins, "id", "left").fillna({"origin": "kept"})
+    known = sparse_join(before, landed, ["id"], "left_semi").selectExpr("id", "'updated' AS origin")
+    origins = set_aside(landed.join(known, "id", "left").fillna({"origin": "inserted"}))
+    return sparse_join(pitches.read(), origins, ["id"], "left").fillna({"origin": "kept"})
 
 
 def raw_load_users(spark: SparkSession, data_dir: str) -> DataFrame:

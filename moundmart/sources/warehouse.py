@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from moundmart.functions.quoting import column_definition, identifier, literal
 from moundmart.operators.joins import matching, sieved
+from moundmart.operators.sieve import is_worth_sieving, split_by_keys
 from moundmart.operators.sizes import SCAN_SPLIT_BYTES, estimated_bytes
 from moundmart.operators.upserts import DELETED
 from moundmart.sources.folders import (
@@ -169,7 +170,10 @@ class StoredTable:
         """The current rows."""
         if not self.exists:
             raise LookupError(f"Table {self.spec.name} has not been created in {self.path}")
-        return self._warehouse.view(self.spec).drop(*self._partitions)
+        rows = self._warehouse.view(self.spec).drop(*self._partitions)
+        if _merges(_live(self._loads)) and is_worth_sieving(rows):
+            return self.candidates(None).select(*map(identifier, rows.columns))
+        return rows
 
     def candidates(self, keys: DataFrame | None, through: int | None = None) -> DataFrame | None:
         """At least the rows that agree with a row of `keys`, or all rows; None without a table.
@@ -184,7 +188,9 @@ class StoredTable:
             written = sieved(written, keys)
         if _merges(live):
             later = self._spark.sql(self._rows_of(live, MERGE)).alias("later")
-            written = written.alias("written").join(later, F.expr(self._is_replaced()), "left_anti")
+            touched, untouched = split_by_keys(written, later.select(*self.spec.key))
+            kept = touched.alias("written").join(later, F.expr(self._is_replaced()), "left_anti")
+            written = kept.union(untouched)
         return self._own_columns(written.where(f"{DELETED} IS NOT TRUE"))
 
     def matching(self, keys: DataFrame, through: int | None = None) -> DataFrame | None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from moundmart.functions.times import moment
 from moundmart.operators import sieve, sizes
 from moundmart.operators.joins import sieved, skew_join, sparse_join
+from moundmart.operators.upserts import DELETED
 from moundmart.operators.versions import latest
 from moundmart.plans import build, fact_repair, feeds, queries, refresh, upkeep
 from moundmart.plans.raw_load import load_path
@@ -201,3 +202,12 @@ def test_only_a_compaction_shuffles_rows_to_their_partition(spark, warehouse):
     table.compact()
     assert len(list(matching_paths(spark, f"{table.path}/*compact/half=1/*.parquet"))) == 1
     assert table.read().count() == 90
+
+
+def test_reading_a_merged_table_shuffles_only_the_upserted_keys(spark, warehouse, sieving):
+    table = warehouse.table(raw_table("notes"))
+    table.merge(notes(spark, 1_000))
+    table.merge(notes(spark, 10, 1))
+    table.apply(notes(spark, 4, 2).withColumn(DELETED, F.expr("id < '2'")))
+    assert shuffled(table.read(), "note") < 40
+    assert rows_of(table.read().groupBy("version").count()) == [(0, 990), (1, 6), (2, 2)]
