@@ -15,7 +15,7 @@ from moundmart.functions.keys import surrogate_key
 from moundmart.functions.numbers import integer_sql
 from moundmart.operators.joins import sieved, skew_join
 from moundmart.operators.ordered import ROWS_PER_BLOCK, OrderedGroups
-from moundmart.operators.sieve import is_worth_sieving
+from moundmart.operators.sieve import among_repeats, is_worth_sieving
 from moundmart.operators.versions import current_rows
 from moundmart.sources.exports import Exports
 from moundmart.sources.schemas import GAMES, PITCHES, PLAY_TABLES, SITUATIONS
@@ -167,7 +167,8 @@ class Scorebook:
     def of(cls, exports: Exports, through: datetime | None = None) -> Scorebook:
         """The scorebook after all exports, or after those up to an hour."""
         deliveries = {table: exports.read(table, through) for table in PLAY_TABLES}
-        book = cls.from_tables({table: current_rows(rows) for table, rows in deliveries.items()})
+        current = {t: among_repeats(rows, ["id"], current_rows) for t, rows in deliveries.items()}
+        book = cls.from_tables(current)
         delivered = deliveries[PITCHES].withColumnRenamed("situationId", "situation_id")
         return replace(book, delivered=delivered)
 

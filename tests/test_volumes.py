@@ -24,7 +24,7 @@ from moundmart.star.dimensions import PITCHERS
 from moundmart.star.events import Scorebook
 from moundmart.star.fact import TURN_INPUTS
 from tests.comparing import assert_same_table, expected_table, rows_of
-from tests.samples import frame, game, hour, write_tables
+from tests.samples import frame, game, hour, pitch, write_tables
 
 
 @pytest.fixture
@@ -211,3 +211,11 @@ def test_reading_a_merged_table_shuffles_only_the_upserted_keys(spark, warehouse
     table.apply(notes(spark, 4, 2).withColumn(DELETED, F.expr("id < '2'")))
     assert shuffled(table.read(), "note") < 40
     assert rows_of(table.read().groupBy("version").count()) == [(0, 990), (1, 6), (2, 2)]
+
+
+def test_a_scorebook_shuffles_only_corrected_pitches_by_id(spark, sieving, tmp_path):
+    pitches = [pitch(f"p{number}", "s") for number in range(200)]
+    pitches.append(pitch("p0", "moved") | {"export_hour": hour(1)})
+    current = Scorebook.of(Exports(spark, write_tables(tmp_path, pitches=pitches))).pitches
+    assert shuffled(current, "situationId") < 10
+    assert rows_of(current.groupBy("situation_id").count()) == [("moved", 1), ("s", 199)]
