@@ -219,3 +219,9 @@ def test_a_scorebook_shuffles_only_corrected_pitches_by_id(spark, sieving, tmp_p
     current = Scorebook.of(Exports(spark, write_tables(tmp_path, pitches=pitches))).pitches
     assert shuffled(current, "situationId") < 10
     assert rows_of(current.groupBy("situation_id").count()) == [("moved", 1), ("s", 199)]
+
+
+def test_a_full_export_shuffles_only_redelivered_items(redelivered, sieving):
+    games = redelivered.current("games")
+    assert shuffled(games, "owner") < 10
+    assert rows_of(games.groupBy("export_hour").count()) == [(hour(0), 199), (hour(1), 1)]
