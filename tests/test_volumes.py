@@ -18,6 +18,7 @@ from moundmart.plans.raw_load import load_path
 from moundmart.plans.raw_tables import raw_table
 from moundmart.sources.exports import Exports
 from moundmart.sources.folders import matching_paths, materialize, set_aside
+from moundmart.sources.landed_files import read_files
 from moundmart.sources.warehouse import TableSpec
 from moundmart.star import timeline
 from moundmart.star.dimensions import PITCHERS
@@ -225,3 +226,19 @@ def test_a_full_export_shuffles_only_redelivered_items(redelivered, sieving):
     games = redelivered.current("games")
     assert shuffled(games, "owner") < 10
     assert rows_of(games.groupBy("export_hour").count()) == [(hour(0), 199), (hour(1), 1)]
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.openCostInBytes": "128m"})
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    for number in range(files := 10 * context.defaultParallelism):
+        (tmp_path / f"{number}.json").write_text("[]" if number else "")
+    landed = read_files(spark, str(tmp_path))
+    context.setLocalProperty("spark.jobGroup.id", "small files")
+    try:
+        assert len(landed.collect()) == files
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small files"))
+    tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    assert max(tasks) <= context.defaultParallelism + 1
