@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from moundmart.functions.names import plain_name
 from moundmart.operators.components import links_by_shared, with_component
 from moundmart.operators.joins import skew_join
+from moundmart.operators.sieve import split_by_repeats
 from moundmart.sources.folders import materialize
 from moundmart.star.players import PLAYER
 
@@ -21,6 +22,8 @@ NAMES_WITH_TEAM, ONE_IN_WITH_TEAM = 2, 4
 # Shorter names are never typos. A slip counts if the other name has this many times its pitches.
 SHORTEST_TYPO = 5
 TYPO_RARITY = 3
+# A roster's names each set one bit in so many 64-bit words.
+MASK_WORDS = 16
 
 
 def owner_groups(history: DataFrame) -> DataFrame:
@@ -129,17 +132,37 @@ def _candidates(lineups: DataFrame) -> DataFrame:
     """Each `lineup` with every `larger` one of its `team` that holds one of its rarest names.
 
     Only its `needed` - 1 commonest names are not looked up. Those alone are too few for a link.
+    Most rosters that meet have just a namesake in common. Their masks of names share too few bits
+    for a link, so the join drops those pairs before they are shuffled.
     """
+    lineups = lineups.withColumn("mask", _mask("names"))
+    # Names that fall on one bit may all be shared, and count once.
+    coinciding = F.size("names") - _shared_bits("mask", "mask")
+    lineups = lineups.withColumn("needed_bits", F.col("needed") - coinciding)
     place = F.struct(F.size("names").alias("size"), "lineup").alias("place")
-    entries = lineups.select(place, "team", "needed", F.explode("names").alias("name"))
+    name = F.explode("names").alias("name")
+    entries = lineups.select(place, "team", "needed", "mask", "needed_bits", name)
     counted = skew_join(entries, entries.groupBy("name", "team").count(), ["name", "team"])
     rank = F.row_number().over(Window.partitionBy("place").orderBy(F.desc("count"), "name"))
     rarest = counted.withColumn("rank", rank).where("rank >= needed AND count > 1")
-    holders = entries.selectExpr("name", "team", "place AS holder")
-    pairs = skew_join(rarest, holders, ["name", "team"], where=F.expr("place < holder"))
+    holders = entries.selectExpr("name", "team", "place AS holder", "mask AS held")
+    may_link = F.expr("place < holder") & (_shared_bits("mask", "held") >= F.col("needed_bits"))
+    pairs = skew_join(rarest, holders, ["name", "team"], where=may_link)
     return pairs.selectExpr("place.lineup AS lineup", "holder.lineup AS larger").distinct()
 
 
+def _mask(names: str) -> Column:
+    """`MASK_WORDS` words in which each of an array's names has set one bit."""
+    bits = f"transform({names}, name -> int(pmod(xxhash64(name), {64 * MASK_WORDS})))"
+    add = "(word, bit) -> word | IF(bit DIV 64 = place, shiftleft(1L, bit % 64), 0L)"
+    places = f"sequence(0, {MASK_WORDS - 1})"
+    return F.expr(f"transform({places}, place -> aggregate({bits}, 0L, {add}))")
+
+
+def _shared_bits(one: str, other: str) -> Column:
+    return F.expr(" + ".join(f"bit_count({one}[{at}] & {other}[{at}])" for at in range(MASK_WORDS)))
+
+
 def _typo_links(rows: DataFrame) -> DataFrame:
     """A link from each typo to the commonest spelling in its club that it can stand for.
 
@@ -157,6 +180,7 @@ def _typo_links(rows: DataFrame) -> DataFrame:
         .withColumns({"lacks_last": left_out == length, "is_whole": left_out > length})
     )
     alike, usage = ["remainder", "club"], F.struct("pitches", "spelling")
+    remainders, _ = split_by_repeats(remainders, alike)
     anchors = remainders.groupBy(*alike).agg(
         F.max(usage).alias("commonest"), F.max(F.when(F.col("lacks_last"), usage)).alias("longer")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundmart.functions.times import moment
+from moundmart.models import identities
 from moundmart.operators import sieve, sizes
 from moundmart.operators.joins import sieved, skew_join, sparse_join
 from moundmart.operators.upserts import DELETED
@@ -242,3 +243,14 @@ def test_many_small_files_are_read_by_few_tasks(spark, configure, tmp_path):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small files"))
     tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
     assert max(tasks) <= context.defaultParallelism + 1
+
+
+def test_rosters_with_only_a_namesake_in_common_are_not_paired(spark):
+    # Each roster is a line in a grid, so any two have at most one name in common.
+    lines = [(slope, start) for slope in range(13) for start in range(13)]
+    rosters = {f"{a}-{b}": [f"{x}/{(a * x + b) % 13}" for x in range(9)] for a, b in lines}
+    rosters["part"] = rosters["5-5"][:3]
+    rows = [(lineup, "", names, 3) for lineup, names in rosters.items()]
+    lineups = frame(spark, "lineup string, team string, names array<string>, needed int", rows)
+    pairs = rows_of(identities._candidates(lineups))
+    assert ("part", "5-5") in pairs and len(pairs) < 1_000
